@@ -10,10 +10,7 @@ from ridelake.operators.joins import lookup
 from ridelake.sources.links import with_station
 from ridelake.sources.operational import Source
 from ridelake.warehouse.dates import ride_calendar
-from ridelake.warehouse.weather import NEUTRAL, UNKNOWN, report_file_name
-
-# A weather report is filed under a station's raw postcode and a clock hour.
-REPORT_KEY = ["zipcode", "hour_start"]
+from ridelake.warehouse.weather import NEUTRAL, REPORT_KEY, UNKNOWN, report_file_name
 
 
 def station_zipcodes(source: Source) -> DataFrame:

@@ -42,7 +42,7 @@ def fastest_paths(source: Source, min_rides: int = REGULAR_RIDES) -> DataFrame:
     )
     towns = source["stations"].where("cityid IS NOT NULL").selectExpr("stationid AS node", "cityid")
     departures = routes.groupBy(F.col("src").alias("node")).agg(F.sum("row_count").alias("rides"))
-    hubs = first_per_key(departures.join(towns, "node"), ["cityid"], [F.negate("rides"), "node"])
+    hubs = first_per_key(departures.join(towns, "node"), ["cityid"], ["-rides", "node"])
     reached = networks.shortest_paths(hubs, routes.where(F.col("row_count") >= min_rides))
     return (
         _stations(source)

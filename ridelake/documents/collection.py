@@ -7,57 +7,50 @@ from ridelake.documents.nesting import DOCUMENT
 from ridelake.functions.parsing import once, parse_json
 from ridelake.functions.times import parse_time
 from ridelake.operators.joins import unseen
-from ridelake.session import cached
-from ridelake.sources.schemas import FILES, ddl
-from ridelake.sources.tables import Table
+from ridelake.operators.sizing import spread
+from ridelake.sources.schemas import FILES, Schema, ddl
+from ridelake.sources.tables import ScreenedTable
 
 STORED_DOCUMENT = {"file_name": "string", **DOCUMENT, "starttime": "timestamp_ntz"}
 
 
-class Collection:
-    """The imported documents, and the files that could not be imported, below one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.documents = Table(spark, f"{path}/documents", STORED_DOCUMENT)
-        self.broken_files = Table(spark, f"{path}/broken_files", FILES)
+def collection_table(spark: SparkSession, path: str) -> ScreenedTable:
+    """A stored collection, whose quarantine keeps broken files whole."""
+    return ScreenedTable(spark, path, STORED_DOCUMENT, kept=FILES)
 
 
 def convert_times(documents: DataFrame, *fields: str) -> DataFrame:
     """Turn the fields that are still text into timestamps. Unreadable text becomes null."""
-    types = dict(documents.dtypes)
-    return documents.withColumns(
-        {name: parse_time(F.col(name)) for name in fields if types[name] == "string"}
-    )
+    as_text = [name for name, kind in documents.dtypes if name in fields and kind == "string"]
+    return documents.withColumns({name: parse_time(F.col(name)) for name in as_text})
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Each file with either its array of ``documents`` or, if it is broken, its ``body``.
+def parse_files(files: DataFrame, fields: Schema = DOCUMENT) -> DataFrame:
+    """One row per document, with its ``position`` in its file and its start time converted.
 
-    A file is broken unless it is one well-formed JSON array of objects.
+    A file that is not one well-formed JSON array of objects gives a single row instead, with a
+    ``reason`` and its ``body``. Asking for fewer ``fields`` makes parsing faster.
     """
-    array = parse_json("body", f"array<struct<{ddl(DOCUMENT)}>>")
-    parsed = files.select("file_name", "body", once(array).alias("elements"))
+    array = parse_json("body", f"array<struct<{ddl(fields)}>>")
+    parsed = spread(files, "file_name").withColumn("elements", once(array))
     sound = "forall(elements, element -> element IS NOT NULL)"
-    return parsed.selectExpr(
-        "file_name", f"IF({sound}, elements, NULL) AS documents", f"IF({sound}, NULL, body) AS body"
+    judged = parsed.selectExpr(
+        "file_name",
+        f"IF({sound}, elements, NULL) AS elements",
+        f"IF({sound}, NULL, 'broken') AS reason",
+        f"IF({sound}, NULL, body) AS body",
     )
+    rows = judged.selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, doc)")
+    rows = rows.where("position IS NOT NULL OR reason IS NOT NULL")
+    return convert_times(rows.selectExpr("* EXCEPT (doc)", "doc.*"), "starttime")
 
 
-def documents_of(parsed: DataFrame) -> DataFrame:
-    """One row per document of the parsed files, with its ``position`` in its file."""
-    elements = parsed.selectExpr("file_name", "posexplode(documents) AS (position, document)")
-    return convert_times(elements.select("file_name", "position", "document.*"), "starttime")
-
-
-def broken_files(parsed: DataFrame) -> DataFrame:
-    """The name and whole body of the parsed files that are broken."""
-    return parsed.where("documents IS NULL").select(*FILES)
+def read_documents(files: DataFrame, fields: Schema = DOCUMENT) -> DataFrame:
+    """The documents of the sound files, without storing them."""
+    return parse_files(files, fields).where("reason IS NULL").select(*fields)
 
 
-def import_files(collection: Collection, files: DataFrame) -> None:
+def import_files(collection: ScreenedTable, files: DataFrame) -> None:
     """Append the documents of the files not imported before, repeats included."""
-    imported = collection.documents.read().select("file_name").distinct()
-    with cached(parse_files(unseen(files, imported, "file_name"))) as parsed:
-        collection.documents.append(documents_of(parsed))
-        quarantine = collection.broken_files
-        quarantine.append(unseen(broken_files(parsed), quarantine.read(), "file_name"))
+    imported = collection.read().select("file_name").distinct()
+    collection.append(parse_files(unseen(files, imported, "file_name")))

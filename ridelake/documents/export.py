@@ -1,9 +1,10 @@
 """Exporting ride documents as JSON array files, in slices by start date."""
 
-import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,8 @@ SLICES = (
     (date(2021, 9, 23), date.max),
 )
 
-# An array cannot be split between readers, so files are kept to about 35 MB.
-DOCUMENTS_PER_FILE = 100_000
+# An array cannot be split between readers, so files are kept to about 8 MB.
+DOCUMENTS_PER_FILE = 25_000
 
 
 def with_slices(
@@ -35,30 +36,32 @@ def with_slices(
 
 
 def export_documents(
-    sliced: DataFrame,
-    output: Output,
-    document_count: int,
-    documents_per_file: int = DOCUMENTS_PER_FILE,
-    label: str = "",
+    sliced: DataFrame, output: Output, documents_per_file: int = DOCUMENTS_PER_FILE, label: str = ""
 ) -> None:
     """Replace the export by a folder of JSON array files per slice, null fields included.
 
-    Rides are hashed by their unique id into enough files for ``document_count`` documents, which
-    bounds every array however uneven the slices are.
+    Each task packs its own documents into arrays of bounded size, so nothing is shuffled.
     """
-    cores = sliced.sparkSession.sparkContext.defaultParallelism
-    files = max(math.ceil(document_count / documents_per_file), cores)
-    iso_times = {
-        name: F.expr(f"replace(string({name}), ' ', 'T')") for name in ("starttime", "endtime")
-    }
-    # Documents are rendered after the shuffle, which then moves values without their field names.
-    filed = sliced.withColumn("file", F.expr(f"pmod(xxhash64(rideid), {files})"))
-    filed = filed.repartition(files, "slice", "file").withColumns(iso_times)
-    document = F.to_json(F.struct(*DOCUMENT), {"ignoreNullFields": "false"})
-    array = F.concat(F.lit("["), F.array_join(F.collect_list(document), ",\n"), F.lit("]"))
-    arrays = filed.groupBy("slice", "file").agg(array.alias("value")).drop("file")
-    writer = arrays.write.format("text").partitionBy("slice").option("maxRecordsPerFile", 1)
-    output.save(writer, "replace", label)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[str]] = defaultdict(list)
+
+        def close(number: int) -> pa.RecordBatch:
+            array = "[" + ",\n".join(waiting.pop(number)) + "]"
+            return pa.record_batch({"slice": pa.array([number], pa.int32()), "value": [array]})
+
+        for batch in batches:
+            for number, document in zip(*batch.to_pydict().values()):
+                waiting[number].append(document)
+                if len(waiting[number]) == documents_per_file:
+                    yield close(number)
+        yield from map(close, list(waiting))
+
+    times = {name: F.expr(f"replace(string({name}), ' ', 'T')") for name in ("starttime", "endtime")}
+    document = F.to_json(F.struct(*DOCUMENT), {"ignoreNullFields": "false"}).alias("document")
+    rendered = sliced.withColumns(times).select("slice", document)
+    writer = rendered.mapInArrow(pack, "slice int, value string").write.format("text")
+    output.save(writer.partitionBy("slice").option("maxRecordsPerFile", 1), "replace", label)
 
 
 def read_export(output: Output) -> DataFrame:

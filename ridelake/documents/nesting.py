@@ -10,14 +10,14 @@ _BIKE_LOT = f"array<struct<bikelotid: bigint, deliverydate: date, bike_type: {_B
 _VEHICLE_INFO = f"array<struct<vehicleid: bigint, serialnumber: string, bike_lot: {_BIKE_LOT}>>"
 
 # A document as JSON holds it, with its times as text.
-DOCUMENT = {
+RIDE_FIELDS = {
     "rideid": "bigint",
     "startpoint": "string",
     "endpoint": "string",
     "starttime": "string",
     "endtime": "string",
-    "vehicle_info": _VEHICLE_INFO,
 }
+DOCUMENT = {**RIDE_FIELDS, "vehicle_info": _VEHICLE_INFO}
 
 
 def ride_documents(source: Source) -> DataFrame:

@@ -6,22 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.documents import search, shards
 from ridelake.documents.collection import (
-    Collection,
+    collection_table,
     convert_times,
-    documents_of,
     import_files,
-    parse_files,
+    read_documents,
 )
 from ridelake.documents.export import read_export
-from ridelake.documents.nesting import DOCUMENT, ride_documents
+from ridelake.documents.nesting import DOCUMENT, RIDE_FIELDS, ride_documents
 from ridelake.plans.documents import export_rides, migrate_rides
 from ridelake.session import work_folder
 from ridelake.sources.operational import Source
+from ridelake.sources.schemas import Schema
 
 
-def _archived_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = Source.folder(spark, data_dir)["ride_archive"]
-    return documents_of(parse_files(files)).select(*DOCUMENT)
+def _archived_documents(spark: SparkSession, data_dir: str, fields: Schema = DOCUMENT) -> DataFrame:
+    return read_documents(Source.folder(spark, data_dir)["ride_archive"], fields)
 
 
 def build_ride_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +37,14 @@ def export_ride_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_rides_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the rides into a document collection and summarise it by month."""
     collection = migrate_rides(Source.folder(spark, data_dir), work_folder(spark, "collection"))
-    return search.monthly_summary(collection.documents.read())
+    return search.monthly_summary(collection.read())
 
 
 def import_ride_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the archived export files into a collection and return its documents."""
-    collection = Collection(spark, work_folder(spark, "collection"))
+    collection = collection_table(spark, work_folder(spark, "collection"))
     import_files(collection, Source.folder(spark, data_dir)["ride_archive"])
-    return collection.documents.read()
+    return collection.read()
 
 
 def shard_ride_documents(spark: SparkSession, data_dir: str, shard_count: int = 3) -> DataFrame:
@@ -78,10 +77,9 @@ def long_ride_documents(
     spark: SparkSession, data_dir: str, milliseconds: int = 3_600_000
 ) -> DataFrame:
     """The archived rides that lasted longer than a limit, an hour by default."""
-    rides = _archived_documents(spark, data_dir).drop("vehicle_info")
-    return search.longer_than(rides, milliseconds)
+    return search.longer_than(_archived_documents(spark, data_dir, RIDE_FIELDS), milliseconds)
 
 
 def documents_by_startpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived documents per start point, busiest first."""
-    return search.count_by_startpoint(_archived_documents(spark, data_dir))
+    return search.count_by_startpoint(_archived_documents(spark, data_dir, RIDE_FIELDS))

@@ -1,4 +1,7 @@
-"""Points on the globe, held as ``struct<lat:double, lon:double>`` in degrees."""
+"""Points on the globe, held as ``struct<lat:double, lon:double>`` in degrees.
+
+Arguments are column names or SQL expressions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,29 +12,23 @@ _DEGREES = r" *(-?\d+(?:\.\d+)?) *"
 _POINT = rf"\A\({_DEGREES},{_DEGREES}\)\z"
 
 
-def parse_point(text: Column | str) -> Column:
+def parse_point(text: str) -> Column:
     """Read ``(lat,lon)``; null unless it is two plain decimal numbers that lie on the globe."""
-    lat = F.regexp_extract(text, _POINT, 1).try_cast("double")
-    lon = F.regexp_extract(text, _POINT, 2).try_cast("double")
-    on_globe = (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
-    return F.when(on_globe, F.struct(lat.alias("lat"), lon.alias("lon")))
+    lat, lon = (f"double(nullif(regexp_extract({text}, r'{_POINT}', {n}), ''))" for n in (1, 2))
+    on_globe = f"abs({lat}) <= 90 AND abs({lon}) <= 180"
+    return F.expr(f"IF({on_globe}, struct({lat} AS lat, {lon} AS lon), NULL)")
 
 
-def distance_km(first: str, second: str) -> Column:
-    """Great-circle distance between the two named point columns; null if either is null."""
-    lat_a, lat_b = F.radians(f"{first}.lat"), F.radians(f"{second}.lat")
-    lon_gap = F.radians(f"{second}.lon") - F.radians(f"{first}.lon")
-    term = _haversine(lat_b - lat_a) + F.cos(lat_a) * F.cos(lat_b) * _haversine(lon_gap)
-    # Between opposite points, floating-point error can push the term past 1, outside asin's domain.
-    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(term)), F.pi() / 2)
+def distance_km(a: str, b: str) -> Column:
+    """Great-circle distance between two points; null if either is null."""
+    north, east = (f"pow(sin(radians({b}.{axis} - {a}.{axis}) / 2), 2)" for axis in ("lat", "lon"))
+    haversine = f"{north} + cos(radians({a}.lat)) * cos(radians({b}.lat)) * {east}"
+    # Between opposite points, floating-point error can push it past 1, outside asin's domain.
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * nanvl(asin(sqrt({haversine})), pi() / 2)")
 
 
 def cartesian_metres(point: str) -> list[Column]:
-    """The named point's x, y and z from the centre of the earth, which have no seams or poles."""
-    lat, lon = F.radians(f"{point}.lat"), F.radians(f"{point}.lon")
-    radius = EARTH_RADIUS_KM * 1000
-    return [radius * F.cos(lat) * F.cos(lon), radius * F.cos(lat) * F.sin(lon), radius * F.sin(lat)]
-
-
-def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(angle / 2), 2)
+    """A point's x, y and z from the centre of the earth, which have no seams or poles."""
+    lat, lon = f"radians({point}.lat)", f"radians({point}.lon)"
+    directions = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
+    return [F.expr(f"{EARTH_RADIUS_KM * 1000} * {direction}") for direction in directions]

@@ -16,12 +16,6 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# English names in calendar order.
-WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
-MONTHS = (
-    "January February March April May June July August September October November December"
-).split()
-
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -82,16 +76,6 @@ def is_weekend(moment: Column | str) -> Column:
     return F.weekday(moment) >= 5
 
 
-def weekday_name(day: Column | str) -> Column:
-    """The full English name of a date's weekday."""
-    return F.get(F.lit(WEEKDAYS), F.weekday(day))
-
-
-def month_name(day: Column | str) -> Column:
-    """The full English name of a date's month."""
-    return F.element_at(F.lit(MONTHS), F.month(day))
-
-
 def in_time_of_day(moment: Column | str, start: time, end: time) -> Column:
     """Whether ``start <= time of day < end`` on any date. The window may pass midnight."""
     since_midnight = time_slot(moment, 1) % DAY

@@ -1,6 +1,6 @@
 """The five CSV extracts from which the graph is loaded: writing, reading and validating them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from pathlib import PurePath
 from typing import NamedTuple
@@ -12,12 +12,13 @@ from ridelake.functions.parsing import csv_fields, csv_records, once
 from ridelake.functions.times import parse_time
 from ridelake.operators.joins import lookup
 from ridelake.operators.keys import union_all
-from ridelake.session import cached, in_parallel
+from ridelake.operators.sizing import spread
+from ridelake.session import in_parallel
 from ridelake.sources.files import literal_pattern
 from ridelake.sources.links import vehicle_types
 from ridelake.sources.operational import Source
-from ridelake.sources.schemas import Schema, conform, ddl, text_columns
-from ridelake.sources.tables import Output, Table
+from ridelake.sources.schemas import FEEDS, Schema, conform, ddl, text_columns
+from ridelake.sources.tables import Output, ScreenedTable, Table
 
 
 class Layout(NamedTuple):
@@ -55,8 +56,6 @@ LAYOUTS = {
     ),
 }
 
-REJECTED_LINES = {"lineid": "bigint", "file_name": "string", "status": "string", "line": "string"}
-
 # Quotes are doubled, a backslash is ordinary and nothing is trimmed.
 _CSV = {
     "header": True,
@@ -68,12 +67,12 @@ _CSV = {
 # A file whose records may span lines cannot be split between readers, so files are kept small.
 _RECORDS_PER_FILE = 250_000
 # Unless it is given some other text for null, the reader takes quoted empty text for null too.
-_NONCHARACTER = "￿"
+_NONCHARACTER = "\uffff"
 
 
-def extract_time(text: Column) -> Column:
+def extract_time(field: str) -> Column:
     """A time field, which has a space or ``T`` after its date."""
-    return parse_time(text, separators=" T")
+    return parse_time(F.col(field), separators=" T")
 
 
 def source_extracts(source: Source) -> Mapping[str, DataFrame]:
@@ -114,82 +113,94 @@ def exported_records(spark: SparkSession, folders: Mapping[str, str]) -> DataFra
     )
 
 
-def check_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """Like :func:`check_lines`, for the CSV file, or folder of them, given for each extract.
+def read_extract(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Like :func:`parse_extract`, for a CSV file or a folder of them.
 
     ``lineid`` rises within a file. A file with another header than its layout's is an error.
     """
-
-    def read(name: str, path: str) -> DataFrame:
-        schema = LAYOUTS[name].schema
-        reader = spark.read.schema(ddl({**schema, "_corrupt_record": "string"})).options(
-            **_CSV, multiLine=True, nullValue=_NONCHARACTER, enforceSchema=False
-        )
-        as_line = F.to_csv(F.struct(*schema), {key: str(value) for key, value in _CSV.items()})
-        return reader.csv(literal_pattern(path)).select(
-            F.monotonically_increasing_id().alias("lineid"),
-            F.lit(name).alias("file_name"),
-            F.coalesce("_corrupt_record", as_line).alias("line"),
-            F.when(F.isnull("_corrupt_record"), F.array(*schema)).alias("fields"),
-        )
-
-    return union_all(
-        read(name, path).withColumn("status", _status(LAYOUTS[name]))
-        for name, path in paths.items()
+    layout = LAYOUTS[name]
+    reader = spark.read.schema(ddl({**layout.schema, "_corrupt_record": "string"})).options(
+        **_CSV, multiLine=True, nullValue=_NONCHARACTER, enforceSchema=False
+    )
+    as_line = F.to_csv(F.struct(*layout.schema), {key: str(value) for key, value in _CSV.items()})
+    return reader.csv(literal_pattern(path)).select(
+        F.monotonically_increasing_id().alias("lineid"),
+        F.coalesce("_corrupt_record", as_line).alias("line"),
+        *layout.schema,
+        _fault(layout, malformed="_corrupt_record IS NOT NULL").alias("reason"),
     )
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields`` and its ``status``.
+def parse_extract(lines: DataFrame, name: str) -> DataFrame:
+    """The lines of one extract, with a column per field and the ``reason``, if any, to skip them.
 
-    The status is the first that applies of ``unknown_file``, ``header``, ``malformed``,
-    ``missing_key``, ``bad_time`` and ``ok``.
+    The reason is the first that applies of ``header``, ``malformed``, ``missing_key`` and
+    ``bad_time``.
     """
-    statuses = [
-        F.when(
-            F.col("file_name") == name,
-            F.when(F.col("line") == layout.header, "header").otherwise(_status(layout)),
+    layout = LAYOUTS[name]
+    own = spread(lines.where(f"file_name = '{name}'"), "lineid")
+    fields = [f"get(fields, {position}) AS {field}" for position, field in enumerate(layout.schema)]
+    split = own.withColumn("fields", once(csv_fields("line"))).selectExpr("*", *fields)
+    fault = _fault(layout, malformed=f"NOT (array_size(fields) <=> {len(fields)})")
+    reason = F.when(F.col("line") == layout.header, "header").otherwise(fault)
+    return split.withColumn("reason", reason).drop("file_name", "fields")
+
+
+def _fault(layout: Layout, malformed: str) -> Column:
+    keyless = " OR ".join(f"{name} IS NULL" for name in layout.required)
+    fault = F.when(F.expr(malformed), "malformed").when(F.expr(keyless), "missing_key")
+    for name in layout.times:
+        fault = fault.when(F.isnotnull(name) & F.isnull(extract_time(name)), "bad_time")
+    return fault
+
+
+class Delivery:
+    """One delivery of extracts, parsed once into a table each, with the bad lines set aside."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._strays = Table(spark, f"{path}/unknown_files", FEEDS["graph_lines"])
+        self._tables = {
+            name: ScreenedTable(
+                spark,
+                f"{path}/{PurePath(name).stem}",
+                {"lineid": "bigint", **layout.schema},
+                kept={"lineid": "bigint", "line": "string"},
+            )
+            for name, layout in LAYOUTS.items()
+        }
+
+    def stage_lines(self, lines: DataFrame) -> None:
+        """Fill the delivery from a table of ``lineid``, ``file_name`` and ``line``."""
+        self._stage(lambda name: parse_extract(lines, name))
+        self._strays.replace(lines.where(~F.col("file_name").isin(*LAYOUTS)))
+
+    def stage_files(self, paths: Mapping[str, str]) -> None:
+        """Fill the delivery from the CSV file, or folder of them, given for each extract."""
+        self._stage(lambda name: read_extract(self.spark, name, paths[name]))
+
+    def records(self, name: str) -> DataFrame:
+        """The usable records of one extract."""
+        return self._tables[name].read()
+
+    def rejects(self) -> DataFrame:
+        """The lines that were set aside, with their ``reason``."""
+        strays = self._strays.read().withColumn("reason", F.lit("unknown_file"))
+        faulty = (t.rejects().withColumn("file_name", F.lit(n)) for n, t in self._tables.items())
+        return union_all([strays, *faulty])
+
+    def statuses(self) -> DataFrame:
+        """Every line's ``status``: ``ok`` or the reason why it was set aside."""
+        usable = (
+            self.records(name).selectExpr("lineid", f"'{name}' AS file_name", "'ok' AS status")
+            for name in LAYOUTS
         )
-        for name, layout in LAYOUTS.items()
-    ]
-    split = lines.withColumn("fields", once(csv_fields("line")))
-    return split.withColumn("status", F.coalesce(*statuses, F.lit("unknown_file")))
-
+        unusable = self.rejects().selectExpr("lineid", "file_name", "reason AS status")
+        return union_all([unusable, *usable])
 
-def _status(layout: Layout) -> Column:
-    field = {name: f"get(fields, {position})" for position, name in enumerate(layout.schema)}
-    keyless = " OR ".join(f"{field[name]} IS NULL" for name in layout.required)
-    status = F.when(F.expr(f"NOT (array_size(fields) <=> {len(field)})"), "malformed")
-    status = status.when(F.expr(keyless), "missing_key")
-    for text in (F.expr(field[name]) for name in layout.times):
-        status = status.when(text.isNotNull() & extract_time(text).isNull(), "bad_time")
-    return status.otherwise("ok")
+    def _stage(self, parse: Callable[[str], DataFrame]) -> None:
+        def stage(name: str) -> None:
+            only_if_bad = F.expr("IF(reason IS NULL, NULL, line)")
+            self._tables[name].replace(parse(name).withColumn("line", only_if_bad))
 
-
-def records(checked: DataFrame, name: str) -> DataFrame:
-    """The ok lines of one extract, with ``lineid`` and a column per field."""
-    fields = [f"get(fields, {at}) AS {field}" for at, field in enumerate(LAYOUTS[name].schema)]
-    return checked.where(f"file_name = '{name}' AND status = 'ok'").selectExpr("lineid", *fields)
-
-
-def stage_records(checked: DataFrame, target: str) -> DataFrame:
-    """Store each extract's ok records as a table, and the other lines in ``rejected_lines``.
-
-    Returns the status of every line, read back from those tables.
-    """
-    spark = checked.sparkSession
-    rejected = Table(spark, f"{target}/rejected_lines", REJECTED_LINES)
-    tables = {
-        name: Table(spark, f"{target}/{PurePath(name).stem}", {"lineid": "bigint", **layout.schema})
-        for name, layout in LAYOUTS.items()
-    }
-    with cached(checked):
-        rejected.replace(checked.where("status != 'ok'"))
-        in_parallel(
-            spark, *(partial(tables[name].replace, records(checked, name)) for name in LAYOUTS)
-        )
-    accepted = [
-        table.read().selectExpr("lineid", f"'{name}' AS file_name", "'ok' AS status")
-        for name, table in tables.items()
-    ]
-    return union_all([rejected.read().drop("line"), *accepted])
+        in_parallel(self.spark, *(partial(stage, name) for name in LAYOUTS))

@@ -81,7 +81,7 @@ def load_rides(
     A named ``delivery`` is loaded once. Rides are not merged, so a ride id that comes again in
     another delivery gives another node, unless ``skip_existing`` is set.
     """
-    rides = _properties(records, "start_time", "end_time")
+    rides = offered = _properties(records, "start_time", "end_time")
     if skip_existing:
         stored = store.rides.read().select("ride_id").distinct()
         rides = lookup(rides, stored, "ride_id", "left_anti", row_id="lineid")
@@ -94,8 +94,8 @@ def load_rides(
     }
     for edge, ids in targets.items():
         nodes = ids.toDF(edge).selectExpr(edge, f"{edge} AS target")
-        linked = lookup(rides, nodes, edge, row_id="lineid")
-        rides = linked.drop(edge).withColumnRenamed("target", edge)
+        rides = lookup(rides, nodes, edge, row_id="lineid", origin=offered)
+        rides = rides.drop(edge).withColumnRenamed("target", edge)
     store.rides.append(rides.withColumn("delivery", F.lit(delivery)), label=delivery)
 
 
@@ -109,7 +109,7 @@ def require_unique_ids(nodes: Table) -> None:
 
 def _properties(records: DataFrame, *times: str) -> DataFrame:
     renamed = records.withColumnsRenamed(_PROPERTY_NAMES)
-    return renamed.withColumns({name: extract_time(F.col(name)) for name in times})
+    return renamed.withColumns({name: extract_time(name) for name in times})
 
 
 def _merge_nodes(nodes: Table, rows: DataFrame) -> None:

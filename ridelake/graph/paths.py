@@ -23,9 +23,9 @@ def top_vehicles(graph: Graph, limit: int) -> DataFrame:
 
 def destination_districts(graph: Graph, station_id: str, start: time, end: time) -> DataFrame:
     """Where the rides go that leave one station within a time of day, busiest first."""
-    origin = graph.lock_stations.where(F.col("station_id").cast("string") == station_id)
+    own_locks = graph.lock_stations.where(F.col("station_id").cast("string") == station_id)
     rides = graph.rides.where(in_time_of_day("start_time", start, end))
-    paths = _follow(_follow(rides, origin, "start"), _lock_districts(graph), "end")
+    paths = _follow(rides, start=own_locks, end=_lock_districts(graph))
     return (
         paths.where(_DISTINCT_ENDS)
         .groupBy(F.col("end_district").alias("destination_district"))
@@ -37,7 +37,7 @@ def destination_districts(graph: Graph, station_id: str, start: time, end: time)
 def district_connections(graph: Graph, limit: int) -> DataFrame:
     """The busiest directed connections between different districts."""
     places = _lock_districts(graph)
-    paths = _follow(_follow(graph.rides, places, "start"), places, "end")
+    paths = _follow(graph.rides, start=places, end=places)
     return (
         paths.where(_DISTINCT_ENDS)
         .where("start_district != end_district")
@@ -55,7 +55,7 @@ def idle_vehicles(graph: Graph, now: datetime, limit: int, total_elapsed: bool =
     40 days rank below 20. With ``total_elapsed``, the longest idle come first instead.
     """
     arrivals = (
-        _follow(graph.rides, graph.lock_stations, "end")
+        _follow(graph.rides, end=graph.lock_stations)
         .groupBy("vehicle_id", "end_station_id")
         .agg(F.max("end_time").alias("arrived"))
         .where(F.col("arrived") <= wall_clock(now))
@@ -84,7 +84,10 @@ def _lock_districts(graph: Graph) -> DataFrame:
     return lookup(locks, districts, "station_id", "inner", row_id="lock_id")
 
 
-def _follow(rides: DataFrame, places: DataFrame, side: str) -> DataFrame:
-    """One row per ride and place of its ``start`` or ``end`` lock, prefixed with that side."""
-    prefixed = places.toDF(*(f"{side}_{name}" for name in places.columns))
-    return lookup(rides, prefixed, f"{side}_lock_id", "inner", row_id="lineid")
+def _follow(rides: DataFrame, **places_by_side: DataFrame) -> DataFrame:
+    """One row per path from a ride to places of its locks, whose columns get the side as prefix."""
+    paths = rides
+    for side, places in places_by_side.items():
+        prefixed = places.toDF(*(f"{side}_{name}" for name in places.columns))
+        paths = lookup(paths, prefixed, f"{side}_lock_id", "inner", row_id="lineid", origin=rides)
+    return paths

@@ -8,7 +8,7 @@ from ridelake.graph import extracts, loading, paths
 from ridelake.graph.store import Graph, GraphStore
 from ridelake.operators.joins import lookup
 from ridelake.plans.graph import build_graph, load_delivery
-from ridelake.session import cached, work_folder
+from ridelake.session import work_folder
 from ridelake.sources.operational import Source
 
 # The moment up to which idle time is measured.
@@ -19,8 +19,9 @@ def _new_store(spark: SparkSession) -> GraphStore:
     return GraphStore(spark, work_folder(spark, "graph"))
 
 
-def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extracts.check_lines(Source.folder(spark, data_dir)["graph_lines"])
+def _records(spark: SparkSession, data_dir: str, extract: str) -> DataFrame:
+    lines = Source.folder(spark, data_dir)["graph_lines"]
+    return extracts.parse_extract(lines, extract).where("reason IS NULL")
 
 
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
@@ -41,22 +42,24 @@ def export_graph_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_graph_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the delivered lines into records and rejects, and return each line's status."""
-    return extracts.stage_records(_checked_lines(spark, data_dir), work_folder(spark, "records"))
+    delivery = extracts.Delivery(spark, work_folder(spark, "delivery"))
+    delivery.stage_lines(Source.folder(spark, data_dir)["graph_lines"])
+    return delivery.statuses()
 
 
 def load_graph_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered stations and return each edge to a district with its station."""
     store = _new_store(spark)
-    loading.load_stations(store, extracts.records(_checked_lines(spark, data_dir), "stations.csv"))
+    loading.load_stations(store, _records(spark, data_dir, "stations.csv"))
     edges = store.station_districts.read()
     return lookup(edges, store.stations.read(), "station_id", row_id="district")
 
 
 def load_graph_locks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered stations and locks, and return each edge from a lock to a station."""
-    store, checked = _new_store(spark), _checked_lines(spark, data_dir)
-    loading.load_stations(store, extracts.records(checked, "stations.csv"))
-    loading.load_locks(store, extracts.records(checked, "locks.csv"))
+    store = _new_store(spark)
+    loading.load_stations(store, _records(spark, data_dir, "stations.csv"))
+    loading.load_locks(store, _records(spark, data_dir, "locks.csv"))
     described = store.station_districts.read().selectExpr("station_id", "true AS described")
     edges = lookup(store.lock_stations.read(), store.locks.read(), "lock_id", row_id="station_id")
     edges = lookup(edges, described.distinct(), "station_id", row_id="lock_id")
@@ -66,22 +69,22 @@ def load_graph_locks(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_graph_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and return the delivered vehicles."""
     store = _new_store(spark)
-    loading.load_vehicles(store, extracts.records(_checked_lines(spark, data_dir), "vehicles.csv"))
+    loading.load_vehicles(store, _records(spark, data_dir, "vehicles.csv"))
     return store.vehicles.read()
 
 
 def load_graph_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and return the delivered users."""
     store = _new_store(spark)
-    loading.load_users(store, extracts.records(_checked_lines(spark, data_dir), "users.csv"))
+    loading.load_users(store, _records(spark, data_dir, "users.csv"))
     return store.users.read()
 
 
 def load_graph_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all five delivered extracts and return the rides with the targets of their edges."""
     store = _new_store(spark)
-    with cached(_checked_lines(spark, data_dir)) as checked:
-        load_delivery(store, checked, "initial")
+    store.delivery("initial").stage_lines(Source.folder(spark, data_dir)["graph_lines"])
+    load_delivery(store, "initial")
     return store.rides.read().drop("delivery")
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.graph.extracts import REJECTED_LINES
+from ridelake.graph.extracts import Delivery
 from ridelake.operators.keys import union_all
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import text_columns
@@ -74,10 +74,11 @@ class Graph(NamedTuple):
 
 
 class GraphStore:
-    """The stored nodes, edges and rejected lines below one folder."""
+    """The stored nodes, edges and deliveries below one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.districts = Table(spark, f"{path}/districts", DISTRICTS)
         self.stations = Table(spark, f"{path}/stations", STATIONS)
         self.locks = Table(spark, f"{path}/locks", LOCKS)
@@ -86,7 +87,10 @@ class GraphStore:
         self.rides = Table(spark, f"{path}/rides", RIDES)
         self.station_districts = Table(spark, f"{path}/station_districts", STATION_DISTRICTS)
         self.lock_stations = Table(spark, f"{path}/lock_stations", LOCK_STATIONS)
-        self.rejected_lines = Table(spark, f"{path}/rejected_lines", REJECTED_LINES)
+
+    def delivery(self, name: str) -> Delivery:
+        """Where a named delivery of extracts is staged."""
+        return Delivery(self.spark, f"{self.path}/deliveries/{name}")
 
     def graph(self) -> Graph:
         """The stored graph, for path queries."""

@@ -6,26 +6,36 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.sizing import can_broadcast, input_bytes
+from ridelake.operators.sizing import UNKNOWN_SIZE, can_broadcast, input_bytes
 
 # Once this many of the busiest keys are spread, no other key holds over 0.1% of the rows.
 HOT_KEYS = 1000
-# How much of the input is counted to find those keys.
-_PROFILE_BYTES = 256 * 2**20
+# How much of the input is counted to find those keys: some hundred thousand rows.
+_PROFILE_BYTES = 16 * 2**20
 
 
 class KeyedRows:
     """Rows that are joined on the same columns once or many times, however skewed those are.
 
-    A table that passes the size check is broadcast. With a larger one, the rows of the busiest
-    keys are spread over all shuffle partitions by ``row_id``, a column that tells them apart, and
-    only those keys are repeated on the table's side. The busiest keys are looked for at most once.
+    Size checks choose how:
+
+    * A small table is broadcast.
+    * With few rows, such as a micro-batch, their keys are broadcast to thin out the table.
+    * Otherwise both sides are shuffled. The rows of the busiest keys are spread over all
+      partitions by ``row_id``, a column that tells them apart, and only those keys are repeated
+      on the table's side.
+
+    ``origin`` is a cheaper frame with all the rows' ids and keys, such as the rows before an
+    earlier join. It is read in their place to learn about the keys.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str], row_id: str):
+    def __init__(
+        self, rows: DataFrame, on: str | Sequence[str], row_id: str, origin: DataFrame | None = None
+    ):
         self.rows = rows
         self.keys = [on] if isinstance(on, str) else list(on)
         self.row_id = row_id
+        self.origin = rows if origin is None else origin
 
     def join(
         self, table: DataFrame, how: str = "left", where: str = "true", null_safe: bool = False
@@ -37,16 +47,19 @@ class KeyedRows:
         renamed = {key: f"_table_{key}" for key in self.keys}
         equals = "<=>" if null_safe else "="
         conditions = [f"{key} {equals} {other}" for key, other in renamed.items()] + [f"({where})"]
-        rows = self.rows
+        rows, helpers = self.rows, list(renamed.values())
         if can_broadcast(table):
             table = F.broadcast(table)
+        elif can_broadcast(self.origin):
+            table = _having_keys_of(table, self.origin, self.keys)
         else:
             salts = self._salts_per_key
             rows = rows.withColumn("_salt", F.pmod(F.hash(self.row_id), salts))
             table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             conditions.append("_salt = _table_salt")
+            helpers += ["_salt", "_table_salt"]
         joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-        return joined.drop("_salt", "_table_salt", *renamed.values())
+        return joined.drop(*helpers)
 
     @cached_property
     def _salts_per_key(self) -> Column:
@@ -54,11 +67,12 @@ class KeyedRows:
         types = dict(self.rows.dtypes)
         typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in self.keys)
         fingerprint = f"xxhash64({typed_keys})"
-        share = min(1.0, _PROFILE_BYTES / max(1, input_bytes(self.rows)))
+        size = input_bytes(self.origin)
+        share = _PROFILE_BYTES / size if _PROFILE_BYTES < size < UNKNOWN_SIZE else 1
         # Unlike DataFrame.sample, a condition on a hash is pushed below earlier joins.
-        profile = self.rows.where(F.abs(F.xxhash64(self.row_id) / 2.0**63) <= share)
+        profile = self.origin.where(f"abs(xxhash64({self.row_id}) / pow(2, 63)) <= {share}D")
         busiest = (
-            profile.groupBy(F.expr(fingerprint).alias("fingerprint"))
+            profile.groupBy(F.expr(f"{fingerprint} AS fingerprint"))
             .count()
             .orderBy(F.desc("count"), "fingerprint")
             .take(HOT_KEYS)
@@ -77,11 +91,12 @@ def lookup(
     how: str = "left",
     *,
     row_id: str,
+    origin: DataFrame | None = None,
     where: str = "true",
     null_safe: bool = False,
 ) -> DataFrame:
     """Add a table's columns to the rows that name its key. See :class:`KeyedRows`."""
-    return KeyedRows(rows, on, row_id).join(table, how, where, null_safe)
+    return KeyedRows(rows, on, row_id, origin).join(table, how, where, null_safe)
 
 
 def nest(parents: DataFrame, children: DataFrame, on: str, name: str, *, row_id: str) -> DataFrame:
@@ -89,12 +104,26 @@ def nest(parents: DataFrame, children: DataFrame, on: str, name: str, *, row_id:
 
     The array is null where there is no such child.
     """
-    wrapped = children.select(on, F.array(F.struct(*children.columns)).alias(name))
+    wrapped = children.selectExpr(on, f"array(struct(*)) AS {name}")
     return lookup(parents, wrapped, on, row_id=row_id).drop(on)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key is not stored yet. Keys are unique on each side and null is a key."""
-    known = stored.selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
-    same = " AND ".join(f"{key} <=> _stored_{key}" for key in keys)
-    return rows.join(known, F.expr(same), "left_anti")
+    """The rows whose key is not stored yet. Keys are unique on each side and null is a key.
+
+    A few new rows cost a scan of the stored keys, but no shuffle of them.
+    """
+    if not can_broadcast(stored) and can_broadcast(rows):
+        stored = _having_keys_of(stored, rows, keys)
+    return _filter_by_keys(rows, stored, keys, "left_anti")
+
+
+def _having_keys_of(table: DataFrame, few_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    wanted = F.broadcast(few_rows.select(*keys).distinct())
+    return _filter_by_keys(table, wanted, keys, "left_semi")
+
+
+def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same = " AND ".join(f"{key} <=> _other_{key}" for key in keys)
+    other_keys = other.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
+    return rows.join(other_keys, F.expr(same), how)

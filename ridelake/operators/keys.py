@@ -1,10 +1,10 @@
 """Choosing one row per key, numbering rows and counting how keys are used."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Surrogate keys are dealt out by this many independent counters.
@@ -16,36 +16,37 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's row that comes first in ``order``. Every task picks before the shuffle."""
-    return _pick(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by the SQL expressions in ``order``. Tasks pick before the shuffle."""
+    return _pick(rows, keys, order, "min_by")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's row that comes last in ``order``. Every task picks before the shuffle."""
-    return _pick(rows, keys, order, F.max_by)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by the SQL expressions in ``order``. Tasks pick before the shuffle."""
+    return _pick(rows, keys, order, "max_by")
 
 
-def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], extreme: Callable
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = extreme(F.struct(*others), F.struct(*order)).alias("_picked")
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    picked = F.expr(f"{extreme}(struct({others}), struct({', '.join(order)})) AS _picked")
     return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*")
 
 
 def with_surrogate_keys(
     rows: DataFrame, name: str, entity: str, order: Sequence[str] = (), after: int = 0
 ) -> DataFrame:
-    """Add unique keys above ``after`` that rise with ``order`` among the rows of one entity.
+    """Give rows without a key a unique one above ``after``, rising with ``order`` per entity.
 
     Entities are hashed into lanes, and each lane counts in steps of ``KEY_LANES`` from its own
     offset. That needs one shuffle and no global sort. The keys have gaps, but depend only on the
     rows, so a retried task gives the same ones.
     """
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(entity), F.lit(KEY_LANES)))
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(entity, *order)).cast("long")
-    return laned.withColumn(name, (turn - 1) * KEY_LANES + F.col("_lane") + after + 1).drop("_lane")
+    key = name if name in rows.columns else "NULL"
+    lane = f"pmod(xxhash64({entity}), {KEY_LANES})"
+    turn = f"""count_if({key} IS NULL) OVER (
+        PARTITION BY {lane} ORDER BY {", ".join([entity, *order])} ROWS UNBOUNDED PRECEDING)"""
+    fresh = f"{after} + ({turn} - 1) * {KEY_LANES} + {lane} + 1"
+    return rows.withColumn(name, F.expr(f"coalesce({key}, {fresh})"))
 
 
 class KeyColumn(NamedTuple):

@@ -69,7 +69,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         merge = materialize(choices.groupBy("src").agg(leader))
         merges.append(merge)
         moved = lookup(links, merge.toDF("src", "new_src"), "src", row_id="dst")
-        moved = lookup(moved, merge.toDF("dst", "new_dst"), "dst", row_id="src")
+        moved = lookup(moved, merge.toDF("dst", "new_dst"), "dst", row_id="src", origin=links)
         between = moved.where("new_src != new_dst").selectExpr("new_src AS src", "new_dst AS dst")
         links = materialize(between.distinct())
     return _named_by_lowest(_follow(nodes, merges), "component")
@@ -159,8 +159,8 @@ def _move_nodes(state: DataFrame, neighbours: KeyedRows, sweep: int) -> DataFram
     volumes = state.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("volume"))
     options = lookup(ties, volumes, "option", row_id="node")
     options = lookup(options, state.drop("unsettled"), "node", row_id="option")
-    gain = F.expr("weight - pull * (volume - IF(option = label, strength, 0))")
-    best = last_per_key(options, ["node"], [gain, F.expr("option = label"), "option"])
+    gain = "weight - pull * (volume - IF(option = label, strength, 0))"
+    best = last_per_key(options, ["node"], [gain, "option = label", "option"])
     return best.selectExpr(
         "node",
         f"IF(pmod(xxhash64({sweep}, node), 3) = 0, label, option) AS label",

@@ -1,23 +1,37 @@
-"""Size checks that decide how a join is run, without running a job."""
+"""Size checks that decide how work is distributed, without running a job."""
 
 from pyspark.sql import DataFrame
 
+# What Spark reports for an input that it cannot measure, such as a database table.
+UNKNOWN_SIZE = 2**63 - 1
+# Spark gives a scan task at least this much compressed input.
+_SMALLEST_SPLIT = 4 * 2**20
+# Below this size, a shuffle takes longer than parsing everything in one task.
+_WORTH_SPREADING = 2**19
+
 
 def input_bytes(frame: DataFrame) -> int:
-    """The total size of the files that a frame reads. An input of unknown size counts as huge."""
+    """The total size of the files that a frame reads."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
 def can_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether all that a frame reads is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     The frame must not hold more rows than its inputs, give or take a small constant factor. Their
     size then bounds it, where Spark's own estimate of a join is the product of its sides.
     """
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return input_bytes(frame) <= limit or _estimated_bytes(frame) <= limit
+    return input_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
 
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Share rows that are costly to parse among all cores if their scan would leave cores idle.
 
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    Text compresses so well that a scan of a few tasks can hide minutes of work. Large inputs are
+    left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _WORTH_SPREADING < input_bytes(rows) < cores * _SMALLEST_SPLIT:
+        return rows
+    return rows.repartition(cores, row_id)

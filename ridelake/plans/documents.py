@@ -1,30 +1,32 @@
 """Moving the operational rides into a document collection."""
 
-from ridelake.documents.collection import Collection, convert_times
+from ridelake.documents.collection import collection_table, convert_times
 from ridelake.documents.export import export_documents, read_export, with_slices
 from ridelake.documents.nesting import ride_documents
+from ridelake.session import materialize
 from ridelake.sources.operational import Source
-from ridelake.sources.tables import Output, clustered
+from ridelake.sources.tables import Output, Table, clustered
 
 
 def export_rides(source: Source, target: str, disjoint: bool = False, run_id: str = "") -> Output:
     """Nest the rides and replace the sliced JSON export in ``target``."""
     export = Output(source.spark, target)
     sliced = with_slices(ride_documents(source), disjoint=disjoint)
-    export_documents(sliced, export, source["rides"].count(), label=run_id)
+    export_documents(sliced, export, label=run_id)
     return export
 
 
 def migrate_rides(
     source: Source, target: str, disjoint: bool = False, run_id: str = "initial"
-) -> Collection:
+) -> Table:
     """Export the rides, import the files and store the documents in ranges of start time.
 
     A restart with the same ``run_id`` skips the steps that were completed. A new one replaces the
     collection. Rides on a day that two slices share are stored twice, unless ``disjoint`` is set.
     """
     export = export_rides(source, f"{target}/export", disjoint, run_id)
-    documents = convert_times(read_export(export), "starttime")
-    collection = Collection(source.spark, target)
-    collection.documents.replace(clustered(documents, "starttime", "rideid"), run_id)
+    # Finding the ranges takes a pass of its own, which should not parse the JSON again.
+    documents = materialize(convert_times(read_export(export), "starttime"))
+    collection = collection_table(source.spark, f"{target}/documents")
+    collection.replace(clustered(documents, "starttime", "rideid"), run_id)
     return collection

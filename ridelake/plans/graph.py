@@ -1,32 +1,27 @@
 """Building the property graph."""
 
-from pyspark.sql import DataFrame
-
 from ridelake.graph import loading
-from ridelake.graph.extracts import check_files, export_extracts, records
+from ridelake.graph.extracts import export_extracts
 from ridelake.graph.store import GraphStore
 from ridelake.session import in_parallel
 from ridelake.sources.operational import Source
 
 
-def load_delivery(
-    store: GraphStore, checked: DataFrame, delivery: str, skip_existing: bool = False
-) -> None:
-    """Load one delivery of checked extract lines, rides last, and set the bad lines aside."""
+def load_delivery(store: GraphStore, name: str, skip_existing: bool = False) -> None:
+    """Load a staged delivery into the graph, the rides after all the nodes that they name."""
+    records = store.delivery(name).records
 
     def load_places() -> None:
-        loading.load_stations(store, records(checked, "stations.csv"))
-        loading.load_locks(store, records(checked, "locks.csv"))
+        loading.load_stations(store, records("stations.csv"))
+        loading.load_locks(store, records("locks.csv"))
 
-    bad_lines = checked.where("status NOT IN ('ok', 'header')")
     in_parallel(
         store.spark,
         load_places,
-        lambda: loading.load_vehicles(store, records(checked, "vehicles.csv")),
-        lambda: loading.load_users(store, records(checked, "users.csv")),
-        lambda: store.rejected_lines.append(bad_lines, label=delivery),
+        lambda: loading.load_vehicles(store, records("vehicles.csv")),
+        lambda: loading.load_users(store, records("users.csv")),
     )
-    loading.load_rides(store, records(checked, "rides.csv"), delivery, skip_existing)
+    loading.load_rides(store, records("rides.csv"), name, skip_existing)
 
 
 def build_graph(source: Source, target: str, run_id: str = "initial") -> GraphStore:
@@ -35,8 +30,8 @@ def build_graph(source: Source, target: str, run_id: str = "initial") -> GraphSt
     A restart with the same ``run_id`` reuses the extracts and loads nothing twice. A new one
     exports afresh and adds the nodes and rides that the graph lacks.
     """
-    folders = export_extracts(source, f"{target}/extracts", label=run_id)
     store = GraphStore(source.spark, target)
-    load_delivery(store, check_files(source.spark, folders), run_id, skip_existing=True)
+    store.delivery(run_id).stage_files(export_extracts(source, f"{target}/extracts", run_id))
+    load_delivery(store, run_id, skip_existing=True)
     loading.require_unique_ids(store.users)
     return store

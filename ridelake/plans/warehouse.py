@@ -25,13 +25,13 @@ def load_dimensions(
 ) -> None:
     """Bring the four dimensions and the weather reports up to date, side by side."""
     steps = [
-        lambda: load_clients(warehouse, source, run_date),
+        lambda: load_clients(warehouse.dim_clients, source, run_date),
         lambda: load_dates(warehouse.dim_date, source["rides"], whole_days),
         lambda: load_locks(warehouse.dim_locks, source),
         lambda: load_weather_classes(warehouse.dim_weather),
     ]
     if weather_files is not None:
-        steps.append(lambda: ingest_weather(warehouse, weather_files))
+        steps.append(lambda: ingest_weather(warehouse.weather_reports, weather_files))
     in_parallel(warehouse.spark, *steps)
 
 

@@ -20,17 +20,23 @@ def with_station(
     The new columns are prefixed with the side. Rides whose station is unknown are dropped, unless
     ``how`` is ``left``.
     """
-    locks = locks_at_stations(source, *details).drop("stationlocknr")
-    names = [f"{side}lockid" if name == "lockid" else f"{side}_{name}" for name in locks.columns]
-    return lookup(rides, locks.toDF(*names), f"{side}lockid", how, row_id="rideid")
+    return _with_places(rides, locks_at_stations(source, *details), [side], how)
 
 
 def with_stations(
     rides: DataFrame, source: Source, *details: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Like :func:`with_station`, for both ends."""
-    started = with_station(rides, source, "start", *details, how=how)
-    return with_station(started, source, "end", *details, how=how)
+    return _with_places(rides, locks_at_stations(source, *details), ["start", "end"], how)
+
+
+def _with_places(rides: DataFrame, locks: DataFrame, sides: list[str], how: str) -> DataFrame:
+    placed = rides
+    for side in sides:
+        key = f"{side}lockid"
+        names = [key if name == "lockid" else f"{side}_{name}" for name in locks.columns]
+        placed = lookup(placed, locks.toDF(*names), key, how, row_id="rideid", origin=rides)
+    return placed
 
 
 def vehicle_types(source: Source) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Column names with their Spark SQL types, in order.
 Schema = Mapping[str, str]
@@ -94,8 +93,9 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def literal_frame(spark: SparkSession, schema: Schema, rows: Sequence[Sequence]) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame``, this needs no Python worker."""
-    structs = [
-        F.struct(*(F.lit(value).cast(schema[name]).alias(name) for name, value in zip(schema, row)))
-        for row in rows
-    ]
-    return spark.tvf.inline(F.array(*structs))
+    args = {f"{name}{at}": cell for at, row in enumerate(rows) for name, cell in zip(schema, row)}
+    values = ", ".join(
+        "(" + ", ".join(f"CAST(:{name}{at} AS {kind})" for name, kind in schema.items()) + ")"
+        for at in range(len(rows))
+    )
+    return spark.sql(f"SELECT * FROM VALUES {values} AS constants({', '.join(schema)})", args)

@@ -72,13 +72,15 @@ class Output:
         return writes[_last_replacement(writes) :]
 
     def _writes(self) -> list[_Write]:
-        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-        markers = hadoop_path(f"{literal_pattern(self.path)}/*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        names = [hit.getPath().getParent().getName() for hit in file_system.globStatus(markers)]
-        matches = filter(None, map(_SUBFOLDER.fullmatch, names))
+        matches = filter(None, map(_SUBFOLDER.fullmatch, self._subfolders_with("_SUCCESS")))
         return sorted(_Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
 
+    def _subfolders_with(self, entry: str) -> list[str]:
+        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        pattern = hadoop_path(f"{literal_pattern(self.path)}/*/{entry}")
+        file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [hit.getPath().getParent().getName() for hit in file_system.globStatus(pattern)]
+
 
 def _last_replacement(writes: Sequence[_Write]) -> int:
     return max((at for at, write in enumerate(writes) if write.mode == "replace"), default=0)
@@ -96,10 +98,7 @@ class Table(Output):
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the returned frame."""
-        folders = [literal_pattern(folder) for folder in self.folders()]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+        return self._scan(self.folders(), self.schema)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to the table."""
@@ -119,11 +118,47 @@ class Table(Output):
         """The highest stored value of a key column, or 0."""
         return (self.read().agg(F.max(column)).first()[0] or 0) if self.exists() else 0
 
+    def _scan(self, folders: Sequence[str], schema: Schema) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(ddl(schema)).parquet(*map(literal_pattern, folders))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = conform(rows, self.schema).write.format("parquet")
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
+class ScreenedTable(Table):
+    """A table with a quarantine: a row that is written with a non-null ``reason`` is set aside.
+
+    Both kinds of row are stored by the same pass and become visible together. ``kept`` holds the
+    columns that the quarantine keeps besides the reason.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, kept: Schema):
+        super().__init__(spark, path, schema)
+        self.reject_schema = {**kept, "reason": "string"}
+
+    def read(self) -> DataFrame:
+        """The accepted rows stored now. Later writes do not change the returned frame."""
+        return self._scan(self._sections("rejected=false"), self.schema)
+
+    def rejects(self) -> DataFrame:
+        """The rows that were set aside, once for each write that did so."""
+        return self._scan(self._sections("rejected=true"), self.reject_schema)
+
+    def _sections(self, name: str) -> list[str]:
+        present = {f"{self.path}/{subfolder}" for subfolder in self._subfolders_with(name)}
+        return [f"{folder}/{name}" for folder in self.folders() if folder in present]
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        schema, rejected = self.schema, "false"
+        if "reason" in rows.columns:
+            schema, rejected = {**schema, **self.reject_schema}, "reason IS NOT NULL"
+        marked = conform(rows, schema).selectExpr("*", f"{rejected} AS rejected")
+        return marked.write.format("parquet").partitionBy("rejected")
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows in sorted ranges, so that filters on the columns skip files once written.
 

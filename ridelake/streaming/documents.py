@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.documents.collection import STORED_DOCUMENT, broken_files, documents_of, parse_files
+from ridelake.documents.collection import STORED_DOCUMENT, parse_files
 from ridelake.session import cached
 from ridelake.sources.schemas import FILES
 from ridelake.sources.tables import Table
@@ -25,12 +25,12 @@ class UniqueDocuments:
         """Follow a stream of JSON array files."""
 
         def store_batch(batch: DataFrame, label: str) -> None:
-            with cached(batch):
-                documents = documents_of(batch).where("rideid IS NOT NULL")
-                self._documents.upsert(documents.selectExpr("*", "1L AS copies"), label)
-                self.broken_files.append(broken_files(batch), label)
+            with cached(parse_files(batch)) as parsed:
+                documents = parsed.where("rideid IS NOT NULL").withColumn("copies", F.lit(1))
+                self._documents.upsert(documents.select(*_KEPT_DOCUMENT), label)
+                self.broken_files.append(parsed.where("reason IS NOT NULL"), label)
 
-        return start_batches(parse_files(files), store_batch, self._checkpoint, every)
+        return start_batches(files, store_batch, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The kept documents."""

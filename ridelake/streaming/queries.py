@@ -29,7 +29,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clients, stream the rider changes into their dimension, and return it."""
     source, warehouse = Source.folder(spark, data_dir), new_warehouse(spark)
-    load_clients(warehouse, source, MERGE_DATE)
+    load_clients(warehouse.dim_clients, source, MERGE_DATE)
     updates = stream_table(spark, data_dir, "rider_updates")
     start_client_versions(updates, source, warehouse).awaitTermination()
     return warehouse.dim_clients.read().drop("email")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.joins import lookup
-from ridelake.operators.keys import union_all
-from ridelake.session import cached, materialize
+from ridelake.session import materialize
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import FEEDS
 from ridelake.sources.tables import Table
@@ -60,11 +59,6 @@ def _replace_clients(dim_clients: Table, users: DataFrame, replayed: DataFrame)
     identity = "struct(subscription_type, IF(scd_version > 1, scd_start, NULL)) AS identity"
     known = stored.selectExpr("clientid", identity, "client_sk")
     matched = replayed.selectExpr("*", identity).join(known, ["clientid", "identity"], "left")
-    with cached(matched.drop("identity")) as rows:
-        new = rows.where("client_sk IS NULL")
-        parts = [
-            stored.join(users.toDF("clientid"), "clientid", "left_anti"),
-            rows.where("client_sk IS NOT NULL"),
-            clients.with_client_keys(new, after=dim_clients.highest("client_sk")),
-        ]
-        dim_clients.replace(union_all(parts))
+    keyed = clients.with_client_keys(matched, after=dim_clients.highest("client_sk"))
+    others = stored.join(users.toDF("clientid"), "clientid", "left_anti")
+    dim_clients.replace(others.unionByName(keyed.drop("identity")))

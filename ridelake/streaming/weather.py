@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.analytics.demand import REPORT_KEY, with_report_key
+from ridelake.analytics.demand import with_report_key
 from ridelake.functions.times import wall_clock
 from ridelake.operators.joins import lookup
 from ridelake.session import cached, in_parallel
 from ridelake.sources.operational import Source
 from ridelake.sources.tables import Table
 from ridelake.streaming.batches import start_batches
-from ridelake.warehouse.weather import usable_reports
+from ridelake.warehouse.weather import REPORT_KEY, usable_reports
 
 _KEY = {"zipcode": "string", "hour_start": "timestamp_ntz"}
 _RIDE = {"rideid": "bigint", **_KEY}

@@ -15,11 +15,9 @@ from ridelake.functions.times import date_of, wall_clock
 from ridelake.operators.intervals import disjoint_spans
 from ridelake.operators.joins import lookup
 from ridelake.operators.keys import last_per_key, with_surrogate_keys
-from ridelake.session import cached
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import RIDER_DETAILS
-from ridelake.sources.tables import Table
-from ridelake.warehouse.store import Warehouse
+from ridelake.sources.tables import ScreenedTable, Table
 
 # The end date of a version that still holds.
 OPEN_END = date(2040, 1, 1)
@@ -87,61 +85,52 @@ def with_client_keys(rows: DataFrame, after: int = 0) -> DataFrame:
     return with_surrogate_keys(rows, "client_sk", "clientid", order, after)
 
 
-def load_clients(warehouse: Warehouse, source: Source, run_date: date) -> None:
+def load_clients(dim_clients: ScreenedTable, source: Source, run_date: date) -> None:
     """Merge the source's riders into the dimension.
 
     An unknown client gets version 1. A client whose address or country has changed has their
     active rows closed on ``run_date`` and gets the next version from that day. Nothing else
     changes a stored client. Rows for which no start date can be found are set aside.
     """
-    with cached(client_details(source["riders"]).join(client_tariffs(source), "clientid")) as rows:
-        _merge(warehouse.dim_clients, rows.where("first_day IS NOT NULL"), run_date)
-        warehouse.rejected_clients.replace(rows.where("first_day IS NULL"))
-
-
-def _merge(dim_clients: Table, snapshot: DataFrame, run_date: date) -> None:
-    stored = dim_clients.read()
-    opened = _new_versions(stored, snapshot, run_date)
-    opened = with_client_keys(opened, after=dim_clients.highest("client_sk"))
-    if not dim_clients.exists():
-        dim_clients.replace(opened)
-        return
-    with cached(opened):
-        if opened.count():
-            dim_clients.replace(_close_versions(stored, opened, run_date).unionByName(opened))
-
-
-def _new_versions(stored: DataFrame, snapshot: DataFrame, run_date: date) -> DataFrame:
-    active = stored.where("scd_active").selectExpr(
-        "clientid",
-        "client_sk AS active_sk",
-        "scd_version AS active_version",
-        "scd_start AS active_since",
-        f"{_TRACKED} AS active_details",
-    )
-    due = snapshot.join(last_per_key(active, ["clientid"], ["active_sk"]), "clientid", "left")
-    due = due.where(f"NOT (active_details <=> {_TRACKED})")
-    return due.selectExpr(
-        *(name for name in snapshot.columns if name != "first_day"),
-        f"""CASE WHEN active_version IS NULL THEN first_day
-                 WHEN active_version = 1 OR active_since <= DATE '{run_date}' THEN DATE '{run_date}'
-                 ELSE raise_error('The run date {run_date} lies before a change already merged')
-            END AS scd_start""",
+    snapshot = client_details(source["riders"]).join(client_tariffs(source), "clientid")
+    rows = snapshot.selectExpr(
+        "* EXCEPT (first_day)",
+        "first_day AS scd_start",
         f"DATE '{OPEN_END}' AS scd_end",
-        "coalesce(active_version, 0) + 1 AS scd_version",
+        "1 AS scd_version",
         "true AS scd_active",
+        "IF(first_day IS NULL, 'no_start_date', NULL) AS reason",
     )
-
-
-def _close_versions(stored: DataFrame, opened: DataFrame, run_date: date) -> DataFrame:
-    succeeded = opened.selectExpr("clientid", "scd_version - 1 AS scd_version", "true AS closes")
-    marked = stored.join(succeeded.distinct(), ["clientid", "scd_version"], "left")
-    return marked.withColumns(
-        {
-            "scd_end": F.expr(f"IF(closes, DATE '{run_date}', scd_end)"),
-            "scd_active": F.expr("scd_active AND closes IS NULL"),
-        }
-    ).drop("closes")
+    if dim_clients.exists():
+        rows = _merge(dim_clients.read(), rows, run_date)
+    dim_clients.replace(with_client_keys(rows, after=dim_clients.highest("client_sk")))
+
+
+def _merge(stored: DataFrame, offered: DataFrame, run_date: date) -> DataFrame:
+    """Bring each client's stored and offered rows together, so that both are read once."""
+    today = f"DATE '{run_date}'"
+    rows = stored.unionByName(offered, allowMissingColumns=True).selectExpr(
+        "*",
+        "client_sk IS NULL AS offered",
+        f"""max(IF(client_sk IS NOT NULL AND scd_active,
+                   struct(client_sk, scd_version, scd_start, {_TRACKED} AS details), NULL))
+            OVER (PARTITION BY clientid) AS active""",
+        f"""max(IF(client_sk IS NULL AND reason IS NULL, {_TRACKED}, NULL))
+            OVER (PARTITION BY clientid) AS details""",
+    )
+    changed = "coalesce(active.details != details, false)"
+    opens, closes = f"offered AND {changed}", f"NOT offered AND scd_active AND {changed}"
+    updates = {
+        "scd_start": f"""CASE WHEN NOT ({opens}) THEN scd_start
+                              WHEN active.scd_version = 1 OR active.scd_start <= {today} THEN {today}
+                              ELSE raise_error('The run date lies before a change already merged')
+                         END""",
+        "scd_version": f"IF({opens}, active.scd_version + 1, scd_version)",
+        "scd_end": f"IF({closes}, {today}, scd_end)",
+        "scd_active": f"scd_active AND NOT ({closes})",
+    }
+    kept = rows.where(f"NOT offered OR active IS NULL OR {changed} OR reason IS NOT NULL")
+    return kept.withColumns({name: F.expr(value) for name, value in updates.items()})
 
 
 def rider_versions(riders: DataFrame, updates: DataFrame) -> DataFrame:
@@ -199,10 +188,12 @@ def client_history(dim_clients: DataFrame, clientid: int, active_only: bool = Fa
     return rows.where("scd_active") if active_only else rows
 
 
-def with_client_version(rides: DataFrame, spans: DataFrame) -> DataFrame:
+def with_client_version(
+    rides: DataFrame, spans: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """Join rides by ``clientid`` to the one of the disjoint spans that holds their start date."""
     holds = "date(starttime) BETWEEN valid_from AND valid_to"
-    matched = lookup(rides, spans, "clientid", row_id="rideid", where=holds)
+    matched = lookup(rides, spans, "clientid", row_id="rideid", origin=origin, where=holds)
     return matched.drop("valid_from", "valid_to")
 
 

@@ -1,16 +1,19 @@
 """The calendar dimension."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import month_name, weekday_name
 from ridelake.operators.joins import unseen
-from ridelake.sources.schemas import conform, empty_frame
+from ridelake.sources.schemas import empty_frame
 from ridelake.sources.tables import Table
 from ridelake.warehouse.store import DIM_DATE
 
+# English names in calendar order. Formatting a date would go through the session time zone.
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+MONTHS = tuple(
+    "January February March April May June July August September October November December".split()
+)
+
 
 def ride_time_bounds(rides: DataFrame) -> DataFrame:
     """One row with the latest and earliest ride start."""
@@ -31,19 +34,17 @@ def ride_calendar(rides: DataFrame, whole_days: bool = False) -> DataFrame:
     days = spark.range(span.days + 1, numPartitions=1).selectExpr(
         "id + 1 AS date_sk", f"DATE '{first.date()}' + int(id) AS date"
     )
-    described = days.withColumns(
-        {
-            "day_of_month": F.dayofmonth("date"),
-            "month": F.month("date"),
-            "year": F.year("date"),
-            "day_of_week": F.weekday("date"),
-            "day_of_year": F.dayofyear("date"),
-            "weekday": weekday_name("date"),
-            "month_name": month_name("date"),
-            "quarter": F.quarter("date"),
-        }
+    return days.selectExpr(
+        "*",
+        "smallint(dayofmonth(date)) AS day_of_month",
+        "smallint(month(date)) AS month",
+        "smallint(year(date)) AS year",
+        "smallint(weekday(date)) AS day_of_week",
+        "smallint(dayofyear(date)) AS day_of_year",
+        f"array{WEEKDAYS}[weekday(date)] AS weekday",
+        f"array{MONTHS}[month(date) - 1] AS month_name",
+        "smallint(quarter(date)) AS quarter",
     )
-    return conform(described, DIM_DATE)
 
 
 def load_dates(dim_date: Table, rides: DataFrame, whole_days: bool = False) -> None:
@@ -51,7 +52,7 @@ def load_dates(dim_date: Table, rides: DataFrame, whole_days: bool = False) -> N
     days = ride_calendar(rides, whole_days)
     if dim_date.exists():
         days = unseen(days, dim_date.read(), "date")
-        first_new: date | None = days.agg(F.min("date")).first()[0]
+        first_new = days.agg(F.min("date")).first()[0]
         if first_new is None:
             return
         next_key = dim_date.highest("date_sk") + 1

@@ -1,8 +1,9 @@
 """Turning rides into facts: five dimension keys, a duration and a distance, or a reason why not."""
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import distance_km, parse_point
@@ -10,13 +11,13 @@ from ridelake.functions.times import date_of, hour_start, whole_units
 from ridelake.operators.intervals import disjoint_spans
 from ridelake.operators.joins import lookup, unseen
 from ridelake.operators.keys import last_per_key
-from ridelake.session import cached
 from ridelake.sources.links import locks_at_stations
 from ridelake.sources.operational import Source
+from ridelake.sources.tables import ScreenedTable
 from ridelake.warehouse.clients import with_client_version
 from ridelake.warehouse.locks import UNKNOWN_POINT
 from ridelake.warehouse.store import Warehouse
-from ridelake.warehouse.weather import UNKNOWN_SK
+from ridelake.warehouse.weather import REPORT_KEY, UNKNOWN_SK
 
 # Why a ride cannot become a fact. The first reason that applies is reported.
 REJECTIONS = {
@@ -29,25 +30,40 @@ REJECTIONS = {
     "no_end_lock": "end_lock_sk IS NULL",
 }
 
+_FACT = (
+    "rideid AS ride_sk",
+    "date_sk",
+    f"coalesce(weather_sk, {UNKNOWN_SK}) AS weather_sk",
+    "client_sk",
+    "start_lock_sk",
+    "end_lock_sk",
+    "clientid",
+    "startlockid AS start_lockid",
+    "endlockid AS end_lockid",
+    "endtime - starttime AS duration",
+    "CAST(km AS decimal(10, 2)) AS distance",
+)
+
 
 class KeyTables(NamedTuple):
     """What a ride's keys are looked up in."""
 
     dates: DataFrame  # date, date_sk
-    locks: DataFrame  # lockid, lock_sk, station_coordinates and the raw zipcode
+    locks: DataFrame  # lockid, lock_sk, station_coordinates
+    start_locks: DataFrame  # the same, with the raw zipcode under which weather is filed
     subscriptions: DataFrame  # subscriptionid, userid
     client_spans: DataFrame  # clientid, client_sk and disjoint valid_from, valid_to
-    weather: DataFrame  # zipcode, hour_start, weather_sk
+    weather: DataFrame | None  # zipcode, hour_start, weather_sk
 
 
 def stored_key_tables(warehouse: Warehouse, source: Source) -> KeyTables:
     """The keys in the warehouse's dimensions as they are stored now."""
-    clients = warehouse.dim_clients.read()
+    locks, clients = warehouse.dim_locks.read(), warehouse.dim_clients.read()
     reports, classes = warehouse.weather_reports.read(), warehouse.dim_weather.read()
-    zipcodes = locks_at_stations(source, "zipcode")
     return KeyTables(
         dates=warehouse.dim_date.read(),
-        locks=warehouse.dim_locks.read().join(zipcodes, "lockid", "left"),
+        locks=locks,
+        start_locks=lookup(locks, locks_at_stations(source, "zipcode"), "lockid", row_id="lockid"),
         subscriptions=source["subscriptions"],
         client_spans=disjoint_spans(clients, "clientid", "scd_start", "scd_end", "client_sk"),
         weather=lookup(reports, classes, "weather_type", row_id="file_name"),
@@ -55,89 +71,72 @@ def stored_key_tables(warehouse: Warehouse, source: Source) -> KeyTables:
 
 
 def resolve_rides(
-    rides: DataFrame, keys: KeyTables, null_unknown_distance: bool = False
+    rides: DataFrame,
+    keys: KeyTables,
+    loaded: DataFrame | None = None,
+    null_unknown_distance: bool = False,
 ) -> DataFrame:
-    """Every ride exactly once, with each key that can be found for it.
+    """Every ride that is not among the ``loaded`` facts, once, with the keys found for it.
 
     A missing end lock or station point stands at (0,0), which adds thousands of kilometres to the
     ride. With ``null_unknown_distance``, such a ride has no distance instead.
     """
-    coordinates = F.col("station_coordinates")
+    rides = rides.withColumns({"date": date_of("starttime"), "hour_start": hour_start("starttime")})
+    coordinates = "station_coordinates"
     if null_unknown_distance:
-        coordinates = F.nullif(coordinates, F.lit(UNKNOWN_POINT))
-    locks = keys.locks.select("lockid", "lock_sk", parse_point(coordinates), "zipcode")
-    starts = locks.toDF("startlockid", "start_lock_sk", "start_point", "zipcode")
-    ends = locks.drop("zipcode").toDF("endlockid", "end_lock_sk", "end_point")
+        coordinates = f"nullif({coordinates}, '{UNKNOWN_POINT}')"
+    lock = ["lockid", "lock_sk", parse_point(coordinates)]
+    ends = keys.locks.select(*lock).toDF("endlockid", "end_lock_sk", "end_point")
+    starts = keys.start_locks.select(*lock, "zipcode")
+    starts = starts.toDF("startlockid", "start_lock_sk", "start_point", "zipcode")
     owners = keys.subscriptions.selectExpr(
         "subscriptionid", "userid AS clientid", "true AS subscribed"
     )
     spans = keys.client_spans.select("clientid", "client_sk", "valid_from", "valid_to")
-    weather = keys.weather.select("zipcode", "hour_start", "weather_sk")
 
     # The lookups that add the least to a row come first, as each may have to shuffle it.
-    rows = lookup(rides, owners, "subscriptionid", row_id="rideid")
-    rows = with_client_version(rows, spans)
-    rows = lookup(rows, ends, "endlockid", row_id="rideid", null_safe=True)
-    rows = lookup(rows, starts, "startlockid", row_id="rideid").withColumns(
-        {
-            "distance": distance_km("start_point", "end_point").cast("decimal(10,2)"),
-            "hour_start": hour_start("starttime"),
-            "date": date_of("starttime"),
-        }
-    )
-    rows = lookup(rows, weather, ["zipcode", "hour_start"], row_id="rideid")
-    return lookup(rows, keys.dates.select("date", "date_sk"), "date", row_id="rideid")
+    by_ride = partial(lookup, row_id="rideid", origin=rides)
+    rows = rides if loaded is None else unseen(rides, _ride_ids(loaded), "rideid")
+    rows = by_ride(rows, owners, "subscriptionid")
+    rows = with_client_version(rows, spans, origin=rides.join(owners, "subscriptionid", "left"))
+    rows = by_ride(rows, ends, "endlockid", null_safe=True)
+    rows = by_ride(rows, starts, "startlockid")
+    rows = rows.withColumn("km", distance_km("start_point", "end_point"))
+    if keys.weather is None:
+        rows = rows.selectExpr("*", "bigint(NULL) AS weather_sk")
+    else:
+        placed = rides.join(starts, "startlockid", "left")
+        rows = by_ride(rows, keys.weather, REPORT_KEY, origin=placed)
+    return by_ride(rows, keys.dates, "date")
 
 
 def accepted(resolved: DataFrame) -> DataFrame:
-    """The facts among resolved rides."""
+    """The facts among resolved rides. Spark turns these conditions into inner joins."""
     valid = " AND ".join(f"NOT ({condition})" for condition in REJECTIONS.values())
-    return resolved.where(valid).selectExpr(
-        "rideid AS ride_sk",
-        "date_sk",
-        f"coalesce(weather_sk, {UNKNOWN_SK}) AS weather_sk",
-        "client_sk",
-        "start_lock_sk",
-        "end_lock_sk",
-        "clientid",
-        "startlockid AS start_lockid",
-        "endlockid AS end_lockid",
-        "endtime - starttime AS duration",
-        "distance",
-    )
-
-
-def rejected(resolved: DataFrame) -> DataFrame:
-    """The ``rideid`` and ``reason`` of the resolved rides that are not facts."""
-    return resolved.select("rideid", _first_reason().alias("reason")).where("reason IS NOT NULL")
+    return resolved.where(valid).selectExpr(*_FACT)
 
 
-def _first_reason() -> Column:
+def judged(resolved: DataFrame) -> DataFrame:
+    """All resolved rides in the shape of a fact, with the ``reason``, if any, to reject them."""
     cases = " ".join(f"WHEN {when} THEN '{reason}'" for reason, when in REJECTIONS.items())
-    return F.expr(f"CASE {cases} END")
+    return resolved.selectExpr(*_FACT, f"CASE {cases} END AS reason")
 
 
 def load_facts(warehouse: Warehouse, source: Source, null_unknown_distance: bool = False) -> None:
-    """Append the source's rides that are not stored yet, and log the ones that are skipped.
+    """Append the source's rides that are not stored yet, and set aside those that are skipped.
 
     A skipped ride is tried again whenever it is offered again; a stored fact never changes.
     """
-    facts, log = warehouse.fact_rides, warehouse.rejected_rides
-    load_run = F.lit(facts.appends() + 1)
-    new = unseen(source["rides"], _loaded_rides(warehouse), "rideid")
+    facts = warehouse.fact_rides
     keys = stored_key_tables(warehouse, source)
-    resolved = resolve_rides(new, keys, null_unknown_distance)
-    unused = ("startpoint", "endpoint", "vehicleid", "start_point", "end_point", "zipcode")
-    with cached(resolved.drop(*unused)) as resolved:
-        facts.append(accepted(resolved).withColumn("load_run", load_run))
-        skipped = unseen(rejected(resolved), log.read(), "rideid", "reason")
-        log.append(skipped.withColumn("load_run", load_run))
+    resolved = resolve_rides(source["rides"], keys, facts.read(), null_unknown_distance)
+    facts.append(judged(resolved).withColumn("load_run", F.lit(facts.appends() + 1)))
 
 
-def open_rejections(warehouse: Warehouse) -> DataFrame:
+def open_rejections(fact_rides: ScreenedTable) -> DataFrame:
     """The rides that were skipped and have not been loaded since, with their latest reason."""
-    latest = last_per_key(warehouse.rejected_rides.read(), ["rideid"], ["load_run"])
-    return unseen(latest, _loaded_rides(warehouse), "rideid").drop("load_run")
+    latest = last_per_key(fact_rides.rejects(), ["ride_sk"], ["load_run"])
+    return unseen(latest, fact_rides.read(), "ride_sk").selectExpr("ride_sk AS rideid", "reason")
 
 
 def with_duration_in_micros(facts: DataFrame) -> DataFrame:
@@ -146,5 +145,5 @@ def with_duration_in_micros(facts: DataFrame) -> DataFrame:
     return in_micros.withColumnRenamed("duration", "duration_us")
 
 
-def _loaded_rides(warehouse: Warehouse) -> DataFrame:
-    return warehouse.fact_rides.read().selectExpr("ride_sk AS rideid")
+def _ride_ids(facts: DataFrame) -> DataFrame:
+    return facts.selectExpr("ride_sk AS rideid")

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.joins import lookup
 from ridelake.sources.operational import Source
-from ridelake.sources.schemas import empty_frame
 from ridelake.warehouse.clients import OPEN_END, client_details
 from ridelake.warehouse.dates import ride_calendar
 from ridelake.warehouse.facts import KeyTables, accepted, resolve_rides
 from ridelake.warehouse.locks import lock_rows
-from ridelake.warehouse.store import WEATHER_REPORTS, Star
+from ridelake.warehouse.store import Star
 from ridelake.warehouse.weather import usable_reports, weather_classes
 
 _NO_LOCK_SK = -(2**63)
@@ -24,12 +23,10 @@ _NO_LOCK_SK = -(2**63)
 
 def preview_key_tables(source: Source, weather_files: DataFrame | None = None) -> KeyTables:
     """The keys of a first load. Without weather files, all weather is unknown."""
-    spark = source.spark
-    if weather_files is None:
-        weather = empty_frame(spark, {**WEATHER_REPORTS, "weather_sk": "bigint"})
-    else:
+    weather = None
+    if weather_files is not None:
         reports = usable_reports(weather_files)
-        weather = lookup(reports, weather_classes(spark), "weather_type", row_id="file_name")
+        weather = lookup(reports, weather_classes(source.spark), "weather_type", row_id="file_name")
     # A first version starts no later than the client's first ride, so its start excludes no ride.
     client_spans = source["riders"].selectExpr(
         "userid AS clientid",
@@ -37,9 +34,11 @@ def preview_key_tables(source: Source, weather_files: DataFrame | None = None) -
         f"DATE '{date.min}' AS valid_from",
         f"DATE '{OPEN_END}' AS valid_to",
     )
+    locks = lock_rows(source).withColumn("lock_sk", F.expr(f"coalesce(lockid, {_NO_LOCK_SK})"))
     return KeyTables(
         dates=ride_calendar(source["rides"]),
-        locks=lock_rows(source).withColumn("lock_sk", F.coalesce("lockid", F.lit(_NO_LOCK_SK))),
+        locks=locks.drop("zipcode"),
+        start_locks=locks,
         subscriptions=source["subscriptions"],
         client_spans=client_spans,
         weather=weather,
@@ -49,11 +48,11 @@ def preview_key_tables(source: Source, weather_files: DataFrame | None = None) -
 def preview_star(source: Source, weather_files: DataFrame | None = None) -> Star:
     """The star of a first load. Its clients have one row each, without tariff or start date."""
     keys = preview_key_tables(source, weather_files)
-    clients = client_details(source["riders"])
+    clients = client_details(source["riders"]).withColumn("client_sk", F.col("clientid"))
     return Star(
         dim_date=keys.dates,
         dim_weather=weather_classes(source.spark),
-        dim_locks=keys.locks.drop("zipcode"),
-        dim_clients=clients.selectExpr("*", "clientid AS client_sk", f"DATE '{OPEN_END}' AS scd_end"),
+        dim_locks=keys.locks,
+        dim_clients=clients.withColumn("scd_end", F.lit(OPEN_END)),
         fact_rides=accepted(resolve_rides(source["rides"], keys)),
     )

@@ -17,6 +17,7 @@ from ridelake.session import is_local, work_folder
 from ridelake.sources.database import SETTING_PREFIX, Database
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import OPERATIONAL
+from ridelake.sources.tables import Table
 from ridelake.warehouse import (
     clients,
     dates,
@@ -45,11 +46,11 @@ def _first_load(source: Source, with_weather: bool = True) -> Warehouse:
     return load_warehouse(source, weather_files, work_folder(source.spark, "warehouse"), MERGE_DATE)
 
 
-def _merged_clients(source: Source, run_date: date) -> Warehouse:
-    warehouse = new_warehouse(source.spark)
-    clients.load_clients(warehouse, source, run_date)
-    clients.load_clients(warehouse, clients.as_of(source, run_date), run_date)
-    return warehouse
+def _merged_clients(source: Source, run_date: date) -> Table:
+    dim_clients = new_warehouse(source.spark).dim_clients
+    clients.load_clients(dim_clients, source, run_date)
+    clients.load_clients(dim_clients, clients.as_of(source, run_date), run_date)
+    return dim_clients
 
 
 def _preview(spark: SparkSession, data_dir: str, with_weather: bool = False) -> Star:
@@ -100,10 +101,11 @@ def load_weather_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather reports and return every file with its status and readings."""
-    warehouse = new_warehouse(spark)
-    weather.ingest_weather(warehouse, Source.folder(spark, data_dir)["weather_files"])
-    usable = warehouse.weather_reports.read().withColumn("status", F.lit("ok"))
-    return warehouse.rejected_weather.read().unionByName(usable, allowMissingColumns=True)
+    stored = new_warehouse(spark).weather_reports
+    weather.ingest_weather(stored, Source.folder(spark, data_dir)["weather_files"])
+    usable = stored.read().withColumn("status", F.lit("ok"))
+    unusable = stored.rejects().withColumnRenamed("reason", "status")
+    return unusable.unionByName(usable, allowMissingColumns=True)
 
 
 def load_lock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,7 @@ def load_lock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_client_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the first version of every subscribed rider."""
     warehouse = new_warehouse(spark)
-    clients.load_clients(warehouse, Source.folder(spark, data_dir), MERGE_DATE)
+    clients.load_clients(warehouse.dim_clients, Source.folder(spark, data_dir), MERGE_DATE)
     return warehouse.dim_clients.read().drop("email")
 
 
@@ -124,8 +126,7 @@ def merge_client_versions(
     spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
 ) -> DataFrame:
     """Load the clients, merge the riders as they stood on ``run_date``, and return the result."""
-    warehouse = _merged_clients(Source.folder(spark, data_dir), run_date)
-    return warehouse.dim_clients.read().drop("email")
+    return _merged_clients(Source.folder(spark, data_dir), run_date).read().drop("email")
 
 
 def overwrite_client_addresses(
@@ -133,7 +134,7 @@ def overwrite_client_addresses(
 ) -> DataFrame:
     """After a merge on ``run_date``, apply later changes as corrections that make no version."""
     source = Source.folder(spark, data_dir)
-    dim_clients = _merged_clients(source, run_date).dim_clients
+    dim_clients = _merged_clients(source, run_date)
     before = dim_clients.read().selectExpr("client_sk", "address AS old_address")
     later = source["rider_updates"].where(F.col("changed_at") >= wall_clock(run_date))
     clients.overwrite_addresses(dim_clients, clients.client_details(clients.latest_changes(later)))
@@ -178,7 +179,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, run_date: date = MERGE
         run_date,
         rides_before=run_date,
     )
-    clients.load_clients(warehouse, clients.as_of(source, run_date), run_date)
+    clients.load_clients(warehouse.dim_clients, clients.as_of(source, run_date), run_date)
     facts.load_facts(warehouse, source)
     star = warehouse.star()
     versions = star.dim_clients.select("client_sk", "scd_version")
@@ -191,10 +192,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, run_date: date = MERGE
 def rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the rides that a first load would skip, each with its reason."""
     source = Source.folder(spark, data_dir)
-    skipped = facts.rejected(facts.resolve_rides(source["rides"], preview_key_tables(source)))
-    log = new_warehouse(spark).rejected_rides
-    log.append(skipped.withColumn("load_run", F.lit(1)))
-    return log.read().drop("load_run")
+    rides = facts.judged(facts.resolve_rides(source["rides"], preview_key_tables(source)))
+    skipped = Table(spark, work_folder(spark, "skipped"), {"rideid": "bigint", "reason": "string"})
+    skipped.replace(rides.where("reason IS NOT NULL").withColumnRenamed("ride_sk", "rideid"))
+    return skipped.read()
 
 
 def reconcile_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +288,7 @@ def cancellation_effect(
     """Build the warehouse, close the clients changed by ``run_date``, and compare station use."""
     source = Source.folder(spark, data_dir)
     warehouse = _first_load(source, with_weather=False)
-    clients.load_clients(warehouse, clients.as_of(source, run_date), run_date)
+    clients.load_clients(warehouse.dim_clients, clients.as_of(source, run_date), run_date)
     return reports.cancellation_effect(warehouse.star())
 
 

@@ -82,7 +82,7 @@ def busiest_month_by_zipcode(star: Star) -> DataFrame:
         .groupBy("station_zipcode", *month)
         .agg(F.sum("rides").alias("no_of_rides"))
     )
-    busiest = first_per_key(per_zipcode, ["station_zipcode"], [F.negate("no_of_rides"), "month"])
+    busiest = first_per_key(per_zipcode, ["station_zipcode"], ["-no_of_rides", "month"])
     return busiest.selectExpr("station_zipcode", "month_name AS month", "no_of_rides")
 
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.session import in_parallel
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import ScreenedTable, Table
 
 # In each of the five star tables, the first column is the primary key.
 DIM_DATE = {
@@ -73,9 +73,11 @@ WEATHER_REPORTS = {
     "wind_speed": "double",
     "weather_type": "string",
 }
-REJECTED_WEATHER = {"file_name": "string", "status": "string"}
-REJECTED_CLIENTS = {"clientid": "bigint", "subscription_type": "string"}
-REJECTED_RIDES = {"rideid": "bigint", "reason": "string", "load_run": "int"}
+
+# What the quarantines keep of the rows that a load sets aside.
+_REJECTED_FILE = {"file_name": "string"}
+_REJECTED_CLIENT = {"clientid": "bigint", "subscription_type": "string"}
+_REJECTED_RIDE = {"ride_sk": "bigint", "load_run": "int"}
 
 PRIMARY_KEYS = {
     "dim_date": "date_sk",
@@ -105,7 +107,7 @@ class Star(NamedTuple):
 
 
 class Warehouse:
-    """The star schema, the weather reports and the rejected input, below one folder."""
+    """The star schema and the weather reports, below one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -113,12 +115,13 @@ class Warehouse:
         self.dim_date = Table(spark, f"{path}/dim_date", DIM_DATE)
         self.dim_weather = Table(spark, f"{path}/dim_weather", DIM_WEATHER)
         self.dim_locks = Table(spark, f"{path}/dim_locks", DIM_LOCKS)
-        self.dim_clients = Table(spark, f"{path}/dim_clients", DIM_CLIENTS)
-        self.fact_rides = Table(spark, f"{path}/fact_rides", FACT_RIDES)
-        self.weather_reports = Table(spark, f"{path}/weather_reports", WEATHER_REPORTS)
-        self.rejected_weather = Table(spark, f"{path}/rejected_weather", REJECTED_WEATHER)
-        self.rejected_clients = Table(spark, f"{path}/rejected_clients", REJECTED_CLIENTS)
-        self.rejected_rides = Table(spark, f"{path}/rejected_rides", REJECTED_RIDES)
+        self.dim_clients = ScreenedTable(
+            spark, f"{path}/dim_clients", DIM_CLIENTS, _REJECTED_CLIENT
+        )
+        self.fact_rides = ScreenedTable(spark, f"{path}/fact_rides", FACT_RIDES, _REJECTED_RIDE)
+        self.weather_reports = ScreenedTable(
+            spark, f"{path}/weather_reports", WEATHER_REPORTS, _REJECTED_FILE
+        )
 
     def star(self) -> Star:
         """The stored tables. The facts are listed first, so a running load can't outpace them."""
@@ -128,8 +131,7 @@ class Warehouse:
     def reset(self) -> None:
         """Empty every table, the facts before the dimensions that they point to."""
         self.fact_rides.clear()
-        rejected = [self.rejected_weather, self.rejected_clients, self.rejected_rides]
-        others = [*self._dimensions(), self.weather_reports, *rejected]
+        others = [*self._dimensions(), self.weather_reports]
         in_parallel(self.spark, *(table.clear for table in others))
 
     def _dimensions(self) -> list[Table]:

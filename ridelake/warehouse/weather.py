@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ridelake.functions.parsing import json_number, json_text, once, parse_json
 from ridelake.functions.times import parse_time
 from ridelake.operators.joins import unseen
-from ridelake.session import cached
+from ridelake.operators.sizing import spread
 from ridelake.sources.schemas import literal_frame
-from ridelake.sources.tables import Table
-from ridelake.warehouse.store import DIM_WEATHER, WEATHER_REPORTS, Warehouse
+from ridelake.sources.tables import ScreenedTable, Table
+from ridelake.warehouse.store import DIM_WEATHER, WEATHER_REPORTS
 
 # The stored class names, which are Dutch, and their keys and descriptions.
 UNPLEASANT, PLEASANT, NEUTRAL, UNKNOWN = "onaangenaam", "aangenaam", "neutraal", "weertype onbekend"
@@ -24,6 +24,9 @@ WEATHER_CLASSES = (
 FREEZING_K = 273.15
 PLEASANT_ABOVE_K = 288.15
 
+# A weather report is filed under a station's raw postcode and a clock hour.
+REPORT_KEY = ["zipcode", "hour_start"]
+
 _FILE_NAME = r"\A([^_]+)_(\d{4}-\d\d-\d\d)_(\d\d)h\.json\z"
 # Leaves are variants so that their JSON type can be checked instead of coerced.
 _REPORT = """struct<
@@ -66,7 +69,7 @@ def check_weather_files(files: DataFrame) -> DataFrame:
     The postcode and hour come from the name, because the times inside a report can be stale.
     """
     zipcode, day, hour = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2, 3))
-    parsed = files.select("file_name", once(parse_json("body", _REPORT)).alias("report"))
+    parsed = spread(files, "file_name").withColumn("report", once(parse_json("body", _REPORT)))
     sky = json_text(F.try_variant_get(F.get("report.weather", 0), "$.main", "variant"))
     values = F.struct(
         zipcode.alias("zipcode"),
@@ -98,12 +101,10 @@ def usable_reports(files: DataFrame) -> DataFrame:
     return check_weather_files(files).where("status = 'ok'").drop("status")
 
 
-def ingest_weather(warehouse: Warehouse, files: DataFrame) -> None:
-    """Store the reports that are new, and list the files among these that cannot be used."""
-    reports = warehouse.weather_reports
-    with cached(unseen(check_weather_files(files), reports.read(), "file_name")) as checked:
-        reports.append(checked.where("status = 'ok'"))
-        warehouse.rejected_weather.replace(checked.where("status != 'ok'"))
+def ingest_weather(reports: ScreenedTable, files: DataFrame) -> None:
+    """Store the reports that are new, and set aside the files that cannot be used."""
+    checked = check_weather_files(unseen(files, reports.read(), "file_name"))
+    reports.append(checked.selectExpr("*", "nullif(status, 'ok') AS reason"))
 
 
 def files_per_class(dim_weather: DataFrame, files: DataFrame) -> DataFrame:
