@@ -23,10 +23,11 @@ def parse_json(text: Column | str, data_type: str) -> Column:
     """Read text that is exactly one well-formed JSON value of a type; anything else is null.
 
     On its own, ``from_json`` ignores what follows the value, salvages parts of broken text and
-    takes an object for an array. Reading the text as the first of two array elements stops that.
+    takes an object for an array. So the text is read as the start of a longer array, whose end
+    is only reached if the text is sound. Two lengths are used, as the text could fake one.
     """
-    pair = F.concat(F.lit("["), text, F.lit(",null]"))
-    value = F.get(F.from_json(pair, f"array<{data_type}>", _STRICT_JSON), 0)
+    pair, triple = (F.concat(F.lit("["), text, F.lit(",null" * count + "]")) for count in (1, 2))
+    value = F.try_element_at(F.from_json(triple, f"array<{data_type}>", _STRICT_JSON), F.lit(-3))
     return F.when(F.json_array_length(pair) == 2, value)
 
 

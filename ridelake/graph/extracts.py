@@ -60,7 +60,6 @@ LAYOUTS = {
 _CSV = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -94,7 +93,8 @@ def export_extracts(source: Source, target: str, label: str = "") -> dict[str, s
     def export(name: str, rows: DataFrame) -> str:
         output = Output(source.spark, f"{target}/{name}")
         writer = conform(rows, LAYOUTS[name].schema).write.format("csv")
-        output.save(writer.options(**_CSV, maxRecordsPerFile=_RECORDS_PER_FILE), "replace", label)
+        writer = writer.options(**_CSV, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
+        output.save(writer, "replace", label)
         return output.folders()[-1]
 
     extracts = source_extracts(source)

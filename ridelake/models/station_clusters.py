@@ -27,7 +27,8 @@ def arrival_profiles(source: Source, min_arrivals: int) -> DataFrame:
 def cluster_stations(source: Source, clusters: int = 3, min_arrivals: int = 50) -> DataFrame:
     """Each station's k-means ``cluster`` and the distance of its profile to that cluster's mean."""
     profiles = materialize(arrival_profiles(source, min_arrivals))
-    if not profiles.isEmpty():
+    clusters = len(profiles.select("profile").distinct().take(clusters))
+    if clusters > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         model = KMeans(k=clusters, predictionCol="cluster", initSteps=5, maxIter=100, tol=0, seed=1)
         members = materialize(model.fit(vectors).transform(vectors).drop("features"))

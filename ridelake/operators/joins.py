@@ -1,5 +1,6 @@
 """Joins from many rows to a table with one row, or a few, per key."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -10,6 +11,8 @@ from ridelake.operators.sizing import UNKNOWN_SIZE, can_broadcast, input_bytes
 
 # Once this many of the busiest keys are spread, no other key holds over 0.1% of the rows.
 HOT_KEYS = 1000
+# Salts are hashed to partitions, so it takes many per partition to fill those evenly.
+_SALTS_PER_PARTITION = 64
 # How much of the input is counted to find those keys: some hundred thousand rows.
 _PROFILE_BYTES = 16 * 2**20
 
@@ -63,7 +66,7 @@ class KeyedRows:
 
     @cached_property
     def _salts_per_key(self) -> Column:
-        """Over how many partitions each key is spread. This never changes what a join returns."""
+        """Into how many parts each key is split. This never changes what a join returns."""
         types = dict(self.rows.dtypes)
         typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in self.keys)
         fingerprint = f"xxhash64({typed_keys})"
@@ -77,11 +80,14 @@ class KeyedRows:
             .orderBy(F.desc("count"), "fingerprint")
             .take(HOT_KEYS)
         )
-        if not busiest:
-            return F.lit(1)
-        listed = ", ".join(f"{row.fingerprint}L" for row in busiest)
-        partitions = self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-        return F.expr(f"IF({fingerprint} IN ({listed}), {partitions}, 1)")
+        # The key of rank r holds at most 1/r of the rows, so lower ranks need fewer salts.
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = "1"
+        for rank in (100, 10, 1):
+            if tier := ", ".join(f"{row.fingerprint}L" for row in busiest[rank - 1 : 10 * rank]):
+                count = math.ceil(_SALTS_PER_PARTITION * partitions / rank)
+                salts = f"IF({fingerprint} IN ({tier}), {count}, {salts})"
+        return F.expr(salts)
 
 
 def lookup(

@@ -13,14 +13,23 @@ def literal_pattern(path: str) -> str:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file in a folder. Spark does not list files of zero bytes."""
-    return _name_and_body(spark.read.format("binaryFile").load(folder))
+    """One row per UTF-8 file in a folder."""
+    scan = spark.read.format("binaryFile").load(literal_pattern(folder))
+    files = _name_and_body(scan)
+    # A scan skips files of zero bytes, so those are taken from the listing that Spark has made.
+    jvm = spark._jvm
+    urls = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(urls, jvm.org.apache.spark.sql.Encoders.STRING())
+    names = DataFrame(listing.toDF(), spark).selectExpr(
+        "url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name"
+    )
+    return files.union(names.join(files, "file_name", "left_anti").selectExpr("file_name", "''"))
 
 
 def stream_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """Like :func:`read_files`, as the files arrive."""
+    """Like :func:`read_files`, as the files arrive. Files of zero bytes are not seen."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
-    return _name_and_body(reader.load(folder))
+    return _name_and_body(reader.load(literal_pattern(folder)))
 
 
 def _name_and_body(files: DataFrame) -> DataFrame:

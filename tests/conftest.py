@@ -1,26 +1,30 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from ridelake.session import build_session
+from ridelake.sources.operational import Source
 from tests.odd_rows import odd_tables
-from tests.tables import write_tables
-
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+from tests.support import BROADCAST_LIMIT, setting
+from tests.tables import small_network, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    java_options = [
+        # The tests run many short jobs, for which the optimising compiler does not pay off.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+    ]
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tests run many short jobs, for which the optimising compiler does not pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             # A zone with daylight saving shows up any dependence on the session time zone.
             "spark.sql.session.timeZone": "Europe/Brussels",
         }
@@ -33,9 +37,19 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every table count as large."""
-    spark.conf.set(BROADCAST_LIMIT, "-1")
-    yield
-    spark.conf.unset(BROADCAST_LIMIT)
+    with setting(spark, BROADCAST_LIMIT, -1):
+        yield
+
+
+@pytest.fixture
+def source_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Build a source from a small network and the given tables."""
+
+    def build(**tables: list[dict]) -> Source:
+        folder = write_tables(tmp_path_factory.mktemp("source"), **small_network(**tables))
+        return Source.folder(spark, folder)
+
+    return build
 
 
 @pytest.fixture(scope="session")

@@ -2,15 +2,32 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.plain_sql import expand
 from ridelake.sources.schemas import INPUTS
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
 
 def run_sql(data_dir: str, text: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of input tables."""
@@ -60,6 +77,14 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(frame: DataFrame) -> int:
+    """How many files a frame that only scans and filters one table opens."""
+    fresh = frame.select("*")
+    fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = tuple(value.values())
