@@ -16,17 +16,22 @@ from ridelake.sources.operational import Source
 _QUANTILE_ACCURACY = 2000
 
 
-def relocations(source: Source) -> DataFrame:
-    """The rides that start at another station than where their vehicle's last ride ended."""
+def consecutive_rides(source: Source) -> DataFrame:
+    """The started rides with their stations and the end of their vehicle's ``previous`` ride."""
     rides = source["rides"].where("vehicleid IS NOT NULL AND starttime IS NOT NULL")
-    sequenced = with_previous(
+    return with_previous(
         with_stations(rides, source, how="left"),
         "vehicleid",
         order=["starttime", "rideid"],
         block=time_slot("starttime", HOUR),
         carry=["rideid", "end_stationid", "endtime"],
     )
-    return sequenced.where("start_stationid != previous.end_stationid").selectExpr(
+
+
+def relocations(source: Source) -> DataFrame:
+    """The rides that start at another station than where their vehicle's last ride ended."""
+    moved = consecutive_rides(source).where("start_stationid != previous.end_stationid")
+    return moved.selectExpr(
         "rideid",
         "previous.rideid AS previous_rideid",
         "vehicleid",

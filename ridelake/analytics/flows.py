@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.analytics.trips import with_seconds
-from ridelake.functions.times import date_of
 from ridelake.operators.joins import lookup
 from ridelake.operators.ordered import middle_values
 from ridelake.session import materialize
-from ridelake.sources.links import locks_at_stations, with_stations
+from ridelake.sources.links import with_stations
 from ridelake.sources.operational import Source
 
 ROUTE = ["start_stationid", "end_stationid"]
@@ -68,24 +67,3 @@ def top_destinations(source: Source) -> DataFrame:
         F.sum("rides").alias("total_rides"),
     )
     return top.selectExpr("*", "ride_count / total_rides AS share")
-
-
-def station_traffic(rides: DataFrame, source: Source, period: Column) -> DataFrame:
-    """``departures`` and ``arrivals`` per station and ``period``, an expression over ``at``.
-
-    Each end of a ride counts on its own, if its time and station are known.
-    """
-    ends = "stack(2, startlockid, starttime, false, endlockid, endtime, true)"
-    visits = rides.selectExpr("rideid", f"{ends} AS (lockid, at, arrives)").where("at IS NOT NULL")
-    placed = lookup(visits, locks_at_stations(source), "lockid", "inner", row_id="rideid")
-    return placed.groupBy("stationid", period).agg(
-        F.expr("count_if(NOT arrives) AS departures"), F.expr("count_if(arrives) AS arrivals")
-    )
-
-
-def daily_balance(source: Source) -> DataFrame:
-    """How many vehicles each station gains through rides, per day and up to that day."""
-    days = station_traffic(source["rides"], source, date_of("at").alias("date"))
-    return days.selectExpr("*", "arrivals - departures AS net").selectExpr(
-        "*", "sum(net) OVER (PARTITION BY stationid ORDER BY date) AS running_net"
-    )

@@ -54,16 +54,19 @@ def fastest_paths(source: Source, min_rides: int = REGULAR_RIDES) -> DataFrame:
 def neighbourhoods(source: Source, resolution: float = 1.0) -> DataFrame:
     """Groups of stations with dense traffic among themselves, set against the official districts.
 
-    Each station comes with its ``community_id`` and ``community_size``, its own cleaned
-    ``district``, the most common ``community_district``, and whether those two agree.
+    They are sought within each service area, as across a network of many towns the densest
+    groups are simply the towns. Each station comes with its ``area_id``, ``community_id`` and
+    ``community_size``, its own cleaned ``district``, the most common ``community_district``, and
+    whether those two agree.
     """
     traffic = materialize(_traffic(source))
     regular = traffic.where(F.col("weight") >= REGULAR_RIDES)
     areas = networks.connected_components(_stations(source), regular)
     regions = materialize(areas.selectExpr("node", "component AS region"))
-    found = networks.communities(regions, traffic, resolution)
+    found = regions.join(networks.communities(regions, traffic, resolution), "node")
     districts = source["stations"].select("stationid", clean_name("district").alias("district"))
-    members = found.toDF("stationid", "community_id", "community_size").join(districts, "stationid")
+    placed = found.toDF("stationid", "area_id", "community_id", "community_size")
+    members = placed.join(districts, "stationid")
     main_districts = (
         members.groupBy("community_id", "district")
         .count()

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.analytics import demand, fleet, flows, network, riders, trips
+from ridelake.analytics import demand, fleet, flows, network, riders, stations, trips
 from ridelake.sources.operational import Source
 from ridelake.warehouse.weather import check_weather_files, usable_reports
 
@@ -56,7 +56,22 @@ def station_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that each station gains or loses per day, to plan rebalancing."""
-    return flows.daily_balance(Source.folder(spark, data_dir))
+    return stations.daily_balance(Source.folder(spark, data_dir))
+
+
+def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles and free locks that each station needs at midnight to get through each day."""
+    return stations.stock_needs(Source.folder(spark, data_dir))
+
+
+def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vehicles wait at each station for their next ride."""
+    return stations.dwell_times(Source.folder(spark, data_dir))
+
+
+def dormant_locks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much use each lock has missed since it was last used, to find broken ones."""
+    return stations.dormant_locks(Source.folder(spark, data_dir))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
@@ -127,6 +142,11 @@ def rider_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return riders.cohort_retention(Source.folder(spark, data_dir))
 
 
+def subscription_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the passes of each tariff is renewed, year by year."""
+    return riders.subscription_renewals(Source.folder(spark, data_dir)["subscriptions"])
+
+
 def approx_riders_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different riders start in each postcode."""
     return riders.riders_by_zipcode(Source.folder(spark, data_dir))

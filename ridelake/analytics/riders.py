@@ -34,6 +34,30 @@ def cohort_retention(source: Source) -> DataFrame:
     return counts.selectExpr("*", size).selectExpr("*", "active_riders / cohort_size AS retention")
 
 
+def subscription_renewals(subscriptions: DataFrame, grace_days: int = 30) -> DataFrame:
+    """Per tariff and year of expiry, how many yearly passes were followed by another in time.
+
+    A pass is renewed if its user takes a later one, of any tariff, by ``grace_days`` after it
+    expires. Passes whose grace period outlasts the data are left out, and so are double entries.
+    """
+    passes = (
+        subscriptions.where("userid IS NOT NULL AND validfrom IS NOT NULL")
+        .select("userid", "subscriptiontypeid", "validfrom")
+        .distinct()
+    )
+    later = """min(validfrom) OVER (PARTITION BY userid ORDER BY validfrom DESC
+                                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    dated = passes.selectExpr("*", "add_months(validfrom, 12) AS expiry", f"{later} AS next_pass")
+    deadline = F.date_add("expiry", grace_days)
+    in_time = F.col("next_pass") <= deadline
+    return (
+        dated.where(deadline <= subscriptions.agg(F.max("validfrom")).scalar())
+        .groupBy("subscriptiontypeid", F.year("expiry").alias("year"))
+        .agg(F.count("*").alias("expired"), F.count_if(in_time).alias("renewed"))
+        .selectExpr("*", "renewed / expired AS renewal_rate")
+    )
+
+
 def riders_by_zipcode(source: Source) -> DataFrame:
     """Estimated different riders per start postcode and year. A null year stands for all years.
 

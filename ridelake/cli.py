@@ -26,7 +26,7 @@ from ridelake.streaming import queries as streaming_queries
 from ridelake.warehouse import quality, reports
 from ridelake.warehouse import queries as warehouse_queries
 from ridelake.warehouse.layout import cluster_facts
-from ridelake.warehouse.publish import publish
+from ridelake.warehouse.publish import publish, publish_client_changes
 from ridelake.warehouse.store import Star, Warehouse
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
@@ -105,8 +105,11 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Insert a warehouse's new rows into a relational database."""
-    publish(Warehouse(spark, args.warehouse).star(), Database.from_settings(spark, args.url))
+    """Bring the copy of a warehouse in a relational database up to date."""
+    star = Warehouse(spark, args.warehouse).star()
+    database = Database.from_settings(spark, args.url)
+    publish(star, database)
+    publish_client_changes(star, database)
 
 
 def _documents(spark: SparkSession, args: argparse.Namespace) -> None:

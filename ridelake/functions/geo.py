@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371
 
-_DEGREES = r" *(-?\d+(?:\.\d+)?) *"
-_POINT = rf"\A\({_DEGREES},{_DEGREES}\)\z"
+# Plain decimal numbers of at most 90 and 180, so that one match checks both form and range.
+_LATITUDE = r"-?0*(?:[1-8]?\d(?:\.\d+)?|90(?:\.0+)?)"
+_LONGITUDE = r"-?0*(?:(?:1[0-7]|[1-9])?\d(?:\.\d+)?|180(?:\.0+)?)"
+_POINT = rf"\A\( *{_LATITUDE} *, *{_LONGITUDE} *\)\z"
 
 
 def parse_point(text: str) -> Column:
     """Read ``(lat,lon)``; null unless it is two plain decimal numbers that lie on the globe."""
-    lat, lon = (f"double(nullif(regexp_extract({text}, r'{_POINT}', {n}), ''))" for n in (1, 2))
-    on_globe = f"abs({lat}) <= 90 AND abs({lon}) <= 180"
-    return F.expr(f"IF({on_globe}, struct({lat} AS lat, {lon} AS lon), NULL)")
+    lat = f"try_cast(substr(substring_index({text}, ',', 1), 2) AS double)"
+    lon = f"try_cast(substring_index(substring_index({text}, ',', -1), ')', 1) AS double)"
+    return F.expr(f"IF({text} RLIKE r'{_POINT}', struct({lat} AS lat, {lon} AS lon), NULL)")
 
 
 def distance_km(a: str, b: str) -> Column:

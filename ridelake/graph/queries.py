@@ -24,6 +24,13 @@ def _records(spark: SparkSession, data_dir: str, extract: str) -> DataFrame:
     return extracts.parse_extract(lines, extract).where("reason IS NULL")
 
 
+def _delivered_graph(spark: SparkSession, data_dir: str) -> GraphStore:
+    store = _new_store(spark)
+    store.delivery("initial").stage_lines(Source.folder(spark, data_dir)["graph_lines"])
+    load_delivery(store, "initial")
+    return store
+
+
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.over(Source.folder(spark, data_dir))
 
@@ -82,10 +89,14 @@ def load_graph_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_graph_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all five delivered extracts and return the rides with the targets of their edges."""
-    store = _new_store(spark)
-    store.delivery("initial").stage_lines(Source.folder(spark, data_dir)["graph_lines"])
-    load_delivery(store, "initial")
-    return store.rides.read().drop("delivery")
+    return _delivered_graph(spark, data_dir).rides.read().drop("delivery")
+
+
+def delivered_district_connections(
+    spark: SparkSession, data_dir: str, limit: int = 10
+) -> DataFrame:
+    """Load the delivered extracts and find the busiest connections in that stored graph."""
+    return paths.district_connections(_delivered_graph(spark, data_dir).graph(), limit)
 
 
 def top_vehicles(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:

@@ -13,8 +13,8 @@ from ridelake.operators.sizing import UNKNOWN_SIZE, can_broadcast, input_bytes
 HOT_KEYS = 1000
 # Salts are hashed to partitions, so it takes many per partition to fill those evenly.
 _SALTS_PER_PARTITION = 64
-# How much of the input is counted to find those keys: some hundred thousand rows.
-_PROFILE_BYTES = 16 * 2**20
+# How much of the input is counted to find those keys: in the order of a hundred thousand rows.
+_PROFILE_BYTES = 4 * 2**20
 
 
 class KeyedRows:

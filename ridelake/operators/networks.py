@@ -5,6 +5,8 @@ The state is written to the shared work folder as it goes, so plans stay short a
 costs one step.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from ridelake.operators.keys import first_per_key, last_per_key
 from ridelake.session import materialize
 
 _RANK_STEPS_PER_WRITE = 6
+_RANK_MOMENTUM = 0.2
+# Communities are final once at most this share of the nodes would still gain from moving.
+_UNSETTLED_SHARE = 0.02
 _BOTH_WAYS = "stack(2, src, dst, dst, src) AS (src, dst)"
 
 
@@ -23,34 +28,50 @@ def page_rank(
 
     Nodes without outgoing edges pass their score to all nodes evenly. That only scales the
     solution of ``mass = 1 + damping * inflow``, so this is solved and scaled once at the end.
-    A step that moves no mass by more than r leaves every mass, and their total, within a factor
-    1 ± r of its limit, which gives the stop condition.
+    If no node is off that equation by more than r, every mass, and their total, lies within a
+    factor 1 ± r of the solution, which gives the stop condition.
+
+    Where traffic runs about equally both ways, momentum saves two steps in five. On one-way
+    cycles it does harm, so it is dropped as soon as it converges slower than plain steps would.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = lookup(edges, outflow, "src", row_id="dst").selectExpr(
-        "src", "dst", "weight / outflow AS share"
+        "src", "dst", f"{damping}D * weight / outflow AS share"
     )
-    # A loop that carries nothing keeps nodes without inflow in the state, with their last mass.
+    # A loop that carries nothing keeps each node in the state and hands on its earlier masses.
     loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
     links = KeyedRows(materialize(shares.unionByName(loops)), "src", row_id="dst")
-    state = nodes.selectExpr("node AS src", f"{1 / (1 - damping)}D AS mass")
-    moving = f"abs(mass - last_mass) > {tolerance / (2 + tolerance)}D"
-    settled = False
-    while not settled:
+    even = f"{1 / (1 - damping)}D"
+    state = nodes.selectExpr("node AS src", f"{even} AS mass", f"{even} AS last_mass")
+    momentum, residual = _RANK_MOMENTUM, math.inf
+    while residual > tolerance / (2 + tolerance):
         for _ in range(_RANK_STEPS_PER_WRITE):
-            state = (
-                links.join(state.select("src", "mass"), "inner")
-                .groupBy("dst")
-                .agg(
-                    F.expr(f"1 + {damping}D * sum(share * mass) AS mass"),
-                    F.expr("max(mass) FILTER (WHERE src = dst) AS last_mass"),
-                )
-                .withColumnRenamed("dst", "src")
-            )
+            state = _rank_step(links, state, momentum)
         state = materialize(state)
-        settled = state.where(moving).isEmpty()
-    total = state.agg(F.sum("mass")).scalar()
-    return state.select(F.col("src").alias("node"), (F.col("mass") / total).alias("score"))
+        expected = residual * damping**_RANK_STEPS_PER_WRITE
+        residual = state.selectExpr("max(abs(balanced - last_mass))").first()[0] or 0
+        if residual > expected:
+            momentum = 0
+    total = state.agg(F.sum("balanced")).scalar()
+    return state.select(F.col("src").alias("node"), (F.col("balanced") / total).alias("score"))
+
+
+def _rank_step(links: KeyedRows, state: DataFrame, momentum: float) -> DataFrame:
+    return (
+        links.join(state, "inner")
+        .groupBy("dst")
+        .agg(
+            F.expr("1 + sum(share * mass) AS balanced"),
+            F.expr("max(mass) FILTER (WHERE src = dst) AS own_mass"),
+            F.expr("max(last_mass) FILTER (WHERE src = dst) AS older_mass"),
+        )
+        .selectExpr(
+            "dst AS src",
+            "balanced",
+            f"balanced + {momentum}D * (balanced - older_mass) AS mass",
+            "own_mass AS last_mass",
+        )
+    )
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -134,7 +155,7 @@ def communities(
     neighbours = KeyedRows(links.drop("region"), "dst", row_id="src")
     for sweep in range(max_sweeps):
         state = materialize(_move_nodes(state, neighbours, sweep))
-        if state.where("unsettled").isEmpty():
+        if (state.selectExpr("avg(int(unsettled))").first()[0] or 0) <= _UNSETTLED_SHARE:
             break
     return _named_by_lowest(state, "community")
 
@@ -158,7 +179,7 @@ def _move_nodes(state: DataFrame, neighbours: KeyedRows, sweep: int) -> DataFram
     )
     volumes = state.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("volume"))
     options = lookup(ties, volumes, "option", row_id="node")
-    options = lookup(options, state.drop("unsettled"), "node", row_id="option")
+    options = lookup(options, state.drop("unsettled"), "node", row_id="option", origin=ties)
     gain = "weight - pull * (volume - IF(option = label, strength, 0))"
     best = last_per_key(options, ["node"], [gain, "option = label", "option"])
     return best.selectExpr(

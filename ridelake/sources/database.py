@@ -71,16 +71,33 @@ class Database:
         self.execute(f"CREATE TABLE {table} ({', '.join([*columns, *constraints])})")
 
     def insert(self, table: str, rows: DataFrame) -> None:
-        """Insert rows that have the table's columns and unique keys, all or none of them.
+        """Insert rows that have the table's columns and unique keys, all or none of them."""
+        # A task that committed and was then retried leaves copies in the staging table. Derby
+        # cannot compare long text, so there such copies fail the load on the primary key.
+        comparable = not (self._is_derby and "string" in dict(rows.dtypes).values())
+        with self._staged(table, rows) as staging:
+            distinct = "DISTINCT" if comparable else ""
+            self.execute(f"INSERT INTO {table} SELECT {distinct} * FROM {staging}")
+
+    def update(self, table: str, key: str, rows: DataFrame) -> None:
+        """Write the rows' other columns over the stored rows with their keys, all or none."""
+        changes = ", ".join(f'"{name}" = s."{name}"' for name in rows.columns if name != key)
+        with self._staged(table, rows) as staging:
+            self.execute(
+                f'MERGE INTO {table} t USING {staging} s ON t."{key}" = s."{key}" '
+                f"WHEN MATCHED THEN UPDATE SET {changes}"
+            )
+
+    def execute(self, statement: str) -> None:
+        """Run one statement as a transaction of its own."""
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
 
-        Tasks commit on their own, so they fill a staging table, and one statement moves its rows.
-        That statement also drops the copies left by a task that committed and was then retried.
-        """
-        schema = dict(rows.dtypes)
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """Tasks commit on their own, so they fill a new table from which one statement reads."""
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        # Derby cannot compare long text; there, such copies fail the load on the primary key.
-        distinct = "" if self._is_derby and "string" in schema.values() else "DISTINCT"
-        self.create_table(staging, schema)
+        self.create_table(staging, dict(rows.dtypes))
         try:
             rows.write.format("jdbc").mode("append").options(
                 url=self.url,
@@ -89,15 +106,10 @@ class Database:
                 numPartitions=self.connections,
                 **self._options,
             ).save()
-            self.execute(f"INSERT INTO {table} SELECT {distinct} * FROM {staging}")
+            yield staging
         finally:
             self.execute(f"DROP TABLE {staging}")
 
-    def execute(self, statement: str) -> None:
-        """Run one statement as a transaction of its own."""
-        with self._connection() as connection:
-            connection.createStatement().execute(statement)
-
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(
             url=self.url, fetchsize=_FETCH_SIZE, preferTimestampNTZ=True, **self._options

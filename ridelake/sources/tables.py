@@ -76,10 +76,16 @@ class Output:
         return sorted(_Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
 
     def _subfolders_with(self, entry: str) -> list[str]:
-        hadoop_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        jvm = self.spark._jvm
+        hadoop_path = getattr(jvm, "org.apache.hadoop.fs.Path")
         pattern = hadoop_path(f"{literal_pattern(self.path)}/*/{entry}")
         file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return [hit.getPath().getParent().getName() for hit in file_system.globStatus(pattern)]
+        hits = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            file_system.globStatus(pattern)
+        )
+        # As one text, the listing takes the same few calls to the JVM however long it is.
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(hits).mkString("\n")
+        return [hit.split("/")[-2] for hit in listing.splitlines()]
 
 
 def _last_replacement(writes: Sequence[_Write]) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.analytics.flows import station_traffic
+from ridelake.analytics.stations import station_traffic
 from ridelake.functions.times import MINUTE, SECOND, elapsed, hour_start, wall_clock
 from ridelake.operators.intervals import merge_spans
 from ridelake.operators.joins import lookup

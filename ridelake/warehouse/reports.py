@@ -1,7 +1,7 @@
 """Reports on the star schema.
 
-Facts are summed up by a dimension's key before they meet that dimension, so joins see one row per
-day, lock or client rather than one per ride.
+Locks and clients grow with the network. Where a report allows it, facts are therefore summed up by
+their key first, so that the join sees one row per lock or client rather than one per ride.
 """
 
 from collections.abc import Sequence
@@ -18,15 +18,14 @@ from ridelake.warehouse.locks import NO_LOCK
 from ridelake.warehouse.store import Star
 from ridelake.warehouse.weather import UNKNOWN_SK
 
+# The first and last days of the two periods that are compared by default.
 SPRING_AND_SUMMER_HOLIDAY = (
     (date(2021, 3, 1), date(2021, 4, 30)),
     (date(2021, 7, 1), date(2021, 8, 31)),
 )
 
-_SEASON = """CASE WHEN month IN (12, 1, 2) THEN 'Winter'
-                  WHEN month IN (3, 4, 5) THEN 'Spring'
-                  WHEN month IN (6, 7, 8) THEN 'Summer'
-                  ELSE 'Fall' END"""
+# The months of each season.
+SEASONS = {"Winter": (12, 1, 2), "Spring": (3, 4, 5), "Summer": (6, 7, 8), "Fall": (9, 10, 11)}
 
 
 def dated_facts(star: Star) -> DataFrame:
@@ -123,7 +122,10 @@ def cancellation_effect(star: Star) -> DataFrame:
     per_lock = (
         lookup(dated_facts(star), ends, "client_sk", "inner", row_id="ride_sk")
         .groupBy("start_lock_sk")
-        .agg(F.expr("count_if(date <= scd_end) AS up_to"), F.expr("count_if(date > scd_end) AS past"))
+        .agg(
+            F.expr("count_if(date <= scd_end) AS up_to"),
+            F.expr("count_if(date > scd_end) AS past"),
+        )
     )
     return (
         per_lock.join(start_locks(star, "station_address"), "start_lock_sk")
@@ -137,7 +139,8 @@ def cancellation_effect(star: Star) -> DataFrame:
 
 def popular_days_by_season(star: Star) -> DataFrame:
     """Rides per day of the year, all years pooled, busiest first within each season."""
-    days = dated_facts(star).groupBy("month", "day_of_month", F.expr(_SEASON).alias("season"))
+    season = F.coalesce(*(F.when(F.col("month").isin(*own), name) for name, own in SEASONS.items()))
+    days = dated_facts(star).groupBy("month", "day_of_month", season.alias("season"))
     return days.agg(_count("ride_count")).orderBy("season", F.desc("ride_count"))
 
 
