@@ -22,7 +22,7 @@ def lock_visits(rides: DataFrame) -> DataFrame:
 
 
 def station_traffic(rides: DataFrame, source: Source, *period: Column) -> DataFrame:
-    """``departures`` and ``arrivals`` per known station and ``period``, given in terms of ``at``."""
+    """``departures`` and ``arrivals`` per known station and ``period`` of the time ``at``."""
     locks = locks_at_stations(source)
     visits = lookup(lock_visits(rides), locks, "lockid", "inner", row_id="rideid")
     return visits.groupBy("stationid", *period).agg(

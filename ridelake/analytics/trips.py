@@ -1,7 +1,6 @@
 """What a ride's own times and points say, also where it has no locks."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridelake.functions.geo import distance_km, parse_point
 from ridelake.functions.parsing import once

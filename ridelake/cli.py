@@ -85,7 +85,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the star schema, or bring it up to date."""
     load_warehouse(
         _open_source(spark, args.source),
-        read_files(spark, args.weather) if args.weather else None,
+        args.weather,
         args.target,
         args.run_date,
         reset=args.reset,

@@ -57,9 +57,9 @@ def export_documents(
                     yield close(number)
         yield from map(close, list(waiting))
 
-    times = {name: F.expr(f"replace(string({name}), ' ', 'T')") for name in ("starttime", "endtime")}
+    iso = {name: F.expr(f"replace(string({name}), ' ', 'T')") for name in ("starttime", "endtime")}
     document = F.to_json(F.struct(*DOCUMENT), {"ignoreNullFields": "false"}).alias("document")
-    rendered = sliced.withColumns(times).select("slice", document)
+    rendered = sliced.withColumns(iso).select("slice", document)
     writer = rendered.mapInArrow(pack, "slice int, value string").write.format("text")
     output.save(writer.partitionBy("slice").option("maxRecordsPerFile", 1), "replace", label)
 

@@ -48,7 +48,9 @@ def district_connections(graph: Graph, limit: int) -> DataFrame:
     )
 
 
-def idle_vehicles(graph: Graph, now: datetime, limit: int, total_elapsed: bool = False) -> DataFrame:
+def idle_vehicles(
+    graph: Graph, now: datetime, limit: int, total_elapsed: bool = False
+) -> DataFrame:
     """Vehicles that have started no ride since they last arrived at a station.
 
     The idle time is split into calendar units and ranked by what is left after whole months, so

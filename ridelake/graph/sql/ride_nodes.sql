@@ -1,6 +1,7 @@
 -- uses: usable_lines
 WITH nodes AS (SELECT DISTINCT file_name AS kind, id FROM usable_lines)
-SELECT lineid, r.id AS ride_id, fields[2]::TIMESTAMP AS start_time, fields[3]::TIMESTAMP AS end_time,
+SELECT lineid, r.id AS ride_id,
+       fields[2]::TIMESTAMP AS start_time, fields[3]::TIMESTAMP AS end_time,
        s.id AS start_lock_id, e.id AS end_lock_id, v.id AS vehicle_id, u.id AS user_id
 FROM usable_lines r
 LEFT JOIN nodes s ON s.kind = 'locks.csv' AND s.id = fields[4]

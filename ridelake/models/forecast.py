@@ -88,4 +88,5 @@ def _network_course(history: DataFrame, first_day: date, last_day: date) -> Data
     slopes["growth"] = max(-_MAX_YEARLY_GROWTH, min(_MAX_YEARLY_GROWTH, slopes["growth"]))
     log_demand = " + ".join(f"{slope}D * {term}" for term, slope in slopes.items())
     # A few weeks of history cannot pin down the seasons, so the curve is held within limits.
-    return days.selectExpr("date", "weekend", f"exp(least(greatest({log_demand}, -2), 2)) AS demand")
+    demand = f"exp(least(greatest({log_demand}, -2), 2)) AS demand"
+    return days.selectExpr("date", "weekend", demand)

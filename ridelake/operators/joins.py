@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.sizing import UNKNOWN_SIZE, can_broadcast, input_bytes
+from ridelake.session import materialize
 
 # Once this many of the busiest keys are spread, no other key holds over 0.1% of the rows.
 HOT_KEYS = 1000
-# Salts are hashed to partitions, so it takes many per partition to fill those evenly.
-_SALTS_PER_PARTITION = 64
+# Salts are hashed to partitions, so it takes more salts than partitions to fill those evenly.
+_SALTS_PER_PARTITION = 4
+_FEWEST_SALTS = 512
 # How much of the input is counted to find those keys: in the order of a hundred thousand rows.
 _PROFILE_BYTES = 4 * 2**20
 
@@ -82,11 +84,11 @@ class KeyedRows:
         )
         # The key of rank r holds at most 1/r of the rows, so lower ranks need fewer salts.
         partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = max(_SALTS_PER_PARTITION * partitions, _FEWEST_SALTS)
         salts = "1"
         for rank in (100, 10, 1):
             if tier := ", ".join(f"{row.fingerprint}L" for row in busiest[rank - 1 : 10 * rank]):
-                count = math.ceil(_SALTS_PER_PARTITION * partitions / rank)
-                salts = f"IF({fingerprint} IN ({tier}), {count}, {salts})"
+                salts = f"IF({fingerprint} IN ({tier}), {math.ceil(most / rank)}, {salts})"
         return F.expr(salts)
 
 
@@ -124,6 +126,16 @@ def unseen(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     return _filter_by_keys(rows, stored, keys, "left_anti")
 
 
+def needed_part(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """If the rows are few and the table is large, a stored copy of just the part that they name.
+
+    Rows joined to it still pass the size check, so the next lookup also treats them as few.
+    """
+    if can_broadcast(table) or not can_broadcast(rows):
+        return table
+    return materialize(_having_keys_of(table, rows, keys))
+
+
 def _having_keys_of(table: DataFrame, few_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     wanted = F.broadcast(few_rows.select(*keys).distinct())
     return _filter_by_keys(table, wanted, keys, "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.times import wall_clock
 from ridelake.session import in_parallel
+from ridelake.sources.files import read_files
 from ridelake.sources.operational import Source
 from ridelake.warehouse.clients import load_clients
 from ridelake.warehouse.dates import load_dates
@@ -37,7 +38,7 @@ def load_dimensions(
 
 def load_warehouse(
     source: Source,
-    weather_files: DataFrame | None,
+    weather_files: DataFrame | str | None,
     target: str,
     run_date: date,
     *,
@@ -49,9 +50,18 @@ def load_warehouse(
     """Build the warehouse in ``target``, or add what is new to the one that is there.
 
     Every load is all-or-nothing and adds only what is missing, so after a stop at any point the
-    same call finishes the work. ``run_date`` dates the client changes that this run finds. ``reset``
-    empties the warehouse first, and ``rides_before`` leaves rides from that day on for later.
+    same call finishes the work.
+
+    Args:
+        weather_files: a folder of reports, or a frame of their ``file_name`` and ``body``.
+        run_date: the date of the client changes that this run finds.
+        reset: empty the warehouse first.
+        rides_before: leave the rides from this day on for a later run.
+        whole_days: give the calendar the last day with a ride in any case.
+        null_unknown_distance: measure no distance from the stand-in point (0,0).
     """
+    if isinstance(weather_files, str):
+        weather_files = read_files(source.spark, weather_files)
     warehouse = Warehouse(source.spark, target)
     if reset:
         warehouse.reset()

@@ -1,19 +1,18 @@
-"""A relational database reached over JDBC. PostgreSQL and Apache Derby are supported."""
+"""A relational database reached over JDBC. Its SQL is that of PostgreSQL or Apache Derby."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from ridelake.sources.schemas import Schema
-
 SETTING_PREFIX = "spark.ridelake.jdbc."
 
 # Rows per JDBC insert batch.
 BATCH_SIZE = 1000
 _FETCH_SIZE = 10_000
+_SQL_TYPES = {"timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
 
 
 class Database:
@@ -64,20 +63,31 @@ class Database:
             stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
 
-    def create_table(self, table: str, schema: Schema, constraints: Sequence[str] = ()) -> None:
-        """Create a table. Text columns have no length limit."""
-        types = {"string": "CLOB" if self._is_derby else "TEXT", "timestamp_ntz": "TIMESTAMP"}
-        columns = [f'"{name}" {types.get(kind, kind)}' for name, kind in schema.items()]
-        self.execute(f"CREATE TABLE {table} ({', '.join([*columns, *constraints])})")
+    def create(
+        self, table: str, rows: DataFrame, key: str, references: Mapping[str, str] | None = None
+    ) -> None:
+        """Create a table with its rows, its primary key and its foreign keys, or leave nothing.
+
+        ``references`` maps columns to the tables that they name. Keys are added after the rows,
+        which is several times faster than checking row by row. Text has no length limit.
+        """
+        alterations = [f'ALTER COLUMN "{key}" SET NOT NULL', f'ADD PRIMARY KEY ("{key}")']
+        for column, target in (references or {}).items():
+            alterations.append(f'ADD FOREIGN KEY ("{column}") REFERENCES {target}')
+        with self._staged(table, rows) as staging:
+            copies = self.query(f'SELECT COUNT(*) - COUNT(DISTINCT "{key}") n FROM {staging}')
+            if copies.first()[0]:
+                fill = [self._definition(table, rows), self._transfer(staging, table, rows)]
+            elif self._is_derby:
+                fill = [f"RENAME TABLE {staging} TO {table}"]
+            else:
+                fill = [f"ALTER TABLE {staging} RENAME TO {table}"]
+            self.execute(*fill, *(f"ALTER TABLE {table} {change}" for change in alterations))
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Insert rows that have the table's columns and unique keys, all or none of them."""
-        # A task that committed and was then retried leaves copies in the staging table. Derby
-        # cannot compare long text, so there such copies fail the load on the primary key.
-        comparable = not (self._is_derby and "string" in dict(rows.dtypes).values())
         with self._staged(table, rows) as staging:
-            distinct = "DISTINCT" if comparable else ""
-            self.execute(f"INSERT INTO {table} SELECT {distinct} * FROM {staging}")
+            self.execute(self._transfer(staging, table, rows))
 
     def update(self, table: str, key: str, rows: DataFrame) -> None:
         """Write the rows' other columns over the stored rows with their keys, all or none."""
@@ -88,16 +98,23 @@ class Database:
                 f"WHEN MATCHED THEN UPDATE SET {changes}"
             )
 
-    def execute(self, statement: str) -> None:
-        """Run one statement as a transaction of its own."""
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     @contextmanager
     def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
-        """Tasks commit on their own, so they fill a new table from which one statement reads."""
+        """Tasks commit on their own, so they fill a new table that one transaction then takes."""
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        self.create_table(staging, dict(rows.dtypes))
+        self.execute(self._definition(staging, rows))
         try:
             rows.write.format("jdbc").mode("append").options(
                 url=self.url,
@@ -108,7 +125,21 @@ class Database:
             ).save()
             yield staging
         finally:
-            self.execute(f"DROP TABLE {staging}")
+            if self.has_table(staging):
+                self.execute(f"DROP TABLE {staging}")
+
+    def _definition(self, table: str, rows: DataFrame) -> str:
+        types = {**_SQL_TYPES, "string": "CLOB" if self._is_derby else "TEXT"}
+        columns = ", ".join(f'"{name}" {types.get(kind, kind)}' for name, kind in rows.dtypes)
+        return f"CREATE TABLE {table} ({columns})"
+
+    def _transfer(self, staging: str, table: str, rows: DataFrame) -> str:
+        """Move staged rows without the copies left by a task that committed and was retried.
+
+        Derby cannot compare long text, so there such copies fail the load on the primary key.
+        """
+        comparable = not (self._is_derby and "string" in dict(rows.dtypes).values())
+        return f"INSERT INTO {table} SELECT {'DISTINCT' if comparable else 'ALL'} * FROM {staging}"
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(

@@ -120,11 +120,10 @@ def _merge(stored: DataFrame, offered: DataFrame, run_date: date) -> DataFrame:
     )
     changed = "coalesce(active.details != details, false)"
     opens, closes = f"offered AND {changed}", f"NOT offered AND scd_active AND {changed}"
+    next_start = f"""IF(active.scd_version = 1 OR active.scd_start <= {today}, {today},
+                        raise_error('The run date lies before a change already merged'))"""
     updates = {
-        "scd_start": f"""CASE WHEN NOT ({opens}) THEN scd_start
-                              WHEN active.scd_version = 1 OR active.scd_start <= {today} THEN {today}
-                              ELSE raise_error('The run date lies before a change already merged')
-                         END""",
+        "scd_start": f"IF({opens}, {next_start}, scd_start)",
         "scd_version": f"IF({opens}, active.scd_version + 1, scd_version)",
         "scd_end": f"IF({closes}, {today}, scd_end)",
         "scd_active": f"scd_active AND NOT ({closes})",

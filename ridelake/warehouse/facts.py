@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.geo import distance_km, parse_point
 from ridelake.functions.times import date_of, hour_start, whole_units
 from ridelake.operators.intervals import disjoint_spans
-from ridelake.operators.joins import lookup, unseen
+from ridelake.operators.joins import lookup, needed_part, unseen
 from ridelake.operators.keys import last_per_key
 from ridelake.sources.links import locks_at_stations
 from ridelake.sources.operational import Source
@@ -82,14 +82,10 @@ def resolve_rides(
     ride. With ``null_unknown_distance``, such a ride has no distance instead.
     """
     rides = rides.withColumns({"date": date_of("starttime"), "hour_start": hour_start("starttime")})
-    coordinates = "station_coordinates"
-    if null_unknown_distance:
-        coordinates = f"nullif({coordinates}, '{UNKNOWN_POINT}')"
-    lock = ["lockid", "lock_sk", parse_point(coordinates)]
-    ends = keys.locks.select(*lock).toDF("endlockid", "end_lock_sk", "end_point")
-    starts = keys.start_locks.select(*lock, "zipcode")
-    starts = starts.toDF("startlockid", "start_lock_sk", "start_point", "zipcode")
-    owners = keys.subscriptions.selectExpr(
+    ends = _lock_role(keys.locks, "end", null_unknown_distance)
+    starts = _lock_role(keys.start_locks, "start", null_unknown_distance, "zipcode")
+    starts = needed_part(starts, rides, "startlockid")
+    owners = needed_part(keys.subscriptions, rides, "subscriptionid").selectExpr(
         "subscriptionid", "userid AS clientid", "true AS subscribed"
     )
     spans = keys.client_spans.select("clientid", "client_sk", "valid_from", "valid_to")
@@ -110,6 +106,14 @@ def resolve_rides(
     return by_ride(rows, keys.dates, "date")
 
 
+def _lock_role(locks: DataFrame, side: str, hide_unknown_point: bool, *others: str) -> DataFrame:
+    """The locks under the names that they have as a ride's ``start`` or ``end``."""
+    text = "station_coordinates"
+    point = parse_point(f"nullif({text}, '{UNKNOWN_POINT}')" if hide_unknown_point else text)
+    names = [f"{side}lockid", f"{side}_lock_sk", f"{side}_point", *others]
+    return locks.select("lockid", "lock_sk", point, *others).toDF(*names)
+
+
 def accepted(resolved: DataFrame) -> DataFrame:
     """The facts among resolved rides. Spark turns these conditions into inner joins."""
     valid = " AND ".join(f"NOT ({condition})" for condition in REJECTIONS.values())

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ridelake.session import build_session
+from ridelake.sources.database import Database
 from ridelake.sources.operational import Source
 from tests.odd_rows import odd_tables
 from tests.support import BROADCAST_LIMIT, setting
@@ -52,6 +53,12 @@ def source_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return build
 
 
+@pytest.fixture
+def database(spark: SparkSession, tmp_path: Path) -> Database:
+    """An empty database inside the Spark process, which needs no server."""
+    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -12,18 +12,18 @@ TEXTS = [
     None,
     "",
     "  ",
-    "\tSINT-ÉLO 48a ",
+    "\tSINT-ÉLO 48a\u00a0",
     "d'été",
     'a,"b"\\',
     "two\r\nlines",
     "x" * 300,
     "東京",
     "\U0001f6b2 lane",
-    "Ａ",
+    "\uff21",
     "\\N",
     "1234 Dorp",
 ]
-ZIPCODES = [None, "", " ", "2060", " 2060", "2660", "2660 ", "A_B", "12345678901"]
+ZIPCODES = [None, "", " ", "2060", " 2060", "2660", "2660\u00a0", "A_B", "12345678901"]
 POINTS = [
     None,
     "",
@@ -85,7 +85,16 @@ WEATHER_NAMES = [
     "2060_2021-02-03_08h.json\n",
 ]
 
-ARCHIVE_BODIES = ["[]", "", "null", "[null]", '[{"rideid": 1}, 2]', '{"rideid": 1}', "[{}] x", "[{},"]
+ARCHIVE_BODIES = [
+    "[]",
+    "",
+    "null",
+    "[null]",
+    '[{"rideid": 1}, 2]',
+    '{"rideid": 1}',
+    "[{}] x",
+    "[{},",
+]
 ARCHIVE_TIMES = [
     None,
     "",

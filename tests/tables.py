@@ -71,11 +71,10 @@ def weather_file(name: str, sky: str = "Clear", temp: float = 280) -> dict:
 
 def small_network(**tables: list[dict]) -> dict[str, list[dict]]:
     """Locks 1 and 2 at station 1, lock 3 at station 2 one degree east, and one subscribed rider."""
+    west = {"stationid": 1, "street": "A", "zipcode": "2000", "district": "W", "gpscoord": "(0,1)"}
+    east = {"stationid": 2, "street": "B", "zipcode": "2100", "district": "E", "gpscoord": "(0,2)"}
     return {
-        "stations": [
-            {"stationid": 1, "street": "A", "zipcode": "2000", "district": "W", "gpscoord": "(0,1)"},
-            {"stationid": 2, "street": "B", "zipcode": "2100", "district": "E", "gpscoord": "(0,2)"},
-        ],
+        "stations": [west, east],
         "station_locks": [{"lockid": n, "stationid": 1 if n < 3 else 2} for n in (1, 2, 3)],
         "riders": [rider(1)],
         "subscriptions": [{"subscriptionid": 1, "userid": 1, "subscriptiontypeid": 1}],

@@ -14,8 +14,8 @@ def test_stage_build_and_report(spark, tmp_path):
     (tmp_path / "weather" / report["file_name"]).write_text(report["body"])
 
     for command in (
-        "stage --source @/source --target @/staged",
-        "warehouse --source staged:@/staged --weather @/weather --target @/dw --run-date 2024-02-01",
+        "stage --source @/source --target @/copy",
+        "warehouse --source staged:@/copy --weather @/weather --target @/dw --run-date 2024-02-01",
         "report rides_by_weather --warehouse @/dw --output @/report",
     ):
         main([word.replace("@", str(tmp_path)) for word in command.split()])

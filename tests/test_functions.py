@@ -25,19 +25,24 @@ def test_title_case_starts_a_word_after_any_uncased_character(spark):
 
 
 def test_strip_removes_outer_unicode_white_space_only(spark):
-    names = [*TEXTS[1:], " a b　\n", "​a", "a" + " " * 100_000 + "b "]
+    names = [*TEXTS[1:], "\u2003a\u00a0b\u3000\n", "\u200ba", "a" + " " * 100_000 + "b "]
     assert evaluate(spark, "string", names, text.strip("x")) == [name.strip() for name in names]
 
 
 def test_addresses_keep_separators_of_missing_parts(spark):
-    parts = [("Meir", None, "2000", "Stad"), (None, "7", None, None)]
+    parts = [("Kade", None, "2000", "Stad"), (None, "7", None, None)]
     rows = frame(spark, "a string, b string, c string, d string", parts)
     both = rows.select(text.postal_address(*"abcd"), text.street_address(*"ab")).collect()
-    assert both == [("Meir \n2000 Stad", "Meir "), ("7", None)]
+    assert both == [("Kade \n2000 Stad", "Kade "), ("7", None)]
 
 
 def test_city_is_the_first_letters_after_four_digits(spark):
-    cases = {"A 1\n2960 Sint-Job": "Sint", "A 1234 bus\n2000 B": "bus", "2000  Élo": "", "20 B": None}
+    cases = {
+        "A 1\n2960 Sint-Job": "Sint",
+        "A 1234 bus\n2000 B": "bus",
+        "2000  Élo": "",
+        "20 B": None,
+    }
     assert evaluate(spark, "string", cases, text.city_of_address("x")) == list(cases.values())
 
 
@@ -85,11 +90,18 @@ def test_calendar_span_counts_whole_months_first(spark):
 
 def test_points_must_be_plain_numbers_on_the_globe(spark):
     readable = {"( -90 , 180.0 )": (-90, 180), "(007.5,0)": (7.5, 0)}
-    others = ["(90.1,0)", "(1.,2)", "(+1,2)", "(1e1,2)", "(1,2) ", "(1,\t2)", "(١,2)", "", None]
+    others = ["(90.1,0)", "(1.,2)", "(+1,2)", "(1e1,2)", "(1,2) ", "(1,\t2)"]
+    others += ["(\u0661,2)", "", None]
     parsed = evaluate(spark, "string", [*readable, *others], geo.parse_point("x"))
     assert parsed == [*readable.values()] + [None] * len(others)
 
 
+def test_every_half_degree_is_readable_up_to_the_edge_of_the_globe(spark):
+    pairs = [pair for n in range(-500, 501) for pair in ((n / 2, 0), (0, n / 2))]
+    parsed = evaluate(spark, "string", [f"({a},{b})" for a, b in pairs], geo.parse_point("x"))
+    assert parsed == [(a, b) if abs(a) <= 90 and abs(b) <= 180 else None for a, b in pairs]
+
+
 def test_distance_of_equal_near_and_opposite_points(spark):
     pairs = [(5, 5, 5, 5), (0, 0, 0, 1), (0, 179.5, 0, -179.5)]
     pairs += [(lat / 7, 0, -lat / 7, 180) for lat in range(600)]

@@ -9,7 +9,7 @@ from ridelake.graph.extracts import LAYOUTS, read_extract
 from ridelake.graph.store import Graph, GraphStore
 from ridelake.plans.graph import build_graph, load_delivery
 from ridelake.sources.operational import Source
-from tests.support import assert_same_rows, rows_of
+from tests.support import rows_of
 from tests.tables import frame, ride
 
 
@@ -66,8 +66,9 @@ def test_graph_built_through_csv_equals_the_source_also_after_a_restart(spark, d
         store = build_graph(source, str(tmp_path), run_id="second")
 
     texts = ["type", "street", "number", "zipcode", "gpscoord", "additionalinfo"]
-    located = source["stations"].where("district IS NOT NULL").selectExpr("string(stationid)", *texts)
-    assert set(rows_of(located)) <= set(rows_of(store.stations.read()))
+    located = source["stations"].where("district IS NOT NULL")
+    expected = rows_of(located.selectExpr("string(stationid)", *texts))
+    assert set(expected) <= set(rows_of(store.stations.read()))
     assert store.rides.read().count() == source["rides"].count()
     for question in (
         lambda graph: paths.top_vehicles(graph, 50),

@@ -2,10 +2,10 @@
 
 import math
 import random
-import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations
+from statistics import median_high, median_low
 
 import numpy as np
 import pytest
@@ -110,7 +110,7 @@ def test_middle_values_and_ranks(spark, rng):
 
     assert_same_rows(
         ordered.middle_values(rows, ["key"], "value").collect(),
-        [(k, len(v), statistics.median_low(v), statistics.median_high(v)) for k, v in groups.items()],
+        [(k, len(v), median_low(v), median_high(v)) for k, v in groups.items()],
     )
     assert_same_rows(
         ordered.with_rank(rows, "key", "value", "rank", row_id="id").collect(),
@@ -131,10 +131,13 @@ def test_disjoint_spans_give_each_day_its_first_version(spark, rng):
     expected = {}
     for priority, key, start, end in reversed(versions):
         expected.update({(key, day): priority for day in days if start <= day <= (end or date.max)})
-    assert_same_rows(
-        [(r.key, day, r.priority) for r in result for day in days if r.valid_from <= day <= r.valid_to],
-        [(*place, priority) for place, priority in expected.items()],
-    )
+    found = [
+        (span.key, day, span.priority)
+        for span in result
+        for day in days
+        if span.valid_from <= day <= span.valid_to
+    ]
+    assert_same_rows(found, [(*place, priority) for place, priority in expected.items()])
 
 
 def test_merged_spans_do_not_depend_on_how_the_input_is_split(spark, spans):

@@ -12,7 +12,7 @@ from ridelake.session import work_folder
 from ridelake.sources.database import SETTING_PREFIX, Database
 from ridelake.sources.files import read_files
 from ridelake.sources.operational import SchemaMismatch, Source
-from ridelake.sources.schemas import OPERATIONAL
+from ridelake.sources.schemas import OPERATIONAL, primary_key
 from ridelake.sources.tables import ScreenedTable, Table
 from tests.support import assert_same_rows, rows_of, setting
 from tests.tables import arrow_table, ride, small_network, write_tables
@@ -24,11 +24,6 @@ def failing_ids(spark):
     return spark.range(0, 8, 1, 8).selectExpr("IF(id = 7, raise_error('disk on fire'), id) AS id")
 
 
-@pytest.fixture
-def database(spark, tmp_path):
-    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
-
-
 def test_table_shows_only_complete_writes_and_deletes_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path / "odd [name]"), IDS)
     assert table.read().dtypes == [("id", "bigint")] and table.highest("id") == 0
@@ -89,9 +84,8 @@ def test_staging_refuses_an_undeclared_schema_before_it_writes(spark, tmp_path):
 def test_staging_from_a_database_copies_every_row_once(spark, tmp_path, database):
     rides = [ride(-5, "2021-03-28 02:30:00.000001"), ride(2**40, None, startpoint="")]
     original = Source.folder(spark, write_tables(tmp_path / "in", **small_network(rides=rides)))
-    for name, schema in OPERATIONAL.items():
-        database.create_table(name, schema)
-        database.insert(name, original[name])
+    for name in OPERATIONAL:
+        database.create(name, original[name], primary_key(name))
 
     for _ in range(2):
         staged = stage_source(Source.database(database), str(tmp_path / "staging"))
@@ -100,8 +94,20 @@ def test_staging_from_a_database_copies_every_row_once(spark, tmp_path, database
     assert rows_of(staged["rides"], "starttime")[1] == (datetime(2021, 3, 28, 2, 30, 0, 1),)
 
 
+def test_database_table_appears_with_rows_and_keys_or_not_at_all(spark, database):
+    database.create("numbers", spark.range(2).union(spark.range(2)), "id")
+    assert rows_of(database.read("numbers")) == [(0,), (1,)]
+
+    notes = spark.range(3).selectExpr("id", "id AS number", "repeat('é', 40000) AS note")
+    with pytest.raises(Py4JJavaError, match="Foreign key"):
+        database.create("notes", notes, "id", {"number": "numbers"})
+    assert not database.has_table("notes")
+    database.create("notes", notes.where("id = 1"), "id", {"number": "numbers"})
+    assert rows_of(database.read("notes")) == [(1, 1, "é" * 40_000)]
+
+
 def test_database_insert_is_all_or_nothing_and_drops_copies(spark, database):
-    database.create_table("numbers", IDS, ['PRIMARY KEY ("id")'])
+    database.create("numbers", spark.range(0), "id")
     with pytest.raises(Exception, match="disk on fire"):
         database.insert("numbers", failing_ids(spark))
     database.insert("numbers", spark.range(3, 5).union(spark.range(3, 5)))

@@ -81,7 +81,7 @@ def test_fact_load(spark, source, data_dir, target, run_roughly):
     assert_matches_sql(open_rejections(warehouse.fact_rides), data_dir, statement("rejected_rides"))
 
 
-def test_client_versions_keep_the_keys_of_surviving_rows(spark, source, data_dir, target, run_roughly):
+def test_client_versions_and_their_keys(spark, source, data_dir, target, run_roughly):
     warehouse = Warehouse(spark, target)
     load_clients(warehouse.dim_clients, source, date(2022, 1, 1))
     identity = ("client_sk", "clientid", "subscription_type")
@@ -140,7 +140,11 @@ def test_journeys(spark, data_dir, target, run_roughly):
 
 def test_compaction_bounds_the_stored_parts_and_survives_replays(spark, target):
     table = Table(spark, target, {"id": "bigint", "total": "bigint"})
-    running = RunningTable(table, lambda rows: rows.groupBy("id").sum("total").toDF(*table.schema), 2)
+
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total"))
+
+    running = RunningTable(table, add_up, compact_after=2)
     for batch in (0, 1, 2, 2, 1, 3):
         running.upsert(spark.range(2).withColumn("total", F.lit(1)), f"batch{batch}")
     assert rows_of(running.read()) == [(0, 4), (1, 4)]

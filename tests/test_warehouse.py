@@ -14,6 +14,7 @@ from ridelake.warehouse import (
     facts,
     layout,
     locks,
+    publish,
     quality,
     queries,
     reports,
@@ -21,7 +22,14 @@ from ridelake.warehouse import (
 )
 from ridelake.warehouse.preview import preview_key_tables, preview_star
 from ridelake.warehouse.store import Star, Warehouse
-from tests.support import BROADCAST_LIMIT, assert_same_rows, files_read, rows_of, setting
+from tests.support import (
+    BROADCAST_LIMIT,
+    assert_same_rows,
+    files_read,
+    physical_plan,
+    rows_of,
+    setting,
+)
 from tests.tables import change, ride, rider, weather_file
 
 DAY = date(2024, 1, 2)
@@ -146,7 +154,8 @@ def test_distances_and_lock_usage_of_hand_computed_rides(source_of):
     source = source_of(rides=[ride(n, "2024-01-01", endlockid=end) for n, end in enumerate(ends)])
     star = preview_star(source)
     one_degree = Decimal("111.19")
-    assert dict(rows_of(star.fact_rides, "ride_sk", "distance")) == {0: one_degree, 1: 0, 2: one_degree}
+    distances = rows_of(star.fact_rides, "ride_sk", "distance")
+    assert distances == [(0, one_degree), (1, 0), (2, one_degree)]
     assert rows_of(reports.lock_usage(star)) == [(1, "A", 6), (3, "B", 2)]
     assert rows_of(reports.lock_usage(star, count_endpoints=True)) == [(1, "A", 4), (3, "B", 1)]
 
@@ -178,8 +187,8 @@ def test_a_stopped_build_resumes_to_the_same_result_as_a_reset(source_of, wareho
     save = Output.save
 
     def build(**options):
-        star = load_warehouse(source, source["weather_files"], warehouse.path, DAY, **options).star()
-        return [rows_of(table) for table in star]
+        load_warehouse(source, source["weather_files"], warehouse.path, DAY, **options)
+        return [rows_of(table) for table in warehouse.star()]
 
     def stop_at(table):
         def save_or_stop(output, *arguments):
@@ -229,6 +238,30 @@ def test_a_one_month_read_of_the_clustered_facts_opens_no_other_month(source_of,
     assert files_read(stored.where("year = 2024 AND month = 2")) == 1
 
 
+def test_publishing_again_adds_new_rows_and_closes_old_versions(source_of, warehouse, database):
+    rides = [ride(1, "2024-01-01 10:00"), ride(2, "2024-01-03 10:00")]
+    for source in (source_of(rides=rides[:1]), source_of(rides=rides, riders=[rider(1, city="X")])):
+        star = load_warehouse(source, None, warehouse.path, DAY).star()
+        publish.publish(star, database)
+    publish.publish_client_changes(star, database)
+
+    expected = star._replace(fact_rides=facts.with_duration_in_micros(star.fact_rides))
+    assert [len(rows_of(table)) for table in expected] == [3, 4, 4, 2, 2]
+    for name, rows in expected._asdict().items():
+        assert rows_of(database.read(name)) == rows_of(rows)
+
+
+def test_a_small_batch_is_resolved_without_salting_large_dimensions(spark, data_root, source_of):
+    source = Source.folder(spark, str(data_root / "sf0.1"))
+    batch = source_of(rides=[row.asDict() for row in source["rides"].take(20)])["rides"]
+    keys = preview_key_tables(source, source["weather_files"])
+    expected = rows_of(facts.judged(facts.resolve_rides(batch, keys)))
+    with setting(spark, BROADCAST_LIMIT, "20k"):
+        thinned = facts.judged(facts.resolve_rides(batch, keys))
+        assert "_salt" not in physical_plan(thinned)
+        assert rows_of(thinned) == expected
+
+
 def test_reports_agree_on_a_stored_warehouse_and_its_preview(spark, data_dir, tmp_path):
     source = Source.folder(spark, data_dir)
     with setting(spark, BROADCAST_LIMIT, -1):
@@ -243,6 +276,7 @@ def test_empty_tables_give_zeros_rather_than_no_rows(spark, empty_dir):
     assert len(profile) == 45 and {row[2:] for row in profile} == {(0, 0, 0)}
     audit = rows_of(queries.audit_source_references(spark, empty_dir))
     assert len(audit) == 8 and {row[2:] for row in audit} == {(0, 0, 0, 0, 0)}
-    assert rows_of(queries.check_warehouse_constraints(spark, empty_dir), "violations") == [(0,)] * 34
+    rules = queries.check_warehouse_constraints(spark, empty_dir)
+    assert rows_of(rules, "violations") == [(0,)] * 34
     assert rows_of(queries.distance_in_periods(spark, empty_dir), "total_distance") == [(None,)] * 2
     assert rows_of(queries.ride_summary_cube(spark, empty_dir)) == []
