@@ -1,15 +1,14 @@
 """Exporting ride documents as JSON array files, in slices by start date."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, time
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.documents.nesting import DOCUMENT
-from ridelake.functions.times import date_of
+from ridelake.functions.times import wall_clock
+from ridelake.operators.keys import union_all
 from ridelake.sources.files import literal_pattern
 from ridelake.sources.schemas import ddl
 from ridelake.sources.tables import Output
@@ -25,43 +24,54 @@ SLICES = (
 DOCUMENTS_PER_FILE = 25_000
 
 
-def with_slices(
+def slice_documents(
     documents: DataFrame, slices: Sequence[tuple[date, date]] = SLICES, disjoint: bool = False
-) -> DataFrame:
-    """One row per document and numbered ``slice`` that holds it; the first only if ``disjoint``."""
-    day = date_of("starttime")
-    numbers = [F.when(day.between(*ends), number) for number, ends in enumerate(slices, start=1)]
-    chosen = F.coalesce(*numbers) if disjoint else F.explode(F.array(*numbers))
-    return documents.withColumn("slice", chosen).where("slice IS NOT NULL")
+) -> list[DataFrame]:
+    """The documents of each slice. With ``disjoint``, only the first that can hold one gets it."""
+    parts = []
+    for first_day, last_day in slices:
+        last_moment = datetime.combine(last_day, time.max)
+        within = F.col("starttime").between(wall_clock(first_day), wall_clock(last_moment))
+        parts.append(documents.where(within))
+        if disjoint:
+            documents = documents.where(~within)
+    return parts
 
 
 def export_documents(
-    sliced: DataFrame, output: Output, documents_per_file: int = DOCUMENTS_PER_FILE, label: str = ""
+    slices: Sequence[DataFrame],
+    output: Output,
+    documents_per_file: int = DOCUMENTS_PER_FILE,
+    label: str = "",
 ) -> None:
-    """Replace the export by a folder of JSON array files per slice, null fields included.
+    """Replace the export by a numbered folder of JSON array files per slice.
 
-    Each task packs its own documents into arrays of bounded size, so nothing is shuffled.
+    Each task writes its own documents line by line, so nothing is shuffled and no array is ever
+    held in memory. A full array has one line more than documents, which is where a file ends.
     """
+    lines = union_all(
+        _array_lines(documents, documents_per_file).withColumn("slice", F.lit(number))
+        for number, documents in enumerate(slices, start=1)
+    )
+    writer = lines.sortWithinPartitions("slice", "file", "place").select("slice", "value").write
+    writer = writer.format("text").option("maxRecordsPerFile", documents_per_file + 1)
+    output.save(writer.partitionBy("slice"), "replace", label)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[str]] = defaultdict(list)
-
-        def close(number: int) -> pa.RecordBatch:
-            array = "[" + ",\n".join(waiting.pop(number)) + "]"
-            return pa.record_batch({"slice": pa.array([number], pa.int32()), "value": [array]})
-
-        for batch in batches:
-            for number, document in zip(*batch.to_pydict().values()):
-                waiting[number].append(document)
-                if len(waiting[number]) == documents_per_file:
-                    yield close(number)
-        yield from map(close, list(waiting))
 
+def _array_lines(documents: DataFrame, per_file: int) -> DataFrame:
+    """The lines of a task's files. The first document of a file also makes its closing bracket."""
     iso = {name: F.expr(f"replace(string({name}), ' ', 'T')") for name in ("starttime", "endtime")}
-    document = F.to_json(F.struct(*DOCUMENT), {"ignoreNullFields": "false"}).alias("document")
-    rendered = sliced.withColumns(iso).select("slice", document)
-    writer = rendered.mapInArrow(pack, "slice int, value string").write.format("text")
-    output.save(writer.partitionBy("slice").option("maxRecordsPerFile", 1), "replace", label)
+    numbered = documents.withColumns(iso).select(
+        F.to_json(F.struct(*DOCUMENT), {"ignoreNullFields": "false"}).alias("document"),
+        # The low 33 bits count the rows of the task.
+        (F.monotonically_increasing_id() % 2**33).alias("position"),
+    )
+    return numbered.selectExpr(
+        f"position DIV {per_file} AS file",
+        f"""explode(IF(position % {per_file} = 0,
+                       map(0, '[' || document, 2, ']'),
+                       map(1, ',' || document))) AS (place, value)""",
+    )
 
 
 def read_export(output: Output) -> DataFrame:

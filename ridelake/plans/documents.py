@@ -1,7 +1,7 @@
 """Moving the operational rides into a document collection."""
 
 from ridelake.documents.collection import collection_table, convert_times
-from ridelake.documents.export import export_documents, read_export, with_slices
+from ridelake.documents.export import export_documents, read_export, slice_documents
 from ridelake.documents.nesting import ride_documents
 from ridelake.session import materialize
 from ridelake.sources.operational import Source
@@ -11,8 +11,8 @@ from ridelake.sources.tables import Output, Table, clustered
 def export_rides(source: Source, target: str, disjoint: bool = False, run_id: str = "") -> Output:
     """Nest the rides and replace the sliced JSON export in ``target``."""
     export = Output(source.spark, target)
-    sliced = with_slices(ride_documents(source), disjoint=disjoint)
-    export_documents(sliced, export, label=run_id)
+    slices = slice_documents(ride_documents(source), disjoint=disjoint)
+    export_documents(slices, export, label=run_id)
     return export
 
 

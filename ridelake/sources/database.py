@@ -75,8 +75,8 @@ class Database:
         for column, target in (references or {}).items():
             alterations.append(f'ADD FOREIGN KEY ("{column}") REFERENCES {target}')
         with self._staged(table, rows) as staging:
-            copies = self.query(f'SELECT COUNT(*) - COUNT(DISTINCT "{key}") n FROM {staging}')
-            if copies.first()[0]:
+            (staged,) = self.query(f"SELECT COUNT(*) n FROM {staging}").first()
+            if staged > rows.select(key).distinct().count():
                 fill = [self._definition(table, rows), self._transfer(staging, table, rows)]
             elif self._is_derby:
                 fill = [f"RENAME TABLE {staging} TO {table}"]
