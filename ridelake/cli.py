@@ -21,11 +21,12 @@ from ridelake.plans.warehouse import load_warehouse
 from ridelake.session import build_session
 from ridelake.sources.database import Database
 from ridelake.sources.files import read_files
-from ridelake.sources.operational import Source
+from ridelake.sources.operational import Source, stream_table
 from ridelake.streaming import queries as streaming_queries
+from ridelake.streaming.warehouse import start_client_versions, start_fact_load
 from ridelake.warehouse import quality, reports
 from ridelake.warehouse import queries as warehouse_queries
-from ridelake.warehouse.layout import cluster_facts
+from ridelake.warehouse.layout import cluster_facts, clustered_star
 from ridelake.warehouse.publish import publish, publish_client_changes
 from ridelake.warehouse.store import Star, Warehouse
 
@@ -90,13 +91,29 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
         args.run_date,
         reset=args.reset,
         whole_days=args.whole_days,
+        calendar_until=args.calendar_until,
         null_unknown_distance=args.null_unknown_distance,
     )
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on a stored warehouse."""
-    _emit(REPORTS[args.name](Warehouse(spark, args.warehouse).star()), args.output)
+    warehouse = Warehouse(spark, args.warehouse)
+    star = clustered_star(warehouse) if args.clustered else warehouse.star()
+    _emit(REPORTS[args.name](star), args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the five tables of a stored warehouse."""
+    _emit(Warehouse(spark, args.warehouse).star().sql(args.statement), args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Feed a loaded warehouse with the files that arrive in a folder of <table>.parquet."""
+    start = {"rides": start_fact_load, "rider_updates": start_client_versions}[args.table]
+    arriving = stream_table(spark, args.tables, args.table)
+    source, warehouse = Source.folder(spark, args.tables), Warehouse(spark, args.warehouse)
+    start(arriving, source, warehouse, args.every).awaitTermination()
 
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -172,11 +189,18 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     warehouse.add_argument("--reset", action="store_true", help="empty the warehouse first")
     warehouse.add_argument("--whole-days", action="store_true", help="always load the last day")
+    warehouse.add_argument("--calendar-until", type=date.fromisoformat, help="for rides to come")
     warehouse.add_argument(
         "--null-unknown-distance", action="store_true", help="never measure from (0,0)"
     )
     report = add("report", _report, "--warehouse")
     report.add_argument("name", choices=REPORTS)
+    report.add_argument("--clustered", action="store_true", help="read the facts laid out by month")
+    sql = add("sql", _sql, "--warehouse")
+    sql.add_argument("statement")
+    stream = add("stream", _stream, "--tables", "--warehouse")
+    stream.add_argument("table", choices=["rides", "rider_updates"])
+    stream.add_argument("--every", help="such as '5 minutes'; without it, stop when up to date")
     add("cluster", _cluster, "--warehouse")
     add("publish", _publish, "--warehouse", "--url")
     documents = add("documents", _documents, "--source", "--target")
@@ -190,6 +214,6 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (documents, graph):
         command.add_argument("--run-id", default="initial", help="repeat it to resume a run")
-    for command in (report, query):
+    for command in (report, sql, query):
         command.add_argument("--output", help="a new Parquet folder; without it, 50 rows are shown")
     return parser

@@ -8,7 +8,7 @@ from ridelake.graph import extracts, loading, paths
 from ridelake.graph.store import Graph, GraphStore
 from ridelake.operators.joins import lookup
 from ridelake.plans.graph import build_graph, load_delivery
-from ridelake.session import work_folder
+from ridelake.session import materialize, work_folder
 from ridelake.sources.operational import Source
 
 # The moment up to which idle time is measured.
@@ -21,7 +21,7 @@ def _new_store(spark: SparkSession) -> GraphStore:
 
 def _records(spark: SparkSession, data_dir: str, extract: str) -> DataFrame:
     lines = Source.folder(spark, data_dir)["graph_lines"]
-    return extracts.parse_extract(lines, extract).where("reason IS NULL")
+    return materialize(extracts.parse_extract(lines, extract).where("reason IS NULL").drop("line"))
 
 
 def _delivered_graph(spark: SparkSession, data_dir: str) -> GraphStore:

@@ -20,7 +20,8 @@ def nearest_site(
     Both frames have a non-null ``point``. Without a site within the radius, the columns are null.
 
     Space is cut into cubes as wide as the search sphere. A site is filed under the eight or fewer
-    cubes that its sphere touches, so a point only meets the sites filed under its own cube.
+    cubes that its sphere touches, so a point only meets the sites filed under its own cube. Sites
+    that share a point count once, so the work per point follows their density, not their total.
     """
     reach = radius_m + 1
     details = [name for name in sites.columns if name != "point"]

@@ -23,11 +23,12 @@ def load_dimensions(
     weather_files: DataFrame | None,
     run_date: date,
     whole_days: bool = False,
+    calendar_until: date | None = None,
 ) -> None:
     """Bring the four dimensions and the weather reports up to date, side by side."""
     steps = [
         lambda: load_clients(warehouse.dim_clients, source, run_date),
-        lambda: load_dates(warehouse.dim_date, source["rides"], whole_days),
+        lambda: load_dates(warehouse.dim_date, source["rides"], whole_days, calendar_until),
         lambda: load_locks(warehouse.dim_locks, source),
         lambda: load_weather_classes(warehouse.dim_weather),
     ]
@@ -45,6 +46,7 @@ def load_warehouse(
     reset: bool = False,
     rides_before: date | None = None,
     whole_days: bool = False,
+    calendar_until: date | None = None,
     null_unknown_distance: bool = False,
 ) -> Warehouse:
     """Build the warehouse in ``target``, or add what is new to the one that is there.
@@ -58,6 +60,7 @@ def load_warehouse(
         reset: empty the warehouse first.
         rides_before: leave the rides from this day on for a later run.
         whole_days: give the calendar the last day with a ride in any case.
+        calendar_until: extend the calendar to this day, for rides that are still to come.
         null_unknown_distance: measure no distance from the stand-in point (0,0).
     """
     if isinstance(weather_files, str):
@@ -65,7 +68,7 @@ def load_warehouse(
     warehouse = Warehouse(source.spark, target)
     if reset:
         warehouse.reset()
-    load_dimensions(warehouse, source, weather_files, run_date, whole_days)
+    load_dimensions(warehouse, source, weather_files, run_date, whole_days, calendar_until)
     if rides_before is not None:
         earlier = source["rides"].where(F.col("starttime") < wall_clock(rides_before))
         source = source.replace(rides=earlier)

@@ -1,4 +1,4 @@
-"""Folders of raw files, as rows of ``file_name`` and ``body``."""
+"""Listing folders, and reading raw files as rows of ``file_name`` and ``body``."""
 
 import re
 
@@ -12,6 +12,16 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with a wildcard, on any file system that Spark can read."""
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(pattern)
+    statuses = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # As one text, the listing takes the same few calls to the JVM however long it is.
+    return jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 file in a folder."""
     scan = spark.read.format("binaryFile").load(literal_pattern(folder))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.sources.files import literal_pattern
+from ridelake.sources.files import literal_pattern, matching_paths
 from ridelake.sources.schemas import Schema, conform, ddl, empty_frame
 
 _LABEL = re.compile(r"[\w.-]*")
@@ -67,6 +67,10 @@ class Output:
         """The number of appends since the content was last replaced."""
         return sum(write.mode == "append" for write in self._current())
 
+    def generation(self) -> int:
+        """A number that changes whenever the content is replaced."""
+        return max((write.number for write in self._writes() if write.mode == "replace"), default=0)
+
     def _current(self) -> list[_Write]:
         writes = self._writes()
         return writes[_last_replacement(writes) :]
@@ -76,16 +80,8 @@ class Output:
         return sorted(_Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
 
     def _subfolders_with(self, entry: str) -> list[str]:
-        jvm = self.spark._jvm
-        hadoop_path = getattr(jvm, "org.apache.hadoop.fs.Path")
-        pattern = hadoop_path(f"{literal_pattern(self.path)}/*/{entry}")
-        file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        hits = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
-            file_system.globStatus(pattern)
-        )
-        # As one text, the listing takes the same few calls to the JVM however long it is.
-        listing = getattr(jvm, "scala.Predef").genericWrapArray(hits).mkString("\n")
-        return [hit.split("/")[-2] for hit in listing.splitlines()]
+        hits = matching_paths(self.spark, f"{literal_pattern(self.path)}/*/{entry}")
+        return [hit.split("/")[-2] for hit in hits]
 
 
 def _last_replacement(writes: Sequence[_Write]) -> int:
@@ -104,7 +100,14 @@ class Table(Output):
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the returned frame."""
-        return self._scan(self.folders(), self.schema)
+        return self._rows_in(self.folders())
+
+    def split(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that were written under a label, and all the other rows."""
+        writes = self._current()
+        own = [write.folder for write in writes if write.label == label]
+        others = [write.folder for write in writes if write.label != label]
+        return self._rows_in(own), self._rows_in(others)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to the table."""
@@ -124,6 +127,9 @@ class Table(Output):
         """The highest stored value of a key column, or 0."""
         return (self.read().agg(F.max(column)).first()[0] or 0) if self.exists() else 0
 
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, self.schema)
+
     def _scan(self, folders: Sequence[str], schema: Schema) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
@@ -145,17 +151,16 @@ class ScreenedTable(Table):
         super().__init__(spark, path, schema)
         self.reject_schema = {**kept, "reason": "string"}
 
-    def read(self) -> DataFrame:
-        """The accepted rows stored now. Later writes do not change the returned frame."""
-        return self._scan(self._sections("rejected=false"), self.schema)
-
     def rejects(self) -> DataFrame:
         """The rows that were set aside, once for each write that did so."""
-        return self._scan(self._sections("rejected=true"), self.reject_schema)
+        return self._scan(self._sections(self.folders(), "rejected=true"), self.reject_schema)
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(self._sections(folders, "rejected=false"), self.schema)
 
-    def _sections(self, name: str) -> list[str]:
+    def _sections(self, folders: Sequence[str], name: str) -> list[str]:
         present = {f"{self.path}/{subfolder}" for subfolder in self._subfolders_with(name)}
-        return [f"{folder}/{name}" for folder in self.folders() if folder in present]
+        return [f"{folder}/{name}" for folder in folders if folder in present]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         schema, rejected = self.schema, "false"

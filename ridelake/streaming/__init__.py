@@ -1 +1 @@
-"""Structured Streaming jobs whose results do not depend on when, or how often, rows arrive."""
+"""Structured Streaming jobs whose results do not depend on batch sizes, order or restarts."""

@@ -19,13 +19,14 @@ def start_fact_load(
 ) -> StreamingQuery:
     """Load arriving rides against the dimensions as they are stored at that moment.
 
-    Each batch is an ordinary fact load, which skips stored rides and so can be replayed.
+    Each batch is an ordinary fact load, which skips stored rides and so can be replayed. Load the
+    calendar ahead of time, or the rides of new days are set aside until a batch load retries them.
     """
 
     def store_batch(batch: DataFrame, _label: str) -> None:
         load_facts(warehouse, source.replace(rides=batch))
 
-    return start_batches(rides, store_batch, f"{warehouse.path}/fact_stream/checkpoint", every)
+    return start_batches(rides, store_batch, _stream_folder(warehouse, "facts"), every)
 
 
 def start_client_versions(
@@ -34,9 +35,10 @@ def start_client_versions(
     """Apply arriving rider changes to a client dimension that was loaded from ``source``.
 
     Changes are logged, and the history of each rider in a batch is replayed from that log. So a
-    late change takes its place in time, and a repeated one has no effect.
+    late change takes its place in time, and a repeated one has no effect. A late change can also
+    remove a version; facts that were already loaded against it then have to be loaded anew.
     """
-    folder = f"{warehouse.path}/client_stream"
+    folder = _stream_folder(warehouse, "clients")
     log = Table(warehouse.spark, f"{folder}/changes", FEEDS["rider_updates"])
     tariffs = materialize(clients.client_tariffs(source))
 
@@ -52,6 +54,11 @@ def start_client_versions(
     return start_batches(updates, store_batch, f"{folder}/checkpoint", every)
 
 
+def _stream_folder(warehouse: Warehouse, stream: str) -> str:
+    """Where a stream keeps its progress. After a reset of the warehouse, it starts afresh."""
+    return f"{warehouse.path}/streams/{stream}-{warehouse.fact_rides.generation()}"
+
+
 def _replace_clients(dim_clients: Table, users: DataFrame, replayed: DataFrame) -> None:
     """Swap the users' rows for their replayed ones. A version that survives keeps its key."""
     stored = dim_clients.read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.analytics.demand import with_report_key
 from ridelake.functions.times import wall_clock
 from ridelake.operators.joins import lookup
-from ridelake.session import cached, in_parallel
+from ridelake.session import in_parallel
 from ridelake.sources.operational import Source
 from ridelake.sources.tables import Table
 from ridelake.streaming.batches import start_batches
@@ -36,14 +36,18 @@ class RideWeather:
     ) -> StreamingQuery:
         """Follow both streams. ``source`` provides the locks and stations."""
         arrivals = rides.select("rideid", "starttime", "startlockid").unionByName(
-            usable_reports(weather_files).select(*_REPORT), allowMissingColumns=True
+            weather_files, allowMissingColumns=True
         )
 
         def store_batch(batch: DataFrame, label: str) -> None:
-            with cached(batch):
-                started = batch.where("starttime IS NOT NULL").drop(*_REPORT)
-                new_rides = with_report_key(started, source).select(*_RIDE)
-                self._store(new_rides, batch.where("rideid IS NULL").select(*_REPORT), label)
+            started = with_report_key(batch.where("starttime IS NOT NULL"), source)
+            reports = usable_reports(batch.where("rideid IS NULL").repartition("file_name"))
+            in_parallel(
+                source.spark,
+                lambda: self._rides.append(started.sortWithinPartitions("hour_start"), label),
+                lambda: self._reports.append(reports.sortWithinPartitions("hour_start"), label),
+            )
+            self._pairs.append(self._new_pairs(label), label)
 
         return start_batches(arrivals, store_batch, self._checkpoint, every)
 
@@ -51,28 +55,22 @@ class RideWeather:
         """Each paired ride once, with its report."""
         return self._pairs.read()
 
-    def _store(self, rides: DataFrame, reports: DataFrame, label: str) -> None:
-        all_reports = _during(self._reports, rides).unionByName(reports)
-        pairs = _pair(rides, all_reports).unionByName(_pair(_during(self._rides, reports), reports))
-        # The pairs go first: a replay that still has to make them finds this batch not yet seen.
-        self._pairs.append(pairs, label)
-        in_parallel(
-            rides.sparkSession,
-            lambda: self._rides.append(rides.sortWithinPartitions("hour_start"), label),
-            lambda: self._reports.append(reports.sortWithinPartitions("hour_start"), label),
-        )
+    def _new_pairs(self, label: str) -> DataFrame:
+        rides, earlier_rides = self._rides.split(label)
+        reports, earlier_reports = self._reports.split(label)
+        if not self._pairs.exists():
+            return _pair(rides, reports)
+        of_rides = _pair(rides, _during(earlier_reports, rides).unionByName(reports))
+        return of_rides.unionByName(_pair(_during(earlier_rides, reports), reports))
 
 
 def _pair(rides: DataFrame, reports: DataFrame) -> DataFrame:
     return lookup(rides, reports, REPORT_KEY, "inner", row_id="rideid")
 
 
-def _during(seen: Table, arrived: DataFrame) -> DataFrame:
-    """The stored rows within the hours that the arrived rows span."""
-    stored = seen.read()
-    if not seen.exists():
-        return stored
+def _during(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The earlier rows within the hours that the arrived rows span."""
     first, last = arrived.agg(F.min("hour_start"), F.max("hour_start")).first()
     if first is None:
-        return stored.where("false")
-    return stored.where(F.col("hour_start").between(wall_clock(first), wall_clock(last)))
+        return earlier.where("false")
+    return earlier.where(F.col("hour_start").between(wall_clock(first), wall_clock(last)))

@@ -5,6 +5,7 @@ A version has one row per subscription type of the rider. It holds from ``scd_st
 the older one wins.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -21,10 +22,10 @@ from ridelake.sources.tables import ScreenedTable, Table
 
 # The end date of a version that still holds.
 OPEN_END = date(2040, 1, 1)
+# The columns whose change makes a new version. They are compared as structs, where nulls are equal.
+TRACKED = ("address", "country_code")
 
 _CHANGE_ORDER = ("changed_at", "updateid")
-# The columns whose change makes a new version. Structs compare two nulls as equal.
-_TRACKED = "struct(address, country_code)"
 
 
 def client_details(riders: DataFrame, *others: str) -> DataFrame:
@@ -85,10 +86,12 @@ def with_client_keys(rows: DataFrame, after: int = 0) -> DataFrame:
     return with_surrogate_keys(rows, "client_sk", "clientid", order, after)
 
 
-def load_clients(dim_clients: ScreenedTable, source: Source, run_date: date) -> None:
+def load_clients(
+    dim_clients: ScreenedTable, source: Source, run_date: date, tracked: Sequence[str] = TRACKED
+) -> None:
     """Merge the source's riders into the dimension.
 
-    An unknown client gets version 1. A client whose address or country has changed has their
+    An unknown client gets version 1. A client whose ``tracked`` details have changed has their
     active rows closed on ``run_date`` and gets the next version from that day. Nothing else
     changes a stored client. Rows for which no start date can be found are set aside.
     """
@@ -102,20 +105,22 @@ def load_clients(dim_clients: ScreenedTable, source: Source, run_date: date) ->
         "IF(first_day IS NULL, 'no_start_date', NULL) AS reason",
     )
     if dim_clients.exists():
-        rows = _merge(dim_clients.read(), rows, run_date)
+        rows = _merge(dim_clients.read(), rows, run_date, tracked)
     dim_clients.replace(with_client_keys(rows, after=dim_clients.highest("client_sk")))
 
 
-def _merge(stored: DataFrame, offered: DataFrame, run_date: date) -> DataFrame:
+def _merge(
+    stored: DataFrame, offered: DataFrame, run_date: date, tracked: Sequence[str]
+) -> DataFrame:
     """Bring each client's stored and offered rows together, so that both are read once."""
-    today = f"DATE '{run_date}'"
+    today, watched = f"DATE '{run_date}'", f"struct({', '.join(tracked)})"
     rows = stored.unionByName(offered, allowMissingColumns=True).selectExpr(
         "*",
         "client_sk IS NULL AS offered",
         f"""max(IF(client_sk IS NOT NULL AND scd_active,
-                   struct(client_sk, scd_version, scd_start, {_TRACKED} AS details), NULL))
+                   struct(client_sk, scd_version, scd_start, {watched} AS details), NULL))
             OVER (PARTITION BY clientid) AS active""",
-        f"""max(IF(client_sk IS NULL AND reason IS NULL, {_TRACKED}, NULL))
+        f"""max(IF(client_sk IS NULL AND reason IS NULL, {watched}, NULL))
             OVER (PARTITION BY clientid) AS details""",
     )
     changed = "coalesce(active.details != details, false)"
@@ -141,8 +146,8 @@ def rider_versions(riders: DataFrame, updates: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("clientid").orderBy(F.asc_nulls_first("day"))
     changes = (
         client_details(states, "day")
-        .withColumn("before", F.lag(F.expr(_TRACKED)).over(by_day))
-        .where(f"NOT (before <=> {_TRACKED})")
+        .withColumn("before", F.lag(F.struct(*TRACKED)).over(by_day))
+        .where(~F.col("before").eqNullSafe(F.struct(*TRACKED)))
     )
     closed_on = F.lead("day").over(by_day)
     return changes.withColumns(
@@ -190,7 +195,11 @@ def client_history(dim_clients: DataFrame, clientid: int, active_only: bool = Fa
 def with_client_version(
     rides: DataFrame, spans: DataFrame, origin: DataFrame | None = None
 ) -> DataFrame:
-    """Join rides by ``clientid`` to the one of the disjoint spans that holds their start date."""
+    """Join rides by ``clientid`` to the one of the disjoint spans that holds their start date.
+
+    No two spans share a day, so the calendar bounds what a ride is compared with, however often
+    its rider has changed.
+    """
     holds = "date(starttime) BETWEEN valid_from AND valid_to"
     matched = lookup(rides, spans, "clientid", row_id="rideid", origin=origin, where=holds)
     return matched.drop("valid_from", "valid_to")

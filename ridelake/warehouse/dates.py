@@ -1,5 +1,7 @@
 """The calendar dimension."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,22 @@ def ride_time_bounds(rides: DataFrame) -> DataFrame:
     return rides.selectExpr("max(starttime) AS max_starttime", "min(starttime) AS min_starttime")
 
 
-def ride_calendar(rides: DataFrame, whole_days: bool = False) -> DataFrame:
+def ride_calendar(
+    rides: DataFrame, whole_days: bool = False, until: date | None = None
+) -> DataFrame:
     """One row per day from the first ride start to the last, keyed from 1 in date order.
 
     The calendar advances 24 hours at a time from the first start. It therefore lacks the last
     day if the last ride starts earlier in its day than the first, unless ``whole_days`` is set.
+    With ``until``, it runs on to at least that day.
     """
     spark = rides.sparkSession
     last, first = ride_time_bounds(rides).first()
     if first is None:
         return empty_frame(spark, DIM_DATE)
     span = last.date() - first.date() if whole_days else last - first
+    if until is not None:
+        span = max(span, until - first.date())
     days = spark.range(span.days + 1, numPartitions=1).selectExpr(
         "id + 1 AS date_sk", f"DATE '{first.date()}' + int(id) AS date"
     )
@@ -47,9 +54,11 @@ def ride_calendar(rides: DataFrame, whole_days: bool = False) -> DataFrame:
     )
 
 
-def load_dates(dim_date: Table, rides: DataFrame, whole_days: bool = False) -> None:
+def load_dates(
+    dim_date: Table, rides: DataFrame, whole_days: bool = False, until: date | None = None
+) -> None:
     """Store the days that the calendar lacks, under keys above the stored ones."""
-    days = ride_calendar(rides, whole_days)
+    days = ride_calendar(rides, whole_days, until)
     if dim_date.exists():
         days = unseen(days, dim_date.read(), "date")
         first_new = days.agg(F.min("date")).first()[0]

@@ -57,13 +57,16 @@ class KeyTables(NamedTuple):
 
 
 def stored_key_tables(warehouse: Warehouse, source: Source) -> KeyTables:
-    """The keys in the warehouse's dimensions as they are stored now."""
+    """The keys for the source's rides, from the dimensions as they are stored now."""
     locks, clients = warehouse.dim_locks.read(), warehouse.dim_clients.read()
     reports, classes = warehouse.weather_reports.read(), warehouse.dim_weather.read()
+    started = source["rides"].selectExpr("startlockid AS lockid")
+    used = source.replace(station_locks=needed_part(source["station_locks"], started, "lockid"))
+    starts, zipcodes = needed_part(locks, started, "lockid"), locks_at_stations(used, "zipcode")
     return KeyTables(
         dates=warehouse.dim_date.read(),
         locks=locks,
-        start_locks=lookup(locks, locks_at_stations(source, "zipcode"), "lockid", row_id="lockid"),
+        start_locks=lookup(starts, zipcodes, "lockid", row_id="lockid"),
         subscriptions=source["subscriptions"],
         client_spans=disjoint_spans(clients, "clientid", "scd_start", "scd_end", "client_sk"),
         weather=lookup(reports, classes, "weather_type", row_id="file_name"),

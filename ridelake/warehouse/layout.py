@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.joins import lookup
 from ridelake.sources.tables import Table, clustered
 from ridelake.warehouse.reports import dated_facts, start_locks
-from ridelake.warehouse.store import FACT_RIDES, Warehouse
+from ridelake.warehouse.store import FACT_RIDES, Star, Warehouse
 
 CLUSTERED_FACTS = {
     **FACT_RIDES,
@@ -33,6 +33,12 @@ def cluster_facts(warehouse: Warehouse) -> None:
     clustered_facts(warehouse).replace(ordered)
 
 
+def clustered_star(warehouse: Warehouse) -> Star:
+    """The star with the facts as they were last clustered, for reports on a few months."""
+    facts = clustered_facts(warehouse).read().drop("date", "station_zipcode")
+    return warehouse.star()._replace(fact_rides=facts)
+
+
 def layout_summary(facts: DataFrame) -> DataFrame:
     """The number and date range of the clustered facts per month and postcode."""
     return facts.groupBy("year", "month", "station_zipcode").agg(

@@ -29,8 +29,12 @@ SEASONS = {"Winter": (12, 1, 2), "Spring": (3, 4, 5), "Summer": (6, 7, 8), "Fall
 
 
 def dated_facts(star: Star) -> DataFrame:
-    """The facts with the calendar's columns for their start date."""
-    return lookup(star.fact_rides, star.dim_date, "date_sk", "inner", row_id="ride_sk")
+    """The facts with the calendar's columns for their start date.
+
+    Facts stored by month are joined on the month too, so a filter on the calendar skips folders.
+    """
+    keys = [name for name in ("date_sk", "year", "month") if name in star.fact_rides.columns]
+    return lookup(star.fact_rides, star.dim_date, keys, "inner", row_id="ride_sk")
 
 
 def start_locks(star: Star, *details: str) -> DataFrame:

@@ -105,6 +105,12 @@ class Star(NamedTuple):
     dim_clients: DataFrame
     fact_rides: DataFrame
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL on the five tables, which become temporary views of the session."""
+        for name, rows in self._asdict().items():
+            rows.createOrReplaceTempView(name)
+        return self.fact_rides.sparkSession.sql(statement)
+
 
 class Warehouse:
     """The star schema and the weather reports, below one folder."""

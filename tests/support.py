@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.plain_sql import expand
+from ridelake.plain_sql import statement
 from ridelake.sources.schemas import INPUTS
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -40,9 +40,10 @@ def run_sql(data_dir: str, text: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def sql_rows(data_dir: str, text: str) -> list[tuple]:
-    """The rows of a statement, which may use the library's statements."""
-    return run_sql(data_dir, expand(text))[1]
+def sql_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
+    """The rows of one of the library's statements, in the same order as :func:`rows_of` gives."""
+    text = f"SELECT {', '.join(columns) or '*'} FROM ({statement(name)})"
+    return sorted(run_sql(data_dir, text)[1], key=_sort_key)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -1,5 +1,7 @@
 """The command line, from source folders to results."""
 
+import shlex
+
 from ridelake.cli import main
 from ridelake.graph.extracts import LAYOUTS
 from ridelake.graph.store import GraphStore
@@ -7,21 +9,38 @@ from tests.support import rows_of
 from tests.tables import ride, small_network, weather_file, write_tables
 
 
+def run(folder, *commands):
+    """Run commands in which ``@`` stands for a folder."""
+    for command in commands:
+        main([word.replace("@", str(folder)) for word in shlex.split(command)])
+
+
 def test_stage_build_and_report(spark, tmp_path):
     write_tables(tmp_path / "source", **small_network(rides=[ride(1, "2024-01-01 10:30")]))
     report = weather_file("2000_2024-01-01_10h.json", "Rain")
     (tmp_path / "weather").mkdir()
     (tmp_path / "weather" / report["file_name"]).write_text(report["body"])
 
-    for command in (
+    run(
+        tmp_path,
         "stage --source @/source --target @/copy",
         "warehouse --source staged:@/copy --weather @/weather --target @/dw --run-date 2024-02-01",
         "report rides_by_weather --warehouse @/dw --output @/report",
-    ):
-        main([word.replace("@", str(tmp_path)) for word in command.split()])
+    )
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [(1, "onaangenaam", 1)]
 
 
+def test_streamed_rides_of_later_days_load_again_after_a_reset(spark, tmp_path):
+    write_tables(tmp_path / "old", **small_network(rides=[ride(1, "2024-01-01 10:00")]))
+    write_tables(tmp_path / "new", **small_network(rides=[ride(2, "2024-03-01 09:00")]))
+    build = "warehouse --source @/old --target @/dw --calendar-until 2024-03-01"
+    stream = "stream rides --tables @/new --warehouse @/dw"
+    months = "SELECT ride_sk, month FROM fact_rides JOIN dim_date USING (date_sk)"
+    run(tmp_path, build, stream, f"{build} --reset", stream)
+    run(tmp_path, f"sql '{months}' --warehouse @/dw --output @/months")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/months")) == [(1, 1), (2, 3)]
+
+
 def test_import_extracts_with_windows_line_ends(spark, tmp_path):
     records = {"locks.csv": ["01,7,"], "rides.csv": ["5,,,01,1,,"]}
     for name, layout in LAYOUTS.items():

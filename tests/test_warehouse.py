@@ -116,6 +116,13 @@ def test_only_a_new_address_or_country_makes_a_client_version(source_of, warehou
     assert rows_of(current, "scd_version") == [(3,)]
 
 
+def test_other_details_can_be_tracked(source_of, warehouse):
+    for name in ("Old", "New"):
+        source = source_of(riders=[rider(1, name=name)], subscriptions=[subscription(1, 1)])
+        clients.load_clients(warehouse.dim_clients, source, DAY, tracked=["name"])
+    assert rows_of(warehouse.dim_clients.read(), "scd_version", "name") == [(1, "Old"), (2, "New")]
+
+
 def test_replayed_history_equals_merging_every_day(source_of, warehouse):
     updates = [
         change(1, 1, "2024-01-01 09:00", city="Undone"),
@@ -237,6 +244,11 @@ def test_a_one_month_read_of_the_clustered_facts_opens_no_other_month(source_of,
     assert rows_of(stored, *original.columns) == rows_of(original)
     assert files_read(stored.where("year = 2024 AND month = 2")) == 1
 
+    february = (date(2024, 2, 1), date(2024, 2, 29))
+    report = reports.distance_in_periods(layout.clustered_star(warehouse), [february])
+    assert report.collect() == [(*february, Decimal("111.19"))]
+    assert "IN dynamicpruning" in physical_plan(report)
+
 
 def test_publishing_again_adds_new_rows_and_closes_old_versions(source_of, warehouse, database):
     rides = [ride(1, "2024-01-01 10:00"), ride(2, "2024-01-03 10:00")]
