@@ -98,32 +98,32 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on a stored warehouse."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _open_warehouse(spark, args.warehouse)
     star = clustered_star(warehouse) if args.clustered else warehouse.star()
     _emit(REPORTS[args.name](star), args.output)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement on the five tables of a stored warehouse."""
-    _emit(Warehouse(spark, args.warehouse).star().sql(args.statement), args.output)
+    _emit(_open_warehouse(spark, args.warehouse).star().sql(args.statement), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Feed a loaded warehouse with the files that arrive in a folder of <table>.parquet."""
     start = {"rides": start_fact_load, "rider_updates": start_client_versions}[args.table]
     arriving = stream_table(spark, args.tables, args.table)
-    source, warehouse = Source.folder(spark, args.tables), Warehouse(spark, args.warehouse)
+    source, warehouse = Source.folder(spark, args.tables), _open_warehouse(spark, args.warehouse)
     start(arriving, source, warehouse, args.every).awaitTermination()
 
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a warehouse's facts into a layout by month and postcode."""
-    cluster_facts(Warehouse(spark, args.warehouse))
+    cluster_facts(_open_warehouse(spark, args.warehouse))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the copy of a warehouse in a relational database up to date."""
-    star = Warehouse(spark, args.warehouse).star()
+    star = _open_warehouse(spark, args.warehouse).star()
     database = Database.from_settings(spark, args.url)
     publish(star, database)
     publish_client_changes(star, database)
@@ -164,6 +164,12 @@ def _open_source(spark: SparkSession, address: str) -> Source:
     return Source.folder(spark, address, check=True)
 
 
+def _open_warehouse(spark: SparkSession, path: str) -> Warehouse:
+    warehouse = Warehouse(spark, path)
+    warehouse.fact_rides.require()
+    return warehouse
+
+
 def _emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -77,5 +77,6 @@ def _array_lines(documents: DataFrame, per_file: int) -> DataFrame:
 def read_export(output: Output) -> DataFrame:
     """The exported documents with their ``slice`` and ``file_name``. A damaged file is an error."""
     reader = output.spark.read.schema(ddl({**DOCUMENT, "slice": "int"}))
-    files = reader.json(literal_pattern(output.folders()[-1]), multiLine=True, mode="FAILFAST")
+    (folder,) = output.require().folders()
+    files = reader.json(literal_pattern(folder), multiLine=True, mode="FAILFAST")
     return files.selectExpr("*", "concat('slice=', slice, '/', _metadata.file_name) AS file_name")

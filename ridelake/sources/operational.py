@@ -50,7 +50,7 @@ class Source:
     @classmethod
     def staging(cls, spark: SparkSession, path: str) -> "Source":
         """The copies in a staging folder."""
-        return cls(spark, lambda name: staged_table(spark, path, name).read())
+        return cls(spark, lambda name: staged_table(spark, path, name).require().read())
 
     def replace(self, **tables: DataFrame) -> "Source":
         """The same source with some tables swapped, such as the riders as of a later day."""

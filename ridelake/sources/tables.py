@@ -9,7 +9,7 @@ Each output has one writer at a time.
 import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from ridelake.sources.files import literal_pattern, matching_paths
 from ridelake.sources.schemas import Schema, conform, ddl, empty_frame
 
 _LABEL = re.compile(r"[\w.-]*")
-_SUBFOLDER = re.compile(rf"(\d+)-(append|replace)-({_LABEL.pattern})-[0-9a-f]{{8}}")
+_SUBFOLDER = re.compile(rf"(\d+)-(append|replace)-[0-9a-f]{{8}}-?({_LABEL.pattern})")
 
 
 class _Write(NamedTuple):
@@ -47,7 +47,8 @@ class Output:
         if label and any(write.label == label for write in done):
             return
         number = done[-1].number + 1 if done else 1
-        folder = f"{self.path}/{number:08d}-{mode}-{label}-{uuid.uuid4().hex[:8]}"
+        name = "-".join(filter(None, [f"{number:08d}", mode, uuid.uuid4().hex[:8], label]))
+        folder = f"{self.path}/{name}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
     def folders(self) -> list[str]:
@@ -63,6 +64,12 @@ class Output:
         """Whether any write has completed."""
         return bool(self._writes())
 
+    def require(self) -> Self:
+        """This output, provided it has been written, so that a wrong path is not read as empty."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}")
+        return self
+
     def appends(self) -> int:
         """The number of appends since the content was last replaced."""
         return sum(write.mode == "append" for write in self._current())

@@ -2,6 +2,8 @@
 
 import shlex
 
+import pytest
+
 from ridelake.cli import main
 from ridelake.graph.extracts import LAYOUTS
 from ridelake.graph.store import GraphStore
@@ -41,6 +43,15 @@ def test_streamed_rides_of_later_days_load_again_after_a_reset(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/months")) == [(1, 1), (2, 3)]
 
 
+@pytest.mark.parametrize(
+    "command",
+    ["report lock_usage --warehouse @/typo", "warehouse --source staged:@/typo --target @/dw"],
+)
+def test_a_wrong_path_is_an_error_rather_than_an_empty_result(spark, tmp_path, command):
+    with pytest.raises(FileNotFoundError, match="typo"):
+        run(tmp_path, command)
+
+
 def test_import_extracts_with_windows_line_ends(spark, tmp_path):
     records = {"locks.csv": ["01,7,"], "rides.csv": ["5,,,01,1,,"]}
     for name, layout in LAYOUTS.items():
