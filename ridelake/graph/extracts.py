@@ -123,8 +123,9 @@ def read_extract(spark: SparkSession, name: str, path: str) -> DataFrame:
         **_CSV, multiLine=True, nullValue=_NONCHARACTER, enforceSchema=False
     )
     as_line = F.to_csv(F.struct(*layout.schema), {key: str(value) for key, value in _CSV.items()})
-    return reader.csv(literal_pattern(path)).select(
-        F.monotonically_increasing_id().alias("lineid"),
+    records = reader.csv(literal_pattern(path))
+    return records.withColumn("lineid", F.monotonically_increasing_id()).select(
+        "lineid",
         F.coalesce("_corrupt_record", as_line).alias("line"),
         *layout.schema,
         _fault(layout, malformed="_corrupt_record IS NOT NULL").alias("reason"),

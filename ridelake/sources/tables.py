@@ -14,6 +14,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.operators.keys import union_all
 from ridelake.sources.files import literal_pattern, matching_paths
 from ridelake.sources.schemas import Schema, conform, ddl, empty_frame
 
@@ -177,6 +178,36 @@ class ScreenedTable(Table):
         return marked.write.format("parquet").partitionBy("rejected")
 
 
+class PatchableTable(ScreenedTable):
+    """A table in which the rows of a few entities can be swapped without rewriting the others."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, kept: Schema, entity: str):
+        super().__init__(spark, path, schema, kept)
+        self.entity = entity
+
+    def read(self) -> DataFrame:
+        """Each entity's rows from the last write that holds any."""
+        layers = [self._rows_in([folder]) for folder in self.folders()]
+        return self._overlay(layers) if layers else empty_frame(self.spark, self.schema)
+
+    def patch(self, rows: DataFrame, fold_after: int = 20) -> None:
+        """Make these the only rows of their entities. Now and then, all patches are folded in."""
+        if self.appends() < fold_after:
+            self.append(rows)
+        else:
+            folded = self._overlay([self.read(), conform(rows, self.schema)])
+            self.replace(folded.unionByName(self.rejects(), allowMissingColumns=True))
+
+    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
+        base, *patches = layers
+        if not patches:
+            return base
+        numbered = union_all(rows.withColumn("layer", F.lit(at)) for at, rows in enumerate(patches))
+        topmost = f"layer = max(layer) OVER (PARTITION BY {self.entity}) AS topmost"
+        patched = numbered.selectExpr("*", topmost).where("topmost").select(*self.schema)
+        return base.join(numbered, self.entity, "left_anti").select(*self.schema).union(patched)
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows in sorted ranges, so that filters on the columns skip files once written.
 

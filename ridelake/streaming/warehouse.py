@@ -44,12 +44,11 @@ def start_client_versions(
 
     def store_batch(batch: DataFrame, label: str) -> None:
         log.append(clients.daily_changes(batch), label)
-        touched = batch.select("userid").distinct()
-        versions = clients.rider_versions(
-            source["riders"].join(touched, "userid", "left_semi"),
-            lookup(log.read(), touched, "userid", "left_semi", row_id="updateid"),
-        )
-        _replace_clients(warehouse.dim_clients, touched, clients.client_rows(versions, tariffs))
+        users = batch.select("userid").distinct()
+        changes = lookup(log.read(), users, "userid", "left_semi", row_id="updateid")
+        versions = clients.rider_versions(_of(users, source["riders"], "userid"), changes)
+        replayed = clients.client_rows(versions, _of(users, tariffs, "clientid"))
+        warehouse.dim_clients.patch(_with_keys(replayed, users, warehouse.dim_clients))
 
     return start_batches(updates, store_batch, f"{folder}/checkpoint", every)
 
@@ -59,13 +58,15 @@ def _stream_folder(warehouse: Warehouse, stream: str) -> str:
     return f"{warehouse.path}/streams/{stream}-{warehouse.fact_rides.generation()}"
 
 
-def _replace_clients(dim_clients: Table, users: DataFrame, replayed: DataFrame) -> None:
-    """Swap the users' rows for their replayed ones. A version that survives keeps its key."""
-    stored = dim_clients.read()
+def _of(users: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Only the users' rows, so that what follows shuffles no more than a batch touches."""
+    return rows.join(users.toDF(key), key, "left_semi")
+
+
+def _with_keys(replayed: DataFrame, users: DataFrame, dim_clients: Table) -> DataFrame:
+    """Key the users' replayed rows. A version that is already stored keeps its key."""
     # Later versions are known by their start, as a late change can renumber them.
     identity = "struct(subscription_type, IF(scd_version > 1, scd_start, NULL)) AS identity"
-    known = stored.selectExpr("clientid", identity, "client_sk")
+    known = _of(users, dim_clients.read(), "clientid").selectExpr("clientid", identity, "client_sk")
     matched = replayed.selectExpr("*", identity).join(known, ["clientid", "identity"], "left")
-    keyed = clients.with_client_keys(matched, after=dim_clients.highest("client_sk"))
-    others = stored.join(users.toDF("clientid"), "clientid", "left_anti")
-    dim_clients.replace(others.unionByName(keyed.drop("identity")))
+    return clients.with_client_keys(matched, after=dim_clients.highest("client_sk"))

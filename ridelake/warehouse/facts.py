@@ -57,22 +57,36 @@ class KeyTables(NamedTuple):
 
 
 def stored_key_tables(warehouse: Warehouse, source: Source) -> KeyTables:
-    """The keys for the source's rides, from the dimensions as they are stored now."""
-    locks, clients = warehouse.dim_locks.read(), warehouse.dim_clients.read()
+    """The keys for the source's rides, from the dimensions as they are stored now.
+
+    For a small batch of rides, large tables are first cut down to the part that it needs.
+    """
+    rides, locks = source["rides"], warehouse.dim_locks.read()
+    subscriptions = needed_part(source["subscriptions"], rides, "subscriptionid")
+    riding = rides.join(subscriptions, "subscriptionid").selectExpr("userid AS clientid")
+    clients = needed_part(warehouse.dim_clients.read(), riding, "clientid")
     reports, classes = warehouse.weather_reports.read(), warehouse.dim_weather.read()
-    started = source["rides"].selectExpr("startlockid AS lockid")
-    used = source.replace(station_locks=needed_part(source["station_locks"], started, "lockid"))
-    starts, zipcodes = needed_part(locks, started, "lockid"), locks_at_stations(used, "zipcode")
     return KeyTables(
         dates=warehouse.dim_date.read(),
         locks=locks,
-        start_locks=lookup(starts, zipcodes, "lockid", row_id="lockid"),
-        subscriptions=source["subscriptions"],
+        start_locks=_start_locks(locks, source),
+        subscriptions=subscriptions,
         client_spans=disjoint_spans(clients, "clientid", "scd_start", "scd_end", "client_sk"),
         weather=lookup(reports, classes, "weather_type", row_id="file_name"),
     )
 
 
+def _start_locks(dim_locks: DataFrame, source: Source) -> DataFrame:
+    """Locks with their raw postcode, which only the source has: the dimension's is cleaned."""
+
+    def needed(locks: DataFrame) -> DataFrame:
+        return needed_part(locks, source["rides"].selectExpr("startlockid AS lockid"), "lockid")
+
+    narrowed = source.replace(station_locks=needed(source["station_locks"]))
+    zipcodes = locks_at_stations(narrowed, "zipcode")
+    return needed(lookup(needed(dim_locks), zipcodes, "lockid", row_id="lockid"))
+
+
 def resolve_rides(
     rides: DataFrame,
     keys: KeyTables,
@@ -87,8 +101,7 @@ def resolve_rides(
     rides = rides.withColumns({"date": date_of("starttime"), "hour_start": hour_start("starttime")})
     ends = _lock_role(keys.locks, "end", null_unknown_distance)
     starts = _lock_role(keys.start_locks, "start", null_unknown_distance, "zipcode")
-    starts = needed_part(starts, rides, "startlockid")
-    owners = needed_part(keys.subscriptions, rides, "subscriptionid").selectExpr(
+    owners = keys.subscriptions.selectExpr(
         "subscriptionid", "userid AS clientid", "true AS subscribed"
     )
     spans = keys.client_spans.select("clientid", "client_sk", "valid_from", "valid_to")

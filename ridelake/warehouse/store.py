@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.session import in_parallel
-from ridelake.sources.tables import ScreenedTable, Table
+from ridelake.sources.tables import PatchableTable, ScreenedTable, Table
 
 # In each of the five star tables, the first column is the primary key.
 DIM_DATE = {
@@ -121,8 +121,8 @@ class Warehouse:
         self.dim_date = Table(spark, f"{path}/dim_date", DIM_DATE)
         self.dim_weather = Table(spark, f"{path}/dim_weather", DIM_WEATHER)
         self.dim_locks = Table(spark, f"{path}/dim_locks", DIM_LOCKS)
-        self.dim_clients = ScreenedTable(
-            spark, f"{path}/dim_clients", DIM_CLIENTS, _REJECTED_CLIENT
+        self.dim_clients = PatchableTable(
+            spark, f"{path}/dim_clients", DIM_CLIENTS, _REJECTED_CLIENT, entity="clientid"
         )
         self.fact_rides = ScreenedTable(spark, f"{path}/fact_rides", FACT_RIDES, _REJECTED_RIDE)
         self.weather_reports = ScreenedTable(

@@ -13,9 +13,9 @@ from ridelake.sources.database import SETTING_PREFIX, Database
 from ridelake.sources.files import read_files
 from ridelake.sources.operational import SchemaMismatch, Source
 from ridelake.sources.schemas import OPERATIONAL, primary_key
-from ridelake.sources.tables import ScreenedTable, Table
+from ridelake.sources.tables import PatchableTable, ScreenedTable, Table
 from tests.support import assert_same_rows, rows_of, setting
-from tests.tables import arrow_table, ride, small_network, write_tables
+from tests.tables import arrow_table, frame, ride, small_network, write_tables
 
 IDS = {"id": "bigint"}
 
@@ -59,6 +59,22 @@ def test_screened_table_sets_rows_with_a_reason_aside(spark, tmp_path):
     assert rows_of(table.rejects()) == [(0, "zero"), (2, "even")]
 
 
+def test_a_patch_swaps_whole_entities_before_and_after_folding(spark, tmp_path):
+    table = PatchableTable(spark, str(tmp_path), {"value": "string", **IDS}, IDS, entity="id")
+    first = [(1, "a", None), (1, "b", None), (2, "c", None), (9, "d", "unknown")]
+    table.replace(frame(spark, "id bigint, value string, reason string", first))
+    for rows, expected in (
+        ([(1, "e"), (3, "f"), (3, "g")], "cefg"),
+        ([], "cefg"),
+        ([(3, "h")], "ceh"),
+        ([(1, "i")], "chi"),
+    ):
+        table.patch(frame(spark, "id bigint, value string", rows), fold_after=3)
+        assert "".join(value for value, _ in rows_of(table.read())) == expected
+    assert len(table.folders()) == 1
+    assert rows_of(table.rejects()) == [(9, "unknown")]
+
+
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     first, second = work_folder(spark, "test"), work_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ridelake.plans.warehouse import load_warehouse
+from ridelake.plans.warehouse import load_dimensions, load_warehouse
 from ridelake.sources.operational import Source
 from ridelake.sources.tables import Output
 from ridelake.warehouse import (
@@ -263,14 +263,22 @@ def test_publishing_again_adds_new_rows_and_closes_old_versions(source_of, wareh
         assert rows_of(database.read(name)) == rows_of(rows)
 
 
-def test_a_small_batch_is_resolved_without_salting_large_dimensions(spark, data_root, source_of):
+def test_a_small_batch_is_resolved_without_shuffling_large_dimensions(
+    spark, data_root, source_of, warehouse
+):
     source = Source.folder(spark, str(data_root / "sf0.1"))
+    load_dimensions(warehouse, source, source["weather_files"], DAY)
     batch = source_of(rides=[row.asDict() for row in source["rides"].take(20)])["rides"]
-    keys = preview_key_tables(source, source["weather_files"])
-    expected = rows_of(facts.judged(facts.resolve_rides(batch, keys)))
+
+    def resolve():
+        keys = facts.stored_key_tables(warehouse, source.replace(rides=batch))
+        return facts.judged(facts.resolve_rides(batch, keys))
+
+    expected = rows_of(resolve())
     with setting(spark, BROADCAST_LIMIT, "20k"):
-        thinned = facts.judged(facts.resolve_rides(batch, keys))
+        thinned = resolve()
         assert "_salt" not in physical_plan(thinned)
+        assert "/dim_clients/" not in physical_plan(thinned)
         assert rows_of(thinned) == expected
 
 
