@@ -25,7 +25,7 @@ def destination_districts(graph: Graph, station_id: str, start: time, end: time)
     """Where the rides go that leave one station within a time of day, busiest first."""
     own_locks = graph.lock_stations.where(F.col("station_id").cast("string") == station_id)
     rides = graph.rides.where(in_time_of_day("start_time", start, end))
-    paths = _follow(rides, start=own_locks, end=_lock_districts(graph))
+    paths = _follow(rides, start=own_locks, end=graph.lock_districts)
     return (
         paths.where(_DISTINCT_ENDS)
         .groupBy(F.col("end_district").alias("destination_district"))
@@ -36,8 +36,7 @@ def destination_districts(graph: Graph, station_id: str, start: time, end: time)
 
 def district_connections(graph: Graph, limit: int) -> DataFrame:
     """The busiest directed connections between different districts."""
-    places = _lock_districts(graph)
-    paths = _follow(graph.rides, start=places, end=places)
+    paths = _follow(graph.rides, start=graph.lock_districts, end=graph.lock_districts)
     return (
         paths.where(_DISTINCT_ENDS)
         .where("start_district != end_district")
@@ -81,11 +80,6 @@ def idle_vehicles(
     return described.orderBy(*rank, "vehicle_id", "station_id").limit(limit).drop("arrived")
 
 
-def _lock_districts(graph: Graph) -> DataFrame:
-    locks, districts = graph.lock_stations, graph.station_districts
-    return lookup(locks, districts, "station_id", "inner", row_id="lock_id")
-
-
 def _follow(rides: DataFrame, **places_by_side: DataFrame) -> DataFrame:
     """One row per path from a ride to places of its locks, whose columns get the side as prefix."""
     paths = rides

@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.graph.extracts import Delivery
+from ridelake.operators.joins import lookup
 from ridelake.operators.keys import union_all
+from ridelake.session import materialize
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import text_columns
 from ridelake.sources.tables import Table
@@ -49,28 +51,28 @@ class Graph(NamedTuple):
     rides: DataFrame
     vehicles: DataFrame
     lock_stations: DataFrame
-    station_districts: DataFrame
+    lock_districts: DataFrame
 
     @classmethod
     def over(cls, source: Source) -> "Graph":
         """The graph that the operational tables form as they are, with their numeric ids."""
-        return cls(
-            rides=source["rides"].selectExpr(
-                "rideid AS lineid",
-                "starttime AS start_time",
-                "endtime AS end_time",
-                "startlockid AS start_lock_id",
-                "endlockid AS end_lock_id",
-                "vehicleid AS vehicle_id",
-            ),
-            vehicles=source["vehicles"].selectExpr("vehicleid AS vehicle_id"),
-            lock_stations=source["station_locks"]
-            .where("stationid IS NOT NULL")
-            .selectExpr("lockid AS lock_id", "stationid AS station_id"),
-            station_districts=source["stations"]
-            .where("district IS NOT NULL")
-            .selectExpr("stationid AS station_id", "district"),
+        rides = source["rides"].selectExpr(
+            "rideid AS lineid",
+            "starttime AS start_time",
+            "endtime AS end_time",
+            "startlockid AS start_lock_id",
+            "endlockid AS end_lock_id",
+            "vehicleid AS vehicle_id",
         )
+        vehicles = source["vehicles"].selectExpr("vehicleid AS vehicle_id")
+        locks = source["station_locks"].selectExpr("lockid AS lock_id", "stationid AS station_id")
+        stations = source["stations"].selectExpr("stationid AS station_id", "district")
+        return cls(rides, vehicles, locks.dropna(), _lock_districts(locks, stations.dropna()))
+
+
+def _lock_districts(lock_stations: DataFrame, station_districts: DataFrame) -> DataFrame:
+    """The paths from a lock through a station to a district."""
+    return lookup(lock_stations, station_districts, "station_id", "inner", row_id="lock_id")
 
 
 class GraphStore:
@@ -94,8 +96,10 @@ class GraphStore:
 
     def graph(self) -> Graph:
         """The stored graph, for path queries."""
-        tables = (self.rides, self.vehicles, self.lock_stations, self.station_districts)
-        return Graph(*(table.read() for table in tables))
+        locks = self.lock_stations.read()
+        # Stored nodes can have several edges, so the size of their paths is known only once stored.
+        paths = materialize(_lock_districts(locks, self.station_districts.read()))
+        return Graph(self.rides.read(), self.vehicles.read(), locks, paths)
 
     def ride_edges(self, kind: str) -> DataFrame:
         """The edges of one of the kinds in ``RIDE_EDGES``, as the ride and its ``target``."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import DAY, MINUTE, elapsed, time_slot
+from ridelake.operators.joins import KeyedRows
 
 
 def disjoint_spans(versions: DataFrame, key: str, start: str, end: str, priority: str) -> DataFrame:
@@ -47,7 +48,8 @@ def overlapping_pairs(spans: DataFrame, key: str, start: str, end: str, row_id:
 
     Two spans overlap when one starts inside the other. Each span is filed under the time slots
     that it covers and meets only the spans that start in those, so the work follows the number
-    of overlaps rather than the size of a key. Spans of a day or more are filed under whole days.
+    of overlaps rather than the size of a key. Spans of a day or more are filed under whole days,
+    and the pairs of a crowded slot are shared among tasks.
     """
     fine, coarse = 15 * MINUTE, DAY
     whole_row = F.struct(*spans.columns)
@@ -63,13 +65,12 @@ def overlapping_pairs(spans: DataFrame, key: str, start: str, end: str, row_id:
     )
     starting = timed.selectExpr("*", f"explode(array({fine}L, {coarse}L)) AS _width")
     starting = starting.selectExpr(key, "_width", "_a DIV _width AS _slot", "_row AS later")
+    inside = f"""(earlier.{start}, earlier.{row_id}) < (later.{start}, later.{row_id})
+                 AND later.{start} < earlier.{end}"""
+    slots = KeyedRows(covering, [key, "_width", "_slot"], row_id=f"earlier.{row_id}")
     # Spark does not count exploded rows in its size estimate, so it must not choose to broadcast.
-    return (
-        covering.join(starting.hint("merge"), [key, "_width", "_slot"])
-        .where(f"(earlier.{start}, earlier.{row_id}) < (later.{start}, later.{row_id})")
-        .where(f"later.{start} < earlier.{end}")
-        .select(key, "earlier", "later")
-    )
+    pairs = slots.salted_join(starting.hint("merge"), "inner", where=inside)
+    return pairs.select(key, "earlier", "later")
 
 
 def daily_peaks(spans: DataFrame, start: str, end: str) -> DataFrame:

@@ -49,22 +49,31 @@ class KeyedRows:
 
         ``where`` is a further SQL condition on a match; ``null_safe`` lets null keys match.
         """
+        if can_broadcast(table):
+            return self._match(self.rows, F.broadcast(table), how, where, null_safe)
+        if can_broadcast(self.origin):
+            thinned = _having_keys_of(table, self.origin, self.keys)
+            return self._match(self.rows, thinned, how, where, null_safe)
+        return self.salted_join(table, how, where, null_safe)
+
+    def salted_join(
+        self, table: DataFrame, how: str, where: str = "true", null_safe: bool = False
+    ) -> DataFrame:
+        """Join in the last of the three ways, whatever the sizes."""
+        salts = self._salts_per_key
+        rows = self.rows.withColumn("_salt", F.pmod(F.hash(self.row_id), salts))
+        copies = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = self._match(rows, copies, how, f"_salt = _table_salt AND ({where})", null_safe)
+        return joined.drop("_salt", "_table_salt")
+
+    def _match(
+        self, rows: DataFrame, table: DataFrame, how: str, where: str, null_safe: bool
+    ) -> DataFrame:
         renamed = {key: f"_table_{key}" for key in self.keys}
         equals = "<=>" if null_safe else "="
         conditions = [f"{key} {equals} {other}" for key, other in renamed.items()] + [f"({where})"]
-        rows, helpers = self.rows, list(renamed.values())
-        if can_broadcast(table):
-            table = F.broadcast(table)
-        elif can_broadcast(self.origin):
-            table = _having_keys_of(table, self.origin, self.keys)
-        else:
-            salts = self._salts_per_key
-            rows = rows.withColumn("_salt", F.pmod(F.hash(self.row_id), salts))
-            table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-            conditions.append("_salt = _table_salt")
-            helpers += ["_salt", "_table_salt"]
         joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
-        return joined.drop(*helpers)
+        return joined.drop(*renamed.values())
 
     @cached_property
     def _salts_per_key(self) -> Column:

@@ -172,6 +172,16 @@ def test_overlapping_pairs_are_each_found_once(spark, spans):
     )
 
 
+def test_pairs_among_copies_of_one_span_are_shared_among_tasks(spark):
+    end = ORIGIN + timedelta(minutes=1)
+    copies = frame(spark, SPAN_COLUMNS, [(n, 1, ORIGIN, end) for n in range(600)])
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        pairs = intervals.overlapping_pairs(copies, "key", "start", "end", "id")
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == math.comb(600, 2)
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_daily_peaks_count_spans_that_pass_midnight(spark, spans):
     instants = {row[2] for row in spans} | {ORIGIN + timedelta(days=n) for n in range(70)}
     expected = {}
