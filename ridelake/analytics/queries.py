@@ -147,6 +147,11 @@ def subscription_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
     return riders.subscription_renewals(Source.folder(spark, data_dir)["subscriptions"])
 
 
+def riding_around_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether clients ride more or less after they move house."""
+    return riders.riding_around_moves(Source.folder(spark, data_dir))
+
+
 def approx_riders_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different riders start in each postcode."""
     return riders.riders_by_zipcode(Source.folder(spark, data_dir))

@@ -1,11 +1,12 @@
 """How many people ride, and for how long they keep riding."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import month_start
 from ridelake.sources.links import with_station, with_user
 from ridelake.sources.operational import Source
+from ridelake.warehouse.clients import replayed_clients
 from ridelake.warehouse.locks import clean_zipcode
 
 # Sketches of 2**14 registers have a standard error of 0.8%.
@@ -58,6 +59,27 @@ def subscription_renewals(subscriptions: DataFrame, grace_days: int = 30) -> Dat
     )
 
 
+def riding_around_moves(source: Source, days: int = 90) -> DataFrame:
+    """For each change of a client's address or country, their rides in the days before and after.
+
+    Moves are slotted in among the user's daily ride counts, and both totals are window sums.
+    """
+    moves = replayed_clients(source).where("scd_version > 1")
+    events = moves.selectExpr("clientid AS userid", "scd_start AS day", "true AS moved").union(
+        user_rides(source).selectExpr("userid", "date(starttime)", "false")
+    )
+    daily = events.groupBy("userid", "day").agg(
+        F.bool_or("moved").alias("moved"), F.expr("count_if(NOT moved) AS rides")
+    )
+    by_day = Window.partitionBy("userid").orderBy(F.unix_date("day"))
+    return daily.select(
+        "userid",
+        F.when(F.col("moved"), F.col("day")).alias("moved_on"),
+        (F.sum("rides").over(by_day.rangeBetween(-days, 0)) - F.col("rides")).alias("rides_before"),
+        (F.sum("rides").over(by_day.rangeBetween(0, days)) - F.col("rides")).alias("rides_after"),
+    ).where("moved_on IS NOT NULL")
+
+
 def riders_by_zipcode(source: Source) -> DataFrame:
     """Estimated different riders per start postcode and year. A null year stands for all years.
 

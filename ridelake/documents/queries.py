@@ -9,6 +9,7 @@ from ridelake.documents.collection import (
     collection_table,
     convert_times,
     import_files,
+    parse_files,
     read_documents,
 )
 from ridelake.documents.export import read_export
@@ -83,3 +84,8 @@ def long_ride_documents(
 def documents_by_startpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived documents per start point, busiest first."""
     return search.count_by_startpoint(_archived_documents(spark, data_dir, RIDE_FIELDS))
+
+
+def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides that the archive repeats, and whether keeping one copy would lose anything."""
+    return search.repeats(parse_files(Source.folder(spark, data_dir)["ride_archive"]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.documents.collection import convert_times
+from ridelake.documents.nesting import DOCUMENT
 from ridelake.functions.nested import any_at
 from ridelake.functions.times import MILLISECOND, month_start, time_slot, wall_clock
 
@@ -42,6 +43,30 @@ def count_by_startpoint(documents: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("ride_count"))
 
 
+def repeats(documents: DataFrame) -> DataFrame:
+    """The rides that were imported more than once, with any fields in which the copies differ.
+
+    A field differs if its least and greatest value do, which needs no pairs of copies. Inside a
+    struct, null counts as a value.
+    """
+    differing = ", ".join(
+        f"IF(min(struct({name})) != max(struct({name})), '{name}', NULL)"
+        for name in DOCUMENT
+        if name != "rideid"
+    )
+    return (
+        documents.where("rideid IS NOT NULL")
+        .groupBy("rideid")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+            F.expr(f"concat_ws(',', {differing}) AS differing_fields"),
+        )
+        .where("copies > 1")
+    )
+
+
 def monthly_summary(documents: DataFrame) -> DataFrame:
     """Per start month, how many documents and rides there are and how deep their nesting goes."""
     has_type = "exists(vehicle_info, v -> exists(v.bike_lot, lot -> size(lot.bike_type) > 0))"

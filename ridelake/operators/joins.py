@@ -43,13 +43,19 @@ class KeyedRows:
         self.origin = rows if origin is None else origin
 
     def join(
-        self, table: DataFrame, how: str = "left", where: str = "true", null_safe: bool = False
+        self,
+        table: DataFrame,
+        how: str = "left",
+        where: str = "true",
+        null_safe: bool = False,
+        sized_like: DataFrame | None = None,
     ) -> DataFrame:
         """Join a table that has the key columns under the same names.
 
         ``where`` is a further SQL condition on a match; ``null_safe`` lets null keys match.
+        ``sized_like`` is a stored frame of the same shape, whose size is checked instead.
         """
-        if can_broadcast(table):
+        if can_broadcast(table if sized_like is None else sized_like):
             return self._match(self.rows, F.broadcast(table), how, where, null_safe)
         if can_broadcast(self.origin):
             thinned = _having_keys_of(table, self.origin, self.keys)

@@ -42,11 +42,12 @@ def page_rank(
     loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
     links = KeyedRows(materialize(shares.unionByName(loops)), "src", row_id="dst")
     even = f"{1 / (1 - damping)}D"
-    state = nodes.selectExpr("node AS src", f"{even} AS mass", f"{even} AS last_mass")
+    state = materialize(nodes.selectExpr("node AS src", f"{even} AS mass", f"{even} AS last_mass"))
     momentum, residual = _RANK_MOMENTUM, math.inf
     while residual > tolerance / (2 + tolerance):
+        stored = state
         for _ in range(_RANK_STEPS_PER_WRITE):
-            state = _rank_step(links, state, momentum)
+            state = _rank_step(links.join(state, "inner", sized_like=stored), momentum)
         state = materialize(state)
         expected = residual * damping**_RANK_STEPS_PER_WRITE
         residual = state.selectExpr("max(abs(balanced - last_mass))").first()[0] or 0
@@ -56,10 +57,9 @@ def page_rank(
     return state.select(F.col("src").alias("node"), (F.col("balanced") / total).alias("score"))
 
 
-def _rank_step(links: KeyedRows, state: DataFrame, momentum: float) -> DataFrame:
+def _rank_step(flows: DataFrame, momentum: float) -> DataFrame:
     return (
-        links.join(state, "inner")
-        .groupBy("dst")
+        flows.groupBy("dst")
         .agg(
             F.expr("1 + sum(share * mass) AS balanced"),
             F.expr("max(mass) FILTER (WHERE src = dst) AS own_mass"),
@@ -97,12 +97,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _follow(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
-    """The ``label`` at which each node ends up after all merges."""
-    labels = nodes.selectExpr("node", "node AS label")
-    for merge in merges:
-        labels = lookup(labels, merge.toDF("label", "leader"), "label", row_id="node")
-        labels = labels.selectExpr("node", "coalesce(leader, label) AS label")
-    return materialize(labels)
+    """The ``label`` at which each node ends up. The last, smallest merges are combined first."""
+    *earlier, outcome = [nodes.selectExpr("node AS src", "node AS leader"), *merges]
+    for merge in reversed(earlier):
+        onward = lookup(merge, outcome.toDF("leader", "last_leader"), "leader", row_id="src")
+        outcome = onward.selectExpr("src", "coalesce(last_leader, leader) AS leader")
+    return materialize(outcome.toDF("node", "label"))
 
 
 def _named_by_lowest(labels: DataFrame, name: str) -> DataFrame:

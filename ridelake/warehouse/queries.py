@@ -5,6 +5,7 @@ stored keys read a preview of the star instead.
 """
 
 from datetime import date
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -232,8 +233,9 @@ def publish_warehouse_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def _embedded_database(spark: SparkSession) -> Database:
     if not is_local(spark):
         raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
-    folder = work_folder(spark, "database").removeprefix("file:")
-    return Database(spark, f"jdbc:derby:{folder};create=true")
+    folder = urlsplit(work_folder(spark, "database"))
+    medium = "directory" if folder.scheme in ("", "file") else "memory"
+    return Database(spark, f"jdbc:derby:{medium}:{folder.path};create=true")
 
 
 def rides_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
