@@ -18,7 +18,7 @@ from ridelake.operators.joins import lookup
 from ridelake.operators.keys import last_per_key, with_surrogate_keys
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import RIDER_DETAILS
-from ridelake.sources.tables import ScreenedTable, Table
+from ridelake.sources.tables import PatchableTable, ScreenedTable, Table
 
 # The end date of a version that still holds.
 OPEN_END = date(2040, 1, 1)
@@ -178,12 +178,12 @@ def rebuild_clients(dim_clients: Table, source: Source) -> None:
     dim_clients.replace(with_client_keys(replayed_clients(source)))
 
 
-def overwrite_addresses(dim_clients: Table, corrections: DataFrame) -> None:
+def overwrite_addresses(dim_clients: PatchableTable, corrections: DataFrame) -> None:
     """Write each ``clientid``'s one corrected ``address`` over their active rows, in place."""
     corrected = corrections.selectExpr("clientid", "address AS corrected")
-    rows = dim_clients.read().join(corrected, "clientid", "left")
+    rows = dim_clients.read().join(corrected, "clientid")
     address = F.expr("IF(scd_active, coalesce(corrected, address), address)")
-    dim_clients.replace(rows.withColumn("address", address))
+    dim_clients.patch(rows.withColumn("address", address))
 
 
 def client_history(dim_clients: DataFrame, clientid: int, active_only: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,12 +39,18 @@ def target(tmp_path):
 
 @pytest.fixture
 def run_roughly(spark, data_dir, tmp_path, monkeypatch):
-    """Feed tables to a job in three shuffled batches, and crash it once right after a write."""
+    """Feed a job three shuffled batches. The second crashes after each of its writes in turn."""
     save = Output.save
 
-    def save_and_crash(*arguments):
-        save(*arguments)
-        raise InterruptedError("power cut")
+    def crashing_after(fatal):
+        writes = count(1)
+
+        def save_and_crash(*arguments):
+            save(*arguments)
+            if next(writes) == fatal:
+                raise InterruptedError("power cut")
+
+        return save_and_crash
 
     def deliver(name, part):
         table = pq.read_table(f"{data_dir}/{name}.parquet")
@@ -52,7 +59,7 @@ def run_roughly(spark, data_dir, tmp_path, monkeypatch):
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(table.take(order[part::3]), folder / f"{part}.parquet")
 
-    def run(start, *names):
+    def run(start, *names, writes=1):
         def drain(*parts):
             for name in names:
                 for part in parts:
@@ -62,9 +69,13 @@ def run_roughly(spark, data_dir, tmp_path, monkeypatch):
             start(*streams).awaitTermination()
 
         drain(0)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
-            patch.setattr(Output, "save", save_and_crash)
-            drain(1)
+        for name in names:
+            deliver(name, 1)
+        for fatal in range(1, writes + 1):
+            monkeypatch.setattr(Output, "save", crashing_after(fatal))
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                drain()
+        monkeypatch.undo()
         drain(2)
 
     return run
@@ -86,7 +97,9 @@ def test_client_versions_and_their_keys(spark, source, data_dir, target, run_rou
     load_clients(warehouse.dim_clients, source, date(2022, 1, 1))
     identity = ("client_sk", "clientid", "subscription_type")
     first = rows_of(warehouse.dim_clients.read(), *identity)
-    run_roughly(lambda updates: start_client_versions(updates, source, warehouse), "rider_updates")
+    run_roughly(
+        lambda updates: start_client_versions(updates, source, warehouse), "rider_updates", writes=2
+    )
 
     final = warehouse.dim_clients.read().drop("email")
     rows = assert_matches_sql(final, data_dir, statement("replayed_client_versions"), ["client_sk"])
@@ -96,13 +109,13 @@ def test_client_versions_and_their_keys(spark, source, data_dir, target, run_rou
 
 def test_ride_weather(spark, source, data_dir, target, run_roughly):
     job = RideWeather(spark, target)
-    run_roughly(lambda rides, files: job.start(rides, files, source), "rides", "weather_files")
+    run_roughly(lambda *streams: job.start(*streams, source), "rides", "weather_files", writes=3)
     assert_matches_sql(job.read(), data_dir, statement("paired_ride_weather"))
 
 
 def test_unique_documents(spark, data_dir, target, run_roughly):
     job = UniqueDocuments(spark, target)
-    run_roughly(job.start, "ride_archive")
+    run_roughly(job.start, "ride_archive", writes=2)
 
     documents = job.read().withColumn("vehicleid", F.get("vehicle_info", 0)["vehicleid"])
     assert_matches_sql(documents, data_dir, statement("unique_documents"), ["vehicle_info"])

@@ -30,7 +30,7 @@ from tests.support import (
     rows_of,
     setting,
 )
-from tests.tables import change, ride, rider, weather_file
+from tests.tables import change, frame, ride, rider, weather_file
 
 DAY = date(2024, 1, 2)
 OPEN = date(2040, 1, 1)
@@ -116,6 +116,23 @@ def test_only_a_new_address_or_country_makes_a_client_version(source_of, warehou
     assert rows_of(current, "scd_version") == [(3,)]
 
 
+def test_a_correction_changes_active_rows_once_and_later_merges_see_it(spark, source_of, warehouse):
+    def merge(city):
+        source = source_of(riders=[rider(1, city=city)], subscriptions=[subscription(1, 1)])
+        clients.load_clients(warehouse.dim_clients, source, DAY)
+
+    merge("Stad")
+    merge("Dopr")
+    corrected = "Kade 1\n2000 Dorp"
+    corrections = frame(spark, "clientid bigint, address string", [(1, corrected), (7, "Unknown")])
+    for _ in range(2):
+        clients.overwrite_addresses(warehouse.dim_clients, corrections)
+    expected = [(1, False, "Kade 1\n2000 Stad"), (2, True, corrected)]
+    assert rows_of(warehouse.dim_clients.read(), "scd_version", "scd_active", "address") == expected
+    merge("Dorp")
+    assert rows_of(warehouse.dim_clients.read(), "scd_version", "scd_active", "address") == expected
+
+
 def test_other_details_can_be_tracked(source_of, warehouse):
     for name in ("Old", "New"):
         source = source_of(riders=[rider(1, name=name)], subscriptions=[subscription(1, 1)])
