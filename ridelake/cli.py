@@ -219,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the queries.")
 
     for command in (documents, graph):
-        command.add_argument("--run-id", default="initial", help="repeat it to resume a run")
+        command.add_argument("--run-id", default="initial", help="same id resumes, new id updates")
     for command in (report, sql, query):
         command.add_argument("--output", help="a new Parquet folder; without it, 50 rows are shown")
     return parser

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a file stream ignores files that were written a week before the newest one it has seen.
+ACCEPT_LATE_FILES = {"maxFileAge": "36500d"}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -23,7 +26,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file in a folder."""
+    """One row per UTF-8 file in a folder. Names that begin with ``.`` or ``_`` count as hidden."""
     scan = spark.read.format("binaryFile").load(literal_pattern(folder))
     files = _name_and_body(scan)
     # A scan skips files of zero bytes, so those are taken from the listing that Spark has made.
@@ -38,7 +41,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """Like :func:`read_files`, as the files arrive. Files of zero bytes are not seen."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**options)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(**ACCEPT_LATE_FILES | options)
     return _name_and_body(reader.load(literal_pattern(folder)))
 
 

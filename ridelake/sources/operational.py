@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.sources.database import Database
-from ridelake.sources.files import literal_pattern
+from ridelake.sources.files import ACCEPT_LATE_FILES, literal_pattern
 from ridelake.sources.schemas import INPUTS, ddl
 from ridelake.sources.tables import Table
 
@@ -52,6 +52,10 @@ class Source:
         """The copies in a staging folder."""
         return cls(spark, lambda name: staged_table(spark, path, name).require().read())
 
+    def reopened(self) -> "Source":
+        """The same source opened anew, so that it sees files that have been added since."""
+        return Source(self.spark, self._open_table)
+
     def replace(self, **tables: DataFrame) -> "Source":
         """The same source with some tables swapped, such as the riders as of a later day."""
         return Source(self.spark, lambda name: tables[name] if name in tables else self[name])
@@ -66,7 +70,8 @@ def stream_table(spark: SparkSession, path: str, name: str, **options: object) -
     """The rows of ``<table>.parquet`` as its files arrive. ``options`` are the file source's."""
     # The file source takes a single file only through a pattern.
     pattern = f"{literal_pattern(path)}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(INPUTS[name])).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(ddl(INPUTS[name]))
+    return reader.options(**ACCEPT_LATE_FILES | options).parquet(pattern)
 
 
 def _checked(name: str, rows: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ class HourlyFlow:
         """Follow a stream of rides. ``source`` provides the locks and stations."""
 
         def store_batch(batch: DataFrame, label: str) -> None:
-            hours = station_traffic(batch, source, hour_start("at").alias("hour_start"))
+            hours = station_traffic(batch, source.reopened(), hour_start("at").alias("hour_start"))
             self._counts.upsert(hours, label)
 
         return start_batches(rides, store_batch, self._checkpoint, every)
@@ -88,9 +88,9 @@ class VehiclePositions:
             .agg(F.count("*").alias("ride_count"), F.expr(f"max({last_ride}) AS last"))
             .select("vehicleid", "ride_count", "last.*")
         )
-        locks = source["station_locks"].selectExpr("lockid AS endlockid", "stationid")
 
         def store_batch(batch: DataFrame, label: str) -> None:
+            locks = source.reopened()["station_locks"].withColumnRenamed("lockid", "endlockid")
             # Reading a stateful batch commits its state, so it is read exactly once.
             placed = lookup(materialize(batch), locks, "endlockid", row_id="vehicleid")
             self._positions.upsert(placed.select(*_POSITION), label)

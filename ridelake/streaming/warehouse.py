@@ -24,7 +24,7 @@ def start_fact_load(
     """
 
     def store_batch(batch: DataFrame, _label: str) -> None:
-        load_facts(warehouse, source.replace(rides=batch))
+        load_facts(warehouse, source.reopened().replace(rides=batch))
 
     return start_batches(rides, store_batch, _stream_folder(warehouse, "facts"), every)
 

@@ -40,7 +40,7 @@ class RideWeather:
         )
 
         def store_batch(batch: DataFrame, label: str) -> None:
-            started = with_report_key(batch.where("starttime IS NOT NULL"), source)
+            started = with_report_key(batch.where("starttime IS NOT NULL"), source.reopened())
             reports = usable_reports(batch.where("rideid IS NULL").repartition("file_name"))
             in_parallel(
                 source.spark,

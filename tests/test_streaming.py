@@ -1,6 +1,9 @@
 """The streaming jobs reach their batch results through shuffled batches, crashes and restarts."""
 
+import os
 import random
+import time
+import uuid
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -15,6 +18,7 @@ from ridelake.plain_sql import statement
 from ridelake.plans.warehouse import load_dimensions
 from ridelake.sources.files import stream_files
 from ridelake.sources.operational import Source, stream_table
+from ridelake.sources.schemas import INPUTS
 from ridelake.sources.tables import Output, Table
 from ridelake.streaming.batches import RunningTable
 from ridelake.streaming.documents import UniqueDocuments
@@ -25,6 +29,13 @@ from ridelake.warehouse.clients import load_clients
 from ridelake.warehouse.facts import open_rejections, with_duration_in_micros
 from ridelake.warehouse.store import Warehouse
 from tests.support import assert_matches_sql, rows_of
+from tests.tables import arrow_table, ride
+
+
+def backdate(file, months):
+    """Make a file look as if it was written long before it was delivered."""
+    written = time.time() - months * 30 * 86_400
+    os.utime(file, (written, written))
 
 
 @pytest.fixture
@@ -58,6 +69,7 @@ def run_roughly(spark, data_dir, tmp_path, monkeypatch):
         folder = Path(tmp_path, "inbox", f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(table.take(order[part::3]), folder / f"{part}.parquet")
+        backdate(folder / f"{part}.parquet", months=part)
 
     def run(start, *names, writes=1):
         def drain(*parts):
@@ -127,8 +139,9 @@ def test_documents_from_a_folder_of_files(spark, tmp_path, target):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = UniqueDocuments(spark, target)
-    for name in ("b.json", "a.json"):
+    for months, name in enumerate(["b.json", "a.json"]):
         (inbox / name).write_text('[{"rideid": 1}]')
+        backdate(inbox / name, months)
         job.start(stream_files(spark, str(inbox))).awaitTermination()
     assert rows_of(job.read(), "rideid", "copies", "file_name") == [(1, 2, "a.json")]
 
@@ -139,6 +152,31 @@ def test_hourly_flow(spark, source, data_dir, target, run_roughly):
     assert_matches_sql(job.read(), data_dir, statement("station_hourly_flow"))
 
 
+def test_a_running_stream_sees_locks_that_are_added_later(spark, tmp_path, target):
+    def add(name, *rows):
+        draft = tmp_path / f"{uuid.uuid4()}.parquet"
+        pq.write_table(arrow_table(INPUTS[name], list(rows)), draft)
+        (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+        draft.rename(tmp_path / f"{name}.parquet" / draft.name)
+
+    add("stations", {"stationid": 1})
+    add("station_locks", {"lockid": 1, "stationid": 1})
+    add("rides", ride(1, "2024-01-01"))
+    job, folder = HourlyFlow(spark, target), str(tmp_path)
+    rides = stream_table(spark, folder, "rides")
+    query = job.start(rides, Source.folder(spark, folder), every="1 second")
+    try:
+        query.processAllAvailable()
+        add("station_locks", {"lockid": 2, "stationid": 1})
+        add("rides", ride(2, "2024-01-01", startlockid=2))
+        # The first wait may end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read(), "departures") == [(2,)]
+
+
 def test_vehicle_positions(spark, source, data_dir, target, run_roughly):
     job = VehiclePositions(spark, target)
     run_roughly(lambda rides: job.start(rides, source), "rides")
