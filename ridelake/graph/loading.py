@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.graph.extracts import extract_time
 from ridelake.graph.store import STATIONS, GraphStore
-from ridelake.operators.joins import lookup, unseen
+from ridelake.operators.joins import Lookups, unseen
 from ridelake.operators.keys import first_per_key
 from ridelake.session import in_parallel
 from ridelake.sources.tables import Table
@@ -81,10 +81,11 @@ def load_rides(
     A named ``delivery`` is loaded once. Rides are not merged, so a ride id that comes again in
     another delivery gives another node, unless ``skip_existing`` is set.
     """
-    rides = offered = _properties(records, "start_time", "end_time")
+    rides = _properties(records, "start_time", "end_time")
+    by_ride = Lookups(rides, "lineid")
     if skip_existing:
         stored = store.rides.read().select("ride_id").distinct()
-        rides = lookup(rides, stored, "ride_id", "left_anti", row_id="lineid")
+        rides = by_ride(rides, stored, "ride_id", "left_anti")
     lock_ids = store.locks.read().select("lock_id")
     targets = {
         "start_lock_id": lock_ids,
@@ -94,8 +95,7 @@ def load_rides(
     }
     for edge, ids in targets.items():
         nodes = ids.toDF(edge).selectExpr(edge, f"{edge} AS target")
-        rides = lookup(rides, nodes, edge, row_id="lineid", origin=offered)
-        rides = rides.drop(edge).withColumnRenamed("target", edge)
+        rides = by_ride(rides, nodes, edge).drop(edge).withColumnRenamed("target", edge)
     store.rides.append(rides.withColumn("delivery", F.lit(delivery)), label=delivery)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.times import calendar_span, in_time_of_day, wall_clock
 from ridelake.graph.store import Graph
-from ridelake.operators.joins import lookup
+from ridelake.operators.joins import Lookups, lookup
 
 # A path uses no edge twice, so it cannot come back through the same lock of the same station.
 _DISTINCT_ENDS = "start_lock_id != end_lock_id OR start_station_id != end_station_id"
@@ -82,8 +82,8 @@ def idle_vehicles(
 
 def _follow(rides: DataFrame, **places_by_side: DataFrame) -> DataFrame:
     """One row per path from a ride to places of its locks, whose columns get the side as prefix."""
-    paths = rides
+    paths, by_ride = rides, Lookups(rides, "lineid")
     for side, places in places_by_side.items():
         prefixed = places.toDF(*(f"{side}_{name}" for name in places.columns))
-        paths = lookup(paths, prefixed, f"{side}_lock_id", "inner", row_id="lineid", origin=rides)
+        paths = by_ride(paths, prefixed, f"{side}_lock_id", "inner")
     return paths

@@ -1,13 +1,19 @@
 """Joins from many rows to a table with one row, or a few, per key."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.sizing import UNKNOWN_SIZE, can_broadcast, input_bytes
+from ridelake.operators.sizing import (
+    UNKNOWN_SIZE,
+    can_broadcast,
+    input_bytes,
+    never_broadcast,
+    reads_little,
+)
 from ridelake.session import materialize
 
 # Once this many of the busiest keys are spread, no other key holds over 0.1% of the rows.
@@ -15,6 +21,10 @@ HOT_KEYS = 1000
 # Salts are hashed to partitions, so it takes more salts than partitions to fill those evenly.
 _SALTS_PER_PARTITION = 4
 _FEWEST_SALTS = 512
+# Keys are salted in tiers, each for an eighth of the share of the one before.
+_TIER_STEP = 8
+# A key with fewer rows than this in the sample is not busy.
+_FEWEST_HOT_ROWS = 16
 # How much of the input is counted to find those keys: in the order of a hundred thousand rows.
 _PROFILE_BYTES = 4 * 2**20
 
@@ -31,16 +41,23 @@ class KeyedRows:
       on the table's side.
 
     ``origin`` is a cheaper frame with all the rows' ids and keys, such as the rows before an
-    earlier join. It is read in their place to learn about the keys.
+    earlier join. It is read in their place to learn about the keys, or ``sample`` is called for a
+    part of it that is at hand.
     """
 
     def __init__(
-        self, rows: DataFrame, on: str | Sequence[str], row_id: str, origin: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        row_id: str,
+        origin: DataFrame | None = None,
+        sample: Callable[[], DataFrame] | None = None,
     ):
         self.rows = rows
         self.keys = [on] if isinstance(on, str) else list(on)
         self.row_id = row_id
         self.origin = rows if origin is None else origin
+        self._sample = sample or (lambda: key_sample(self.origin, row_id))
 
     def join(
         self,
@@ -57,10 +74,10 @@ class KeyedRows:
         """
         if can_broadcast(table if sized_like is None else sized_like):
             return self._match(self.rows, F.broadcast(table), how, where, null_safe)
-        if can_broadcast(self.origin):
+        if reads_little(self.origin):
             thinned = _having_keys_of(table, self.origin, self.keys)
             return self._match(self.rows, thinned, how, where, null_safe)
-        return self.salted_join(table, how, where, null_safe)
+        return self.salted_join(never_broadcast(table), how, where, null_safe)
 
     def salted_join(
         self, table: DataFrame, how: str, where: str = "true", null_safe: bool = False
@@ -87,26 +104,64 @@ class KeyedRows:
         types = dict(self.rows.dtypes)
         typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in self.keys)
         fingerprint = f"xxhash64({typed_keys})"
-        size = input_bytes(self.origin)
-        share = _PROFILE_BYTES / size if _PROFILE_BYTES < size < UNKNOWN_SIZE else 1
-        # Unlike DataFrame.sample, a condition on a hash is pushed below earlier joins.
-        profile = self.origin.where(f"abs(xxhash64({self.row_id}) / pow(2, 63)) <= {share}D")
-        busiest = (
-            profile.groupBy(F.expr(f"{fingerprint} AS fingerprint"))
+        # The rollup's total, which has no fingerprint, sorts first.
+        counts = (
+            self._sample()
+            .selectExpr(f"{fingerprint} AS fingerprint")
+            .rollup("fingerprint")
             .count()
+            .where(f"count >= {_FEWEST_HOT_ROWS}")
             .orderBy(F.desc("count"), "fingerprint")
-            .take(HOT_KEYS)
+            .take(HOT_KEYS + 1)
         )
-        # The key of rank r holds at most 1/r of the rows, so lower ranks need fewer salts.
         partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         most = max(_SALTS_PER_PARTITION * partitions, _FEWEST_SALTS)
+        tiers: dict[int, list[str]] = {}
+        for value, rows in counts[1:]:
+            tier = math.floor(math.log(counts[0]["count"] / rows, _TIER_STEP))
+            tiers.setdefault(math.ceil(most / _TIER_STEP**tier), []).append(f"{value}L")
         salts = "1"
-        for rank in (100, 10, 1):
-            if tier := ", ".join(f"{row.fingerprint}L" for row in busiest[rank - 1 : 10 * rank]):
-                salts = f"IF({fingerprint} IN ({tier}), {math.ceil(most / rank)}, {salts})"
+        for parts, values in tiers.items():
+            if parts > 1:
+                salts = f"IF({fingerprint} IN ({', '.join(values)}), {parts}, {salts})"
         return F.expr(salts)
 
 
+class Lookups:
+    """A chain of lookups for the rows of ``origin``, which finds all its busy keys in one pass."""
+
+    def __init__(self, origin: DataFrame, row_id: str):
+        self.origin = origin
+        self.row_id = row_id
+
+    def __call__(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        on: str | Sequence[str],
+        how: str = "left",
+        *,
+        null_safe: bool = False,
+        via: Callable[[DataFrame], DataFrame] = lambda origin: origin,
+    ) -> DataFrame:
+        """Like :func:`lookup`. ``via`` adds the key columns to rows of the origin that lack them."""
+        keyed = KeyedRows(rows, on, self.row_id, via(self.origin), lambda: via(self.sample))
+        return keyed.join(table, how, null_safe=null_safe)
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """A stored :func:`key_sample` of the origin, taken when it is first needed."""
+        return materialize(key_sample(self.origin, self.row_id).hint("rebalance"))
+
+
+def key_sample(rows: DataFrame, row_id: str) -> DataFrame:
+    """A part of the rows, of about the same size for any input, on which to plan a shuffle."""
+    size = input_bytes(rows)
+    share = _PROFILE_BYTES / size if _PROFILE_BYTES < size < UNKNOWN_SIZE else 1
+    # Unlike DataFrame.sample, a condition on a hash is pushed below earlier joins.
+    return rows.where(f"abs(xxhash64({row_id}) / pow(2, 63)) <= {share}D")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -136,7 +191,7 @@ def unseen(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
 
     A few new rows cost a scan of the stored keys, but no shuffle of them.
     """
-    if not can_broadcast(stored) and can_broadcast(rows):
+    if not reads_little(stored) and reads_little(rows):
         stored = _having_keys_of(stored, rows, keys)
     return _filter_by_keys(rows, stored, keys, "left_anti")
 
@@ -146,7 +201,7 @@ def needed_part(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
 
     Rows joined to it still pass the size check, so the next lookup also treats them as few.
     """
-    if can_broadcast(table) or not can_broadcast(rows):
+    if reads_little(table) or not reads_little(rows):
         return table
     return materialize(_having_keys_of(table, rows, keys))
 

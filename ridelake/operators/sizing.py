@@ -1,9 +1,18 @@
-"""Size checks that decide how work is distributed, without running a job."""
+"""Size checks that decide how work is distributed. They never change a result."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, field
+from functools import lru_cache
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # What Spark reports for an input that it cannot measure, such as a database table.
 UNKNOWN_SIZE = 2**63 - 1
+# Spark's broadcast threshold is meant for compressed files. Decoded rows may take this much more.
+_DECODED_ALLOWANCE = 4
+# Files of up to this many thresholds are scanned to see whether the part asked for is small.
+_WORTH_MEASURING = 1024
 # Spark gives a scan task at least this much compressed input.
 _SMALLEST_SPLIT = 4 * 2**20
 # Below this size, a shuffle takes longer than parsing everything in one task.
@@ -12,17 +21,43 @@ _WORTH_SPREADING = 2**19
 
 def input_bytes(frame: DataFrame) -> int:
     """The total size of the files that a frame reads."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(source.stored_bytes for source in _inputs(frame))
+
+
+def reads_little(frame: DataFrame) -> bool:
+    """Whether all that a frame reads could be broadcast, both as stored and once decoded.
+
+    Small files are decoded once to find out, and the answer is remembered.
+    """
+    limit, inputs = _threshold(frame), _inputs(frame)
+    if sum(source.stored_bytes for source in inputs) > limit:
+        return False
+    return sum(map(_decoded_input_bytes, inputs)) <= _DECODED_ALLOWANCE * limit
 
 
 def can_broadcast(frame: DataFrame) -> bool:
-    """Whether all that a frame reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether a frame's decoded rows suit ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The frame must not hold more rows than its inputs, give or take a small constant factor. Their
-    size then bounds it, where Spark's own estimate of a join is the product of its sides.
+    The frame must not hold more rows than its inputs, give or take a small constant factor, so
+    that small inputs settle it. Some rows or columns of one larger table are measured themselves.
     """
-    return input_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if reads_little(frame):
+        return True
+    limit = _threshold(frame)
+    measurable = input_bytes(frame) <= _WORTH_MEASURING * limit and _is_plain_scan(frame)
+    return measurable and decoded_bytes(frame) <= _DECODED_ALLOWANCE * limit
+
+
+def never_broadcast(frame: DataFrame, strategy: str = "merge") -> DataFrame:
+    """The frame, with a join hint if Spark's estimate from compressed bytes would broadcast it."""
+    estimate = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return frame.hint(strategy) if estimate <= _threshold(frame) else frame
+
+
+def decoded_bytes(frame: DataFrame) -> int:
+    """About how much memory a frame's rows take. This runs a job."""
+    sizes = (_bytes_of(f"`{column.name}`", column.dataType) for column in frame.schema)
+    return frame.selectExpr(f"sum({' + '.join(['8L', *sizes])})").first()[0] or 0
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
@@ -35,3 +70,54 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     if rows.isStreaming or not _WORTH_SPREADING < input_bytes(rows) < cores * _SMALLEST_SPLIT:
         return rows
     return rows.repartition(cores, row_id)
+
+
+@dataclass(frozen=True)
+class _Input:
+    """A leaf of a plan, which equals another that reads the same files."""
+
+    identity: int
+    stored_bytes: int
+    plan: JavaObject = field(compare=False)
+    spark: SparkSession = field(compare=False)
+
+
+def _inputs(frame: DataFrame) -> list[_Input]:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [
+        _Input(leaf.semanticHash(), int(leaf.stats().sizeInBytes()), leaf, frame.sparkSession)
+        for leaf in map(leaves.apply, range(leaves.size()))
+    ]
+
+
+@lru_cache(maxsize=256)
+def _decoded_input_bytes(source: _Input) -> int:
+    if source.plan.nodeName() != "LogicalRelation":
+        return source.stored_bytes
+    rows = source.spark._jsparkSession.baseRelationToDataFrame(source.plan.relation())
+    return decoded_bytes(DataFrame(rows, source.spark).coalesce(1))
+
+
+def _threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _is_plain_scan(frame: DataFrame) -> bool:
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + nvl(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        each = _bytes_of("item", kind.elementType)
+        return f"nvl(aggregate({value}, 16L, (total, item) -> total + {each}), 8L)"
+    if isinstance(kind, MapType):
+        keys = _bytes_of(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + {_bytes_of(f'map_values({value})', ArrayType(kind.valueType))}"
+    return "8L"

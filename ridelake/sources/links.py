@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 
-from ridelake.operators.joins import lookup
+from ridelake.operators.joins import Lookups, lookup
 from ridelake.sources.operational import Source
 
 
@@ -31,11 +31,11 @@ def with_stations(
 
 
 def _with_places(rides: DataFrame, locks: DataFrame, sides: list[str], how: str) -> DataFrame:
-    placed = rides
+    placed, by_ride = rides, Lookups(rides, "rideid")
     for side in sides:
         key = f"{side}lockid"
         names = [key if name == "lockid" else f"{side}_{name}" for name in locks.columns]
-        placed = lookup(placed, locks.toDF(*names), key, how, row_id="rideid", origin=rides)
+        placed = by_ride(placed, locks.toDF(*names), key, how)
     return placed
 
 

@@ -77,6 +77,22 @@ def test_lookup_spreads_hot_and_null_keys_over_all_tasks(spark, no_broadcast):
     assert max(sizes) < 1.2 * 60_000 / 8
 
 
+def test_broadcasts_go_by_the_decoded_size_of_what_is_asked_for(spark, tmp_path):
+    wide = spark.range(2000).selectExpr("id AS key", "repeat('x', 50000) AS note")
+    wide.coalesce(1).write.parquet(f"{tmp_path}/wide")
+    table = spark.read.parquet(f"{tmp_path}/wide")
+    rows = spark.range(10**6).selectExpr("id", "id % 2000 AS key")
+
+    def is_broadcast(side):
+        return "BroadcastExchange" in physical_plan(lookup(rows, side, "key", row_id="id"))
+
+    with setting(spark, BROADCAST_LIMIT, 2 * input_bytes(table)):
+        assert not is_broadcast(table)
+        assert is_broadcast(table.select("key"))
+    with setting(spark, BROADCAST_LIMIT, input_bytes(table) // 10):
+        assert is_broadcast(table.where("key < 5").select("key"))
+
+
 def test_surrogate_keys_are_unique_rising_and_independent_of_partitioning(spark):
     rows = spark.range(100_000).selectExpr("nullif(id DIV 4, 0) AS entity", "id % 4 AS version")
 
