@@ -14,6 +14,8 @@ PRIOR = {
     "in_article": (3.0, 1.0),
     "beside_article": (-4.0, -1.0),
     "in_densest": (3.0, 2.0),
+    "under_headline": (2.5, 1.0),
+    "in_repeated_box": (-3.5, -1.5),
     "mostly_links": (-8.0, -2.0),
     "length": (1.0, 0.0),
     "paragraph": (0.5, 0.0),
@@ -24,14 +26,13 @@ PRIOR = {
 }
 
 # Tags, and words in a class, id or role, that mark the furniture of a page or its article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
     comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond responses search
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    discussion foot footer form gdpr legal login masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply respond
+    responses search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
 _HEADER_WORDS = frozenset({"head", "header"})
 _ARTICLE_WORDS = frozenset("article content entry main post prose story".split())
@@ -39,14 +40,23 @@ _ARTICLE_WORDS = frozenset("article content entry main post prose story".split()
 _WRAPPER_TAGS = frozenset("article div form main section table td tr".split())
 _TEXT_LEVEL_TAGS = frozenset("blockquote dd dl figure li ol p ul".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DIGITS = re.compile(r"[-_]\d+")
 _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|advertisement"
     r"|sponsored|our newsletter|leave a (?:comment|reply)"
 )
+# Headings that open a box of reader comments or of further reading.
+_BOX_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments?|replies|responses|kommentare|commentaires|comentarios"
+    r"|related(?: \w+)?|recommended|most (?:read|popular))[\d\W]*",
+    re.IGNORECASE,
+)
 _SENTENCE_ENDS = tuple(".!?:…。\"”")
 _LONG_TEXT = 300
 # How much of a container's prose also counts for the container around it.
 _PROSE_DECAY = 0.6
+# How much more prose counts if it stands right under a headline.
+_HEADLINE_BOOST = 3
 
 
 class Outline:
@@ -60,8 +70,7 @@ class Outline:
         self.chars = self.sum_up([len(node.text) for node in nodes])
         self.link_chars = self.sum_up([node.link_chars for node in nodes])
         self.in_furniture, self.in_article = [False] * len(nodes), [False] * len(nodes)
-        if not blind:
-            self._find_regions()
+        self._find_regions(blind)
 
     def sum_up(self, values: list) -> list:
         """Add to each node's value those of all nodes below it."""
@@ -90,10 +99,16 @@ class Outline:
 
     def features(self) -> list[tuple]:
         """Per node, the values of the features named in ``PRIOR``."""
-        has_article, in_densest = bool(self.marked_text()), self.below(self._densest())
+        is_line = self._lines()
+        repeated = self._repeated_boxes(is_line)
+        densest, headlined = self._centres(is_line, repeated)
+        has_article, in_densest = bool(self.marked_text()), self.below(densest)
+        under_headline, in_box = [False] * len(self.nodes), [False] * len(self.nodes)
         rows = []
         for at, node in enumerate(self.nodes):
             tag = self.nodes[node.parent].tag if node.tag == TEXT else node.tag
+            under_headline[at] = at in headlined or is_line[at] and under_headline[node.parent]
+            in_box[at] = at != densest and (repeated[at] or in_box[node.parent])
             rows.append(
                 (
                     1.0,
@@ -101,6 +116,8 @@ class Outline:
                     self.in_article[at],
                     has_article and not self.in_article[at],
                     in_densest[at],
+                    under_headline[at],
+                    in_box[at],
                     0.0 if tag == "h1" else self.mostly_links(at),
                     min(math.log(self.chars[at] + 1, _LONG_TEXT), 1.0),
                     tag == "p",
@@ -112,30 +129,67 @@ class Outline:
             )
         return rows
 
-    def _find_regions(self) -> None:
+    def _find_regions(self, blind: bool) -> None:
         titles = self.sum_up([int(node.tag == "h1") for node in self.nodes])
         for at, node in enumerate(self.nodes[1:], 1):
             furniture, article = self.in_furniture[node.parent], self.in_article[node.parent]
             if node.tag != TEXT and not furniture:
-                words = {node.tag, *map(str.lower, _WORD.findall(node.names))}
-                named = node.tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+                words = set() if blind else {node.tag, *map(str.lower, _WORD.findall(node.names))}
                 article = article or not words.isdisjoint(_ARTICLE_WORDS)
-                site_header = not article and not words.isdisjoint(_HEADER_WORDS)
+                marked = (
+                    not words.isdisjoint(_FURNITURE_WORDS)
+                    or (not article and not words.isdisjoint(_HEADER_WORDS))
+                    or (not titles[at] and self._opens_with_box_heading(at))
+                )
                 share = self.chars[at] / (self.chars[0] or 1)
                 holds_page = share > 0.5 if titles[at] else share > 0.9 and not titles[0]
-                is_wrapper = holds_page and node.tag in _WRAPPER_TAGS
-                furniture = (named or site_header) and not is_wrapper
+                furniture = marked and not (holds_page and node.tag in _WRAPPER_TAGS)
             self.in_furniture[at], self.in_article[at] = furniture, article and not furniture
 
-    def _densest(self) -> int:
-        """The container that holds the most prose most directly."""
+    def _opens_with_box_heading(self, at: int) -> bool:
+        match self.nodes[at + 1 : at + 3]:
+            case [heading, run] if heading.parent == at and heading.tag in HEADINGS:
+                return bool(_BOX_HEADING.fullmatch(run.text))
+        return False
+
+    def _lines(self) -> list[bool]:
+        """Whether each node is a piece of running text, or a mere wrapper of one."""
         children = Counter(node.parent for node in self.nodes)
-        prose, is_line = [0.0] * len(self.nodes), [False] * len(self.nodes)
+        is_line = [node.tag == TEXT or node.tag in _TEXT_LEVEL_TAGS for node in self.nodes]
+        for at in range(len(self.nodes) - 1, 0, -1):
+            parent = self.nodes[at].parent
+            is_line[parent] |= is_line[at] and parent > 0 and children[parent] == 1
+        return is_line
+
+    def _repeated_boxes(self, is_line: list[bool]) -> list[bool]:
+        """Whether each node is one of several like boxes without a headline, as comments are."""
+        headlines = self.sum_up([int(node.tag in ("h1", "h2")) for node in self.nodes])
+        shapes = {
+            at: (node.parent, node.tag, _DIGITS.sub("", node.names))
+            for at, node in enumerate(self.nodes)
+            if node.tag in ("article", "div") and self.chars[at] and not is_line[at] + headlines[at]
+        }
+        alike = Counter(shapes.values())
+        return [alike[shapes.get(at)] >= 3 for at in range(len(self.nodes))]
+
+    def _centres(self, is_line: list[bool], repeated: list[bool]) -> tuple[int, set[int]]:
+        """The container that holds the most prose most directly, and those led by a headline."""
+        direct, nested = [0.0] * len(self.nodes), [0.0] * len(self.nodes)
+        headlined = set()
         for at in range(len(self.nodes) - 1, 0, -1):
             node = self.nodes[at]
-            if node.tag == TEXT:
-                prose[at] = 0 if self.in_furniture[at] else len(node.text) - node.link_chars
-                is_line[node.parent] = children[node.parent] == 1
-            is_line[at] = is_line[at] or node.tag == TEXT or node.tag in _TEXT_LEVEL_TAGS
-            prose[node.parent] += prose[at] * (1 if is_line[at] else _PROSE_DECAY)
-        return max((at for at, line in enumerate(is_line) if not line), key=prose.__getitem__)
+            if self.in_furniture[at]:
+                continue
+            if node.tag == "h1" or is_line[at] and at in headlined:
+                headlined.add(node.parent)
+            if is_line[at]:
+                direct[node.parent] += direct[at] + len(node.text) - node.link_chars
+                nested[node.parent] += nested[at]
+            else:
+                decay = _PROSE_DECAY ** (3 if repeated[at] else 1)
+                nested[node.parent] += decay * (direct[at] + nested[at])
+
+        def prose(at: int) -> float:
+            return nested[at] + direct[at] * (_HEADLINE_BOOST if at in headlined else 1)
+
+        return max((at for at, line in enumerate(is_line) if not line), key=prose), headlined
