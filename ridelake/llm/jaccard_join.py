@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions.parsing import once
 from ridelake.llm.bloom import possible_matches, sparse_join
 from ridelake.llm.components import flatten
 from ridelake.llm.corpus import row_hash, text_of, with_rows_packed
@@ -106,9 +107,8 @@ def _linkable_nodes(profiles: DataFrame, percent: int) -> DataFrame:
 
 def _whole_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     wanted = possible_matches(texts, nodes.select("row_hash"))
-    sets = wanted.withColumn("set", shingle_set(F.col("text"), words))
-    # As one row of a generator, the struct is computed once rather than again for the join's filter.
-    found = sets.select("row_hash", F.inline(F.array("set"))).dropDuplicates(["row_hash", "digest"])
+    sets = wanted.select("row_hash", once(shingle_set(F.col("text"), words)).alias("set"))
+    found = sets.select("row_hash", "set.*").dropDuplicates(["row_hash", "digest"])
     return found.join(nodes, ["row_hash", "digest"]).select("node", "size", "shingles")
 
 

@@ -55,10 +55,11 @@ class Encoder:
         for place in range(_LETTERS_PER_GRAM):
             points = (grams >> (_LETTER_BITS * place)) % 2**_LETTER_BITS
             letters, which = np.unique(points, return_inverse=True)
-            bits ^= np.roll([self._letter(point) for point in letters], place, axis=1)[which]
+            bits ^= np.roll([self.letter(point) for point in letters], place, axis=1)[which]
         return (1 - 2 * bits.view(np.int8)).astype(np.float32)
 
-    def _letter(self, point: int) -> np.ndarray:
+    def letter(self, point: int) -> np.ndarray:
+        """The vector of a code point, with bit 1 for -1."""
         noise = hashlib.shake_128(f"{self.seed} {point}".encode()).digest(-(-self.dimensions // 8))
         return np.unpackbits(np.frombuffer(noise, np.uint8), count=self.dimensions)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.bloom import BlockedBloomFilter
-from ridelake.operators.joins import lookup
+from ridelake.operators.joins import KeyedRows
 from ridelake.session import materialize
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
@@ -74,7 +74,7 @@ def judge_urls(
     )
     possible, absent = BlockedBloomFilter(listed, bits_per_url).split(parsed)
     entries = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = lookup(possible, entries, "address", row_id="page_id", origin=parsed)
+    checked = KeyedRows(possible, "address", "page_id").salted_join(entries, "left")
     rows = checked.unionByName(absent, allowMissingColumns=True).fillna({"listed": False})
     return rows.withColumn("best", _best_rule(rules)).selectExpr(
         "page_id",
