@@ -69,6 +69,8 @@ class Outline:
         self.nodes = nodes
         self.chars = self.sum_up([len(node.text) for node in nodes])
         self.link_chars = self.sum_up([node.link_chars for node in nodes])
+        self.is_line = self._lines()
+        self.is_repeated = self._repeated_boxes()
         self.in_furniture, self.in_article = [False] * len(nodes), [False] * len(nodes)
         self._find_regions(blind)
 
@@ -99,16 +101,14 @@ class Outline:
 
     def features(self) -> list[tuple]:
         """Per node, the values of the features named in ``PRIOR``."""
-        is_line = self._lines()
-        repeated = self._repeated_boxes(is_line)
-        densest, headlined = self._centres(is_line, repeated)
+        densest, headlined = self._centres()
         has_article, in_densest = bool(self.marked_text()), self.below(densest)
         under_headline, in_box = [False] * len(self.nodes), [False] * len(self.nodes)
         rows = []
         for at, node in enumerate(self.nodes):
             tag = self.nodes[node.parent].tag if node.tag == TEXT else node.tag
-            under_headline[at] = at in headlined or is_line[at] and under_headline[node.parent]
-            in_box[at] = at != densest and (repeated[at] or in_box[node.parent])
+            under_headline[at] = at in headlined or self.is_line[at] and under_headline[node.parent]
+            in_box[at] = at != densest and (self.is_repeated[at] or in_box[node.parent])
             rows.append(
                 (
                     1.0,
@@ -144,7 +144,8 @@ class Outline:
                 share = self.chars[at] / (self.chars[0] or 1)
                 holds_page = share > 0.5 if titles[at] else share > 0.9 and not titles[0]
                 furniture = marked and not (holds_page and node.tag in _WRAPPER_TAGS)
-            self.in_furniture[at], self.in_article[at] = furniture, article and not furniture
+            self.in_furniture[at] = furniture
+            self.in_article[at] = article and not furniture and not self.is_repeated[at]
 
     def _opens_with_box_heading(self, at: int) -> bool:
         match self.nodes[at + 1 : at + 3]:
@@ -161,18 +162,19 @@ class Outline:
             is_line[parent] |= is_line[at] and parent > 0 and children[parent] == 1
         return is_line
 
-    def _repeated_boxes(self, is_line: list[bool]) -> list[bool]:
+    def _repeated_boxes(self) -> list[bool]:
         """Whether each node is one of several like boxes without a headline, as comments are."""
         headlines = self.sum_up([int(node.tag in ("h1", "h2")) for node in self.nodes])
         shapes = {
             at: (node.parent, node.tag, _DIGITS.sub("", node.names))
             for at, node in enumerate(self.nodes)
-            if node.tag in ("article", "div") and self.chars[at] and not is_line[at] + headlines[at]
+            if node.tag in ("article", "div") and self.chars[at]
+            if not self.is_line[at] and not headlines[at]
         }
         alike = Counter(shapes.values())
         return [alike[shapes.get(at)] >= 3 for at in range(len(self.nodes))]
 
-    def _centres(self, is_line: list[bool], repeated: list[bool]) -> tuple[int, set[int]]:
+    def _centres(self) -> tuple[int, set[int]]:
         """The container that holds the most prose most directly, and those led by a headline."""
         direct, nested = [0.0] * len(self.nodes), [0.0] * len(self.nodes)
         headlined = set()
@@ -180,16 +182,16 @@ class Outline:
             node = self.nodes[at]
             if self.in_furniture[at]:
                 continue
-            if node.tag == "h1" or is_line[at] and at in headlined:
+            if node.tag == "h1" or self.is_line[at] and at in headlined:
                 headlined.add(node.parent)
-            if is_line[at]:
+            if self.is_line[at]:
                 direct[node.parent] += direct[at] + len(node.text) - node.link_chars
                 nested[node.parent] += nested[at]
             else:
-                decay = _PROSE_DECAY ** (3 if repeated[at] else 1)
+                decay = _PROSE_DECAY ** (3 if self.is_repeated[at] else 1)
                 nested[node.parent] += decay * (direct[at] + nested[at])
 
         def prose(at: int) -> float:
             return nested[at] + direct[at] * (_HEADLINE_BOOST if at in headlined else 1)
 
-        return max((at for at, line in enumerate(is_line) if not line), key=prose), headlined
+        return max((at for at, line in enumerate(self.is_line) if not line), key=prose), headlined
