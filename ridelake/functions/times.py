@@ -76,6 +76,12 @@ def is_weekend(moment: Column | str) -> Column:
     return F.weekday(moment) >= 5
 
 
+def on_days(column: str, first_day: date, last_day: date) -> Column:
+    """Whether a time falls within two dates, both included, as a range that a scan can use."""
+    last_moment = datetime.combine(last_day, time.max)
+    return F.col(column).between(wall_clock(first_day), wall_clock(last_moment))
+
+
 def in_time_of_day(moment: Column | str, start: time, end: time) -> Column:
     """Whether ``start <= time of day < end`` on any date. The window may pass midnight."""
     since_midnight = time_slot(moment, 1) % DAY

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _TIER_STEP = 8
 _FEWEST_HOT_ROWS = 16
 # How much of the input is counted to find those keys: in the order of a hundred thousand rows.
 _PROFILE_BYTES = 4 * 2**20
+# How many keys of a batch are collected to plan a read, and how many ranges that read asks for.
+_LISTED_KEYS = 20_000
+_MOST_RANGES = 32
 
 
 class KeyedRows:
@@ -206,6 +210,25 @@ def needed_part(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     return materialize(_having_keys_of(table, rows, keys))
 
 
+def around(rows: DataFrame, key: str) -> Callable[[str], Column]:
+    """A maker of filters that hold for every non-null ``key`` of the rows, and for few other values.
+
+    The keys of a small batch are covered by a few ranges that leave out the widest gaps. Pushed
+    to a table that is stored in key order, these skip all that the batch does not touch. A large
+    batch gets one range. The key is an integer.
+    """
+    keys = rows.select(key).dropna()
+    values = sorted(row[0] for row in keys.distinct().take(_LISTED_KEYS + 1))
+    if len(values) > _LISTED_KEYS:
+        ranges = [keys.agg(F.min(key), F.max(key)).first()]
+    else:
+        by_gap = sorted(range(1, len(values)), key=lambda at: values[at - 1] - values[at])
+        cuts = sorted({0, *by_gap[: _MOST_RANGES - 1], len(values)})
+        ranges = [(values[start], values[end - 1]) for start, end in pairwise(cuts)]
+    bounds = [f"{low}L AND {high}L" for low, high in ranges]
+    return lambda name: F.expr(" OR ".join(f"{name} BETWEEN {ends}" for ends in bounds) or "false")
+
+
 def _having_keys_of(table: DataFrame, few_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     wanted = F.broadcast(few_rows.select(*keys).distinct())
     return _filter_by_keys(table, wanted, keys, "left_semi")

@@ -1,7 +1,7 @@
 """Choosing one row per key, numbering rows and counting how keys are used."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_named(column: str, **frames: DataFrame) -> DataFrame:
+    """All rows of several results, each under its name in ``column``. Cells they lack are null."""
+    named = (rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by the SQL expressions in ``order``. Tasks pick before the shuffle."""
     return _pick(rows, keys, order, "min_by")

@@ -1,14 +1,14 @@
 """Output that becomes visible whole or not at all.
 
 Every write goes to a new numbered subfolder, and counts once Spark has put its ``_SUCCESS`` marker
-there. Readers take the last complete replacement and the complete appends after it. So a failed
-job changes nothing, a job may rewrite what it is reading, and nothing is ever deleted or renamed.
-Each output has one writer at a time.
+there. Readers take the last complete replacement and the complete appends after it, or a merge in
+place of the writes that it stands for. So a failed job changes nothing, a job may rewrite what it
+is reading, and nothing is ever deleted or renamed. Each output has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,14 +19,20 @@ from ridelake.sources.files import literal_pattern, matching_paths
 from ridelake.sources.schemas import Schema, conform, ddl, empty_frame
 
 _LABEL = re.compile(r"[\w.-]*")
-_SUBFOLDER = re.compile(rf"(\d+)-(append|replace)-[0-9a-f]{{8}}-?({_LABEL.pattern})")
+_SUBFOLDER = re.compile(
+    rf"(\d+)-(append|replace|merge)(?:(\d+)r(\d+))?-[0-9a-f]{{8}}-?({_LABEL.pattern})"
+)
 
 
 class _Write(NamedTuple):
+    """A subfolder, which holds the content of the writes from ``first`` to ``number``."""
+
     number: int
+    revision: int
+    first: int
     mode: str
     label: str
-    folder: str
+    name: str
 
 
 class Output:
@@ -40,30 +46,41 @@ class Output:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def save(self, writer: DataFrameWriter, mode: str, label: str = "") -> None:
-        """Run a prepared writer to ``append`` to the content or to ``replace`` it."""
+    def save(self, writer: DataFrameWriter, mode: str, label: str = "", first: int = 1) -> None:
+        """Run a prepared writer to ``append`` to the content or to ``replace`` it.
+
+        A ``merge`` takes the place of the writes from number ``first`` on, and gets no new number.
+        """
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-', not {label!r}")
-        done = self._writes()
-        if label and any(write.label == label for write in done):
+        if self.has(label):
             return
-        number = done[-1].number + 1 if done else 1
-        name = "-".join(filter(None, [f"{number:08d}", mode, uuid.uuid4().hex[:8], label]))
-        folder = f"{self.path}/{name}"
+        number, revision, *_ = max(self._current(), default=(0, 0))
+        if mode == "merge":
+            stem = f"{number:08d}-merge{first}r{revision + 1}"
+        else:
+            stem = f"{number + 1:08d}-{mode}"
+        folder = "-".join(filter(None, [f"{self.path}/{stem}", uuid.uuid4().hex[:8], label]))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
+    def has(self, label: str) -> bool:
+        """Whether a write with this label, if it is not empty, has completed."""
+        return bool(label and self._complete([w for w in self._listed() if w.label == label]))
+
     def folders(self) -> list[str]:
         """The subfolders that make up the current content, oldest first."""
-        return [write.folder for write in self._current()]
+        return self._paths(self._current())
 
     def superseded_folders(self) -> list[str]:
         """Complete subfolders that no new reader will open, for a retention job to clear."""
-        writes = self._writes()
-        return [write.folder for write in writes[: _last_replacement(writes)]]
+        complete, current = self._complete(self._listed()), self._current()
+        # The last replacement names the generation, even after a merge has taken its rows.
+        replacements = [write for write in complete if write.mode == "replace"]
+        return self._paths([w for w in complete if w not in current + replacements[-1:]])
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return bool(self._current())
 
     def require(self) -> Self:
         """This output, provided it has been written, so that a wrong path is not read as empty."""
@@ -72,28 +89,48 @@ class Output:
         return self
 
     def appends(self) -> int:
-        """The number of appends since the content was last replaced."""
-        return sum(write.mode == "append" for write in self._current())
+        """The number of appends since the content was last replaced. Merges do not change it."""
+        return max((write.number for write in self._current()), default=0) - self.generation()
 
     def generation(self) -> int:
         """A number that changes whenever the content is replaced."""
-        return max((write.number for write in self._writes() if write.mode == "replace"), default=0)
+        latest_first = (write for write in reversed(self._listed()) if write.mode == "replace")
+        return next((write.number for write in latest_first if self._complete([write])), 0)
 
     def _current(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[_last_replacement(writes) :]
-
-    def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_SUBFOLDER.fullmatch, self._subfolders_with("_SUCCESS")))
-        return sorted(_Write(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
-
-    def _subfolders_with(self, entry: str) -> list[str]:
-        hits = matching_paths(self.spark, f"{literal_pattern(self.path)}/*/{entry}")
-        return [hit.split("/")[-2] for hit in hits]
-
-
-def _last_replacement(writes: Sequence[_Write]) -> int:
-    return max((at for at, write in enumerate(writes) if write.mode == "replace"), default=0)
+        """The live writes. Only their markers are looked for, however long the history is."""
+        listed = self._listed()
+        while True:
+            live: list[_Write] = []
+            for write in reversed(listed):
+                if not live or write.number < live[-1].first:
+                    live.append(write)
+            unfinished = set(live) - set(self._complete(live))
+            if not unfinished:
+                return live[::-1]
+            listed = [write for write in listed if write not in unfinished]
+
+    def _listed(self) -> list[_Write]:
+        paths = matching_paths(self.spark, f"{literal_pattern(self.path)}/*")
+        writes = []
+        for match in filter(None, (_SUBFOLDER.fullmatch(path.split("/")[-1]) for path in paths)):
+            number, mode, first, revision, label = match.groups("0")
+            first = number if mode == "append" else first
+            writes.append(_Write(int(number), int(revision), int(first), mode, label, match[0]))
+        return sorted(writes)
+
+    def _complete(self, writes: Sequence[_Write]) -> list[_Write]:
+        return self._holding("_SUCCESS", writes)
+
+    def _holding(self, entry: str, writes: Sequence[_Write]) -> list[_Write]:
+        if not writes:
+            return []
+        pattern = f"{literal_pattern(self.path)}/{{{','.join(w.name for w in writes)}}}/{entry}"
+        found = {hit.split("/")[-2] for hit in matching_paths(self.spark, pattern)}
+        return [write for write in writes if write.name in found]
+
+    def _paths(self, writes: Sequence[_Write]) -> list[str]:
+        return [f"{self.path}/{write.name}" for write in writes]
 
 
 class Table(Output):
@@ -108,14 +145,11 @@ class Table(Output):
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the returned frame."""
-        return self._rows_in(self.folders())
+        return self._rows_in(self._current())
 
-    def split(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that were written under a label, and all the other rows."""
-        writes = self._current()
-        own = [write.folder for write in writes if write.label == label]
-        others = [write.folder for write in writes if write.label != label]
-        return self._rows_in(own), self._rows_in(others)
+    def labelled(self, label: str) -> DataFrame:
+        """The rows that were written under a label, unless they have been merged since."""
+        return self._rows_in([write for write in self._current() if write.label == label])
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to the table."""
@@ -127,6 +161,28 @@ class Table(Output):
         """Make these rows the whole table."""
         self.save(self._writer(rows), "replace", label)
 
+    def revise(self, rows: DataFrame, label: str = "") -> None:
+        """Swap the rows of a written table for corrected ones, within the same generation."""
+        self.save(self._writer(self._with_side_rows(rows, self._current())), "merge", label)
+
+    def compact(
+        self,
+        *order: str,
+        fan_in: int = 8,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge the newest subfolders, sorted by ``order``, while ``fan_in`` are of one tier.
+
+        After n appends, a logarithmic number of subfolders is live and each row has been rewritten
+        as rarely. ``keep`` may leave out rows that are no longer needed.
+        """
+        while len(newest := self._current()[-fan_in:]) == fan_in:
+            spans = [write.number - write.first + 1 for write in newest]
+            if max(spans) >= fan_in * min(spans):
+                return
+            rows = self._with_side_rows(keep(self._rows_in(newest)), newest)
+            self.save(self._writer(rows, order), "merge", "", newest[0].first)
+
     def clear(self) -> None:
         """Make the table empty."""
         self.replace(empty_frame(self.spark, self.schema))
@@ -135,16 +191,21 @@ class Table(Output):
         """The highest stored value of a key column, or 0."""
         return (self.read().agg(F.max(column)).first()[0] or 0) if self.exists() else 0
 
-    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders, self.schema)
+    def _rows_in(self, writes: Sequence[_Write]) -> DataFrame:
+        return self._scan(self._paths(writes), self.schema)
+
+    def _with_side_rows(self, rows: DataFrame, writes: Sequence[_Write]) -> DataFrame:
+        """The rows, and whatever else a merge of these writes must carry over."""
+        return rows
 
     def _scan(self, folders: Sequence[str], schema: Schema) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).parquet(*map(literal_pattern, folders))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = conform(rows, self.schema).write.format("parquet")
+    def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
+        rows = conform(rows, self.schema)
+        writer = (clustered(rows, *order) if order else rows).write.format("parquet")
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
@@ -160,21 +221,27 @@ class ScreenedTable(Table):
         self.reject_schema = {**kept, "reason": "string"}
 
     def rejects(self) -> DataFrame:
-        """The rows that were set aside, once for each write that did so."""
-        return self._scan(self._sections(self.folders(), "rejected=true"), self.reject_schema)
+        """The rows that were set aside."""
+        return self._section(self._current(), "rejected=true", self.reject_schema)
+
+    def _rows_in(self, writes: Sequence[_Write]) -> DataFrame:
+        return self._section(writes, "rejected=false", self.schema)
 
-    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(self._sections(folders, "rejected=false"), self.schema)
+    def _with_side_rows(self, rows: DataFrame, writes: Sequence[_Write]) -> DataFrame:
+        rejects = self._section(writes, "rejected=true", self.reject_schema)
+        return rows.unionByName(rejects, allowMissingColumns=True)
 
-    def _sections(self, folders: Sequence[str], name: str) -> list[str]:
-        present = {f"{self.path}/{subfolder}" for subfolder in self._subfolders_with(name)}
-        return [f"{folder}/{name}" for folder in folders if folder in present]
+    def _section(self, writes: Sequence[_Write], name: str, schema: Schema) -> DataFrame:
+        folders = self._paths(self._holding(name, writes))
+        return self._scan([f"{folder}/{name}" for folder in folders], schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
         schema, rejected = self.schema, "false"
         if "reason" in rows.columns:
             schema, rejected = {**schema, **self.reject_schema}, "reason IS NOT NULL"
         marked = conform(rows, schema).selectExpr("*", f"{rejected} AS rejected")
+        if order:
+            marked = clustered(marked, "rejected", *order)
         return marked.write.format("parquet").partitionBy("rejected")
 
 
@@ -187,16 +254,16 @@ class PatchableTable(ScreenedTable):
 
     def read(self) -> DataFrame:
         """Each entity's rows from the last write that holds any."""
-        layers = [self._rows_in([folder]) for folder in self.folders()]
+        layers = [self._rows_in([write]) for write in self._current()]
         return self._overlay(layers) if layers else empty_frame(self.spark, self.schema)
 
-    def patch(self, rows: DataFrame, fold_after: int = 20) -> None:
+    def patch(self, rows: DataFrame, label: str = "", fold_after: int = 20) -> None:
         """Make these the only rows of their entities. Now and then, all patches are folded in."""
         if self.appends() < fold_after:
-            self.append(rows)
+            self.append(rows, label)
         else:
             folded = self._overlay([self.read(), conform(rows, self.schema)])
-            self.replace(folded.unionByName(self.rejects(), allowMissingColumns=True))
+            self.replace(self._with_side_rows(folded, self._current()), label)
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         base, *patches = layers

@@ -1,35 +1,37 @@
 """Pairing rides with weather reports, whichever arrives first."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.analytics.demand import with_report_key
-from ridelake.functions.times import wall_clock
-from ridelake.operators.joins import lookup
-from ridelake.session import in_parallel
+from ridelake.functions.times import HOUR, time_slot
+from ridelake.operators.joins import around, lookup
+from ridelake.session import in_parallel, materialize
 from ridelake.sources.operational import Source
 from ridelake.sources.tables import Table
 from ridelake.streaming.batches import start_batches
 from ridelake.warehouse.weather import REPORT_KEY, usable_reports
 
-_KEY = {"zipcode": "string", "hour_start": "timestamp_ntz"}
+# Parquet skips data by integers but not by wall-clock times, so hours are also stored by number.
+_KEY = {"zipcode": "string", "hour_start": "timestamp_ntz", "hour": "bigint"}
 _RIDE = {"rideid": "bigint", **_KEY}
 _REPORT = {**_KEY, "weather_type": "string", "temp_k": "double"}
 
 
 class RideWeather:
-    """The rides that have met their report, and what has been seen of both, below one folder.
+    """The rides that have met their report, the reports, and the rides that wait, in one folder.
 
-    A batch pairs its rides with all reports, and its reports with the earlier rides. Of what was
-    seen before, it reads only the hours that the batch spans.
+    A batch pairs its rides with all reports, and its reports with the waiting rides. Every
+    ``fan_in`` batches, each table is merged in order of time and paired rides stop waiting. A batch
+    reads only the hours that it touches, so a late row costs one more range.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 8):
         self._checkpoint = f"{path}/checkpoint"
-        self._pairs = Table(spark, f"{path}/pairs", {**_RIDE, **_REPORT})
-        self._rides = Table(spark, f"{path}/seen_rides", _RIDE)
-        self._reports = Table(spark, f"{path}/seen_reports", _REPORT)
+        self._fan_in = fan_in
+        self.pairs = Table(spark, f"{path}/pairs", {**_RIDE, **_REPORT})
+        self.waiting = Table(spark, f"{path}/waiting_rides", _RIDE)
+        self.reports = Table(spark, f"{path}/seen_reports", _REPORT)
 
     def start(
         self, rides: DataFrame, weather_files: DataFrame, source: Source, every: str | None = None
@@ -40,37 +42,45 @@ class RideWeather:
         )
 
         def store_batch(batch: DataFrame, label: str) -> None:
-            started = with_report_key(batch.where("starttime IS NOT NULL"), source.reopened())
+            if not self.reports.has(label):
+                self._compact()
             reports = usable_reports(batch.where("rideid IS NULL").repartition("file_name"))
-            in_parallel(
+            placed = with_report_key(batch.where("starttime IS NOT NULL"), source.reopened())
+            hour = time_slot("hour_start", HOUR)
+            reports, placed = reports.withColumn("hour", hour), placed.withColumn("hour", hour)
+            started, _ = in_parallel(
                 source.spark,
-                lambda: self._rides.append(started.sortWithinPartitions("hour_start"), label),
-                lambda: self._reports.append(reports.sortWithinPartitions("hour_start"), label),
+                lambda: materialize(placed.select(*_RIDE).dropna()),
+                lambda: self.reports.append(reports.sortWithinPartitions("hour"), label),
             )
-            self._pairs.append(self._new_pairs(label), label)
+            self._pair(started, self.reports.labelled(label), label)
 
         return start_batches(arrivals, store_batch, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """Each paired ride once, with its report."""
-        return self._pairs.read()
+        return self.pairs.read().drop("hour")
 
-    def _new_pairs(self, label: str) -> DataFrame:
-        rides, earlier_rides = self._rides.split(label)
-        reports, earlier_reports = self._reports.split(label)
-        if not self._pairs.exists():
-            return _pair(rides, reports)
-        of_rides = _pair(rides, _during(earlier_reports, rides).unionByName(reports))
-        return of_rides.unionByName(_pair(_during(earlier_rides, reports), reports))
+    def _pair(self, rides: DataFrame, reports: DataFrame, label: str) -> None:
+        known = _during(self.reports.read(), rides)
+        released = _match(_during(self.waiting.read(), reports), reports)
+        self.pairs.append(_match(rides, known).unionByName(released), label)
+        unpaired = _match(rides, known, "left_anti")
+        self.waiting.append(unpaired.sortWithinPartitions("hour"), label)
 
+    def _compact(self) -> None:
+        def unpaired(rides: DataFrame) -> DataFrame:
+            return _match(rides, _during(self.reports.read(), rides), "left_anti")
 
-def _pair(rides: DataFrame, reports: DataFrame) -> DataFrame:
-    return lookup(rides, reports, REPORT_KEY, "inner", row_id="rideid")
+        self.waiting.compact("hour", "rideid", fan_in=self._fan_in, keep=unpaired)
+        self.reports.compact("hour", "zipcode", fan_in=self._fan_in)
+        self.pairs.compact("hour", "rideid", fan_in=self._fan_in)
+
+
+def _match(rides: DataFrame, reports: DataFrame, how: str = "inner") -> DataFrame:
+    return lookup(rides, reports, REPORT_KEY, how, row_id="rideid")
 
 
 def _during(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The earlier rows within the hours that the arrived rows span."""
-    first, last = arrived.agg(F.min("hour_start"), F.max("hour_start")).first()
-    if first is None:
-        return earlier.where("false")
-    return earlier.where(F.col("hour_start").between(wall_clock(first), wall_clock(last)))
+    """The earlier rows in and around the hours of the arrived rows."""
+    return earlier.where(around(arrived, "hour")("hour"))

@@ -3,13 +3,13 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from ridelake.session import build_session
 from ridelake.sources.database import Database
 from ridelake.sources.operational import Source
 from tests.odd_rows import odd_tables
-from tests.support import BROADCAST_LIMIT, setting
+from tests.support import BROADCAST_LIMIT, physical_plan, setting
 from tests.tables import small_network, write_tables
 
 
@@ -43,6 +43,23 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """The plan of everything that is written during a test, by folder."""
+    plans = {}
+
+    def recording(write: Callable) -> Callable:
+        def record(writer: DataFrameWriter, *path: str) -> None:
+            plans["".join(path)] = physical_plan(writer._df)
+            write(writer, *path)
+
+        return record
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
 @pytest.fixture
 def source_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
     """Build a source from a small network and the given tables."""
@@ -62,6 +79,8 @@ def database(spark: SparkSession, tmp_path: Path) -> Database:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

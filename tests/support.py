@@ -1,43 +1,44 @@
 """Helpers for comparing results."""
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.plain_sql import statement
+from ridelake.session import configured
 from ridelake.sources.schemas import INPUTS
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+# DuckDB's names for Spark's types.
+_TYPE_NAMES = {
+    "varchar": "string",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+    "list": "array",
+}
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: object) -> AbstractContextManager:
     """Change a session setting for a while."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
-def run_sql(data_dir: str, text: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB statement over a folder of input tables."""
+    return configured(spark, {name: value})
+
+
+def run_sql(data_dir: str, text: str) -> tuple[dict[str, str], list[tuple]]:
+    """The column types and rows of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:
         for name in INPUTS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         result = connection.sql(text)
-        return result.columns, result.fetchall()
+        types = [_TYPE_NAMES.get(kind.id, kind.id) for kind in result.types]
+        return dict(zip(result.columns, types)), result.fetchall()
 
 
 def sql_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
@@ -67,7 +68,8 @@ def assert_matches_sql(
 ) -> list:
     """The frame equals a statement's result but for the ``free`` columns. Returns its rows."""
     columns, expected = run_sql(data_dir, text)
-    assert [name for name in frame.columns if name not in free] == columns
+    types = [(name, re.match(r"\w+", kind)[0]) for name, kind in frame.dtypes if name not in free]
+    assert types == list(columns.items())
     rows = frame.collect()
     assert_same_rows(([row[name] for name in columns] for row in rows), expected)
     return rows
@@ -80,10 +82,19 @@ def physical_plan(frame: DataFrame) -> str:
 
 def files_read(frame: DataFrame) -> int:
     """How many files a frame that only scans and filters one table opens."""
+    return _scan_metric(frame, "numFiles")
+
+
+def rows_read(frame: DataFrame) -> int:
+    """How many rows such a frame decodes before it filters them."""
+    return _scan_metric(frame, "numOutputRows")
+
+
+def _scan_metric(frame: DataFrame, name: str) -> int:
     fresh = frame.select("*")
     fresh.collect()
     scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numFiles").value()
+    return scan.metrics().apply(name).value()
 
 
 def _plain(value: object) -> object:

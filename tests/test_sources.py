@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from ridelake.operators.joins import around
 from ridelake.plans.staging import stage_source
 from ridelake.session import work_folder
 from ridelake.sources.database import SETTING_PREFIX, Database
@@ -14,7 +15,7 @@ from ridelake.sources.files import read_files
 from ridelake.sources.operational import SchemaMismatch, Source
 from ridelake.sources.schemas import OPERATIONAL, primary_key
 from ridelake.sources.tables import PatchableTable, ScreenedTable, Table
-from tests.support import assert_same_rows, rows_of, setting
+from tests.support import assert_same_rows, files_read, rows_of, rows_read, setting
 from tests.tables import arrow_table, frame, ride, small_network, write_tables
 
 IDS = {"id": "bigint"}
@@ -24,6 +25,22 @@ def failing_ids(spark):
     return spark.range(0, 8, 1, 8).selectExpr("IF(id = 7, raise_error('disk on fire'), id) AS id")
 
 
+def test_over_many_batches_few_folders_stay_live_and_a_batch_reads_little(spark, tmp_path):
+    table, live = ScreenedTable(spark, str(tmp_path), IDS, kept=IDS), []
+    for batch in range(20):
+        rows = spark.range(batch * 40_000, (batch + 1) * 40_000, 1, 1)
+        table.compact("id", fan_in=3)
+        table.append(rows.selectExpr("id", "IF(id % 1000 = 0, 'round', NULL) AS reason"), f"b{batch}")
+        live.append(len(table.folders()))
+    assert max(live) == 6 and table.appends() == 20 and table.has("b0")
+    assert (table.read().distinct().count(), table.rejects().count()) == (799_200, 800)
+
+    recent_and_late = frame(spark, "id bigint", [(5,), *((799_500 + 2 * n,) for n in range(200))])
+    touched = table.read().where(around(recent_and_late, "id")("id"))
+    assert recent_and_late.subtract(touched).isEmpty()
+    assert rows_read(touched) <= 60_000 and files_read(touched) <= 12
+
+
 def test_table_shows_only_complete_writes_and_deletes_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path / "odd [name]"), IDS)
     assert table.read().dtypes == [("id", "bigint")] and table.highest("id") == 0
