@@ -5,7 +5,7 @@ WITH visits(stationid, instant, change) AS (
 ), balances AS (
     SELECT stationid, instant::DATE AS date,
            sum(change) OVER (PARTITION BY stationid, instant::DATE
-                             ORDER BY date_trunc('minute', instant))::BIGINT AS balance
+                             ORDER BY instant)::BIGINT AS balance
     FROM visits
     WHERE instant IS NOT NULL
 )

@@ -40,17 +40,29 @@ def daily_balance(source: Source) -> DataFrame:
 def stock_needs(source: Source) -> DataFrame:
     """The vehicles and free locks with which a station must begin a day to serve all its rides.
 
-    They are the lowest and highest point of the day's balance, taken minute by minute. Where
-    together they exceed the station's ``locks``, no stock lasts the day and it ``needs_visit``.
+    They are the lowest and highest point of the day's balance; only what happens at the same
+    instant cancels out. Where together they exceed the station's ``locks``, no stock lasts the day
+    and it ``needs_visit``. The balance is followed within each minute, and one row per minute
+    then meets per station and day.
     """
-    minutes = _daily_traffic(source, time_slot("at", MINUTE).alias("minute"))
-    balance = "sum(arrivals - departures) OVER (PARTITION BY stationid, date ORDER BY minute)"
+    instants = _daily_traffic(source, time_slot("at", MINUTE).alias("minute"), F.col("at"))
+    within = "sum(arrivals - departures) OVER (PARTITION BY stationid, date, minute ORDER BY at)"
+    minutes = (
+        instants.selectExpr("*", f"{within} AS level")
+        .groupBy("stationid", "date", "minute")
+        .agg(
+            F.expr("sum(arrivals - departures) AS net"),
+            F.min("level").alias("low"),
+            F.max("level").alias("high"),
+        )
+    )
+    opening = "sum(net) OVER (PARTITION BY stationid, date ORDER BY minute) - net"
     days = (
-        minutes.selectExpr("stationid", "date", f"{balance} AS balance")
+        minutes.selectExpr("*", f"{opening} AS opening")
         .groupBy("stationid", "date")
         .agg(
-            F.expr("greatest(-min(balance), 0) AS vehicles_needed"),
-            F.expr("greatest(max(balance), 0) AS free_locks_needed"),
+            F.expr("greatest(-min(opening + low), 0) AS vehicles_needed"),
+            F.expr("greatest(max(opening + high), 0) AS free_locks_needed"),
         )
     )
     sized = lookup(days, _lock_counts(source), "stationid", row_id="date")

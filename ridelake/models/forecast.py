@@ -1,6 +1,6 @@
 """Forecasting the daily number of ride starts per postcode."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,6 @@ from ridelake.sources.links import with_station
 from ridelake.sources.operational import Source
 from ridelake.warehouse.locks import clean_zipcode
 
-# The network's course is learnt from three years, and each postcode's part in it from the last.
-_COURSE_DAYS = 3 * 364
-_LEVEL_DAYS = 364
-
 # Growth, the weekend and two harmonics of the seasons, over the years since the first forecast day.
 _TERMS = {
     "growth": "years",
@@ -26,8 +22,6 @@ _TERMS = {
     "half_year_sin": "sin(4 * pi() * years)",
     "half_year_cos": "cos(4 * pi() * years)",
 }
-# A launch inside the learning period looks like explosive growth, which must not be carried on.
-_MAX_YEARLY_GROWTH = 0.5
 
 
 def daily_starts(source: Source) -> DataFrame:
@@ -40,27 +34,31 @@ def daily_starts(source: Source) -> DataFrame:
     )
 
 
-def forecast_demand(source: Source, first_day: date, last_day: date) -> DataFrame:
+def forecast_demand(
+    source: Source, first_day: date, last_day: date, half_life: float = 1.0, ridge: float = 0.01
+) -> DataFrame:
     """``forecast_rides`` beside ``actual_rides`` for each known postcode and day of a period.
 
     One postcode has too few rides a day to show its own seasons. So one curve is fitted to the
-    whole network, and each postcode scales it, for working days and weekends apart. Only rides
-    before ``first_day`` are learnt from.
+    whole network, and each postcode scales it, for working days and weekends apart.
+
+    Every ride before ``first_day`` is learnt from, with a weight that halves every ``half_life``
+    years back. ``ridge`` draws the curve towards a flat one, which matters for a short history.
     """
     daily = materialize(daily_starts(source))
-    history = daily.where(F.col("date") < first_day)
-    course = _network_course(history, first_day, last_day)
-    recent = F.col("date") >= first_day - timedelta(days=_LEVEL_DAYS)
+    recency = F.pow(2, F.datediff("date", F.lit(first_day)) / (365.25 * half_life))
+    history = daily.where(F.col("date") < first_day).withColumn("weight", recency * F.col("rides"))
+    course = _network_course(history, first_day, last_day, ridge)
 
     levels = history.groupBy("zipcode").agg(
-        F.sum(F.when(recent & is_weekend("date"), F.col("rides"))).alias("weekend_rides"),
-        F.sum(F.when(recent & ~is_weekend("date"), F.col("rides"))).alias("working_rides"),
+        F.sum(F.when(is_weekend("date"), F.col("weight"))).alias("weekend_rides"),
+        F.sum(F.when(~is_weekend("date"), F.col("weight"))).alias("working_rides"),
     )
-    basis = course.where(recent & (F.col("date") < first_day)).groupBy("weekend")
+    basis = course.where(F.col("date") < first_day).groupBy("weekend")
     shares = (
         course.where(F.col("date") >= first_day)
-        .join(basis.agg(F.sum("demand").alias("recent_demand")), "weekend")
-        .selectExpr("date", "weekend", "demand / recent_demand AS share")
+        .join(basis.agg(F.sum(recency * F.col("demand")).alias("past_demand")), "weekend")
+        .selectExpr("date", "weekend", "try_divide(demand, past_demand) AS share")
     )
     grid = levels.withColumn("date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     return (
@@ -70,23 +68,27 @@ def forecast_demand(source: Source, first_day: date, last_day: date) -> DataFram
             "zipcode",
             "date",
             "coalesce(rides, 0) AS actual_rides",
-            "share * coalesce(IF(weekend, weekend_rides, working_rides), 0) AS forecast_rides",
+            "coalesce(share * IF(weekend, weekend_rides, working_rides), 0) AS forecast_rides",
         )
     )
 
 
-def _network_course(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The network's relative ``demand`` on each day of the learning and forecast periods."""
-    offsets = history.sparkSession.range(-_COURSE_DAYS, (last_day - first_day).days + 1, 1, 1)
-    days = (
-        offsets.selectExpr(f"DATE '{first_day}' + int(id) AS date", "id / 365.25D AS years")
+def _network_course(history: DataFrame, first_day: date, last_day: date, ridge: float) -> DataFrame:
+    """The network's relative ``demand`` on each day with rides and each day of the forecast.
+
+    A day counts by its rides, so the thin days before a launch do not pass for steep growth.
+    """
+    totals = history.groupBy("date").agg(
+        F.ln(F.sum("rides")).alias("log_rides"), F.sum("weight").alias("weight")
+    )
+    offsets = history.sparkSession.range(0, (last_day - first_day).days + 1, 1, 1)
+    coming = offsets.selectExpr(f"DATE '{first_day}' + int(id) AS date")
+    days = materialize(
+        totals.unionByName(coming, allowMissingColumns=True)
+        .withColumn("years", F.datediff("date", F.lit(first_day)) / 365.25)
         .withColumn("weekend", is_weekend("date"))
         .selectExpr("*", *(f"{formula} AS {term}" for term, formula in _TERMS.items()))
     )
-    totals = history.groupBy("date").agg(F.ln(F.sum("rides")).alias("log_rides"))
-    slopes = least_squares(days.join(totals, "date"), list(_TERMS), "log_rides").slopes
-    slopes["growth"] = max(-_MAX_YEARLY_GROWTH, min(_MAX_YEARLY_GROWTH, slopes["growth"]))
-    log_demand = " + ".join(f"{slope}D * {term}" for term, slope in slopes.items())
-    # A few weeks of history cannot pin down the seasons, so the curve is held within limits.
-    demand = f"exp(least(greatest({log_demand}, -2), 2)) AS demand"
-    return days.selectExpr("date", "weekend", demand)
+    fit = least_squares(days.where("weight > 0"), list(_TERMS), "log_rides", "weight", ridge)
+    log_demand = " + ".join(f"{slope}D * {term}" for term, slope in fit.slopes.items())
+    return days.selectExpr("date", "weekend", f"exp({log_demand}) AS demand")

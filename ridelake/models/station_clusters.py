@@ -10,6 +10,7 @@ from ridelake.sources.links import with_station
 from ridelake.sources.operational import Source
 
 _HOURS = range(24)
+_MOST_STEPS = 1000
 
 
 def arrival_profiles(source: Source, min_arrivals: int) -> DataFrame:
@@ -30,8 +31,11 @@ def cluster_stations(source: Source, clusters: int = 3, min_arrivals: int = 50)
     clusters = len(profiles.select("profile").distinct().take(clusters))
     if clusters > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=clusters, predictionCol="cluster", initSteps=5, maxIter=100, tol=0, seed=1)
-        members = materialize(model.fit(vectors).transform(vectors).drop("features"))
+        method = KMeans(k=clusters, predictionCol="cluster", initSteps=5, tol=1e-12, seed=1)
+        model = method.setMaxIter(_MOST_STEPS).fit(vectors)
+        if model.summary.numIter == _MOST_STEPS:
+            raise RuntimeError(f"The clusters have not settled after {_MOST_STEPS} steps")
+        members = materialize(model.transform(vectors).drop("features"))
     else:
         members = profiles.withColumn("cluster", F.lit(0))
     means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)

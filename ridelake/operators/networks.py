@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import KeyedRows, lookup
-from ridelake.operators.keys import first_per_key, last_per_key
+from ridelake.operators.keys import first_per_key, last_per_key, union_all
 from ridelake.session import materialize
 
 _RANK_STEPS_PER_WRITE = 6
 _RANK_MOMENTUM = 0.2
-# Communities are final once at most this share of the nodes would still gain from moving.
-_UNSETTLED_SHARE = 0.02
+# A gain below this share of a node's strength is rounding error.
+_ROUNDING = 1e-12
 _BOTH_WAYS = "stack(2, src, dst, dst, src) AS (src, dst)"
 
 
@@ -131,7 +131,7 @@ def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def communities(
-    regions: DataFrame, edges: DataFrame, resolution: float = 1.0, max_sweeps: int = 30
+    regions: DataFrame, edges: DataFrame, resolution: float = 1.0, max_sweeps: int = 1000
 ) -> DataFrame:
     """Each node's ``community``, named by its lowest node, and that community's ``size``.
 
@@ -140,6 +140,9 @@ def communities(
     Clark, "Detecting network communities by propagating labels under constraints", 2009). It is
     measured within each region, so communities do not coarsen as far-away regions are added. A
     higher ``resolution`` gives smaller communities.
+
+    A region is final, and leaves the sweeps, once none of its nodes would gain by moving. If one
+    has not settled after ``max_sweeps``, that is an error.
     """
     links = materialize(_links_within(regions, edges))
     strengths = links.groupBy("src", "region").agg(F.sum("weight").alias("strength"))
@@ -147,17 +150,23 @@ def communities(
     state = materialize(
         lookup(strengths, totals, "region", row_id="src").selectExpr(
             "src AS node",
+            "region",
             "src AS label",
             "strength",
             f"{resolution}D * strength / greatest(region_strength, 1) AS pull",
         )
     )
     neighbours = KeyedRows(links.drop("region"), "dst", row_id="src")
+    final = []
     for sweep in range(max_sweeps):
-        state = materialize(_move_nodes(state, neighbours, sweep))
-        if (state.selectExpr("avg(int(unsettled))").first()[0] or 0) <= _UNSETTLED_SHARE:
-            break
-    return _named_by_lowest(state, "community")
+        moved = materialize(_move_nodes(state, neighbours, sweep))
+        open_regions = moved.where("unsettled").select("region").distinct()
+        by_region = KeyedRows(moved, "region", row_id="node")
+        final.append(by_region.join(open_regions, "left_anti"))
+        if open_regions.isEmpty():
+            return _named_by_lowest(materialize(union_all(final)), "community")
+        state = materialize(by_region.join(open_regions, "left_semi"))
+    raise RuntimeError(f"The communities have not settled after {max_sweeps} sweeps")
 
 
 def _links_within(regions: DataFrame, edges: DataFrame) -> DataFrame:
@@ -180,10 +189,11 @@ def _move_nodes(state: DataFrame, neighbours: KeyedRows, sweep: int) -> DataFram
     volumes = state.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("volume"))
     options = lookup(ties, volumes, "option", row_id="node")
     options = lookup(options, state.drop("unsettled"), "node", row_id="option", origin=ties)
-    gain = "weight - pull * (volume - IF(option = label, strength, 0))"
+    gain = f"weight - pull * volume + IF(option = label, (pull + {_ROUNDING}) * strength, 0)"
     best = last_per_key(options, ["node"], [gain, "option = label", "option"])
     return best.selectExpr(
         "node",
+        "region",
         f"IF(pmod(xxhash64({sweep}, node), 3) = 0, label, option) AS label",
         "strength",
         "pull",

@@ -1,6 +1,6 @@
-"""Ordinary least squares from one aggregation."""
+"""Least squares from one aggregation."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -20,24 +20,36 @@ class LinearFit(NamedTuple):
     unique: bool
 
 
-def least_squares(rows: DataFrame, features: Sequence[str], outcome: str) -> LinearFit:
+def least_squares(
+    rows: DataFrame, features: Sequence[str], outcome: str, weight: str = "1", ridge: float = 0
+) -> LinearFit:
     """Fit ``outcome`` on the non-null ``features`` and an intercept.
 
+    Rows count by the SQL expression ``weight``. The weighted mean squared error is minimised,
+    plus ``ridge`` times the sum of the squared slopes.
+
     The cluster reduces the rows to their means and covariances; only those are solved locally.
     """
     names = [*features, outcome]
     pairs = list(combinations_with_replacement(names, 2))
-    observations, means, moments = rows.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg(double({name}))' for name in names)})",
-        f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})",
-    ).first()
-    if not observations:
+    first = rows.selectExpr(*(f"double({name})" for name in names)).first()
+    if first is None:
         return LinearFit(0.0, dict.fromkeys(features, 0.0), 0, unique=False)
+    # Measured from one of the rows, large values keep their precision and constants vanish.
+    offset = {name: f"({name} - double('{value!r}'))" for name, value in zip(names, first)}
 
+    def averages(terms: Iterable[str]) -> str:
+        return f"array({', '.join(f'sum(({weight}) * {t}) / sum({weight})' for t in terms)})"
+
+    observations, shifts, products = rows.selectExpr(
+        "count(*)",
+        averages(offset.values()),
+        averages(f"{offset[a]} * {offset[b]}" for a, b in pairs),
+    ).first()
+    means = np.add(first, shifts)
     upper = np.zeros((len(names), len(names)))
-    upper[np.triu_indices(len(names))] = moments
-    covariance = upper + np.triu(upper, 1).T
+    upper[np.triu_indices(len(names))] = products
+    covariance = upper + np.triu(upper, 1).T - np.outer(shifts, shifts) + ridge * np.eye(len(names))
     spread = np.sqrt(covariance.diagonal()[:-1])
     scale = np.where(spread > 0, spread, 1.0)
     correlation = covariance[:-1, :-1] / np.outer(scale, scale)
