@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.analytics.trips import with_seconds
-from ridelake.functions.times import HOUR, elapsed, time_slot
+from ridelake.functions.times import elapsed
 from ridelake.operators.intervals import daily_peaks, overlapping_pairs
 from ridelake.operators.joins import lookup
 from ridelake.operators.ordered import with_previous, with_rank
@@ -23,8 +23,8 @@ def consecutive_rides(source: Source) -> DataFrame:
         with_stations(rides, source, how="left"),
         "vehicleid",
         order=["starttime", "rideid"],
-        block=time_slot("starttime", HOUR),
         carry=["rideid", "end_stationid", "endtime"],
+        origin=rides,
     )
 
 

@@ -10,19 +10,25 @@ from ridelake.operators.joins import KeyedRows
 def disjoint_spans(versions: DataFrame, key: str, start: str, end: str, priority: str) -> DataFrame:
     """Add ``valid_from`` and ``valid_to``, the dates on which no lower ``priority`` also holds.
 
-    A range join to the result finds at most one version, so the many rows that probe it need no
-    regrouping. Ends are inclusive and a null end is open. A key's versions must join up, each
-    touching an earlier one. A version that sticks out on both sides comes back as two rows.
+    Each key's time line is cut at all starts and ends, and a version comes back once for every
+    piece that it wins. A range join to the result therefore finds at most one row. Ends are
+    inclusive and a null end is open. A key has few versions, such as one per day and tariff.
     """
-    closed = f"coalesce({end}, DATE '9999-12-31')"
-    earlier = Window.partitionBy(key).orderBy(priority).rowsBetween(Window.unboundedPreceding, -1)
-    taken = versions.where(f"{start} <= {closed}").withColumns(
-        {"_from": F.min(start).over(earlier), "_to": F.max(F.expr(closed)).over(earlier)}
+    version = f"""struct({priority} AS priority, {start} AS opens,
+                         coalesce({end}, DATE '9999-12-31') + 1 AS stops, struct(*) AS row)"""
+    lines = (
+        versions.selectExpr(key, f"{version} AS version")
+        .where("version.opens < version.stops")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("version")).alias("ranked"))
+        .selectExpr("ranked", "sort_array(array_union(ranked.opens, ranked.stops)) AS cuts")
     )
-    before = f"struct({start} AS valid_from, least({closed}, _from - 1) AS valid_to)"
-    after = f"struct(greatest({start}, _to + 1) AS valid_from, {closed} AS valid_to)"
-    spans = taken.selectExpr("*", f"inline(array(IF(_from IS NULL, NULL, {before}), {after}))")
-    return spans.where("valid_from <= valid_to").drop("_from", "_to")
+    pieces = """transform(slice(cuts, 2, size(cuts)), (stop, at) -> struct(
+        get(filter(ranked, v -> v.opens < stop AND stop <= v.stops), 0).row AS row,
+        cuts[at] AS valid_from,
+        stop - 1 AS valid_to))"""
+    won = lines.selectExpr(f"inline({pieces})").where("row IS NOT NULL")
+    return won.select("row.*", "valid_from", "valid_to")
 
 
 def merge_spans(

@@ -1,25 +1,36 @@
 """Exact order statistics that never sort all rows of one key in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.joins import lookup
+from ridelake.operators.joins import key_sample, lookup
+from ridelake.session import materialize
 
-# Ranking sorts blocks of 2**12 neighbouring values apart from each other.
+# Ranks and medians sort blocks of 2**12 neighbouring values apart from each other.
 _RANK_BLOCK_BITS = 12
+# Ranges are hashed to partitions, so it takes many each to fill those evenly.
+_RANGES_PER_PARTITION = 32
+_MOST_RANGES = 8192
 
 
 def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], block: Column, carry: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    carry: Sequence[str],
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous``, a struct of the ``carry`` columns of the key's preceding row.
 
-    ``block`` must not fall as ``order`` rises, as the hour of a time does not. Rows first look
-    back within their block. Then only each block's first and last row meet per key.
+    The last ``order`` column tells rows apart. Rows are cut into ranges of even size, however
+    crowded a key or a moment is, and first look back within their range. Then only each range's
+    first and last row meet per key. ``origin`` is a cheaper frame from which to draw the cuts.
     """
     carried = F.struct(*carry)
+    block = _even_range(rows if origin is None else origin, [key, *order])
     in_block = Window.partitionBy(key, "_block").orderBy(*order)
     local = rows.withColumn("_block", block).withColumns(
         {"previous": F.lag(carried).over(in_block), "_next": F.lead(F.lit(True)).over(in_block)}
@@ -31,20 +42,56 @@ def with_previous(
     return linked.drop("_block", "_next")
 
 
+def _even_range(rows: DataFrame, order: Sequence[str]) -> Column:
+    """The number of randomly drawn rows that come before a row, found by binary search."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = key_sample(rows, order[-1]).orderBy(F.hash(order[-1]))
+    spelled = sample.select(*(F.hex(F.col(name).cast("string")) for name in order)).dropna()
+    drawn = spelled.take(min(_RANGES_PER_PARTITION * partitions, _MOST_RANGES))
+    if not drawn:
+        return F.lit(0)
+    literals = ("struct(" + ", ".join(f"string(X'{cell}')" for cell in row) + ")" for row in drawn)
+    kind = rows.select(*order).schema.simpleString()
+    cuts = f"sort_array(CAST(array({', '.join(literals)}) AS array<{kind}>))"
+    steps = ", ".join(str(2**power) for power in reversed(range(len(drawn).bit_length())))
+    passed = f"get({cuts}, at + step - 1) <= struct({', '.join(order)})"
+    return F.expr(f"aggregate(array({steps}), 0, (at, step) -> IF({passed}, at + step, at))")
+
+
+def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Store the rows with their place in an order, from 1.
+
+    They are numbered within sorted ranges; only the sizes of those ranges are collected.
+    """
+    tags = ["spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"]
+    ordered = materialize(rows.orderBy(*order).selectExpr("*", *tags))
+    sizes = dict(ordered.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
+    # The low 33 bits count the rows of a task.
+    place = f"array({', '.join(map(str, starts))})[_range] + _serial % {2**33}"
+    return ordered.withColumn(name, F.expr(place)).drop("_range", "_serial")
+
+
 def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key: ``row_count`` and the ``lower_middle`` and ``upper_middle`` of a non-null value.
+    """Per key: ``row_count`` and the ``lower_middle`` and ``upper_middle`` of a non-null integer.
 
-    Equal values are counted before the shuffle, so a key costs its number of different values.
+    Values are counted, and then blocks of values. Only a key's block totals meet in one task, and
+    only the one or two blocks in its middle are sorted.
     """
-    per_key = Window.partitionBy(*keys)
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    cumulative = histogram.withColumns(
-        {"_upto": F.sum("_rows").over(per_key.orderBy(value)), "_all": F.sum("_rows").over(per_key)}
+    counts = rows.groupBy(F.struct(*keys).alias("_key"), value).agg(F.count("*").alias("_rows"))
+    counts = materialize(counts.withColumn("_block", F.shiftright(value, _RANK_BLOCK_BITS)))
+    blocks = counts.groupBy("_key", "_block").agg(F.sum("_rows").alias("_rows"))
+    middles = (
+        blocks.withColumn("_offset", _rows_above("_block", "_key"))
+        .withColumn("_all", F.sum("_rows").over(Window.partitionBy("_key")))
+        .where("2 * _offset <= _all AND _all <= 2 * (_offset + _rows)")
     )
-    return cumulative.groupBy(*keys).agg(
-        F.expr("sum(_rows) AS row_count"),
-        F.expr(f"min({value}) FILTER (WHERE 2 * _upto >= _all) AS lower_middle"),
-        F.expr(f"min({value}) FILTER (WHERE 2 * _upto > _all) AS upper_middle"),
+    central = counts.join(middles.drop("_rows"), ["_key", "_block"])
+    placed = central.withColumn("_above", F.col("_offset") + _rows_above(value, "_key", "_block"))
+    return placed.groupBy(*(F.col(f"_key.{key}").alias(key) for key in keys)).agg(
+        F.max("_all").alias("row_count"),
+        F.expr(f"min({value}) FILTER (WHERE 2 * _above <= _all) AS lower_middle"),
+        F.expr(f"min({value}) FILTER (WHERE 2 * _above < _all) AS upper_middle"),
     )
 
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import HOUR, MINUTE, time_slot
+from ridelake.functions.times import MINUTE
 from ridelake.operators import intervals, keys, ordered
 from ridelake.operators.joins import lookup, unseen
 from ridelake.operators.regression import least_squares
@@ -107,8 +107,8 @@ def test_surrogate_keys_are_unique_rising_and_independent_of_partitioning(spark)
 
 
 def test_previous_row_is_found_across_blocks(spark, spans):
-    rows, block = frame(spark, SPAN_COLUMNS, spans), time_slot("start", 3 * HOUR)
-    linked = ordered.with_previous(rows, "key", ["start", "id"], block, ["id"])
+    rows = frame(spark, SPAN_COLUMNS, spans)
+    linked = ordered.with_previous(rows, "key", ["start", "id"], ["id"])
     expected = []
     for group in by_key(spans).values():
         ids = [row[0] for row in sorted(group, key=lambda row: (row[2], row[0]))]
@@ -116,6 +116,15 @@ def test_previous_row_is_found_across_blocks(spark, spans):
     assert_same_rows(linked.select("id", "previous.id").collect(), expected)
 
 
+def test_rows_of_one_key_and_instant_look_back_in_all_tasks(spark):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 9 = 0, id, -1) AS key", "0 AS start")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        linked = ordered.with_previous(rows, "key", ["start", "id"], ["id"])
+        tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
+    assert sum(size for _, size in tasks) == 53_332
+    assert max(size for _, size in tasks) < 2 * 60_000 / 8
+
+
 def test_middle_values_and_ranks(spark, rng):
     values = [
         (n, rng.choice([None, 1, rng.randrange(40)]), rng.choice([0, rng.randrange(-9000, 30_000)]))
@@ -140,7 +149,8 @@ def test_disjoint_spans_give_each_day_its_first_version(spark, rng):
     for key in range(60):
         changes = sorted(rng.choices(days, k=rng.randrange(4))) + [None]
         first = [(rng.choice(days), changes[0]) for _ in range(3)]
-        versions += [(n, key, *span) for n, span in enumerate([*first, *zip(changes, changes[1:])])]
+        spans = [*first, *zip(changes, changes[1:]), sorted(rng.sample(days, 2))]
+        versions += [(n, key, *span) for n, span in enumerate(rng.sample(spans, len(spans) - 1))]
     rows = frame(spark, "priority int, key int, start date, end date", versions)
     result = intervals.disjoint_spans(rows, "key", "start", "end", "priority").collect()
 
