@@ -9,9 +9,10 @@ from ridelake.functions.times import wall_clock
 from ridelake.session import in_parallel
 from ridelake.sources.files import read_files
 from ridelake.sources.operational import Source
-from ridelake.warehouse.clients import load_clients
+from ridelake.warehouse.clients import as_of, load_clients, rebuild_clients
 from ridelake.warehouse.dates import load_dates
 from ridelake.warehouse.facts import load_facts
+from ridelake.warehouse.late import ClientChanges, restate_facts
 from ridelake.warehouse.locks import load_locks
 from ridelake.warehouse.store import Warehouse
 from ridelake.warehouse.weather import ingest_weather, load_weather_classes
@@ -24,10 +25,11 @@ def load_dimensions(
     run_date: date,
     whole_days: bool = False,
     calendar_until: date | None = None,
+    run_id: str = "",
 ) -> None:
     """Bring the four dimensions and the weather reports up to date, side by side."""
     steps = [
-        lambda: load_clients(warehouse.dim_clients, source, run_date),
+        lambda: load_clients(warehouse.dim_clients, source, run_date, label=run_id),
         lambda: load_dates(warehouse.dim_date, source["rides"], whole_days, calendar_until),
         lambda: load_locks(warehouse.dim_locks, source),
         lambda: load_weather_classes(warehouse.dim_weather),
@@ -43,6 +45,7 @@ def load_warehouse(
     target: str,
     run_date: date,
     *,
+    run_id: str = "",
     reset: bool = False,
     rides_before: date | None = None,
     whole_days: bool = False,
@@ -57,6 +60,8 @@ def load_warehouse(
     Args:
         weather_files: a folder of reports, or a frame of their ``file_name`` and ``body``.
         run_date: the date of the client changes that this run finds.
+        run_id: a name for this run. Repeated under it, even after later runs, it merges no
+            clients and loads no facts again.
         reset: empty the warehouse first.
         rides_before: leave the rides from this day on for a later run.
         whole_days: give the calendar the last day with a ride in any case.
@@ -68,9 +73,59 @@ def load_warehouse(
     warehouse = Warehouse(source.spark, target)
     if reset:
         warehouse.reset()
-    load_dimensions(warehouse, source, weather_files, run_date, whole_days, calendar_until)
+    load_dimensions(warehouse, source, weather_files, run_date, whole_days, calendar_until, run_id)
     if rides_before is not None:
         earlier = source["rides"].where(F.col("starttime") < wall_clock(rides_before))
         source = source.replace(rides=earlier)
-    load_facts(warehouse, source, null_unknown_distance)
+    load_facts(warehouse, source, null_unknown_distance, label=run_id)
     return warehouse
+
+
+def load_and_refresh(
+    source: Source, weather_files: DataFrame | str | None, target: str, run_date: date
+) -> Warehouse:
+    """Load the rides before ``run_date``, then merge that day's riders and offer all rides.
+
+    Each step is labelled, so after a stop the same call skips the finished ones.
+    """
+    first, second = f"before-{run_date}", f"from-{run_date}"
+    warehouse = load_warehouse(
+        source, weather_files, target, run_date, run_id=first, rides_before=run_date
+    )
+    load_clients(warehouse.dim_clients, as_of(source, run_date), run_date, label=second)
+    load_facts(warehouse, source, label=second)
+    return warehouse
+
+
+def load_with_history(
+    warehouse: Warehouse, source: Source, weather_files: DataFrame | None, run_id: str
+) -> None:
+    """Make a first load whose clients have every version that the known changes give them."""
+    in_parallel(
+        warehouse.spark,
+        lambda: rebuild_clients(warehouse.dim_clients, source, run_id),
+        lambda: ClientChanges(warehouse).record(source["rider_updates"], run_id),
+    )
+    # The clients are stored under this run's label already, so they are not merged again.
+    load_warehouse(source, weather_files, warehouse.path, date.max, run_id=run_id)
+
+
+def deliver_late(
+    warehouse: Warehouse,
+    source: Source,
+    updates: DataFrame | None,
+    weather_files: DataFrame | None,
+    run_id: str,
+) -> None:
+    """Take in late rider changes and weather reports, restate the facts and retry skipped rides.
+
+    After a stop, the same ``run_id`` resumes. The same data under a new one changes nothing.
+    """
+    if updates is not None:
+        ClientChanges(warehouse).apply(updates, source, f"late-{run_id}")
+    if weather_files is not None:
+        ingest_weather(warehouse.weather_reports, weather_files)
+    restate_facts(warehouse, source, f"restate-{run_id}")
+    skipped = warehouse.fact_rides.rejects().selectExpr("ride_sk AS rideid")
+    retried = source.replace(rides=source["rides"].join(skipped, "rideid", "left_semi"))
+    load_facts(warehouse, retried, label=f"retry-{run_id}")

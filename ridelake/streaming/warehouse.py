@@ -3,30 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.operators.joins import lookup
-from ridelake.session import materialize
 from ridelake.sources.operational import Source
-from ridelake.sources.schemas import FEEDS
-from ridelake.sources.tables import Table
 from ridelake.streaming.batches import start_batches
-from ridelake.warehouse import clients
 from ridelake.warehouse.facts import load_facts
+from ridelake.warehouse.late import ClientChanges
 from ridelake.warehouse.store import Warehouse
 
 
 def start_fact_load(
-    rides: DataFrame, source: Source, warehouse: Warehouse, every: str | None = None
+    rides: DataFrame,
+    source: Source,
+    warehouse: Warehouse,
+    every: str | None = None,
+    fan_in: int = 8,
 ) -> StreamingQuery:
     """Load arriving rides against the dimensions as they are stored at that moment.
 
-    Each batch is an ordinary fact load, which skips stored rides and so can be replayed. Load the
-    calendar ahead of time, or the rides of new days are set aside until a batch load retries them.
+    Each batch is a labelled fact load, so a replay stores nothing. Every ``fan_in`` batches are
+    merged in order of ride, and a batch reads only the ranges of its own ids. Load the calendar
+    ahead of time, or the rides of new days are set aside until a batch load retries them.
     """
+    facts, generation = warehouse.fact_rides, warehouse.fact_rides.generation()
 
-    def store_batch(batch: DataFrame, _label: str) -> None:
-        load_facts(warehouse, source.reopened().replace(rides=batch))
+    def store_batch(batch: DataFrame, batch_label: str) -> None:
+        label = f"rides{generation}-{batch_label}"
+        if not facts.has(label):
+            facts.compact("ride_sk", fan_in=fan_in)
+            load_facts(warehouse, source.reopened().replace(rides=batch), label=label)
 
-    return start_batches(rides, store_batch, _stream_folder(warehouse, "facts"), every)
+    return start_batches(rides, store_batch, warehouse.stream_folder("facts"), every)
 
 
 def start_client_versions(
@@ -34,39 +39,14 @@ def start_client_versions(
 ) -> StreamingQuery:
     """Apply arriving rider changes to a client dimension that was loaded from ``source``.
 
-    Changes are logged, and the history of each rider in a batch is replayed from that log. So a
-    late change takes its place in time, and a repeated one has no effect. A late change can also
-    remove a version; facts that were already loaded against it then have to be loaded anew.
+    A late change takes its place in time, and a repeated one has no effect. Riders and their
+    subscriptions are looked up anew for each batch. Stored facts keep a valid client throughout;
+    ``late.restate_facts`` moves them to the version that a late change has put on their day.
     """
-    folder = _stream_folder(warehouse, "clients")
-    log = Table(warehouse.spark, f"{folder}/changes", FEEDS["rider_updates"])
-    tariffs = materialize(clients.client_tariffs(source))
+    changes, generation = ClientChanges(warehouse), warehouse.fact_rides.generation()
 
     def store_batch(batch: DataFrame, label: str) -> None:
-        log.append(clients.daily_changes(batch), label)
-        users = batch.select("userid").distinct()
-        changes = lookup(log.read(), users, "userid", "left_semi", row_id="updateid")
-        versions = clients.rider_versions(_of(users, source["riders"], "userid"), changes)
-        replayed = clients.client_rows(versions, _of(users, tariffs, "clientid"))
-        warehouse.dim_clients.patch(_with_keys(replayed, users, warehouse.dim_clients))
+        changes.apply(batch, source.reopened(), f"changes{generation}-{label}")
 
-    return start_batches(updates, store_batch, f"{folder}/checkpoint", every)
-
-
-def _stream_folder(warehouse: Warehouse, stream: str) -> str:
-    """Where a stream keeps its progress. After a reset of the warehouse, it starts afresh."""
-    return f"{warehouse.path}/streams/{stream}-{warehouse.fact_rides.generation()}"
-
-
-def _of(users: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Only the users' rows, so that what follows shuffles no more than a batch touches."""
-    return rows.join(users.toDF(key), key, "left_semi")
-
-
-def _with_keys(replayed: DataFrame, users: DataFrame, dim_clients: Table) -> DataFrame:
-    """Key the users' replayed rows. A version that is already stored keeps its key."""
-    # Later versions are known by their start, as a late change can renumber them.
-    identity = "struct(subscription_type, IF(scd_version > 1, scd_start, NULL)) AS identity"
-    known = _of(users, dim_clients.read(), "clientid").selectExpr("clientid", identity, "client_sk")
-    matched = replayed.selectExpr("*", identity).join(known, ["clientid", "identity"], "left")
-    return clients.with_client_keys(matched, after=dim_clients.highest("client_sk"))
+    checkpoint = f"{warehouse.stream_folder('clients')}/checkpoint"
+    return start_batches(updates, store_batch, checkpoint, every)

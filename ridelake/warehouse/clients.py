@@ -8,7 +8,7 @@ the older one wins.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.text import postal_address
@@ -17,7 +17,7 @@ from ridelake.operators.intervals import disjoint_spans
 from ridelake.operators.joins import lookup
 from ridelake.operators.keys import last_per_key, with_surrogate_keys
 from ridelake.sources.operational import Source
-from ridelake.sources.schemas import RIDER_DETAILS
+from ridelake.sources.schemas import RIDER_DETAILS, literal_frame
 from ridelake.sources.tables import PatchableTable, ScreenedTable, Table
 
 # The end date of a version that still holds.
@@ -86,16 +86,36 @@ def with_client_keys(rows: DataFrame, after: int = 0) -> DataFrame:
     return with_surrogate_keys(rows, "client_sk", "clientid", order, after)
 
 
+def changed_clients(source: Source, day: date) -> DataFrame:
+    """The ``clientid`` of the riders whose first version a merge on this day would close."""
+    changes = latest_changes(source["rider_updates"].where(F.col("changed_at") < wall_clock(day)))
+    watched = f"struct({', '.join(TRACKED)})"
+    before = client_details(source["riders"]).selectExpr("clientid", f"{watched} AS before")
+    after = client_details(changes).selectExpr("clientid", f"{watched} AS after")
+    return before.join(after, "clientid").where("before != after").select("clientid")
+
+
 def load_clients(
-    dim_clients: ScreenedTable, source: Source, run_date: date, tracked: Sequence[str] = TRACKED
+    dim_clients: ScreenedTable,
+    source: Source,
+    run_date: date,
+    tracked: Sequence[str] = TRACKED,
+    *,
+    label: str = "",
+    tariffs: DataFrame | None = None,
 ) -> None:
     """Merge the source's riders into the dimension.
 
     An unknown client gets version 1. A client whose ``tracked`` details have changed has their
     active rows closed on ``run_date`` and gets the next version from that day. Nothing else
     changes a stored client. Rows for which no start date can be found are set aside.
+
+    A merge with a ``label`` is made once. ``tariffs`` are the source's, if they are at hand.
     """
-    snapshot = client_details(source["riders"]).join(client_tariffs(source), "clientid")
+    if dim_clients.has(label):
+        return
+    tariffs = client_tariffs(source) if tariffs is None else tariffs
+    snapshot = client_details(source["riders"]).join(tariffs, "clientid")
     rows = snapshot.selectExpr(
         "* EXCEPT (first_day)",
         "first_day AS scd_start",
@@ -106,7 +126,7 @@ def load_clients(
     )
     if dim_clients.exists():
         rows = _merge(dim_clients.read(), rows, run_date, tracked)
-    dim_clients.replace(with_client_keys(rows, after=dim_clients.highest("client_sk")))
+    dim_clients.replace(with_client_keys(rows, after=dim_clients.highest("client_sk")), label)
 
 
 def _merge(
@@ -173,9 +193,9 @@ def replayed_clients(source: Source) -> DataFrame:
     return client_rows(versions, client_tariffs(source))
 
 
-def rebuild_clients(dim_clients: Table, source: Source) -> None:
+def rebuild_clients(dim_clients: Table, source: Source, label: str = "") -> None:
     """Replace the dimension by its replayed history. Keys start afresh, so reload the facts."""
-    dim_clients.replace(with_client_keys(replayed_clients(source)))
+    dim_clients.replace(with_client_keys(replayed_clients(source)), label)
 
 
 def overwrite_addresses(dim_clients: PatchableTable, corrections: DataFrame) -> None:
@@ -186,31 +206,57 @@ def overwrite_addresses(dim_clients: PatchableTable, corrections: DataFrame) ->
     dim_clients.patch(rows.withColumn("address", address))
 
 
+def correct_address(dim_clients: PatchableTable, clientid: int, address: str) -> None:
+    """Write an address over one client's active rows. An unknown client changes nothing."""
+    if not client_history(dim_clients.read(), clientid, active_only=True).isEmpty():
+        schema = {"clientid": "bigint", "address": "string"}
+        correction = literal_frame(dim_clients.spark, schema, [(clientid, address)])
+        overwrite_addresses(dim_clients, correction)
+
+
+def of_one_user(source: Source, userid: int) -> Source:
+    """The source with only what one user's history depends on."""
+    tables = ("riders", "rider_updates", "subscriptions")
+    own = {name: source[name].where(F.col("userid") == userid) for name in tables}
+    passes = own["subscriptions"].select("subscriptionid")
+    rides = lookup(source["rides"], passes, "subscriptionid", "left_semi", row_id="rideid")
+    return source.replace(rides=rides, **own)
+
+
 def client_history(dim_clients: DataFrame, clientid: int, active_only: bool = False) -> DataFrame:
     """All rows of one client, or only the current ones."""
     rows = dim_clients.where(F.col("clientid") == clientid)
     return rows.where("scd_active") if active_only else rows
 
 
-def with_client_version(
-    rides: DataFrame, spans: DataFrame, origin: DataFrame | None = None
-) -> DataFrame:
-    """Join rides by ``clientid`` to the one of the disjoint spans that holds their start date.
+def time_lines(dim_clients: DataFrame, *details: str) -> DataFrame:
+    """Per ``clientid``, its ``spans``: disjoint periods with the details of the row that holds.
 
-    No two spans share a day, so the calendar bounds what a ride is compared with, however often
-    its rider has changed.
+    That is the lowest version, and within it the first subscription type. The calendar bounds
+    the spans of a client, however often they have changed.
     """
-    holds = "date(starttime) BETWEEN valid_from AND valid_to"
-    matched = lookup(rides, spans, "clientid", row_id="rideid", origin=origin, where=holds)
-    return matched.drop("valid_from", "valid_to")
+    rank = "struct(scd_version, subscription_type)"
+    rows = dim_clients.selectExpr("clientid", "scd_start", "scd_end", f"{rank} AS rank", *details)
+    spans = disjoint_spans(rows, "clientid", "scd_start", "scd_end", "rank")
+    span = F.struct("valid_from", "valid_to", *details)
+    return spans.groupBy("clientid").agg(F.collect_list(span).alias("spans"))
+
+
+def subscribers(subscriptions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each subscription with its ``clientid`` and ``spans``, so that rides meet both in one join."""
+    owners = subscriptions.selectExpr("subscriptionid", "userid AS clientid")
+    return lookup(owners, lines, "clientid", row_id="subscriptionid")
+
+
+def span_on(day: str) -> Column:
+    """The one of the ``spans`` that holds the date in this SQL expression, or null."""
+    return F.expr(f"get(filter(spans, s -> s.valid_from <= {day} AND {day} <= s.valid_to), 0)")
 
 
 def ride_addresses(source: Source) -> DataFrame:
     """Every ride with the version, address and country that its rider had on that day."""
-    owners = source["subscriptions"].selectExpr("subscriptionid", "userid AS clientid")
+    details = ("scd_version", "address", "country_code")
+    owners = subscribers(source["subscriptions"], time_lines(replayed_clients(source), *details))
     rides = lookup(source["rides"], owners, "subscriptionid", row_id="rideid")
-    history = replayed_clients(source)
-    spans = disjoint_spans(history, "clientid", "scd_start", "scd_end", priority="scd_version")
-    return with_client_version(rides, spans).select(
-        "rideid", "clientid", "scd_version", "address", "country_code"
-    )
+    placed = rides.withColumn("span", span_on("date(starttime)"))
+    return placed.select("rideid", "clientid", *(f"span.{name}" for name in details))

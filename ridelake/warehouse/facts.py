@@ -1,6 +1,5 @@
 """Turning rides into facts: five dimension keys, a duration and a distance, or a reason why not."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import distance_km, parse_point
 from ridelake.functions.times import date_of, hour_start, whole_units
-from ridelake.operators.intervals import disjoint_spans
-from ridelake.operators.joins import lookup, needed_part, unseen
+from ridelake.operators.joins import Lookups, around, lookup, needed_part, unseen
 from ridelake.operators.keys import last_per_key
+from ridelake.operators.sizing import reads_little
 from ridelake.sources.links import locks_at_stations
 from ridelake.sources.operational import Source
 from ridelake.sources.tables import ScreenedTable
-from ridelake.warehouse.clients import with_client_version
+from ridelake.warehouse.clients import span_on, subscribers, time_lines
 from ridelake.warehouse.locks import UNKNOWN_POINT
 from ridelake.warehouse.store import Warehouse
 from ridelake.warehouse.weather import REPORT_KEY, UNKNOWN_SK
@@ -29,6 +28,8 @@ REJECTIONS = {
     "no_client": "client_sk IS NULL",
     "no_end_lock": "end_lock_sk IS NULL",
 }
+# Rides whose own columns settle one of the first two reasons.
+_INCOMPLETE = "starttime IS NULL OR endtime IS NULL OR startlockid IS NULL"
 
 _FACT = (
     "rideid AS ride_sk",
@@ -52,7 +53,7 @@ class KeyTables(NamedTuple):
     locks: DataFrame  # lockid, lock_sk, station_coordinates
     start_locks: DataFrame  # the same, with the raw zipcode under which weather is filed
     subscriptions: DataFrame  # subscriptionid, userid
-    client_spans: DataFrame  # clientid, client_sk and disjoint valid_from, valid_to
+    client_lines: DataFrame  # clientid and its spans of valid_from, valid_to, client_sk
     weather: DataFrame | None  # zipcode, hour_start, weather_sk
 
 
@@ -71,7 +72,7 @@ def stored_key_tables(warehouse: Warehouse, source: Source) -> KeyTables:
         locks=locks,
         start_locks=_start_locks(locks, source),
         subscriptions=subscriptions,
-        client_spans=disjoint_spans(clients, "clientid", "scd_start", "scd_end", "client_sk"),
+        client_lines=time_lines(clients, "client_sk"),
         weather=lookup(reports, classes, "weather_type", row_id="file_name"),
     )
 
@@ -98,28 +99,31 @@ def resolve_rides(
     A missing end lock or station point stands at (0,0), which adds thousands of kilometres to the
     ride. With ``null_unknown_distance``, such a ride has no distance instead.
     """
-    rides = rides.withColumns({"date": date_of("starttime"), "hour_start": hour_start("starttime")})
     ends = _lock_role(keys.locks, "end", null_unknown_distance)
     starts = _lock_role(keys.start_locks, "start", null_unknown_distance, "zipcode")
-    owners = keys.subscriptions.selectExpr(
-        "subscriptionid", "userid AS clientid", "true AS subscribed"
+    owners = subscribers(keys.subscriptions, keys.client_lines).selectExpr("*", "true AS subscribed")
+    complete = rides.where(f"NOT ({_INCOMPLETE})").drop("startpoint", "endpoint", "vehicleid")
+    timed = complete.withColumns(
+        {"date": date_of("starttime"), "hour_start": hour_start("starttime")}
     )
-    spans = keys.client_spans.select("clientid", "client_sk", "valid_from", "valid_to")
+
+    def new(offered: DataFrame) -> DataFrame:
+        return offered if loaded is None else unseen(offered, _ride_ids(loaded), "rideid")
 
     # The lookups that add the least to a row come first, as each may have to shuffle it.
-    by_ride = partial(lookup, row_id="rideid", origin=rides)
-    rows = rides if loaded is None else unseen(rides, _ride_ids(loaded), "rideid")
-    rows = by_ride(rows, owners, "subscriptionid")
-    rows = with_client_version(rows, spans, origin=rides.join(owners, "subscriptionid", "left"))
+    by_ride = Lookups(timed, "rideid")
+    rows = by_ride(new(timed), owners, "subscriptionid")
+    rows = rows.withColumn("client_sk", span_on("date")["client_sk"]).drop("spans")
     rows = by_ride(rows, ends, "endlockid", null_safe=True)
     rows = by_ride(rows, starts, "startlockid")
     rows = rows.withColumn("km", distance_km("start_point", "end_point"))
     if keys.weather is None:
         rows = rows.selectExpr("*", "bigint(NULL) AS weather_sk")
     else:
-        placed = rides.join(starts, "startlockid", "left")
-        rows = by_ride(rows, keys.weather, REPORT_KEY, origin=placed)
-    return by_ride(rows, keys.dates, "date")
+        rows = by_ride(rows, keys.weather, REPORT_KEY, via=lambda r: r.join(starts, "startlockid"))
+    rows = by_ride(rows, keys.dates.select("date", "date_sk"), "date")
+    incomplete = rides.where(_INCOMPLETE).select("rideid", "starttime", "endtime")
+    return rows.unionByName(new(incomplete), allowMissingColumns=True)
 
 
 def _lock_role(locks: DataFrame, side: str, hide_unknown_point: bool, *others: str) -> DataFrame:
@@ -142,21 +146,40 @@ def judged(resolved: DataFrame) -> DataFrame:
     return resolved.selectExpr(*_FACT, f"CASE {cases} END AS reason")
 
 
-def load_facts(warehouse: Warehouse, source: Source, null_unknown_distance: bool = False) -> None:
+def load_facts(
+    warehouse: Warehouse,
+    source: Source,
+    null_unknown_distance: bool = False,
+    *,
+    label: str = "",
+    load_run: int | None = None,
+) -> None:
     """Append the source's rides that are not stored yet, and set aside those that are skipped.
 
-    A skipped ride is tried again whenever it is offered again; a stored fact never changes.
+    A skipped ride is tried again whenever it is offered again, and is set aside again only for a
+    new reason. A load with a ``label`` is made once. ``load_run`` defaults to the next number.
     """
-    facts = warehouse.fact_rides
+    facts, rides = warehouse.fact_rides, source["rides"]
+    if facts.has(label):
+        return
+    loaded, rejects = facts.read(), facts.rejects()
+    if reads_little(rides) and not reads_little(loaded):
+        offered = around(rides, "rideid")("ride_sk")
+        loaded, rejects = loaded.where(offered), rejects.where(offered)
     keys = stored_key_tables(warehouse, source)
-    resolved = resolve_rides(source["rides"], keys, facts.read(), null_unknown_distance)
-    facts.append(judged(resolved).withColumn("load_run", F.lit(facts.appends() + 1)))
+    rows = judged(resolve_rides(rides, keys, loaded, null_unknown_distance))
+    news = unseen(rows, _latest(rejects), "ride_sk", "reason")
+    facts.append(news.withColumn("load_run", F.lit(load_run or facts.appends() + 1)), label)
 
 
 def open_rejections(fact_rides: ScreenedTable) -> DataFrame:
     """The rides that were skipped and have not been loaded since, with their latest reason."""
-    latest = last_per_key(fact_rides.rejects(), ["ride_sk"], ["load_run"])
-    return unseen(latest, fact_rides.read(), "ride_sk").selectExpr("ride_sk AS rideid", "reason")
+    skipped = unseen(_latest(fact_rides.rejects()), fact_rides.read(), "ride_sk")
+    return skipped.selectExpr("ride_sk AS rideid", "reason")
+
+
+def _latest(rejects: DataFrame) -> DataFrame:
+    return last_per_key(rejects, ["ride_sk"], ["load_run"])
 
 
 def with_duration_in_micros(facts: DataFrame) -> DataFrame:

@@ -4,11 +4,15 @@ The rides go through the same rules as in a load. Source ids stand in for the su
 locks and clients, which saves numbering them.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.times import on_days
 from ridelake.operators.joins import lookup
 from ridelake.sources.operational import Source
 from ridelake.warehouse.clients import OPEN_END, client_details
@@ -28,31 +32,36 @@ def preview_key_tables(source: Source, weather_files: DataFrame | None = None) -
         reports = usable_reports(weather_files)
         weather = lookup(reports, weather_classes(source.spark), "weather_type", row_id="file_name")
     # A first version starts no later than the client's first ride, so its start excludes no ride.
-    client_spans = source["riders"].selectExpr(
-        "userid AS clientid",
-        "userid AS client_sk",
-        f"DATE '{date.min}' AS valid_from",
-        f"DATE '{OPEN_END}' AS valid_to",
-    )
+    span = f"DATE '{date.min}' AS valid_from, DATE '{OPEN_END}' AS valid_to, userid AS client_sk"
+    lines = source["riders"].selectExpr("userid AS clientid", f"array(struct({span})) AS spans")
     locks = lock_rows(source).withColumn("lock_sk", F.expr(f"coalesce(lockid, {_NO_LOCK_SK})"))
     return KeyTables(
         dates=ride_calendar(source["rides"]),
         locks=locks.drop("zipcode"),
         start_locks=locks,
         subscriptions=source["subscriptions"],
-        client_spans=client_spans,
+        client_lines=lines,
         weather=weather,
     )
 
 
-def preview_star(source: Source, weather_files: DataFrame | None = None) -> Star:
-    """The star of a first load. Its clients have one row each, without tariff or start date."""
-    keys = preview_key_tables(source, weather_files)
+def preview_star(
+    source: Source,
+    weather_files: DataFrame | None = None,
+    periods: Sequence[tuple[date, date]] = (),
+) -> Star:
+    """The star of a first load. Its clients have one row each, without tariff or start date.
+
+    Given ``periods`` of first and last days, only the rides that start in one of them are read.
+    """
+    keys, rides = preview_key_tables(source, weather_files), source["rides"]
+    if periods:
+        rides = rides.where(reduce(or_, (on_days("starttime", *period) for period in periods)))
     clients = client_details(source["riders"]).withColumn("client_sk", F.col("clientid"))
     return Star(
         dim_date=keys.dates,
         dim_weather=weather_classes(source.spark),
         dim_locks=keys.locks,
         dim_clients=clients.withColumn("scd_end", F.lit(OPEN_END)),
-        fact_rides=accepted(resolve_rides(source["rides"], keys)),
+        fact_rides=accepted(resolve_rides(rides, keys)),
     )

@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.times import wall_clock
 from ridelake.operators.joins import lookup
+from ridelake.operators.keys import union_named
 from ridelake.plans.staging import stage_source
-from ridelake.plans.warehouse import load_warehouse
-from ridelake.session import is_local, work_folder
+from ridelake.plans.warehouse import (
+    deliver_late,
+    load_and_refresh,
+    load_warehouse,
+    load_with_history,
+)
+from ridelake.session import is_local, materialize, work_folder
 from ridelake.sources.database import SETTING_PREFIX, Database
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import OPERATIONAL
-from ridelake.sources.tables import Table
+from ridelake.sources.tables import PatchableTable, Table
 from ridelake.warehouse import (
     clients,
     dates,
@@ -28,10 +34,11 @@ from ridelake.warehouse import (
     publish,
     quality,
     reports,
+    spot_checks,
     weather,
 )
 from ridelake.warehouse.preview import preview_key_tables, preview_star
-from ridelake.warehouse.store import Star, Warehouse
+from ridelake.warehouse.store import DIM_CLIENTS, Star, Warehouse
 
 # The day of the second load, where a job merges later rider changes.
 MERGE_DATE = date(2022, 1, 1)
@@ -47,13 +54,24 @@ def _first_load(source: Source, with_weather: bool = True) -> Warehouse:
     return load_warehouse(source, weather_files, work_folder(source.spark, "warehouse"), MERGE_DATE)
 
 
-def _merged_clients(source: Source, run_date: date) -> Table:
+def _merged_clients(source: Source, run_date: date) -> PatchableTable:
     dim_clients = new_warehouse(source.spark).dim_clients
-    clients.load_clients(dim_clients, source, run_date)
-    clients.load_clients(dim_clients, clients.as_of(source, run_date), run_date)
+    tariffs = materialize(clients.client_tariffs(source))
+    for riders in (source, clients.as_of(source, run_date)):
+        clients.load_clients(dim_clients, riders, run_date, tariffs=tariffs)
     return dim_clients
 
 
+def _correct_later_changes(dim_clients: PatchableTable, source: Source, run_date: date) -> None:
+    later = source["rider_updates"].where(F.col("changed_at") >= wall_clock(run_date))
+    clients.overwrite_addresses(dim_clients, clients.client_details(clients.latest_changes(later)))
+
+
+def _refreshed(source: Source, run_date: date, target: str | None) -> Warehouse:
+    target = target or work_folder(source.spark, "warehouse")
+    return load_and_refresh(source, source["weather_files"], target, run_date)
+
+
 def _preview(spark: SparkSession, data_dir: str, with_weather: bool = False) -> Star:
     source = Source.folder(spark, data_dir)
     return preview_star(source, source["weather_files"] if with_weather else None)
@@ -137,8 +155,7 @@ def overwrite_client_addresses(
     source = Source.folder(spark, data_dir)
     dim_clients = _merged_clients(source, run_date)
     before = dim_clients.read().selectExpr("client_sk", "address AS old_address")
-    later = source["rider_updates"].where(F.col("changed_at") >= wall_clock(run_date))
-    clients.overwrite_addresses(dim_clients, clients.client_details(clients.latest_changes(later)))
+    _correct_later_changes(dim_clients, source, run_date)
     compared = dim_clients.read().join(before, "client_sk")
     return compared.selectExpr(
         "* EXCEPT (email, old_address)", "NOT (address <=> old_address) AS overwritten"
@@ -156,7 +173,9 @@ def client_history(
     spark: SparkSession, data_dir: str, clientid: int = 1, active_only: bool = False
 ) -> DataFrame:
     """One client's rows in the replayed dimension."""
-    return clients.client_history(replay_client_history(spark, data_dir), clientid, active_only)
+    rows = clients.replayed_clients(clients.of_one_user(Source.folder(spark, data_dir), clientid))
+    keyed = clients.with_client_keys(rows).select(*DIM_CLIENTS).drop("email")
+    return clients.client_history(keyed, clientid, active_only)
 
 
 def rides_with_client_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,19 +189,14 @@ def load_fact_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.with_duration_in_micros(stored).drop("load_run")
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE) -> DataFrame:
-    """Load the rides before ``run_date``, then merge that day's riders and offer all rides."""
-    source = Source.folder(spark, data_dir)
-    warehouse = load_warehouse(
-        source,
-        source["weather_files"],
-        work_folder(spark, "warehouse"),
-        run_date,
-        rides_before=run_date,
-    )
-    clients.load_clients(warehouse.dim_clients, clients.as_of(source, run_date), run_date)
-    facts.load_facts(warehouse, source)
-    star = warehouse.star()
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE, target: str | None = None
+) -> DataFrame:
+    """Load the rides before ``run_date``, then merge that day's riders and offer all rides.
+
+    Given the ``target`` of a call that was stopped, it finishes that one.
+    """
+    star = _refreshed(Source.folder(spark, data_dir), run_date, target).star()
     versions = star.dim_clients.select("client_sk", "scd_version")
     loaded = lookup(reports.dated_facts(star), versions, "client_sk", row_id="ride_sk")
     return loaded.withColumnRenamed("date", "ride_date").select(
@@ -190,6 +204,33 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, run_date: date = MERGE
     )
 
 
+def restate_late_facts(
+    spark: SparkSession, data_dir: str, late_before: date = MERGE_DATE, target: str | None = None
+) -> DataFrame:
+    """Load without the changes and weather before a day, take those in late, and compare the facts.
+
+    Given the ``target`` of a call that was stopped, it finishes that one.
+    """
+    source = Source.folder(spark, data_dir)
+    warehouse = Warehouse(spark, target or work_folder(spark, "warehouse"))
+    updates, files = source["rider_updates"], source["weather_files"]
+    late_change = F.col("changed_at") < wall_clock(late_before)
+    late_file = (weather.named_hour() < wall_clock(late_before)).eqNullSafe(True)
+    on_time = source.replace(rider_updates=updates.where(~late_change))
+    load_with_history(warehouse, on_time, files.where(~late_file), "on-time")
+
+    details = {"ride_sk": "bigint", "weather_sk": "bigint", "address": "string"}
+    first = Table(spark, f"{warehouse.path}/facts_before_restating", details)
+    first.replace(reports.facts_with_client(warehouse.star(), "address"), "on-time")
+    deliver_late(warehouse, source, updates.where(late_change), files.where(late_file), "late")
+
+    final = reports.facts_with_client(warehouse.star(), "scd_version", "address").select(
+        "ride_sk", "weather_sk", "distance", "clientid", "scd_version", "address"
+    )
+    before = first.read().toDF("ride_sk", "first_weather_sk", "first_address")
+    return final.join(before, "ride_sk", "left")
+
+
 def rejected_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the rides that a first load would skip, each with its reason."""
     source = Source.folder(spark, data_dir)
@@ -230,12 +271,66 @@ def publish_warehouse_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.published_years(database)
 
 
+def publish_client_changes(
+    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+) -> DataFrame:
+    """Publish the clients, then a merge, then corrections, and say how each published row changed.
+
+    The database is chosen as in :func:`publish_warehouse_database`.
+    """
+    database = Database.from_settings(spark) or _embedded_database(spark)
+    source, dim_clients = Source.folder(spark, data_dir), new_warehouse(spark).dim_clients
+    tariffs = materialize(clients.client_tariffs(source))
+    clients.load_clients(dim_clients, source, run_date, tariffs=tariffs)
+    first = dim_clients.read()
+    publish.publish_clients(first, database)
+    clients.load_clients(dim_clients, clients.as_of(source, run_date), run_date, tariffs=tariffs)
+    publish.publish_clients(dim_clients.read(), database)
+    _correct_later_changes(dim_clients, source, run_date)
+    for _ in range(2):
+        publish.publish_clients(dim_clients.read(), database)
+
+    change = """CASE WHEN published IS NULL THEN 'added'
+                     WHEN NOT scd_active THEN 'closed'
+                     WHEN NOT (address <=> first_address) THEN 'corrected'
+                     ELSE 'unchanged' END AS change"""
+    before = first.selectExpr("client_sk", "address AS first_address", "true AS published")
+    compared = database.read("dim_clients").join(before, "client_sk", "left")
+    return compared.selectExpr("* EXCEPT (email, first_address, published)", change)
+
+
 def _embedded_database(spark: SparkSession) -> Database:
-    if not is_local(spark):
-        raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
     folder = urlsplit(work_folder(spark, "database"))
-    medium = "directory" if folder.scheme in ("", "file") else "memory"
-    return Database(spark, f"jdbc:derby:{medium}:{folder.path};create=true")
+    if not is_local(spark) or folder.scheme not in ("", "file"):
+        raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
+    return Database(spark, f"jdbc:derby:directory:{folder.path};create=true")
+
+
+def spot_check_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    ride_zipcode: str = "2660",
+    day: date = date(2022, 11, 27),
+    fact_zipcode: str = "2060",
+    weather_sk: int = 3,
+    clientid: int = 1,
+    address: str = "TEST ADRES 2610 WILRIJK",
+    target: str | None = None,
+) -> DataFrame:
+    """Trace rides, facts and a client through a refreshed warehouse, then correct that client."""
+    source = Source.folder(spark, data_dir)
+    warehouse = _refreshed(source, MERGE_DATE, target)
+    star = warehouse.star()
+    clients.correct_address(warehouse.dim_clients, clientid, address)
+    client = ["clientid", "subscription_type", "scd_version", "scd_active", "address"]
+    checks = union_named(
+        "check_name",
+        source_ride=spot_checks.traced_rides(star, source, ride_zipcode, day),
+        fact=spot_checks.traced_facts(star, weather_sk, fact_zipcode),
+        client=clients.client_history(star.dim_clients, clientid).select(*client),
+        corrected=warehouse.dim_clients.read().subtract(star.dim_clients).select(*client),
+    )
+    return checks.select("check_name", "rideid", "weather_sk", *client)
 
 
 def rides_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +356,9 @@ def distance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_in_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilometres ridden in two spring months and in the summer holiday of 2021."""
-    return reports.distance_in_periods(_preview(spark, data_dir))
+    periods = reports.SPRING_AND_SUMMER_HOLIDAY
+    star = preview_star(Source.folder(spark, data_dir), periods=periods)
+    return reports.distance_in_periods(star, periods)
 
 
 def rides_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,11 +384,10 @@ def lock_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_effect(
     spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
 ) -> DataFrame:
-    """Build the warehouse, close the clients changed by ``run_date``, and compare station use."""
+    """Station use before and after the end of the versions that a merge on ``run_date`` closes."""
     source = Source.folder(spark, data_dir)
-    warehouse = _first_load(source, with_weather=False)
-    clients.load_clients(warehouse.dim_clients, clients.as_of(source, run_date), run_date)
-    return reports.cancellation_effect(warehouse.star())
+    closed = clients.changed_clients(source, run_date)
+    return reports.closing_effect(preview_star(source), closed, run_date)
 
 
 def popular_days_by_season(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,12 @@ def dated_facts(star: Star) -> DataFrame:
     return lookup(star.fact_rides, star.dim_date, keys, "inner", row_id="ride_sk")
 
 
+def facts_with_client(star: Star, *details: str) -> DataFrame:
+    """The facts with columns of the client row that they point to."""
+    rows = star.dim_clients.select("client_sk", *details)
+    return lookup(star.fact_rides, rows, "client_sk", row_id="ride_sk")
+
+
 def start_locks(star: Star, *details: str) -> DataFrame:
     """Columns of the lock dimension, keyed by ``start_lock_sk``."""
     return star.dim_locks.selectExpr("lock_sk AS start_lock_sk", *details)
@@ -131,6 +137,28 @@ def cancellation_effect(star: Star) -> DataFrame:
             F.expr("count_if(date > scd_end) AS past"),
         )
     )
+    return _effect_on_stations(star, per_lock)
+
+
+def closing_effect(star: Star, closed: DataFrame, day: date) -> DataFrame:
+    """The :func:`cancellation_effect` if open versions of each ``clientid`` in ``closed`` end.
+
+    Facts are counted per lock first, those after the closing ``day`` also per client.
+    """
+    later_client = F.when(F.col("date") > day, F.col("clientid")).alias("clientid")
+    counts = dated_facts(star).groupBy("start_lock_sk", later_client).agg(_count("rides"))
+    per_lock = (
+        counts.join(closed.selectExpr("clientid", "true AS closed"), "clientid", "left")
+        .groupBy("start_lock_sk")
+        .agg(
+            F.expr("sum(IF(closed, 0, rides)) AS up_to"),
+            F.expr("sum(IF(closed, rides, 0)) AS past"),
+        )
+    )
+    return _effect_on_stations(star, per_lock)
+
+
+def _effect_on_stations(star: Star, per_lock: DataFrame) -> DataFrame:
     return (
         per_lock.join(start_locks(star, "station_address"), "start_lock_sk")
         .where(F.col("station_address") != NO_LOCK["station_address"])

@@ -124,20 +124,33 @@ class Warehouse:
         self.dim_clients = PatchableTable(
             spark, f"{path}/dim_clients", DIM_CLIENTS, _REJECTED_CLIENT, entity="clientid"
         )
+        self.retired_clients = Table(spark, f"{path}/retired_clients", DIM_CLIENTS)
         self.fact_rides = ScreenedTable(spark, f"{path}/fact_rides", FACT_RIDES, _REJECTED_RIDE)
         self.weather_reports = ScreenedTable(
             spark, f"{path}/weather_reports", WEATHER_REPORTS, _REJECTED_FILE
         )
 
     def star(self) -> Star:
-        """The stored tables. The facts are listed first, so a running load can't outpace them."""
+        """The stored tables. The facts are listed first, so a running load can't outpace them.
+
+        The clients include the keys of versions that a late change has removed, with the details
+        of the version that took their place, so that every fact finds its client.
+        """
         facts = self.fact_rides.read()
-        return Star(*(table.read() for table in self._dimensions()), facts)
+        star = Star(*(table.read() for table in self._dimensions()), facts)
+        if not self.retired_clients.exists():
+            return star
+        retired = self.retired_clients.read().join(star.dim_clients, "client_sk", "left_anti")
+        return star._replace(dim_clients=star.dim_clients.unionByName(retired))
+
+    def stream_folder(self, stream: str) -> str:
+        """Where a stream keeps its progress. After a reset, it starts afresh."""
+        return f"{self.path}/streams/{stream}-{self.fact_rides.generation()}"
 
     def reset(self) -> None:
         """Empty every table, the facts before the dimensions that they point to."""
         self.fact_rides.clear()
-        others = [*self._dimensions(), self.weather_reports]
+        others = [*self._dimensions(), self.retired_clients, self.weather_reports]
         in_parallel(self.spark, *(table.clear for table in others))
 
     def _dimensions(self) -> list[Table]:

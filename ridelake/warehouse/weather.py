@@ -63,17 +63,22 @@ def report_file_name(zipcode: str, hour_start: str) -> Column:
     return F.format_string("%s_%s_%02dh.json", zipcode, day, F.hour(hour_start))
 
 
+def named_hour() -> Column:
+    """The hour that a ``file_name`` states; null if it is not the name of a report."""
+    day, hour = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (2, 3))
+    return parse_time(F.concat(day, F.lit("T"), hour, F.lit(":00:00")))
+
+
 def check_weather_files(files: DataFrame) -> DataFrame:
     """Give each file a ``status`` of ``bad_name``, ``bad_body`` or ``ok``, and read the ok ones.
 
     The postcode and hour come from the name, because the times inside a report can be stale.
     """
-    zipcode, day, hour = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2, 3))
     parsed = spread(files, "file_name").withColumn("report", once(parse_json("body", _REPORT)))
     sky = json_text(F.try_variant_get(F.get("report.weather", 0), "$.main", "variant"))
     values = F.struct(
-        zipcode.alias("zipcode"),
-        parse_time(F.concat(day, F.lit("T"), hour, F.lit(":00:00"))).alias("hour_start"),
+        F.regexp_extract("file_name", _FILE_NAME, 1).alias("zipcode"),
+        named_hour().alias("hour_start"),
         F.lower(sky).alias("sky"),
         json_number("report.main.temp").alias("temp_k"),
         json_number("report.rain.`1h`").alias("rain_1h"),
@@ -104,7 +109,8 @@ def usable_reports(files: DataFrame) -> DataFrame:
 def ingest_weather(reports: ScreenedTable, files: DataFrame) -> None:
     """Store the reports that are new, and set aside the files that cannot be used."""
     checked = check_weather_files(unseen(files, reports.read(), "file_name"))
-    reports.append(checked.selectExpr("*", "nullif(status, 'ok') AS reason"))
+    judged = checked.selectExpr("*", "nullif(status, 'ok') AS reason")
+    reports.append(unseen(judged, reports.rejects(), "file_name", "reason"))
 
 
 def files_per_class(dim_weather: DataFrame, files: DataFrame) -> DataFrame:

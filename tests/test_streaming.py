@@ -96,12 +96,15 @@ def run_roughly(spark, data_dir, tmp_path, monkeypatch):
 def test_fact_load(spark, source, data_dir, target, run_roughly):
     warehouse = Warehouse(spark, target)
     load_dimensions(warehouse, source, source["weather_files"], date(2022, 1, 1))
-    run_roughly(lambda rides: start_fact_load(rides, source, warehouse), "rides")
+    run_roughly(lambda rides: start_fact_load(rides, source, warehouse, fan_in=2), "rides")
 
     facts = with_duration_in_micros(warehouse.fact_rides.read())
     free = ("client_sk", "start_lock_sk", "end_lock_sk", "load_run")
     assert_matches_sql(facts, data_dir, statement("ride_facts"), free)
     assert_matches_sql(open_rejections(warehouse.fact_rides), data_dir, statement("rejected_rides"))
+    quarantine = warehouse.fact_rides.rejects().selectExpr("ride_sk AS rideid", "reason")
+    assert_matches_sql(quarantine, data_dir, statement("rejected_rides"))
+    assert len(warehouse.fact_rides.folders()) == 2
 
 
 def test_client_versions_and_their_keys(spark, source, data_dir, target, run_roughly):
@@ -120,9 +123,12 @@ def test_client_versions_and_their_keys(spark, source, data_dir, target, run_rou
 
 
 def test_ride_weather(spark, source, data_dir, target, run_roughly):
-    job = RideWeather(spark, target)
+    job = RideWeather(spark, target, fan_in=2)
     run_roughly(lambda *streams: job.start(*streams, source), "rides", "weather_files", writes=3)
     assert_matches_sql(job.read(), data_dir, statement("paired_ride_weather"))
+    settled = job.pairs.read().subtract(job.pairs.labelled("batch2"))
+    assert job.waiting.read().join(settled, "rideid").isEmpty() and not settled.isEmpty()
+    assert [len(table.folders()) for table in (job.pairs, job.waiting, job.reports)] == [2, 2, 2]
 
 
 def test_unique_documents(spark, data_dir, target, run_roughly):

@@ -64,7 +64,8 @@ def test_calendar_steps_from_the_first_start_and_grows_under_stable_keys(source_
 def test_weather_classes_and_a_repaired_report(source_of, warehouse):
     skies = [("Rain", 300), ("Snow", 270), ("Drizzle", 300), ("Clear", 288.15), ("Clear", 288.16)]
     files = [weather_file(f"2000_2024-01-01_0{n}h.json", *sky) for n, sky in enumerate(skies)]
-    for delivered in ([*files[:4], {**files[4], "body": "{"}], files):
+    broken = [*files[:4], {**files[4], "body": "{"}]
+    for delivered in (broken, broken, files):
         source = source_of(weather_files=delivered)
         weather.ingest_weather(warehouse.weather_reports, source["weather_files"])
 
@@ -203,6 +204,8 @@ def test_skipped_rides_are_retried_and_stored_facts_never_change(source_of, ware
     assert rows_of(warehouse.fact_rides.read())[:1] == first
     assert rows_of(warehouse.fact_rides.read(), "ride_sk", "load_run") == [(1, 1), (2, 2)]
     assert rows_of(facts.open_rejections(warehouse.fact_rides)) == [(3, "start_after_end")]
+    facts.load_facts(warehouse, source_of(rides=rides, subscriptions=passes))
+    assert rows_of(warehouse.fact_rides.rejects(), "ride_sk", "load_run") == [(2, 1), (3, 1), (3, 2)]
 
 
 def test_a_stopped_build_resumes_to_the_same_result_as_a_reset(source_of, warehouse, monkeypatch):
@@ -272,7 +275,7 @@ def test_publishing_again_adds_new_rows_and_closes_old_versions(source_of, wareh
     for source in (source_of(rides=rides[:1]), source_of(rides=rides, riders=[rider(1, city="X")])):
         star = load_warehouse(source, None, warehouse.path, DAY).star()
         publish.publish(star, database)
-    publish.publish_client_changes(star, database)
+    publish.publish_clients(star.dim_clients, database)
 
     expected = star._replace(fact_rides=facts.with_duration_in_micros(star.fact_rides))
     assert [len(rows_of(table)) for table in expected] == [3, 4, 4, 2, 2]
