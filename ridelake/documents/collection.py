@@ -1,22 +1,43 @@
 """Importing JSON array files into a stored collection of ride documents."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.documents.nesting import DOCUMENT
 from ridelake.functions.parsing import once, parse_json
-from ridelake.functions.times import parse_time
+from ridelake.functions.times import date_of, parse_time
 from ridelake.operators.joins import unseen
 from ridelake.operators.sizing import spread
+from ridelake.session import materialize
 from ridelake.sources.schemas import FILES, Schema, ddl
-from ridelake.sources.tables import ScreenedTable
+from ridelake.sources.tables import ScreenedTable, clustered
 
 STORED_DOCUMENT = {"file_name": "string", **DOCUMENT, "starttime": "timestamp_ntz"}
 
 
-def collection_table(spark: SparkSession, path: str) -> ScreenedTable:
-    """A stored collection, whose quarantine keeps broken files whole."""
-    return ScreenedTable(spark, path, STORED_DOCUMENT, kept=FILES)
+class Collection(ScreenedTable):
+    """Stored documents, with a quarantine that keeps broken files whole.
+
+    Each document is stored with its start date, by which a search skips the files of other days.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, {**STORED_DOCUMENT, "start_day": "date"}, kept=FILES)
+
+    def read(self) -> DataFrame:
+        """All documents."""
+        return super().read().drop("start_day")
+
+    def on_days(self, first_day: date, last_day: date) -> DataFrame:
+        """The documents that start within two dates, both included."""
+        within = F.col("start_day").between(first_day, last_day)
+        return super().read().where(within).drop("start_day")
+
+    def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
+        return super()._writer(rows.withColumn("start_day", date_of("starttime")), order)
 
 
 def convert_times(documents: DataFrame, *fields: str) -> DataFrame:
@@ -50,7 +71,15 @@ def read_documents(files: DataFrame, fields: Schema = DOCUMENT) -> DataFrame:
     return parse_files(files, fields).where("reason IS NULL").select(*fields)
 
 
-def import_files(collection: ScreenedTable, files: DataFrame) -> None:
-    """Append the documents of the files not imported before, repeats included."""
+def import_files(collection: Collection, files: DataFrame, in_ranges: bool = False) -> None:
+    """Append the documents of the files not imported before, repeats included.
+
+    ``in_ranges`` sorts them into ranges of start time, for a collection that will be searched.
+    """
     imported = collection.read().select("file_name").distinct()
-    collection.append(parse_files(unseen(files, imported, "file_name")))
+    documents = parse_files(unseen(files, imported, "file_name"))
+    documents = unseen(documents, collection.rejects(), "file_name", "reason")
+    if in_ranges:
+        # Finding the ranges takes a pass of its own, which should not parse the JSON again.
+        documents = clustered(materialize(documents), "starttime", "file_name")
+    collection.append(documents)

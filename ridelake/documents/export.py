@@ -1,14 +1,15 @@
 """Exporting ride documents as JSON array files, in slices by start date."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.documents.nesting import DOCUMENT
-from ridelake.functions.times import wall_clock
-from ridelake.operators.keys import union_all
+from ridelake.functions.times import on_days
 from ridelake.sources.files import literal_pattern
 from ridelake.sources.schemas import ddl
 from ridelake.sources.tables import Output
@@ -26,51 +27,48 @@ DOCUMENTS_PER_FILE = 25_000
 
 def slice_documents(
     documents: DataFrame, slices: Sequence[tuple[date, date]] = SLICES, disjoint: bool = False
-) -> list[DataFrame]:
-    """The documents of each slice. With ``disjoint``, only the first that can hold one gets it."""
-    parts = []
-    for first_day, last_day in slices:
-        last_moment = datetime.combine(last_day, time.max)
-        within = F.col("starttime").between(wall_clock(first_day), wall_clock(last_moment))
-        parts.append(documents.where(within))
-        if disjoint:
-            documents = documents.where(~within)
-    return parts
+) -> DataFrame:
+    """Each document under the number of every ``slice`` that holds it, or only of the first."""
+    within = [on_days("starttime", *days) for days in slices]
+    numbers = [F.when(holds, number) for number, holds in enumerate(within, start=1)]
+    number = F.coalesce(*numbers) if disjoint else F.explode(F.array(*numbers))
+    return documents.where(reduce(or_, within)).withColumn("slice", number).dropna(subset="slice")
 
 
 def export_documents(
-    slices: Sequence[DataFrame],
+    sliced: DataFrame,
     output: Output,
     documents_per_file: int = DOCUMENTS_PER_FILE,
     label: str = "",
 ) -> None:
     """Replace the export by a numbered folder of JSON array files per slice.
 
-    Each task writes its own documents line by line, so nothing is shuffled and no array is ever
+    Documents are dealt evenly to the tasks, which write them line by line, so no array is ever
     held in memory. A full array has one line more than documents, which is where a file ends.
     """
-    lines = union_all(
-        _array_lines(documents, documents_per_file).withColumn("slice", F.lit(number))
-        for number, documents in enumerate(slices, start=1)
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sliced.withColumn("task", F.expr(f"int(pmod(xxhash64(rideid), {tasks}))"))
+    in_slice = Window.partitionBy("slice", "task").orderBy("rideid")
+    numbered = dealt.repartitionById(tasks, "task").withColumns(
+        {
+            "place": (F.row_number().over(in_slice) - 1) % documents_per_file,
+            "is_last": F.lead("slice").over(in_slice).isNull(),
+        }
     )
-    writer = lines.sortWithinPartitions("slice", "file", "place").select("slice", "value").write
-    writer = writer.format("text").option("maxRecordsPerFile", documents_per_file + 1)
-    output.save(writer.partitionBy("slice"), "replace", label)
+    writer = _array_lines(numbered, documents_per_file).write.format("text").partitionBy("slice")
+    output.save(writer.option("maxRecordsPerFile", documents_per_file + 1), "replace", label)
 
 
-def _array_lines(documents: DataFrame, per_file: int) -> DataFrame:
-    """The lines of a task's files. The first document of a file also makes its closing bracket."""
+def _array_lines(numbered: DataFrame, per_file: int) -> DataFrame:
     iso = {name: F.expr(f"replace(string({name}), ' ', 'T')") for name in ("starttime", "endtime")}
-    numbered = documents.withColumns(iso).select(
-        F.to_json(F.struct(*DOCUMENT), {"ignoreNullFields": "false"}).alias("document"),
-        # The low 33 bits count the rows of the task.
-        (F.monotonically_increasing_id() % 2**33).alias("position"),
-    )
-    return numbered.selectExpr(
-        f"position DIV {per_file} AS file",
-        f"""explode(IF(position % {per_file} = 0,
-                       map(0, '[' || document, 2, ']'),
-                       map(1, ',' || document))) AS (place, value)""",
+    as_json = F.to_json(F.struct(*DOCUMENT), {"ignoreNullFields": "false"})
+    lines = f"""array(IF(place = 0, '[', ',') || document,
+                      IF(is_last OR place = {per_file - 1}, ']', NULL))"""
+    return (
+        numbered.withColumns(iso)
+        .withColumn("document", as_json)
+        .selectExpr("slice", f"explode({lines}) AS value")
+        .dropna()
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.documents import search, shards
 from ridelake.documents.collection import (
-    collection_table,
+    Collection,
     convert_times,
     import_files,
     parse_files,
@@ -14,11 +14,17 @@ from ridelake.documents.collection import (
 )
 from ridelake.documents.export import read_export
 from ridelake.documents.nesting import DOCUMENT, RIDE_FIELDS, ride_documents
+from ridelake.operators.keys import union_named
 from ridelake.plans.documents import export_rides, migrate_rides
 from ridelake.session import work_folder
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import Schema
 
+# What the searches look for unless told otherwise.
+PERIOD_START, PERIOD_END = datetime(2015, 9, 22), datetime(2019, 1, 23)
+BIKE_TYPE = "E-Bike"
+LONG_RIDE_MS = 3_600_000
+
 
 def _archived_documents(spark: SparkSession, data_dir: str, fields: Schema = DOCUMENT) -> DataFrame:
     return read_documents(Source.folder(spark, data_dir)["ride_archive"], fields)
@@ -43,7 +49,7 @@ def migrate_rides_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_ride_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the archived export files into a collection and return its documents."""
-    collection = collection_table(spark, work_folder(spark, "collection"))
+    collection = Collection(spark, work_folder(spark, "collection"))
     import_files(collection, Source.folder(spark, data_dir)["ride_archive"])
     return collection.read()
 
@@ -58,8 +64,8 @@ def shard_ride_documents(spark: SparkSession, data_dir: str, shard_count: int =
 def documents_in_period(
     spark: SparkSession,
     data_dir: str,
-    start: datetime = datetime(2015, 9, 22),
-    end: datetime = datetime(2019, 1, 23),
+    start: datetime = PERIOD_START,
+    end: datetime = PERIOD_END,
     limit: int = 10,
 ) -> DataFrame:
     """The first archived documents that start within a period."""
@@ -68,14 +74,14 @@ def documents_in_period(
 
 
 def documents_by_bike_type(
-    spark: SparkSession, data_dir: str, description: str = "E-Bike"
+    spark: SparkSession, data_dir: str, description: str = BIKE_TYPE
 ) -> DataFrame:
     """The archived documents of one bike type."""
     return search.with_bike_type(_archived_documents(spark, data_dir), description)
 
 
 def long_ride_documents(
-    spark: SparkSession, data_dir: str, milliseconds: int = 3_600_000
+    spark: SparkSession, data_dir: str, milliseconds: int = LONG_RIDE_MS
 ) -> DataFrame:
     """The archived rides that lasted longer than a limit, an hour by default."""
     return search.longer_than(_archived_documents(spark, data_dir, RIDE_FIELDS), milliseconds)
@@ -86,6 +92,30 @@ def documents_by_startpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.count_by_startpoint(_archived_documents(spark, data_dir, RIDE_FIELDS))
 
 
+def search_stored_collection(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = PERIOD_START,
+    end: datetime = PERIOD_END,
+    limit: int = 10,
+    description: str = BIKE_TYPE,
+    milliseconds: int = LONG_RIDE_MS,
+) -> DataFrame:
+    """Import the archive in two deliveries, then run the four searches on the stored collection."""
+    collection = Collection(spark, work_folder(spark, "collection"))
+    files = Source.folder(spark, data_dir)["ride_archive"]
+    for delivery in ("hash(file_name) < 0", "hash(file_name) >= 0"):
+        import_files(collection, files.where(delivery), in_ranges=True)
+    documents = collection.read()
+    return union_named(
+        "search",
+        period=search.first_in_period(collection, start, end, limit),
+        bike_type=search.with_bike_type(documents, description),
+        long_ride=search.longer_than(documents, milliseconds),
+        startpoint=search.count_by_startpoint(documents),
+    ).drop("file_name")
+
+
 def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that the archive repeats, and whether keeping one copy would lose anything."""
     return search.repeats(parse_files(Source.folder(spark, data_dir)["ride_archive"]))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.documents.collection import convert_times
+from ridelake.documents.collection import Collection, convert_times
 from ridelake.documents.nesting import DOCUMENT
 from ridelake.functions.nested import any_at
 from ridelake.functions.times import MILLISECOND, month_start, time_slot, wall_clock
@@ -23,6 +23,12 @@ def earliest(documents: DataFrame, limit: int) -> DataFrame:
     return documents.orderBy(*order).limit(limit)
 
 
+def first_in_period(collection: Collection, start: datetime, end: datetime, limit: int) -> DataFrame:
+    """The earliest stored documents of a period, from only the ranges that can hold them."""
+    days = collection.on_days(start.date(), end.date())
+    return earliest(starting_between(days, start, end), limit)
+
+
 def with_bike_type(documents: DataFrame, description: str) -> DataFrame:
     """The documents in which any nested bike type has exactly this description."""
     path = "vehicle_info.bike_lot.bike_type.biketypedescription"

@@ -1,5 +1,6 @@
 """The five CSV extracts from which the graph is loaded: writing, reading and validating them."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 from pathlib import PurePath
@@ -66,7 +67,7 @@ _CSV = {
 # A file whose records may span lines cannot be split between readers, so files are kept small.
 _RECORDS_PER_FILE = 250_000
 # Unless it is given some other text for null, the reader takes quoted empty text for null too.
-_NONCHARACTER = "\uffff"
+_NO_FIELD = uuid.uuid4().hex
 
 
 def extract_time(field: str) -> Column:
@@ -120,7 +121,7 @@ def read_extract(spark: SparkSession, name: str, path: str) -> DataFrame:
     """
     layout = LAYOUTS[name]
     reader = spark.read.schema(ddl({**layout.schema, "_corrupt_record": "string"})).options(
-        **_CSV, multiLine=True, nullValue=_NONCHARACTER, enforceSchema=False
+        **_CSV, multiLine=True, nullValue=_NO_FIELD, enforceSchema=False
     )
     as_line = F.to_csv(F.struct(*layout.schema), {key: str(value) for key, value in _CSV.items()})
     records = reader.csv(literal_pattern(path))

@@ -23,7 +23,10 @@ def top_vehicles(graph: Graph, limit: int) -> DataFrame:
 
 def destination_districts(graph: Graph, station_id: str, start: time, end: time) -> DataFrame:
     """Where the rides go that leave one station within a time of day, busiest first."""
-    own_locks = graph.lock_stations.where(F.col("station_id").cast("string") == station_id)
+    # The id is cast rather than the column, so that the filter reaches the scan.
+    wanted = F.lit(station_id).try_cast(graph.lock_stations.schema["station_id"].dataType)
+    is_own = (F.col("station_id") == wanted) & (wanted.cast("string") == station_id)
+    own_locks = graph.lock_stations.where(is_own)
     rides = graph.rides.where(in_time_of_day("start_time", start, end))
     paths = _follow(rides, start=own_locks, end=graph.lock_districts)
     return (

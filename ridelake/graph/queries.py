@@ -3,12 +3,15 @@
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.graph import extracts, loading, paths
 from ridelake.graph.store import Graph, GraphStore
 from ridelake.operators.joins import lookup
+from ridelake.operators.keys import union_named
+from ridelake.operators.ordered import with_position
 from ridelake.plans.graph import build_graph, load_delivery
-from ridelake.session import materialize, work_folder
+from ridelake.session import in_parallel, materialize, work_folder
 from ridelake.sources.operational import Source
 
 # The moment up to which idle time is measured.
@@ -99,6 +102,37 @@ def delivered_district_connections(
     return paths.district_connections(_delivered_graph(spark, data_dir).graph(), limit)
 
 
+def query_stored_graph(
+    spark: SparkSession,
+    data_dir: str,
+    station_id: str = "60000001",
+    start: time = time(8),
+    end: time = time(9),
+    now: datetime = IDLE_UNTIL,
+    top_limit: int = 5,
+    idle_limit: int = 10,
+) -> DataFrame:
+    """Store the delivered graph once, and rank its top vehicles, destinations and idle vehicles."""
+    graph = _delivered_graph(spark, data_dir).graph()
+    top = paths.top_vehicles(graph, top_limit)
+    destinations = paths.destination_districts(graph, station_id, start, end)
+    destinations = destinations.withColumnRenamed("destination_district", "district")
+    idle = paths.idle_vehicles(graph, now, idle_limit)
+    idlest = [F.desc("days_idle"), F.desc("minutes_idle"), "vehicle_id", "station_id"]
+    top, destinations, idle = in_parallel(
+        spark,
+        lambda: with_position(top, "rank", F.desc("ride_count"), "vehicle_id"),
+        lambda: with_position(destinations, "rank", F.desc("ride_count"), "district"),
+        lambda: with_position(idle, "rank", *idlest),
+    )
+    answers = union_named(
+        "question", top_vehicles=top, destination_districts=destinations, idle_vehicles=idle
+    )
+    details = ["vehicle_id", "station_id", "district", "ride_count"]
+    details += [f"{unit}_idle" for unit in ("months", "days", "hours", "minutes")]
+    return answers.selectExpr("question", "int(rank) AS rank", *details)
+
+
 def top_vehicles(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The most used vehicles."""
     return paths.top_vehicles(_graph(spark, data_dir), limit)

@@ -1,11 +1,11 @@
 """Moving the operational rides into a document collection."""
 
-from ridelake.documents.collection import collection_table, convert_times
+from ridelake.documents.collection import Collection, convert_times
 from ridelake.documents.export import export_documents, read_export, slice_documents
 from ridelake.documents.nesting import ride_documents
 from ridelake.session import materialize
 from ridelake.sources.operational import Source
-from ridelake.sources.tables import Output, Table, clustered
+from ridelake.sources.tables import Output, clustered
 
 
 def export_rides(source: Source, target: str, disjoint: bool = False, run_id: str = "") -> Output:
@@ -18,7 +18,7 @@ def export_rides(source: Source, target: str, disjoint: bool = False, run_id: st
 
 def migrate_rides(
     source: Source, target: str, disjoint: bool = False, run_id: str = "initial"
-) -> Table:
+) -> Collection:
     """Export the rides, import the files and store the documents in ranges of start time.
 
     A restart with the same ``run_id`` skips the steps that were completed. A new one replaces the
@@ -27,6 +27,6 @@ def migrate_rides(
     export = export_rides(source, f"{target}/export", disjoint, run_id)
     # Finding the ranges takes a pass of its own, which should not parse the JSON again.
     documents = materialize(convert_times(read_export(export), "starttime"))
-    collection = collection_table(source.spark, f"{target}/documents")
+    collection = Collection(source.spark, f"{target}/documents")
     collection.replace(clustered(documents, "starttime", "rideid"), run_id)
     return collection

@@ -100,3 +100,10 @@ def test_idle_time_ranks_without_months_unless_asked(source_of):
     expected = [("2", "2", 0, 20, 2, 150), ("1", "2", 1, 9, 2, 150)]
     assert paths.idle_vehicles(graph, now, 10).collect() == expected
     assert paths.idle_vehicles(graph, now, 10, total_elapsed=True).collect() == expected[::-1]
+
+
+def test_any_text_survives_the_extracts(source_of, tmp_path):
+    districts = ["", "\\N", "\uffff"]
+    stations = [{"stationid": n, "district": name} for n, name in enumerate([*districts, None])]
+    store = build_graph(source_of(stations=stations), str(tmp_path))
+    assert [name for (name,) in rows_of(store.districts.read())] == districts
