@@ -3,31 +3,35 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, time
+from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.analytics import queries as analytics_queries
 from ridelake.documents import queries as document_queries
-from ridelake.documents.collection import collection_table, import_files
+from ridelake.documents import search
+from ridelake.documents.collection import Collection, import_files
+from ridelake.graph import paths
 from ridelake.graph import queries as graph_queries
 from ridelake.graph.extracts import LAYOUTS
-from ridelake.graph.store import GraphStore
+from ridelake.graph.store import Graph, GraphStore
 from ridelake.models import queries as model_queries
 from ridelake.plans.documents import migrate_rides
 from ridelake.plans.graph import build_graph, load_delivery
 from ridelake.plans.staging import stage_source
-from ridelake.plans.warehouse import load_warehouse
+from ridelake.plans.warehouse import deliver_late, load_warehouse
 from ridelake.session import build_session
 from ridelake.sources.database import Database
 from ridelake.sources.files import read_files
 from ridelake.sources.operational import Source, stream_table
 from ridelake.streaming import queries as streaming_queries
 from ridelake.streaming.warehouse import start_client_versions, start_fact_load
-from ridelake.warehouse import quality, reports
+from ridelake.warehouse import clients, quality, reports, spot_checks
 from ridelake.warehouse import queries as warehouse_queries
 from ridelake.warehouse.layout import cluster_facts, clustered_star
-from ridelake.warehouse.publish import publish, publish_client_changes
+from ridelake.warehouse.publish import publish, publish_clients
 from ridelake.warehouse.store import Star, Warehouse
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
@@ -64,6 +68,38 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
 }
 
+# Commands that answer one of several questions: what they do, and the questions by name.
+_QUESTIONS: dict[str, tuple[str, dict[str, Callable[..., DataFrame]]]] = {
+    "query": ("Run one of the listed queries on a folder of <table>.parquet.", QUERIES),
+    "check": (
+        "Trace rides, facts or a client through a stored warehouse.",
+        {
+            "rides": spot_checks.traced_rides,
+            "facts": spot_checks.traced_facts,
+            "client": clients.client_history,
+        },
+    ),
+    "search": (
+        "Search a stored document collection.",
+        {
+            "period": search.first_in_period,
+            "bike-type": search.with_bike_type,
+            "long-rides": search.longer_than,
+            "startpoints": search.count_by_startpoint,
+        },
+    ),
+    "paths": (
+        "Query a stored graph.",
+        {
+            "top-vehicles": paths.top_vehicles,
+            "destinations": paths.destination_districts,
+            "connections": paths.district_connections,
+            "idle-vehicles": paths.idle_vehicles,
+        },
+    ),
+}
+
+_OUTPUT_HELP = "a new Parquet folder; without it, 50 rows are shown"
 _SOURCE_HELP = "a folder of <table>.parquet, staged:FOLDER for a staging folder, or a jdbc: url"
 
 
@@ -89,6 +125,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
         args.weather,
         args.target,
         args.run_date,
+        run_id=args.run_id,
         reset=args.reset,
         whole_days=args.whole_days,
         calendar_until=args.calendar_until,
@@ -116,6 +153,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(arriving, source, warehouse, args.every).awaitTermination()
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in late rider changes and weather reports, and correct the stored facts."""
+    warehouse = _open_warehouse(spark, args.warehouse)
+    updates = Source.folder(spark, args.changes)["rider_updates"] if args.changes else None
+    weather_files = read_files(spark, args.weather) if args.weather else None
+    deliver_late(warehouse, _open_source(spark, args.source), updates, weather_files, args.run_id)
+
+
+def _correct_client(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write an address over one client's active rows, without making a version."""
+    dim_clients = _open_warehouse(spark, args.warehouse).dim_clients
+    clients.correct_address(dim_clients, args.clientid, args.address)
+
+
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a warehouse's facts into a layout by month and postcode."""
     cluster_facts(_open_warehouse(spark, args.warehouse))
@@ -125,8 +176,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the copy of a warehouse in a relational database up to date."""
     star = _open_warehouse(spark, args.warehouse).star()
     database = Database.from_settings(spark, args.url)
+    publish_clients(star.dim_clients, database)
     publish(star, database)
-    publish_client_changes(star, database)
 
 
 def _documents(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,7 +187,7 @@ def _documents(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_documents(spark: SparkSession, args: argparse.Namespace) -> None:
     """Import a folder of JSON array files into a document collection."""
-    import_files(collection_table(spark, args.target), read_files(spark, args.files))
+    import_files(Collection(spark, args.target), read_files(spark, args.files), in_ranges=True)
 
 
 def _graph(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,9 +202,17 @@ def _import_extracts(spark: SparkSession, args: argparse.Namespace) -> None:
     load_delivery(store, args.delivery)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the listed queries on a folder of <table>.parquet."""
-    _emit(QUERIES[args.name](spark, args.tables), args.output)
+def _answer(question: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
+    """Call a question with the stored data and the values that its options name."""
+    values = {}
+    for name in inspect.signature(question).parameters:
+        if name == "spark":
+            values[name] = spark
+        elif name in _INPUTS:
+            values[name] = _INPUTS[name][1](spark, getattr(args, name))
+        else:
+            values[name] = getattr(args, name)
+    _emit(question(**values), args.output)
 
 
 def _open_source(spark: SparkSession, address: str) -> Source:
@@ -170,6 +229,45 @@ def _open_warehouse(spark: SparkSession, path: str) -> Warehouse:
     return warehouse
 
 
+def _open_collection(spark: SparkSession, path: str) -> Collection:
+    return Collection(spark, path).require()
+
+
+def _open_graph(spark: SparkSession, path: str) -> Graph:
+    store = GraphStore(spark, path)
+    store.rides.require()
+    return store.graph()
+
+
+# The parameters of questions that stand for stored data: their option, and how that is opened.
+_INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
+    "data_dir": ("--tables", lambda spark, path: path),
+    "source": ("--source", _open_source),
+    "star": ("--warehouse", lambda *at: _open_warehouse(*at).star()),
+    "dim_clients": ("--warehouse", lambda *at: _open_warehouse(*at).dim_clients.read()),
+    "collection": ("--collection", _open_collection),
+    "documents": ("--collection", lambda *at: _open_collection(*at).read()),
+    "graph": ("--graph", _open_graph),
+}
+
+
+def _add_options(command: argparse.ArgumentParser, question: Callable) -> None:
+    """Make a command of a question, with an option for each of its parameters."""
+    command.set_defaults(run=partial(_answer, question))
+    command.add_argument("--output", help=_OUTPUT_HELP)
+    for name, parameter in inspect.signature(question).parameters.items():
+        flag = f"--{name.replace('_', '-')}"
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        if name in _INPUTS:
+            command.add_argument(_INPUTS[name][0], dest=name, metavar="PATH", required=True)
+        elif kind is bool:
+            command.add_argument(flag, action="store_true")
+        elif name != "spark":
+            parse = kind.fromisoformat if kind in (date, datetime, time) else kind
+            required = parameter.default is parameter.empty
+            command.add_argument(flag, type=parse, default=parameter.default, required=required)
+
+
 def _emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -193,6 +291,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = add("warehouse", _warehouse, "--source", "--target")
     warehouse.add_argument("--weather", help="a folder of hourly JSON reports")
     warehouse.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    warehouse.add_argument("--run-id", default="", help="a run of this name is made only once")
     warehouse.add_argument("--reset", action="store_true", help="empty the warehouse first")
     warehouse.add_argument("--whole-days", action="store_true", help="always load the last day")
     warehouse.add_argument("--calendar-until", type=date.fromisoformat, help="for rides to come")
@@ -207,6 +306,11 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "--tables", "--warehouse")
     stream.add_argument("table", choices=["rides", "rider_updates"])
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop when up to date")
+    restate = add("restate", _restate, "--source", "--warehouse", "--run-id")
+    restate.add_argument("--changes", help="a folder with the late rider_updates.parquet")
+    restate.add_argument("--weather", help="a folder of late hourly JSON reports")
+    correct = add("correct-client", _correct_client, "--warehouse", "--address")
+    correct.add_argument("--clientid", type=int, required=True)
     add("cluster", _cluster, "--warehouse")
     add("publish", _publish, "--warehouse", "--url")
     documents = add("documents", _documents, "--source", "--target")
@@ -214,12 +318,17 @@ def _parser() -> argparse.ArgumentParser:
     add("import-documents", _import_documents, "--files", "--target")
     graph = add("graph", _graph, "--source", "--target")
     add("import-extracts", _import_extracts, "--files", "--target", "--delivery")
-    query = add("query", _query, "--tables")
-    query.add_argument("name", choices=QUERIES, metavar="name")
+    for group, (purpose, questions) in _QUESTIONS.items():
+        choices = commands.add_parser(group, help=purpose, description=purpose)
+        names = choices.add_subparsers(metavar="name", required=True)
+        for name, question in questions.items():
+            text = inspect.getdoc(question)
+            command = names.add_parser(name, help=text.splitlines()[0], description=text)
+            _add_options(command, question)
     commands.add_parser("list", help="List the queries.")
 
     for command in (documents, graph):
         command.add_argument("--run-id", default="initial", help="same id resumes, new id updates")
-    for command in (report, sql, query):
-        command.add_argument("--output", help="a new Parquet folder; without it, 50 rows are shown")
+    for command in (report, sql):
+        command.add_argument("--output", help=_OUTPUT_HELP)
     return parser

@@ -1,13 +1,17 @@
 """The command line, from source folders to results."""
 
+import json
 import shlex
+import uuid
+from datetime import date
 
 import pytest
 
 from ridelake.cli import main
+from ridelake.documents.collection import Collection
 from ridelake.graph.extracts import LAYOUTS
 from ridelake.graph.store import GraphStore
-from tests.support import rows_of
+from tests.support import rows_of, rows_read
 from tests.tables import ride, small_network, weather_file, write_tables
 
 
@@ -17,6 +21,59 @@ def run(folder, *commands):
         main([word.replace("@", str(folder)) for word in shlex.split(command)])
 
 
+def answer(spark, folder, command, *columns):
+    """The rows that a command writes."""
+    output = f"{folder}/{uuid.uuid4()}"
+    run(folder, f"{command} --output {output}")
+    return rows_of(spark.read.parquet(output), *columns)
+
+
+def test_check_and_correct_a_stored_warehouse(spark, tmp_path):
+    rides = [ride(1, "2024-01-01 10:00"), ride(2, "2024-01-01 11:00", subscriptionid=9)]
+    write_tables(tmp_path / "in", **small_network(rides=rides))
+    correct = "correct-client --warehouse @/dw --address 'Plein 2' --clientid"
+    run(tmp_path, "warehouse --source @/in --target @/dw", f"{correct} 1", f"{correct} 7")
+
+    def check(question, *columns):
+        return answer(spark, tmp_path, f"check {question} --warehouse @/dw", *columns)
+
+    traced = check("rides --source @/in --zipcode 2000 --day 2024-01-01")
+    assert traced == [(1, 4, 1, 1), (2, None, None, None)]
+    assert check("facts --weather-sk 4 --zipcode 2000") == traced[:1]
+    assert check("client --clientid 1 --active-only", "scd_version", "address") == [(1, "Plein 2")]
+    assert answer(spark, tmp_path, "query client_history --tables @/in --clientid 7") == []
+
+
+def test_search_a_collection_of_two_deliveries(spark, tmp_path):
+    for n in (1, 2):
+        times = {"starttime": f"2024-0{n}-01T10:00:00", "endtime": f"2024-0{n}-01T1{n}:00:00"}
+        (tmp_path / f"in{n}").mkdir()
+        (tmp_path / f"in{n}" / f"{n}.json").write_text(json.dumps([{"rideid": n, **times}]))
+        run(tmp_path, f"import-documents --files @/in{n} --target @/rides")
+
+    def search(question, column="rideid"):
+        return answer(spark, tmp_path, f"search {question} --collection @/rides", column)
+
+    assert search("period --start 2024-01-01 --end 2024-02-01T10:00 --limit 5") == [(1,)]
+    assert search("long-rides --milliseconds 3600000") == [(2,)]
+    assert search("bike-type --description E-Bike") == []
+    assert search("startpoints", "ride_count") == [(2,)]
+    january = Collection(spark, f"{tmp_path}/rides").on_days(date(2024, 1, 1), date(2024, 1, 31))
+    assert rows_read(january) == 1
+
+
+def test_query_a_stored_graph(spark, tmp_path):
+    write_tables(tmp_path / "in", **small_network(rides=[ride(1, "2024-01-01 10:00")]))
+    run(tmp_path, "graph --source @/in --target @/graph")
+
+    def ask(question):
+        return answer(spark, tmp_path, f"paths {question} --graph @/graph")
+
+    assert ask("top-vehicles --limit 3") == [("1", 1)]
+    assert ask("destinations --station-id 1 --start 10:00 --end 11:00") == [("E", 1)]
+    assert ask("idle-vehicles --now 2024-01-03T11:10 --limit 3") == [("1", "2", 0, 2, 1, 60)]
+
+
 def test_stage_build_and_report(spark, tmp_path):
     write_tables(tmp_path / "source", **small_network(rides=[ride(1, "2024-01-01 10:30")]))
     report = weather_file("2000_2024-01-01_10h.json", "Rain")
