@@ -10,13 +10,13 @@ is ever sorted. The outcome is one cut per source, and texts are not shuffled to
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.corpus import row_hash, text_of, with_rows_packed, words_of
 from ridelake.operators.joins import lookup
+from ridelake.operators.ordered import with_position
 from ridelake.session import materialize
 
 # Bands are even in the key's logarithm: at any weights, none expects over 0.04% of a source.
@@ -89,17 +89,10 @@ def _with_weights(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
         for name, value in weights.items():
             weight = weight.when(F.col("source").eqNullSafe(name), float(value))
         return materialize(sources).withColumn("weight", weight.otherwise(0.0))
-    # Sources are numbered within sorted ranges; only the sizes of those ranges are collected.
-    ordered = sources.orderBy(F.asc_nulls_last("source")).selectExpr(
-        "*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial"
-    )
-    ordered = materialize(ordered)
-    sizes = dict(ordered.groupBy("part").count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-    place = F.expr(f"array({', '.join(map(str, starts))})[part] + serial % {2**33}")
+    ordered = with_position(sources, "place", F.asc_nulls_last("source"))
     cycle = F.lit([float(value) for value in weights])
-    weight = cycle[(place % len(weights)).cast("int")]
-    return ordered.select(*sources.columns, weight.alias("weight"))
+    turn = F.expr(f"int((place - 1) % {len(weights)})")
+    return ordered.withColumn("weight", cycle[turn]).drop("place")
 
 
 def _keyed(docs: DataFrame, recipe: Recipe) -> DataFrame:
