@@ -89,13 +89,18 @@ class Database:
         with self._staged(table, rows) as staging:
             self.execute(self._transfer(staging, table, rows))
 
-    def update(self, table: str, key: str, rows: DataFrame) -> None:
-        """Write the rows' other columns over the stored rows with their keys, all or none."""
-        changes = ", ".join(f'"{name}" = s."{name}"' for name in rows.columns if name != key)
+    def upsert(self, table: str, key: str, rows: DataFrame) -> None:
+        """Write rows over the stored rows with their keys and insert the others, all or none."""
+        names = [f'"{name}"' for name in rows.columns]
+        changes = ", ".join(f"{name} = s.{name}" for name in names if name != f'"{key}"')
+        values = ", ".join(f"s.{name}" for name in names)
         with self._staged(table, rows) as staging:
+            # Derby merges only from a table, so there a retried task's copies fail the merge.
+            offered = staging if self._is_derby else f"(SELECT DISTINCT * FROM {staging})"
             self.execute(
-                f'MERGE INTO {table} t USING {staging} s ON t."{key}" = s."{key}" '
-                f"WHEN MATCHED THEN UPDATE SET {changes}"
+                f'MERGE INTO {table} t USING {offered} s ON t."{key}" = s."{key}" '
+                f"WHEN MATCHED THEN UPDATE SET {changes} "
+                f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({values})"
             )
 
     def execute(self, *statements: str) -> None:
