@@ -93,7 +93,7 @@ def text_statistics(text: str = "text") -> Column:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on the documents whose ``doc_id`` has a ``quality`` in ``labels``; no text is shuffled."""
+    """Fit on the documents whose ``doc_id`` has a ``quality`` in ``labels``."""
     labelled = possible_matches(docs, labels.select(F.col("doc_id").cast("long")))
     described = materialize(labelled.select("doc_id", text_statistics().alias("statistics")))
     return fit_quality(described.join(labels.select("doc_id", "quality"), "doc_id"))

@@ -1,4 +1,4 @@
-"""Each corpus job as one call on a folder with the tables ``documents``, ``labels`` and ``pages``."""
+"""Each corpus job as one call on a folder with ``documents``, ``labels`` and ``pages``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

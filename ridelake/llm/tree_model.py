@@ -64,8 +64,9 @@ class TreeModel:
 
         def gradient(values: np.ndarray) -> np.ndarray:
             ones, pairs = _unpacked(values).marginals(forest)
-            errors = [(labels - ones)[:, None] * forest.features, (seen_pairs - pairs).reshape(-1, 4)]
-            return per_kind @ np.hstack(errors) - pull * (values - start)
+            of_nodes = (labels - ones)[:, None] * forest.features
+            of_edges = (seen_pairs - pairs).reshape(-1, 4)
+            return per_kind @ np.hstack([of_nodes, of_edges]) - pull * (values - start)
 
         values, slope, step = start, gradient(start), 0.01
         while np.abs(slope).max() > tolerance:

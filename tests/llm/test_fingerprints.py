@@ -49,7 +49,8 @@ def test_anchors_and_likeness_equal_brute_force(spark, rng):
         words = prose(rng, length)
         pairs.append((" ".join(words), "\n".join(w for w in words * 2 if rng.random() < 0.9)))
     result = compared(spark, pairs)
-    for text, other, fingerprint, near in rows_of(result, "text", "other", "fingerprint", "near_other"):
+    rows = rows_of(result, "text", "other", "fingerprint", "near_other")
+    for text, other, fingerprint, near in rows:
         spelled = [tuple(int(part, 16) for part in item.split(":")) for item in fingerprint.split()]
         assert sorted(spelled) == sorted(brute_force(text).items())
         assert near == pytest.approx(aligned_share(brute_force(text), brute_force(other)))

@@ -46,18 +46,20 @@ def tangled_texts(rng):
 
 
 def test_divide_skip_finds_exactly_the_sets_with_enough_overlap(rng):
-    sets = [{int(rng.paretovariate(0.5)) % 300 for _ in range(rng.randrange(1, 400))} for _ in range(80)]
+    draws = rng.sample(range(1, 400), 80)
+    sets = [{int(rng.paretovariate(0.5)) % 300 for _ in range(count)} for count in draws]
     index = InvertedLists([np.array(sorted(own)) for own in sets])
     for query, own in enumerate(sets):
         wanted = bytearray(rng.random() < 0.8 for _ in range(query))
         for least in (1, 5, 20, 35):
             overlaps = [(n, len(own & sets[n])) for n in range(query) if wanted[n]]
-            assert list(index.search(query, least, wanted)) == [o for o in overlaps if o[1] >= least]
+            enough = [(n, overlap) for n, overlap in overlaps if overlap >= least]
+            assert list(index.search(query, least, wanted)) == enough
 
 
 @pytest.mark.parametrize("percent", [50, 75, 80, 100])
 def test_merging_within_a_task_loses_no_link(rng, percent):
-    sets = sorted((set(rng.sample(range(400), rng.randrange(200, 350))) for _ in range(90)), key=len)
+    sets = [set(rng.sample(range(400), n)) for n in sorted(rng.choices(range(200, 350), k=90))]
     numbers = np.arange(len(sets))
     merged = merge_similar([np.array(sorted(own)) for own in sets], numbers, numbers, percent)
     assert merged.tolist() == lowest_reachable(sets, percent)

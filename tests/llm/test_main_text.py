@@ -70,7 +70,8 @@ def test_marginals_equal_enumeration():
 
     def log_potential(labels, at):
         own = labels[at] * forest.features[at] @ model.weights[kinds[at]]
-        return own + (parents[at] >= 0) * model.couplings[kinds[at], labels[parents[at]], labels[at]]
+        edge = model.couplings[kinds[at], labels[parents[at]], labels[at]]
+        return own + edge * (parents[at] >= 0)
 
     states = list(product((0, 1), repeat=7))
     weights = np.exp([sum(log_potential(labels, at) for at in range(7)) for labels in states])
@@ -116,7 +117,8 @@ def test_labelled_pages_override_the_prior(spark, rng):
         markup, text = page(rng, rng.choice(LAYOUTS))
         return markup, text.split("\n\n", 1)[1]
 
-    taught = train_extractor(pages_frame(spark, [untitled() for _ in range(20)]), "truth", pull=0.01)
+    labelled = pages_frame(spark, [untitled() for _ in range(20)])
+    taught = train_extractor(labelled, "truth", pull=0.01)
     held_out = [untitled() for _ in range(10)]
     assert extracted(taught, pages_frame(spark, held_out)) == [text for _, text in held_out]
 

@@ -30,9 +30,12 @@ def test_excess_is_reshared_and_epochs_are_complete(spark, rng, no_broadcast):
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = spark.range(40_000).selectExpr(
-        "id AS doc_id", "'word' AS text", "'web' AS source", "array(1, 4, 0, NULL)[int(id % 4)] AS q"
+        "id AS doc_id",
+        "'word' AS text",
+        "'web' AS source",
+        "array(1, 4, 0, NULL)[int(id % 4)] AS score",
     )
-    recipe = Recipe({"web": 1}, total_share=0.05, quality=lambda row, words: row["q"])
+    recipe = Recipe({"web": 1}, total_share=0.05, quality=lambda row, words: row["score"])
     taken = mix_sources(docs, recipe).groupBy(F.col("doc_id") % 4).sum("taken")
     plain, good, *worthless = (words for _, words in rows_of(taken))
     assert plain + good == 2000 and worthless == [0, 0]

@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corpus_dir):
     labelled = read_table(spark, corpus_dir, "labels").where("quality = 1")
-    good = read_table(spark, corpus_dir, "documents").join(labelled, "doc_id").where("n_chars > 2000")
+    long = read_table(spark, corpus_dir, "documents").where("n_chars > 2000")
+    good = long.join(labelled, "doc_id")
     # Joining the halves of different documents gives clean texts that are not near each other.
     halves = list({row.text[500:520]: row.text for row in good.orderBy("doc_id").take(80)}.values())
     clean = [one[:900] + other[-900:] for one, other in zip(halves[:30], halves[30:])]

@@ -43,7 +43,9 @@ def test_scores_follow_from_the_shrunk_covariances(spark):
     assert scores == pytest.approx(densities[1] / sum(densities))
 
 
-@pytest.mark.parametrize("labels, share", [([], 1 / 2), ([(4, 1), (4, 1), (5, None), (0, 0)], 3 / 4)])
+@pytest.mark.parametrize(
+    "labels, share", [([], 1 / 2), ([(4, 1), (4, 1), (5, None), (0, 0)], 3 / 4)]
+)
 def test_without_both_classes_texts_score_the_share_of_good_ones(spark, labels, share):
     docs = with_clashing_columns(documents(spark, enumerate(ODD_TEXTS)))
     model = learn_quality(docs, frame(spark, "doc_id bigint, quality int", labels))
