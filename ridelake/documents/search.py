@@ -23,7 +23,9 @@ def earliest(documents: DataFrame, limit: int) -> DataFrame:
     return documents.orderBy(*order).limit(limit)
 
 
-def first_in_period(collection: Collection, start: datetime, end: datetime, limit: int) -> DataFrame:
+def first_in_period(
+    collection: Collection, start: datetime, end: datetime, limit: int
+) -> DataFrame:
     """The earliest stored documents of a period, from only the ranges that can hold them."""
     days = collection.on_days(start.date(), end.date())
     return earliest(starting_between(days, start, end), limit)

@@ -148,7 +148,7 @@ class Lookups:
         null_safe: bool = False,
         via: Callable[[DataFrame], DataFrame] = lambda origin: origin,
     ) -> DataFrame:
-        """Like :func:`lookup`. ``via`` adds the key columns to rows of the origin that lack them."""
+        """Like :func:`lookup`. ``via`` adds key columns that the origin lacks to its rows."""
         keyed = KeyedRows(rows, on, self.row_id, via(self.origin), lambda: via(self.sample))
         return keyed.join(table, how, null_safe=null_safe)
 
@@ -211,7 +211,7 @@ def needed_part(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def around(rows: DataFrame, key: str) -> Callable[[str], Column]:
-    """A maker of filters that hold for every non-null ``key`` of the rows, and for few other values.
+    """A maker of filters that pass every non-null ``key`` of the rows, and few other values.
 
     The keys of a small batch are covered by a few ranges that leave out the widest gaps. Pushed
     to a table that is stored in key order, these skip all that the batch does not touch. A large

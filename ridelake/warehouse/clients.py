@@ -243,7 +243,7 @@ def time_lines(dim_clients: DataFrame, *details: str) -> DataFrame:
 
 
 def subscribers(subscriptions: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each subscription with its ``clientid`` and ``spans``, so that rides meet both in one join."""
+    """Each subscription with its ``clientid`` and ``spans``, for rides to meet in one join."""
     owners = subscriptions.selectExpr("subscriptionid", "userid AS clientid")
     return lookup(owners, lines, "clientid", row_id="subscriptionid")
 

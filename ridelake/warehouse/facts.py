@@ -101,7 +101,8 @@ def resolve_rides(
     """
     ends = _lock_role(keys.locks, "end", null_unknown_distance)
     starts = _lock_role(keys.start_locks, "start", null_unknown_distance, "zipcode")
-    owners = subscribers(keys.subscriptions, keys.client_lines).selectExpr("*", "true AS subscribed")
+    owners = subscribers(keys.subscriptions, keys.client_lines)
+    owners = owners.withColumn("subscribed", F.lit(True))
     complete = rides.where(f"NOT ({_INCOMPLETE})").drop("startpoint", "endpoint", "vehicleid")
     timed = complete.withColumns(
         {"date": date_of("starttime"), "hour_start": hour_start("starttime")}

@@ -13,7 +13,7 @@ from ridelake.warehouse.store import Star
 
 
 def traced_rides(star: Star, source: Source, zipcode: str, day: date) -> DataFrame:
-    """The source rides of one start postcode and day, with what their fact says if they have one."""
+    """The source rides of one start postcode and day, with what their facts say, if any."""
     rides = materialize(rides_from_zipcode(source, zipcode, day).select("rideid"))
     facts = star.fact_rides.selectExpr("ride_sk AS rideid", "weather_sk", "client_sk")
     return _with_client(star, lookup(rides, facts, "rideid", row_id="rideid"))

@@ -89,7 +89,7 @@ def test_running_changes_see_a_subscriber_who_is_added_later(source_of, tmp_path
     assert [row[1:] for row in stored] == [(1, date(2019, 6, 1)), (1, date(2021, 1, 1)), (2, DAY)]
 
 
-def test_a_stopped_refresh_ends_like_an_undisturbed_one(source_of, tmp_path, stopping_after_each_step):
+def test_a_stopped_refresh_ends_like_a_calm_one(source_of, tmp_path, stopping_after_each_step):
     moves = [change(1, 1, "2021-01-01", city="Dorp")]
     source = source_of(rides=[*RIDES, ride(1, "2020-01-01", seconds=-1)], rider_updates=moves)
 

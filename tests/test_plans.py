@@ -16,7 +16,7 @@ pytestmark = pytest.mark.usefixtures("no_broadcast")
 
 
 def scans(plan, table):
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
 
 @pytest.mark.parametrize(

@@ -66,7 +66,12 @@ def test_a_round_trip_ends_at_the_same_lock_not_just_the_same_station(spark, fol
 
 def test_popular_days_by_season(spark, folder):
     days = rows_of(queries.popular_days_by_season(spark, folder))
-    assert days == [(1, 1, "Winter", 1), (1, 3, "Winter", 1), (3, 7, "Spring", 1), (11, 29, "Fall", 2)]
+    assert days == [
+        (1, 1, "Winter", 1),
+        (1, 3, "Winter", 1),
+        (3, 7, "Spring", 1),
+        (11, 29, "Fall", 2),
+    ]
 
 
 def test_reconciliation_shows_the_skipped_ride_and_the_stand_ins(spark, folder):

@@ -29,8 +29,9 @@ def test_over_many_batches_few_folders_stay_live_and_a_batch_reads_little(spark,
     table, live = ScreenedTable(spark, str(tmp_path), IDS, kept=IDS), []
     for batch in range(20):
         rows = spark.range(batch * 40_000, (batch + 1) * 40_000, 1, 1)
+        rows = rows.selectExpr("id", "IF(id % 1000 = 0, 'thousand', NULL) AS reason")
         table.compact("id", fan_in=3)
-        table.append(rows.selectExpr("id", "IF(id % 1000 = 0, 'round', NULL) AS reason"), f"b{batch}")
+        table.append(rows, f"b{batch}")
         live.append(len(table.folders()))
     assert max(live) == 6 and table.appends() == 20 and table.has("b0")
     assert (table.read().distinct().count(), table.rejects().count()) == (799_200, 800)

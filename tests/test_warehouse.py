@@ -205,7 +205,8 @@ def test_skipped_rides_are_retried_and_stored_facts_never_change(source_of, ware
     assert rows_of(warehouse.fact_rides.read(), "ride_sk", "load_run") == [(1, 1), (2, 2)]
     assert rows_of(facts.open_rejections(warehouse.fact_rides)) == [(3, "start_after_end")]
     facts.load_facts(warehouse, source_of(rides=rides, subscriptions=passes))
-    assert rows_of(warehouse.fact_rides.rejects(), "ride_sk", "load_run") == [(2, 1), (3, 1), (3, 2)]
+    quarantine = rows_of(warehouse.fact_rides.rejects(), "ride_sk", "load_run")
+    assert quarantine == [(2, 1), (3, 1), (3, 2)]
 
 
 def test_a_stopped_build_resumes_to_the_same_result_as_a_reset(source_of, warehouse, monkeypatch):
