@@ -1,13 +1,17 @@
 """Listing folders, and reading raw files as rows of ``file_name`` and ``body``."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.sources.schemas import FILES, literal_frame
+
 # By default a file stream ignores files that were written a week before the newest one it has seen.
 ACCEPT_LATE_FILES = {"maxFileAge": "36500d"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_EMPTY_FILE_STATUS = re.compile(r"/([^/]*); isDirectory=false; length=0;")
 
 
 def literal_pattern(path: str) -> str:
@@ -28,15 +32,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 file in a folder. Names that begin with ``.`` or ``_`` count as hidden."""
     scan = spark.read.format("binaryFile").load(literal_pattern(folder))
+    empty = [(name, "") for name in _empty_files(scan)]
     files = _name_and_body(scan)
-    # A scan skips files of zero bytes, so those are taken from the listing that Spark has made.
-    jvm = spark._jvm
-    urls = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    listing = spark._jsparkSession.createDataset(urls, jvm.org.apache.spark.sql.Encoders.STRING())
-    names = DataFrame(listing.toDF(), spark).selectExpr(
-        "url_decode(replace(substring_index(value, '/', -1), '+', '%2B')) AS file_name"
-    )
-    return files.union(names.join(files, "file_name", "left_anti").selectExpr("file_name", "''"))
+    return files.union(literal_frame(spark, FILES, empty)) if empty else files
 
 
 def stream_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
@@ -46,6 +44,14 @@ def stream_files(spark: SparkSession, folder: str, **options: object) -> DataFra
     return _name_and_body(reader.load(literal_pattern(folder)))
 
 
+def _empty_files(scan: DataFrame) -> Iterator[str]:
+    """A scan skips files of zero bytes, so their names are picked from Spark's own listing."""
+    listing = scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+    pages = listing.grouped(10_000)
+    while pages.hasNext():
+        yield from _EMPTY_FILE_STATUS.findall(pages.next().mkString("/"))
+
+
 def _name_and_body(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "substring_index(path, '/', -1) AS file_name", "CAST(content AS string) AS body"

@@ -30,11 +30,13 @@ REPORT_KEY = ["zipcode", "hour_start"]
 _FILE_NAME = r"\A([^_]+)_(\d{4}-\d\d-\d\d)_(\d\d)h\.json\z"
 # Leaves are variants so that their JSON type can be checked instead of coerced.
 _REPORT = """struct<
-    weather: array<variant>,
+    weather: array<struct<main: variant>>,
     main: struct<temp: variant>,
     rain: struct<`1h`: variant>,
     wind: struct<speed: variant>
 >"""
+# Only the first weather entry has to be an object.
+_LOOSE_REPORT = _REPORT.replace("struct<main: variant>", "variant")
 
 
 def weather_classes(spark: SparkSession) -> DataFrame:
@@ -74,8 +76,11 @@ def check_weather_files(files: DataFrame) -> DataFrame:
 
     The postcode and hour come from the name, because the times inside a report can be stale.
     """
-    parsed = spread(files, "file_name").withColumn("report", once(parse_json("body", _REPORT)))
-    sky = json_text(F.try_variant_get(F.get("report.weather", 0), "$.main", "variant"))
+    strict = spread(files, "file_name").withColumn("strict", once(parse_json("body", _REPORT)))
+    loose = parse_json("body", _LOOSE_REPORT).try_cast(_REPORT)
+    report = F.when(F.col("strict.weather").isNull(), loose).otherwise(F.col("strict"))
+    parsed = strict.withColumn("report", once(report))
+    sky = json_text(F.get("report.weather", 0)["main"])
     values = F.struct(
         F.regexp_extract("file_name", _FILE_NAME, 1).alias("zipcode"),
         named_hour().alias("hour_start"),

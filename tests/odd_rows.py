@@ -67,6 +67,7 @@ WEATHER_BODIES = [
     '{"weather": [{"main": "CLEAR"}], "main": {"temp": 2.8816e2}, "rain": {"1h": 1}}',
     '{"weather": [{"main": "Freezing Rain"}, 5], "main": {"temp": 270}, "wind": {"speed": "4"}}',
     '{"weather": [{"main": "snow "}], "main": {"temp": 270}, "rain": 4}',
+    '{"weather": [{"id": 1, "id": 2, "main": "Rain"}], "main": {"temp": 280}}',
     '{"weather": [{"main": ""}], "main": {"temp": 0}}',
     '{"weather": [{"main": 7}], "main": {"temp": 290}}',
     '{"weather": [{"main": "Rain"}], "main": {"temp": "290"}}',
