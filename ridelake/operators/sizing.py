@@ -90,10 +90,13 @@ def _inputs(frame: DataFrame) -> list[_Input]:
     ]
 
 
-@lru_cache(maxsize=256)
 def _decoded_input_bytes(source: _Input) -> int:
-    if source.plan.nodeName() != "LogicalRelation":
-        return source.stored_bytes
+    is_stored = source.plan.nodeName() == "LogicalRelation"
+    return _decoded_file_bytes(source) if is_stored else source.stored_bytes
+
+
+@lru_cache(maxsize=256)
+def _decoded_file_bytes(source: _Input) -> int:
     rows = source.spark._jsparkSession.baseRelationToDataFrame(source.plan.relation())
     return decoded_bytes(DataFrame(rows, source.spark).coalesce(1))
 

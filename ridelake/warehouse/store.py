@@ -112,6 +112,28 @@ class Star(NamedTuple):
         return self.fact_rides.sparkSession.sql(statement)
 
 
+class ClientDimension(PatchableTable):
+    """The client versions, and beside them the ``retired`` keys of versions that have been removed.
+
+    A retired key has the details of the version that took its place, and is never given out again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, DIM_CLIENTS, _REJECTED_CLIENT, entity="clientid")
+        self.retired = Table(spark, f"{path}_retired", DIM_CLIENTS)
+
+    def with_retired(self) -> DataFrame:
+        """A row for every key that a fact may hold."""
+        current = self.read()
+        if not self.retired.exists():
+            return current
+        return current.unionByName(self.retired.read().join(current, "client_sk", "left_anti"))
+
+    def highest(self, column: str) -> int:
+        """The highest current or retired value of a key column, or 0."""
+        return max(super().highest(column), self.retired.highest(column))
+
+
 class Warehouse:
     """The star schema and the weather reports, below one folder."""
 
@@ -121,27 +143,17 @@ class Warehouse:
         self.dim_date = Table(spark, f"{path}/dim_date", DIM_DATE)
         self.dim_weather = Table(spark, f"{path}/dim_weather", DIM_WEATHER)
         self.dim_locks = Table(spark, f"{path}/dim_locks", DIM_LOCKS)
-        self.dim_clients = PatchableTable(
-            spark, f"{path}/dim_clients", DIM_CLIENTS, _REJECTED_CLIENT, entity="clientid"
-        )
-        self.retired_clients = Table(spark, f"{path}/retired_clients", DIM_CLIENTS)
+        self.dim_clients = ClientDimension(spark, f"{path}/dim_clients")
         self.fact_rides = ScreenedTable(spark, f"{path}/fact_rides", FACT_RIDES, _REJECTED_RIDE)
         self.weather_reports = ScreenedTable(
             spark, f"{path}/weather_reports", WEATHER_REPORTS, _REJECTED_FILE
         )
 
     def star(self) -> Star:
-        """The stored tables. The facts are listed first, so a running load can't outpace them.
-
-        The clients include the keys of versions that a late change has removed, with the details
-        of the version that took their place, so that every fact finds its client.
-        """
+        """The stored tables. The facts are listed first, so a running load can't outpace them."""
         facts = self.fact_rides.read()
-        star = Star(*(table.read() for table in self._dimensions()), facts)
-        if not self.retired_clients.exists():
-            return star
-        retired = self.retired_clients.read().join(star.dim_clients, "client_sk", "left_anti")
-        return star._replace(dim_clients=star.dim_clients.unionByName(retired))
+        plain = (table.read() for table in (self.dim_date, self.dim_weather, self.dim_locks))
+        return Star(*plain, self.dim_clients.with_retired(), facts)
 
     def stream_folder(self, stream: str) -> str:
         """Where a stream keeps its progress. After a reset, it starts afresh."""
@@ -150,8 +162,6 @@ class Warehouse:
     def reset(self) -> None:
         """Empty every table, the facts before the dimensions that they point to."""
         self.fact_rides.clear()
-        others = [*self._dimensions(), self.retired_clients, self.weather_reports]
+        others = [self.dim_date, self.dim_weather, self.dim_locks, self.weather_reports]
+        others += [self.dim_clients, self.dim_clients.retired]
         in_parallel(self.spark, *(table.clear for table in others))
-
-    def _dimensions(self) -> list[Table]:
-        return [self.dim_date, self.dim_weather, self.dim_locks, self.dim_clients]

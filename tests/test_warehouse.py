@@ -273,7 +273,8 @@ def test_a_one_month_read_of_the_clustered_facts_opens_no_other_month(source_of,
 
 def test_publishing_again_adds_new_rows_and_closes_old_versions(source_of, warehouse, database):
     rides = [ride(1, "2024-01-01 10:00"), ride(2, "2024-01-03 10:00")]
-    for source in (source_of(rides=rides[:1]), source_of(rides=rides, riders=[rider(1, city="X")])):
+    moved = [rider(1, city="\U0001f6b2 far" * 20_000)]
+    for source in (source_of(rides=rides[:1]), source_of(rides=rides, riders=moved)):
         star = load_warehouse(source, None, warehouse.path, DAY).star()
         publish.publish(star, database)
     publish.publish_clients(star.dim_clients, database)
