@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.operators.sizing import input_bytes
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,6 +23,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_SMALLEST_FILE = 4 * 2**20
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,10 +73,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "step")
-    frame.write.parquet(folder)
+    without_tiny_files(frame).write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def without_tiny_files(frame: DataFrame) -> DataFrame:
+    """Gather the result of a small job, if Spark would write a file per shuffle partition."""
+    spark = frame.sparkSession
+    if all(spark.conf.get(name) == "true" for name in _COALESCING):
+        return frame
+    files = input_bytes(frame) // _SMALLEST_FILE + spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(files) if 4 * files < partitions else frame
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached while several actions read it. Lost blocks are recomputed."""

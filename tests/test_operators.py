@@ -17,6 +17,7 @@ from ridelake.operators.joins import lookup, unseen
 from ridelake.operators.regression import least_squares
 from ridelake.operators.sizing import input_bytes
 from ridelake.operators.spatial import nearest_site
+from ridelake.session import configured
 from tests.support import BROADCAST_LIMIT, assert_same_rows, physical_plan, rows_of, setting
 from tests.tables import frame
 
@@ -125,6 +126,15 @@ def test_rows_of_one_key_and_instant_look_back_in_all_tasks(spark):
     assert max(size for _, size in tasks) < 2 * 60_000 / 8
 
 
+def test_positions_count_across_ranges_and_are_stored_in_few_files(spark):
+    rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
+    many = {"spark.sql.shuffle.partitions": 300, "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, many):
+        placed = ordered.with_position(rows, "place", F.desc("value"))
+    assert rows_of(placed) == [(value, 5000 - value) for value in range(5000)]
+    assert len(placed.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_middle_values_and_ranks(spark, rng):
     values = [
         (n, rng.choice([None, 1, rng.randrange(40)]), rng.choice([0, rng.randrange(-9000, 30_000)]))
