@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.llm.bloom import possible_matches, sparse_join
 from ridelake.llm.corpus import WHITE_SPACE, text_of, with_rows_packed
 from ridelake.operators.joins import lookup
-from ridelake.session import configured, materialize, work_folder
+from ridelake.session import configured, materialize, without_tiny_files, work_folder
 from ridelake.sources.files import ACCEPT_LATE_FILES, literal_pattern
 from ridelake.sources.tables import Table
 from ridelake.streaming.batches import start_batches
@@ -156,7 +156,8 @@ class ExactDeduplicator:
         matched = materialize(lookup(arrivals, state, "digest", row_id="locator"))
         checked = self._compare(matched.where("locator != first_locator"))
         firsts = matched.where("locator = first_locator")
-        self.log.append(checked.unionByName(firsts, allowMissingColumns=True), label)
+        entries = checked.unionByName(firsts, allowMissingColumns=True)
+        self.log.append(without_tiny_files(entries), label)
 
     def _compare(self, hits: DataFrame) -> DataFrame:
         wanted = hits.selectExpr("explode(array(locator, first_locator)) AS locator")
