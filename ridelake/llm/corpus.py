@@ -11,7 +11,7 @@ from ridelake.sources.files import literal_pattern
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2 * 2**20
+_BATCH_BYTES = 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,7 +40,7 @@ def with_rows_packed(rows: DataFrame, **keys: Column) -> DataFrame:
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Hand Python workers 2 MB at a time, unless the session names a size of its own."""
+    """Hand Python workers 1 MB at a time, unless the session names a size of its own."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 

@@ -30,18 +30,21 @@ def text_encoder(spark: SparkSession, path: str) -> Callable[[str], np.ndarray]:
     on ``tiktoken``, which gives the same ids four times as fast.
     """
     definition = Path(path).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared = spark.sparkContext.broadcast((tokenizer, _by_ranks(json.loads(definition))))
+    shared = spark.sparkContext.broadcast((definition, _by_ranks(json.loads(definition))))
+    general = None
 
     def encode(text: str) -> np.ndarray:
-        general, fast = shared.value
+        nonlocal general
+        source, fast = shared.value
         if fast is not None:
             try:
                 return fast.encode_to_numpy(text, allowed_special="all")
             except ValueError:
                 pass  # Its pattern gives up on about a million blanks in a row.
+        if general is None:
+            general = Tokenizer.from_str(source)
+            general.no_truncation()
+            general.no_padding()
         return np.array(general.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
