@@ -4,10 +4,11 @@
    one part of the hash range proves that for most documents; the others go on with whole sets.
 2. Documents with equal sets become one node.
 3. Linked nodes share one of their rarest shingles. The inverted lists of those are merged into
-   blocks by their lowest node, so that every linked pair meets in a block.
+   blocks by their smallest set, so that every linked pair meets in a block.
 4. A task runs a T-occurrence search in each block and returns a spanning forest of its links.
-5. A block too large for a task is dealt into chunks twice over, which connects a dense group in
-   linear time. Whatever is left outside its largest group is then searched against every chunk.
+5. A block too large for a task is dealt into chunks twice over, each with its smallest set. That
+   connects a dense group, or one around a shared passage, in linear time. Whatever is left outside
+   the block's largest group is then searched against every chunk.
 
 No step caps or samples anything. Shingles are compared by 64-bit hashes.
 """
@@ -30,6 +31,7 @@ from ridelake.session import configured, materialize
 _SCREEN_MARGIN = 1.5
 # A node weighs this many shingles more than it has, which also bounds the nodes in a chunk.
 _NODE_WEIGHT = 1024
+_SMALLEST_CHUNK = 64 * _NODE_WEIGHT
 # Every step is written to the shared folder, so its shuffle files can go as soon as it ends.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -41,7 +43,7 @@ def similarity_groups(
 
     Two documents link if their sets of shingles share at least ``percent`` of their union.
     ``component_id`` is the smallest id that links reach, and ``kept`` marks one row with that id.
-    ``row_hash`` follows. A task holds about ``chunk_shingles`` at a time, which changes no result.
+    ``row_hash`` follows. A chunk holds up to about ``chunk_shingles``, which changes no result.
 
     A null text or one without words links with nothing. Repeated rows are copies. Null ids come
     after all others. Other columns are ignored.
@@ -58,12 +60,7 @@ def similarity_groups(
         )
         nodes = materialize(_linkable_nodes(profiles, percent))
         sets = materialize(_whole_sets(texts, nodes, words))
-        members = _blocks(sets, percent, chunk_shingles)
-        roots = flatten(_search(_chunks(members), sets, percent))
-        crowded = members.where("chunks > 1")
-        if not crowded.isEmpty():
-            tiles = _tiles(crowded, roots, chunk_shingles)
-            roots = flatten(roots.unionByName(_search(tiles, sets, percent)))
+        roots = _connect(materialize(_blocks(sets, percent)), sets, percent, chunk_shingles)
         return _name_groups(profiles.drop("shingles"), nodes, roots)
 
 
@@ -112,10 +109,12 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return found.join(nodes, ["row_hash", "digest"]).select("node", "size", "shingles")
 
 
-def _blocks(sets: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
-    """The ``node`` and ``weight`` of the members of each ``block``, and its number of ``chunks``.
+def _blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``node`` and ``weight`` of the members of each ``block``.
 
-    A set needs an overlap of T, so a partner holds one of all but its T - 1 commonest shingles.
+    A set needs an overlap of T, so a partner holds one of all but its T - 1 commonest shingles. If
+    the rarest that two sets share is in place p, their overlap is at most p. So a set leaves a list
+    on which that is too little even for the smallest partner.
     """
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = materialize(postings.groupBy("shingle").count().where("count > 1"))
@@ -124,31 +123,44 @@ def _blocks(sets: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
         lookup(postings, shared, "shingle", "inner", row_id="node")
         .withColumn("place", F.row_number().over(commonest_first))
         .where(f"100L * place >= {percent} * size")
-        .selectExpr("shingle", "node", f"size + {_NODE_WEIGHT} AS weight")
+        .drop("count")
+    )
+    lists = rarest.groupBy("shingle").agg(
+        F.min(F.struct("size", "node")).alias("smallest"), F.count("*").alias("nodes")
+    )
+    return (
+        lookup(rarest, lists.where("nodes > 1"), "shingle", "inner", row_id="node")
+        .where(f"{100 + percent}L * place >= {percent} * (size + smallest.size)")
+        .selectExpr("smallest.node AS block", "node", f"size + {_NODE_WEIGHT} AS weight")
+        .distinct()
     )
-    lists = rarest.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("nodes"))
-    placed = lookup(rarest, lists.where("nodes > 1"), "shingle", "inner", row_id="node")
-    members = materialize(placed.select("block", "node", "weight").distinct())
-    blocks = members.groupBy("block").agg(_parts(chunk_shingles).alias("chunks"))
-    crowded = materialize(blocks.where("chunks > 1"))
-    return lookup(members, crowded, "block", row_id="node").fillna({"chunks": 1})
 
 
-def _parts(chunk_shingles: int) -> Column:
-    return F.least(F.ceil(F.sum("weight") / chunk_shingles), F.count("*"))
+def _connect(members: DataFrame, sets: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
+    """Search all blocks, and give each linked ``node`` the lowest of its group as ``parent``."""
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = (members.agg(F.sum("weight")).first()[0] or 0) // partitions
+    capacity = min(max(even_share, _SMALLEST_CHUNK), chunk_shingles)
+    chunks = F.least(F.ceil(F.sum("weight") / capacity), F.count("*")).alias("chunks")
+    crowded = materialize(members.groupBy("block").agg(chunks).where("chunks > 1"))
+    sized = lookup(members, crowded, "block", row_id="node").fillna({"chunks": 1})
+    roots = flatten(_search(_chunks(sized), sets, percent))
+    if crowded.isEmpty():
+        return roots
+    tiles = _tiles(sized.where("chunks > 1"), roots, capacity)
+    return flatten(roots.unionByName(_search(tiles, sets, percent)))
 
 
 def _chunks(members: DataFrame) -> DataFrame:
     dealt = members.selectExpr("*", "explode(IF(chunks > 1, array(0L, 1L), array(0L))) AS deal")
-    return dealt.selectExpr(
-        "array(block, deal, pmod(xxhash64(block, deal, node), chunks)) AS task",
-        "node",
-        "node AS label",
-        "node AS side",
+    own = "array(pmod(xxhash64(block, deal, node), chunks))"
+    chunk = f"explode(IF(node = block, sequence(0, chunks - 1), {own})) AS chunk"
+    return dealt.selectExpr("*", chunk).selectExpr(
+        "array(block, deal, chunk) AS task", "node", "node AS label", "node AS side"
     )
 
 
-def _tiles(crowded: DataFrame, roots: DataFrame, chunk_shingles: int) -> DataFrame:
+def _tiles(crowded: DataFrame, roots: DataFrame, capacity: int) -> DataFrame:
     """Pair each chunk of the nodes outside a block's largest group with each chunk of the block."""
     labelled = materialize(
         crowded.join(roots, "node", "left").withColumn("label", F.coalesce("parent", "node"))
@@ -156,7 +168,7 @@ def _tiles(crowded: DataFrame, roots: DataFrame, chunk_shingles: int) -> DataFra
     groups = labelled.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
     cores = groups.groupBy("block").agg(
         F.expr("max(struct(weight, label)).label AS core"),
-        F.ceil((F.sum("weight") - F.max("weight")) / chunk_shingles).alias("rest_chunks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("rest_chunks"),
     )
     unsettled = materialize(cores.where("rest_chunks > 0"))
     nodes = lookup(labelled, unsettled, "block", "inner", row_id="node")
