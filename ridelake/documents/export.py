@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.documents.nesting import DOCUMENT
 from ridelake.functions.times import on_days
+from ridelake.operators.sizing import input_bytes
 from ridelake.sources.files import literal_pattern
 from ridelake.sources.schemas import ddl
 from ridelake.sources.tables import Output
@@ -23,6 +24,7 @@ SLICES = (
 
 # An array cannot be split between readers, so files are kept to about 8 MB.
 DOCUMENTS_PER_FILE = 25_000
+_LEAST_INPUT_PER_TASK = 2**19
 
 
 def slice_documents(
@@ -40,13 +42,16 @@ def export_documents(
     output: Output,
     documents_per_file: int = DOCUMENTS_PER_FILE,
     label: str = "",
+    tasks: int | None = None,
 ) -> None:
     """Replace the export by a numbered folder of JSON array files per slice.
 
-    Documents are dealt evenly to the tasks, which write them line by line, so no array is ever
-    held in memory. A full array has one line more than documents, which is where a file ends.
+    Documents are dealt evenly to ``tasks``, by default as many as their size calls for. Those write
+    them line by line, so no array is ever held in memory. A full array has one line more than
+    documents, which is where a file ends.
     """
-    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or min(input_bytes(sliced) // _LEAST_INPUT_PER_TASK + 1, partitions)
     dealt = sliced.withColumn("task", F.expr(f"int(pmod(xxhash64(rideid), {tasks}))"))
     in_slice = Window.partitionBy("slice", "task").orderBy("rideid")
     numbered = dealt.repartitionById(tasks, "task").withColumns(

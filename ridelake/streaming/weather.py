@@ -10,7 +10,7 @@ from ridelake.session import in_parallel, materialize
 from ridelake.sources.operational import Source
 from ridelake.sources.tables import Table
 from ridelake.streaming.batches import start_batches
-from ridelake.warehouse.weather import REPORT_KEY, usable_reports
+from ridelake.warehouse.weather import usable_reports
 
 # Parquet skips data by integers but not by wall-clock times, so hours are also stored by number.
 _KEY = {"zipcode": "string", "hour_start": "timestamp_ntz", "hour": "bigint"}
@@ -78,7 +78,7 @@ class RideWeather:
 
 
 def _match(rides: DataFrame, reports: DataFrame, how: str = "inner") -> DataFrame:
-    return lookup(rides, reports, REPORT_KEY, how, row_id="rideid")
+    return lookup(rides, reports, list(_KEY), how, row_id="rideid")
 
 
 def _during(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
