@@ -15,20 +15,21 @@ def disjoint_spans(versions: DataFrame, key: str, start: str, end: str, priority
     inclusive and a null end is open. A key has few versions, such as one per day and tariff.
     """
     version = f"""struct({priority} AS priority, {start} AS opens,
-                         coalesce({end}, DATE '9999-12-31') + 1 AS stops, struct(*) AS row)"""
+                         coalesce({end}, DATE '9999-12-31') + 1 AS stops,
+                         struct(* EXCEPT ({key})) AS row)"""
     lines = (
         versions.selectExpr(key, f"{version} AS version")
         .where("version.opens < version.stops")
         .groupBy(key)
         .agg(F.sort_array(F.collect_list("version")).alias("ranked"))
-        .selectExpr("ranked", "sort_array(array_union(ranked.opens, ranked.stops)) AS cuts")
+        .selectExpr(key, "ranked", "sort_array(array_union(ranked.opens, ranked.stops)) AS cuts")
     )
     pieces = """transform(slice(cuts, 2, size(cuts)), (stop, at) -> struct(
         get(filter(ranked, v -> v.opens < stop AND stop <= v.stops), 0).row AS row,
         cuts[at] AS valid_from,
         stop - 1 AS valid_to))"""
-    won = lines.selectExpr(f"inline({pieces})").where("row IS NOT NULL")
-    return won.select("row.*", "valid_from", "valid_to")
+    won = lines.selectExpr(key, f"inline({pieces})").where("row IS NOT NULL")
+    return won.select(key, "row.*", "valid_from", "valid_to")
 
 
 def merge_spans(
