@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.corpus import limit_batches, text_of
+from ridelake.llm.corpus import limit_batches, text_of, with_rows_packed
 from ridelake.llm.tokens import text_encoder
 
 CAPACITY = 2048
@@ -63,24 +63,22 @@ def place_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there. Other columns travel with it.
 
     ``documents`` says about how many were cut. It sets the number of groups, so that a task holds
-    the pieces of about ``group_documents`` at any size of the corpus. Reruns agree.
+    the pieces of about ``group_documents`` at any size of the corpus, however often a row or an
+    id repeats. Reruns agree.
     """
     pieces = pieces.drop("sequence_id", "offset")
     groups = max(math.ceil(documents / group_documents), 1)
-    first_sequence = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)), 32)
-    grouped = pieces.withColumn("sequence_id", first_sequence)
 
-    def place(table: pa.Table) -> pa.Table:
-        table = table.sort_by(
-            [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        )
+    def place(dealt: pa.Table) -> pa.Table:
+        dealt = dealt.sort_by([("length", "descending"), ("draw", "ascending")])
+        repeats = np.repeat(np.arange(len(dealt)), dealt["copies"].to_numpy())
+        table = pa.Table.from_struct_array(dealt["packed"]).take(repeats)
         sequences, offsets = sum_of_squares(table["length"].to_pylist(), capacity)
-        sequences += table["sequence_id"][0].as_py()
-        placed = table.drop_columns("sequence_id").append_column("sequence_id", [sequences])
-        return placed.append_column("offset", [offsets])
+        sequences += dealt["group"][0].as_py() << 32
+        return table.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
-    schema = grouped.withColumn("offset", F.col("sequence_id")).schema
-    return grouped.groupBy("sequence_id").applyInArrow(place, schema)
+    schema = pieces.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
+    return _deal(pieces, groups).groupBy("group").applyInArrow(place, schema)
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -116,3 +114,16 @@ def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, n
             counts[gap - length] += 1
         sequences[at], offsets[at] = sequence, capacity - gap
     return sequences, offsets
+
+
+def _deal(pieces: DataFrame, groups: int) -> DataFrame:
+    """Hash each distinct piece to a ``group``, and deal its ``copies`` round from there."""
+    counted = with_rows_packed(pieces).groupBy("packed").count()
+    turn = f"explode(sequence(0, least(count, {groups}) - 1)) AS turn"
+    return counted.selectExpr("*", "xxhash64(packed) AS draw", turn).selectExpr(
+        "packed",
+        "packed.length",
+        "draw",
+        f"(pmod(draw, {groups}) + turn) % {groups} AS group",
+        f"(count - turn - 1) div {groups} + 1 AS copies",
+    )

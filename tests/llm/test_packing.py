@@ -87,3 +87,17 @@ def test_groups_share_no_sequence_and_reruns_agree(spark, rng):
     result = placed(docs)
     assert result == placed(docs.repartition(3))
     assert len({row[:2] for row in result}) == 200 and len({row[0] >> 32 for row in result}) == 4
+
+
+def test_repeated_rows_and_rows_without_ids_are_spread_over_all_groups(spark):
+    rows = [(1, "again and again")] * 401 + [(None, f"number {n}") for n in range(399)]
+    docs = documents(spark, rows)
+
+    def placed(rows):
+        pieces = place_pieces(cut_pieces(rows, default_tokenizer()), 800, group_documents=100)
+        return rows_of(pieces, "sequence_id", "offset", "doc_id", "ids")
+
+    result = placed(docs)
+    assert result == placed(docs.repartition(3))
+    assert Counter(row[2] for row in result) == {1: 401, None: 399}
+    assert max(Counter(row[0] >> 32 for row in result).values()) < 125
