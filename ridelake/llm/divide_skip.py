@@ -99,6 +99,23 @@ def merge_similar(
     return labels
 
 
+def similar_pairs(
+    sets: Sequence[np.ndarray], sides: np.ndarray, percent: int
+) -> Iterator[tuple[int, int]]:
+    """The numbers of every two similar sets of different sides, for sets in order of size."""
+    index = InvertedLists(sets)
+    sizes = np.array([len(elements) for elements in sets])
+    for query, size in enumerate(sizes.tolist()):
+        is_large_enough = 100 * sizes[:query] >= percent * size
+        wanted = bytearray((is_large_enough & (sides[:query] != sides[query])).tobytes())
+        if (smallest := wanted.find(1)) < 0:
+            continue
+        least = required_overlap(size, int(sizes[smallest]), percent)
+        for other, overlap in index.search(query, least, wanted):
+            if overlap >= required_overlap(size, sizes[other], percent):
+                yield query, other
+
+
 def required_overlap(size: int, other_size: int, percent: int) -> int:
     """The least intersection that makes up ``percent`` of the union of two sets."""
     return -(-percent * (size + other_size) // (100 + percent))

@@ -13,7 +13,6 @@
 No step caps or samples anything. Shingles are compared by 64-bit hashes.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +22,8 @@ from ridelake.llm.bloom import possible_matches, sparse_join
 from ridelake.llm.components import flatten
 from ridelake.llm.corpus import row_hash, text_of, with_rows_packed
 from ridelake.llm.divide_skip import merge_similar
-from ridelake.llm.shingles import shingle_set
+from ridelake.llm.link_counts import partner_counts
+from ridelake.llm.shingles import shingle_set, smallest_first
 from ridelake.operators.joins import lookup
 from ridelake.session import configured, materialize
 
@@ -37,7 +37,11 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 def similarity_groups(
-    docs: DataFrame, words: int = 5, percent: int = 75, chunk_shingles: int = 2**19
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 75,
+    chunk_shingles: int = 2**19,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and ``kept``.
 
@@ -45,6 +49,9 @@ def similarity_groups(
     ``component_id`` is the smallest id that links reach, and ``kept`` marks one row with that id.
     ``row_hash`` follows. A chunk holds up to about ``chunk_shingles``, which changes no result.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. That is
+    linear in a group of close copies, but compares each looser member with its whole group.
+
     A null text or one without words links with nothing. Repeated rows are copies. Null ids come
     after all others. Other columns are ignored.
     """
@@ -61,7 +68,11 @@ def similarity_groups(
         nodes = materialize(_linkable_nodes(profiles, percent))
         sets = materialize(_whole_sets(texts, nodes, words))
         roots = _connect(materialize(_blocks(sets, percent)), sets, percent, chunk_shingles)
-        return _name_groups(profiles.drop("shingles"), nodes, roots)
+        rooted = nodes.join(roots, "node", "left").withColumn("root", F.nvl("parent", "node"))
+        counts = []
+        if count_links:
+            rooted, counts = _with_links(rooted, sets, percent, chunk_shingles), ["n_links"]
+        return _name_groups(profiles.drop("shingles"), rooted, counts)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -98,7 +109,9 @@ def _linkable_nodes(profiles: DataFrame, percent: int) -> DataFrame:
         f"size > 0 AND 100 * (size - coalesce(own, 0)) >= {percent} * size"
     )
     return linkable.groupBy("digest").agg(
-        F.min("row_id").alias("node"), F.min_by("row_hash", "row_id").alias("row_hash")
+        F.min("row_id").alias("node"),
+        F.min_by("row_hash", "row_id").alias("row_hash"),
+        F.count("*").alias("copies"),
     )
 
 
@@ -186,9 +199,7 @@ def _search(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links from each label to the lowest that similar sets connect it to within a task."""
 
     def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("size", "ascending"), ("node", "ascending")])
-        shingles = table["shingles"].combine_chunks().flatten().to_numpy()
-        members = np.split(shingles, np.cumsum(table["size"].to_numpy())[:-1])
+        table, members = smallest_first(table)
         labels = table["label"].to_numpy()
         merged = merge_similar(members, labels, table["side"].to_numpy(), percent)
         return pa.table({"node": labels[merged != labels], "parent": merged[merged != labels]})
@@ -197,9 +208,18 @@ def _search(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return loaded.groupBy("task").applyInArrow(link, "node bigint, parent bigint")
 
 
-def _name_groups(profiles: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = nodes.join(roots, "node", "left").selectExpr("digest", "nvl(parent, node) AS root")
-    placed = lookup(profiles, rooted, "digest", row_id="row_id")
+def _with_links(rooted: DataFrame, sets: DataFrame, percent: int, capacity: int) -> DataFrame:
+    weights = sets.selectExpr("node", f"size + {_NODE_WEIGHT} AS weight")
+    nodes = materialize(rooted.join(weights, "node"))
+    groups = nodes.where("root != node").select("root").distinct()
+    members = materialize(lookup(nodes, groups, "root", "inner", row_id="node"))
+    counted = nodes.join(partner_counts(members, sets, percent, capacity), "node", "left")
+    return materialize(counted.withColumn("n_links", F.expr("copies - 1 + nvl(partners, 0)")))
+
+
+def _name_groups(profiles: DataFrame, rooted: DataFrame, counts: list[str]) -> DataFrame:
+    """Give every row its group, and those ``counts`` of its node; 0 if it has no node."""
+    placed = lookup(profiles, rooted.select("digest", "root", *counts), "digest", row_id="row_id")
     rows = materialize(placed.withColumn("root", F.coalesce("root", "row_id")).drop("digest"))
     groups = rows.groupBy("root").agg(
         F.expr("min(struct(doc_id IS NULL, doc_id, row_hash, row_id)) AS first"),
@@ -212,4 +232,5 @@ def _name_groups(profiles: DataFrame, nodes: DataFrame, roots: DataFrame) -> Dat
         "coalesce(rows, 1) AS component_size",
         "coalesce(first.row_id = row_id, true) AS kept",
         "row_hash",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
     )

@@ -35,6 +35,13 @@ def shingle_set(text: Column, words: int, share: float = 1.0) -> Column:
     return in_batches(describe, "struct<size:bigint,digest:binary,shingles:array<bigint>>", text)
 
 
+def smallest_first(table: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
+    """Rows of ``node``, ``size`` and whole sets of ``shingles`` in order of size, and the sets."""
+    table = table.sort_by([("size", "ascending"), ("node", "ascending")])
+    shingles = table["shingles"].combine_chunks().flatten().to_numpy()
+    return table, np.split(shingles, np.cumsum(table["size"].to_numpy())[:-1])
+
+
 def _hashed_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     hashes, rows = _word_hashes(texts)
     counts = np.bincount(rows, minlength=len(texts))

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ridelake.llm import link_counts
 from ridelake.llm.components import flatten
 from ridelake.llm.divide_skip import InvertedLists, merge_similar
 from ridelake.llm.jaccard_join import drop_near_duplicates, similarity_groups
@@ -87,6 +88,30 @@ def test_groups_equal_brute_force_whether_or_not_blocks_are_split(
     ]
 
 
+def test_link_counts_equal_brute_force(spark, rng, no_broadcast):
+    texts = tangled_texts(rng)
+    sets = list(map(shingles, texts))
+    links = [sum(4 * len(a & b) >= 3 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    found = similarity_groups(docs, chunk_shingles=10_000, count_links=True)
+    assert rows_of(found, "doc_id", "n_links") == list(enumerate(links))
+
+
+def test_links_among_close_copies_are_counted_without_a_search(spark, rng, monkeypatch):
+    search, searched = link_counts._search, []
+
+    def recording(tiles, *others):
+        searched.append(tiles.count())
+        return search(tiles, *others)
+
+    monkeypatch.setattr(link_counts, "_search", recording)
+    base = prose(rng, 200)
+    docs = documents(spark, [(n, " ".join(edited(rng, base, 2))) for n in range(300)])
+    found = similarity_groups(docs, count_links=True)
+    assert rows_of(found, "n_links") == [(299,)] * 300 and searched == [0]
+    assert similarity_groups(documents(spark, []), count_links=True).isEmpty()
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark, rng):
     one, two, three = (" ".join(prose(rng, 50)) for _ in range(3))
     rows = [(4, one), (4, one), (None, one), (9, f"{one} more"), (9, two), (None, three)]
