@@ -31,7 +31,7 @@ from ridelake.streaming.warehouse import start_client_versions, start_fact_load
 from ridelake.warehouse import clients, quality, reports, spot_checks
 from ridelake.warehouse import queries as warehouse_queries
 from ridelake.warehouse.layout import cluster_facts, clustered_star
-from ridelake.warehouse.publish import publish, publish_clients
+from ridelake.warehouse.publish import publish, publish_clients, publish_restated_facts
 from ridelake.warehouse.store import Star, Warehouse
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
@@ -178,6 +178,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     database = Database.from_settings(spark, args.url)
     publish_clients(star.dim_clients, database)
     publish(star, database)
+    publish_restated_facts(star.fact_rides, database)
 
 
 def _documents(spark: SparkSession, args: argparse.Namespace) -> None:

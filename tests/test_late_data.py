@@ -5,7 +5,9 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from ridelake.cli import main
 from ridelake.plans.warehouse import deliver_late, load_and_refresh, load_warehouse
+from ridelake.sources.database import Database
 from ridelake.sources.operational import Source, stream_table
 from ridelake.sources.schemas import INPUTS
 from ridelake.sources.tables import Output
@@ -122,3 +124,30 @@ def test_a_stopped_restatement_resumes_and_a_second_delivery_changes_nothing(
     source, before = Source.folder(spark, folder), list(map(rows_of, warehouse.star()))
     deliver_late(warehouse, source, source["rider_updates"], source["weather_files"], "again")
     assert list(map(rows_of, warehouse.star())) == before
+
+
+def test_publishing_again_updates_just_the_restated_facts(
+    source_of, database, tmp_path, monkeypatch
+):
+    source = source_of(
+        rides=RIDES,
+        rider_updates=[change(1, 1, "2022-01-01", city="Dorp")],
+        weather_files=[weather_file("2000_2020-06-01_10h.json", "Rain")],
+    )
+    warehouse = load_warehouse(source, None, str(tmp_path), DAY)
+    command = ["publish", "--warehouse", warehouse.path, "--url", database.url]
+    main(command)
+    deliver_late(warehouse, source, source["rider_updates"], source["weather_files"], "late")
+    upsert, updated = Database.upsert, []
+
+    def recording(self, table, key, rows):
+        if table == "fact_rides":
+            updated.append(rows_of(rows, key))
+        upsert(self, table, key, rows)
+
+    monkeypatch.setattr(Database, "upsert", recording)
+    main(command)
+    main(command)
+    assert updated == [[(2020,), (2022,)]]
+    stored = facts.with_duration_in_micros(warehouse.star().fact_rides)
+    assert rows_of(database.read("fact_rides")) == rows_of(stored)
