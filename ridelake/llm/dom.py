@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
+from ridelake.llm.page_names import marks_of
+
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -14,6 +16,8 @@ _BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary
     table td th tr ul""".split()
 )
+# Blocks that hold other blocks rather than a line of text.
+_CONTAINERS = frozenset("article body div main section".split())
 # Elements whose content is not markup, elements that are no part of the text, and empty ones.
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
@@ -53,7 +57,10 @@ class Node:
 
 @dataclass
 class _Open:
-    """A block whose end has not come yet. ``muted`` counts open tags of an unseen element."""
+    """A block whose end has not come yet.
+
+    ``muted`` counts the open tags of an unseen element, and ``inner`` inline ones like its own.
+    """
 
     node: int
     tag: str
@@ -61,6 +68,7 @@ class _Open:
     in_link: bool = False
     muted_tag: str = ""
     muted: int = 0
+    inner: int = 0
 
 
 def parse(page: str) -> list[Node]:
@@ -93,6 +101,7 @@ class _Builder:
         self.open_tags: Counter[str] = Counter()
         self.run: list[str] = []
         self.link_chars = 0
+        self.is_blank = True
 
     def add_text(self, text: str) -> None:
         block = self.stack[-1]
@@ -101,6 +110,7 @@ class _Builder:
         if "&" in text:
             text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
         self.run.append(text)
+        self.is_blank = self.is_blank and text.isspace()
         if block.in_link:
             self.link_chars += len(text.strip())
 
@@ -108,11 +118,10 @@ class _Builder:
         if self.run and (text := " ".join("".join(self.run).split())):
             links = min(self.link_chars, len(text))
             self.nodes.append(Node(self.stack[-1].node, TEXT, "", text, links))
-        self.run, self.link_chars = [], 0
+        self.run, self.link_chars, self.is_blank = [], 0, True
 
     def start(self, tag: str, attributes: str) -> None:
         names, hidden = _read_attributes(attributes) if attributes else ("", False)
-        block = self.stack[-1]
         if tag in _BLOCKS:
             self._start_block(tag, names, hidden)
         elif tag == "hr":
@@ -121,24 +130,40 @@ class _Builder:
             self.add_text(" ")
         elif tag in _VOID or attributes.endswith("/") and tag != "a":
             return
-        elif block.muted:
-            block.muted += tag == block.muted_tag
-        elif hidden or tag in _UNSEEN:
-            block.muted_tag, block.muted = tag, 1
-        elif tag == "a":
-            block.in_link = "href" in attributes.lower()
+        elif self._stands_apart(tag, names):
+            self._start_block(tag, names, hidden)
+        else:
+            self._start_inline(tag, attributes, hidden)
 
     def end(self, tag: str) -> None:
         block = self.stack[-1]
-        if self.open_tags[tag]:
+        if block.inner and tag == block.tag:
+            block.inner -= 1
+        elif self.open_tags[tag]:
             self.end_run()
             while self._pop() != tag:
                 pass
-        elif block.muted:
+            return
+        if block.muted:
             block.muted -= tag == block.muted_tag
         elif tag == "a":
             block.in_link = False
 
+    def _stands_apart(self, tag: str, names: str) -> bool:
+        """Whether an inline or custom element is a piece of furniture between blocks."""
+        is_between = self.is_blank and self.stack[-1].tag in _CONTAINERS
+        return is_between and tag != "a" and tag not in _UNSEEN and marks_of(tag, names).furniture
+
+    def _start_inline(self, tag: str, attributes: str, hidden: bool) -> None:
+        block = self.stack[-1]
+        block.inner += tag == block.tag
+        if block.muted:
+            block.muted += tag == block.muted_tag
+        elif hidden or tag in _UNSEEN:
+            block.muted_tag, block.muted = tag, 1
+        elif tag == "a":
+            block.in_link = "href" in attributes.lower()
+
     def _start_block(self, tag: str, names: str, hidden: bool) -> None:
         self.end_run()
         while self.stack[-1].tag == "p" or self.stack[-1].tag in _ENDS.get(tag, ()):

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from ridelake.llm.dom import HEADINGS, TEXT, Node
+from ridelake.llm.page_names import Marks, marks_of
 
 # The weights that training starts from and is drawn towards, for runs of text and for elements.
 # They carry the model where the labelled pages show no example.
@@ -25,21 +26,10 @@ PRIOR = {
     "notice": (-4.0, 0.0),
 }
 
-# Tags, and words in a class, id or role, that mark the furniture of a page or its article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion foot footer form gdpr legal login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond
-    responses search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
-)
-_HEADER_WORDS = frozenset({"head", "header"})
-_ARTICLE_WORDS = frozenset("article content entry main post prose story".split())
 # Elements that sites wrap a whole page in, whatever they call them.
 _WRAPPER_TAGS = frozenset("article div form main section table td tr".split())
 _TEXT_LEVEL_TAGS = frozenset("blockquote dd dl figure li ol p ul".split())
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_PROSE_OPENERS = HEADINGS | {"p"}
 _DIGITS = re.compile(r"[-_]\d+")
 _NOTICE = re.compile(
     r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)|advertisement"
@@ -57,6 +47,8 @@ _LONG_TEXT = 300
 _PROSE_DECAY = 0.6
 # How much more prose counts if it stands right under a headline.
 _HEADLINE_BOOST = 3
+# How much of it counts if it shares its container with a menu, as in a sidebar.
+_BESIDE_MENU = 0.5
 
 
 class Outline:
@@ -69,8 +61,9 @@ class Outline:
         self.nodes = nodes
         self.chars = self.sum_up([len(node.text) for node in nodes])
         self.link_chars = self.sum_up([node.link_chars for node in nodes])
+        self.titles = self._count("h1")
         self.is_line = self._lines()
-        self.is_repeated = self._repeated_boxes()
+        self.is_repeated = self._repeated_boxes(blind)
         self.in_furniture, self.in_article = [False] * len(nodes), [False] * len(nodes)
         self._find_regions(blind)
 
@@ -129,23 +122,56 @@ class Outline:
             )
         return rows
 
+    def _count(self, *tags: str) -> list[int]:
+        return self.sum_up([int(node.tag in tags) for node in self.nodes])
+
     def _find_regions(self, blind: bool) -> None:
-        titles = self.sum_up([int(node.tag == "h1") for node in self.nodes])
+        landmarks = self._count("article", "main")
+        titles_ahead = self.titles[0]
         for at, node in enumerate(self.nodes[1:], 1):
             furniture, article = self.in_furniture[node.parent], self.in_article[node.parent]
             if node.tag != TEXT and not furniture:
-                words = set() if blind else {node.tag, *map(str.lower, _WORD.findall(node.names))}
-                article = article or not words.isdisjoint(_ARTICLE_WORDS)
+                marks = Marks() if blind else marks_of(node.tag, node.names)
+                article = article or marks.article
+                heads_article = article and (self.titles[at] or not titles_ahead)
                 marked = (
-                    not words.isdisjoint(_FURNITURE_WORDS)
-                    or (not article and not words.isdisjoint(_HEADER_WORDS))
-                    or (not titles[at] and self._opens_with_box_heading(at))
+                    marks.furniture
+                    or (marks.header and not heads_article)
+                    or (not self.titles[at] and self._opens_with_box_heading(at))
                 )
-                share = self.chars[at] / (self.chars[0] or 1)
-                holds_page = share > 0.5 if titles[at] else share > 0.9 and not titles[0]
-                furniture = marked and not (holds_page and node.tag in _WRAPPER_TAGS)
+                furniture = marked and not self._wraps_page(at, landmarks[at] > 0)
+            titles_ahead -= node.tag == "h1"
             self.in_furniture[at] = furniture
             self.in_article[at] = article and not furniture and not self.is_repeated[at]
+        if not blind:
+            self._narrow_to_lead()
+
+    def _wraps_page(self, at: int, has_landmark: bool) -> bool:
+        tag, share = self.nodes[at].tag, self.chars[at] / (self.chars[0] or 1)
+        if self.titles[at] or tag == "form" and has_landmark:
+            return tag in _WRAPPER_TAGS and share > 0.5
+        return tag in _WRAPPER_TAGS and share > 0.9 and not self.titles[0]
+
+    def _narrow_to_lead(self) -> None:
+        """An ``<article>`` with its own title and paragraphs outranks all other marks of one.
+
+        Articles beside it are teasers, and articles within it are comments.
+        """
+        owners = [0] * len(self.nodes)
+        prose: Counter[int] = Counter()
+        titled = set()
+        for at, node in enumerate(self.nodes[1:], 1):
+            owner = owners[at] = at if node.tag == "article" else owners[node.parent]
+            if owner and self.in_article[at] and node.tag == "h1":
+                titled.add(owner)
+            elif self.in_article[at] and node.tag == "p":
+                prose[owner] += self.chars[at]
+        lead = max(sorted(titled), key=prose.__getitem__, default=0)
+        if prose[lead] <= prose[0]:
+            return
+        for at, owner in enumerate(owners):
+            self.in_article[at] &= owner == lead
+            self.in_furniture[at] |= owner > lead
 
     def _opens_with_box_heading(self, at: int) -> bool:
         match self.nodes[at + 1 : at + 3]:
@@ -162,32 +188,55 @@ class Outline:
             is_line[parent] |= is_line[at] and parent > 0 and children[parent] == 1
         return is_line
 
-    def _repeated_boxes(self) -> list[bool]:
+    def _repeated_boxes(self, blind: bool) -> list[bool]:
         """Whether each node is one of several like boxes without a headline, as comments are."""
-        headlines = self.sum_up([int(node.tag in ("h1", "h2")) for node in self.nodes])
+        headlines, paragraphs = self._count("h1", "h2"), self._count("p")
+        in_story = self._in_story(blind)
+
+        def is_box(at: int, node: Node) -> bool:
+            if not self.chars[at] or headlines[at]:
+                return False
+            opens_with_prose = self.nodes[at + 1].tag in _PROSE_OPENERS
+            if node.tag == "li":
+                return paragraphs[at] > 0 and not opens_with_prose and not in_story[at]
+            is_section = node.tag == "div" and opens_with_prose and in_story[at]
+            return not self.is_line[at] and not is_section
+
         shapes = {
             at: (node.parent, node.tag, _DIGITS.sub("", node.names))
             for at, node in enumerate(self.nodes)
-            if node.tag in ("article", "div") and self.chars[at]
-            if not self.is_line[at] and not headlines[at]
+            if node.tag in ("article", "div", "li") and is_box(at, node)
         }
         alike = Counter(shapes.values())
         return [alike[shapes.get(at)] >= 3 for at in range(len(self.nodes))]
 
+    def _in_story(self, blind: bool) -> list[bool]:
+        """Whether each node lies in an element that is marked as an article or led by a title."""
+        inside = [not blind and marks_of(node.tag, node.names).article for node in self.nodes]
+        for at, node in enumerate(self.nodes[1:], 1):
+            inside[node.parent] |= self.is_line[at] and self.titles[at] > 0
+        for at, node in enumerate(self.nodes[1:], 1):
+            inside[at] |= inside[node.parent]
+        return inside
+
     def _centres(self) -> tuple[int, set[int]]:
         """The container that holds the most prose most directly, and those led by a headline."""
         direct, nested = [0.0] * len(self.nodes), [0.0] * len(self.nodes)
-        headlined = set()
+        headlined, with_menu = set(), set()
         for at in range(len(self.nodes) - 1, 0, -1):
             node = self.nodes[at]
             if self.in_furniture[at]:
                 continue
             if node.tag == "h1" or self.is_line[at] and at in headlined:
                 headlined.add(node.parent)
-            if self.is_line[at]:
+            if node.tag == "ul" and self.mostly_links(at) == 1:
+                with_menu.add(node.parent)
+            if self.is_line[at] and not self.is_repeated[at]:
                 direct[node.parent] += direct[at] + len(node.text) - node.link_chars
                 nested[node.parent] += nested[at]
             else:
+                if at in with_menu and at not in headlined:
+                    direct[at] *= _BESIDE_MENU
                 decay = _PROSE_DECAY ** (3 if self.is_repeated[at] else 1)
                 nested[node.parent] += decay * (direct[at] + nested[at])
 
