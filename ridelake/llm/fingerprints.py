@@ -59,21 +59,63 @@ def likeness(left: Column, right: Column) -> Column:
     A match lines up if another has the same offset between the two texts, as the anchors of a
     shared passage do. If none does, one is counted. Equal texts give 1.
     """
-    marked = F.transform(right, lambda anchor: anchor + _SIDE_BIT)
-    offsets = _let(F.sort_array(F.concat(left, marked)), _offsets)
-    matches = _let(F.sort_array(offsets), _aligned)
+    matches = _let(_matches(left, right, lambda own, other: other - own), _aligned)
     return _let(matches, lambda shared: shared / (F.size(left) + F.size(right) - shared))
 
 
+def shared_passages(left: Column, right: Column, k: int = 5) -> Column:
+    """Where two texts agree, from their anchors alone: ``start``, ``other_start`` and ``length``.
+
+    These count symbols from 0, and passages are listed by start. A passage is a chain of two or
+    more matching anchors that have one offset and overlap or touch, so it can fall short of the
+    whole agreement by up to ``k - s - 1`` symbols at each end. What a text repeats is matched at
+    its first occurrence only. A text that is its own single anchor shares no passage.
+    """
+
+    def locate(own: Column, other: Column) -> Column:
+        start = _position_of(own)
+        return F.struct((_position_of(other) - start).alias("offset"), start.alias("start"))
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(
+            first["start"].alias("start"),
+            (first["start"] + first["offset"]).alias("other_start"),
+            (last["start"] - first["start"] + k).alias("length"),
+        )
+
+    def chains(matches: Column) -> Column:
+        def breaks_before(at: Column) -> Column:
+            this, before = F.get(matches, at), F.get(matches, at - 1)
+            touches = (this["offset"] == before["offset"]) & (this["start"] <= before["start"] + k)
+            return ~touches.eqNullSafe(True)
+
+        firsts = F.filter(matches, lambda _, at: breaks_before(at))
+        lasts = F.filter(matches, lambda _, at: breaks_before(at + 1))
+        return F.zip_with(firsts, lasts, span)
+
+    passages = _let(_matches(left, right, locate), chains)
+    return F.sort_array(F.filter(passages, lambda passage: passage["length"] > k))
+
+
 def as_text(found: Column) -> Column:
     """Anchors as ``hash:position`` in hex, joined by spaces."""
 
     def spell(anchor: Column) -> Column:
-        return F.concat_ws(":", F.hex(_hash_of(anchor)), F.hex(anchor.bitwiseAND(_SIDE_BIT - 1)))
+        return F.concat_ws(":", F.hex(_hash_of(anchor)), F.hex(_position_of(anchor)))
 
     return F.array_join(F.transform(found, spell), " ")
 
 
+def from_text(fingerprint: Column) -> Column:
+    """The anchors of a stored fingerprint, to compare it without its text. Null stays null."""
+
+    def number(spelled: Column, part: int) -> Column:
+        return F.conv(F.split(spelled, ":")[part], 16, 10).cast("long")
+
+    spellings = F.split(fingerprint, " ")
+    return F.transform(spellings, lambda spelled: _anchor(number(spelled, 0), number(spelled, 1)))
+
+
 def compare_texts(
     rows: DataFrame, text: str, others: Sequence[str] = (), k: int = 5, s: int = 2
 ) -> DataFrame:
@@ -109,18 +151,28 @@ def _hash_of(anchor: Column) -> Column:
     return F.shiftrightunsigned(anchor, _HASH_SHIFT)
 
 
+def _position_of(anchor: Column) -> Column:
+    return anchor.bitwiseAND(_SIDE_BIT - 1)
+
+
 def _first_per_hash(ordered: Column) -> Column:
     return F.filter(
         ordered, lambda anchor, at: ~_hash_of(anchor).eqNullSafe(_hash_of(F.get(ordered, at - 1)))
     )
 
 
-def _offsets(merged: Column) -> Column:
-    def offset(anchor: Column, at: Column) -> Column:
-        following = F.get(merged, at + 1)
-        return F.when(_hash_of(anchor) == _hash_of(following), following - anchor)
+def _matches(left: Column, right: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """The sorted descriptions of the pairs of a left and a right anchor with the same hash."""
+
+    def neighbours(merged: Column) -> Column:
+        def match(anchor: Column, at: Column) -> Column:
+            following = F.get(merged, at + 1)
+            return F.when(_hash_of(anchor) == _hash_of(following), describe(anchor, following))
 
-    return F.array_compact(F.transform(merged, offset))
+        return F.array_compact(F.transform(merged, match))
+
+    marked = F.transform(right, lambda anchor: anchor + _SIDE_BIT)
+    return F.sort_array(_let(F.sort_array(F.concat(left, marked)), neighbours))
 
 
 def _aligned(offsets: Column) -> Column:

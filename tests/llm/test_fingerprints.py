@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ridelake.llm.fingerprints import anchors, characters_of, compare_texts, likeness
+from ridelake.llm.fingerprints import (
+    anchors,
+    characters_of,
+    compare_texts,
+    from_text,
+    likeness,
+    shared_passages,
+)
+from ridelake.session import materialize
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import physical_plan, rows_of
 from tests.tables import frame
@@ -65,6 +73,39 @@ def test_a_shifted_passage_keeps_its_anchors(spark, rng):
     assert found == pytest.approx([1, 1, 1 / 3, 0], abs=0.03)
 
 
+def test_stored_fingerprints_compare_like_their_texts(spark, rng):
+    one, two = (" ".join(prose(rng, 200)) for _ in range(2))
+    pairs = [*zip(ODD_TEXTS, ODD_TEXTS), (one, two), (one, f"{two} {one}")]
+    stored = materialize(compared(spark, pairs).drop("text", "other"))
+    again = likeness(from_text(F.col("fingerprint")), from_text(F.col("other_fingerprint")))
+    assert rows_of(stored.select("id", again)) == rows_of(stored, "id", "near_other")
+    assert stored.select(from_text(F.lit(None))).first()[0] is None
+
+
+def test_moved_passages_are_located_in_both_texts(spark):
+    one, two, gap = ([f"{name}{n}" for n in range(60)] for name in ("one", "two", "gap"))
+    moved = (" ".join(one + gap + two), " ".join(["preface", *two, "between", *one]))
+    stored = compared(spark, [moved, (" ".join(one), " ".join(two)), *zip(*[ODD_TEXTS[:-1]] * 2)])
+    found = shared_passages(from_text(F.col("fingerprint")), from_text(F.col("other_fingerprint")))
+    passages, *others = (own for _, own in rows_of(stored.select("id", found)))
+    assert not any(others)
+    for (start, other_start, length), (first, offset) in zip(
+        passages, [(0, 62), (120, -119)], strict=True
+    ):
+        assert other_start - start == offset
+        assert first <= start <= first + 2 and first + 58 <= start + length <= first + 60
+
+
+def test_every_reported_passage_is_equal_word_for_word(spark, rng):
+    texts = [prose(rng, 300) for _ in range(20)]
+    pairs = [(" ".join(own), " ".join(w for w in own * 2 if rng.random() < 0.95)) for own in texts]
+    found = shared_passages(anchors(F.col("text")), anchors(F.col("other")))
+    for text, other, passages in compared(spark, pairs).select("text", "other", found).collect():
+        assert len(passages) > 3
+        for start, other_start, length in passages:
+            assert text.split()[start:][:length] == other.split()[other_start:][:length]
+
+
 def test_characters_serve_scripts_without_spaces(spark, rng):
     text = "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(300))
     whole, tail = (anchors(F.lit(part), 8, 3, characters_of) for part in (text, text[30:]))
