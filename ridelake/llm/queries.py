@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from ridelake.llm import quality
 from ridelake.llm.corpus import read_table
 from ridelake.llm.exact_dedup import deduplicate
+from ridelake.llm.fingerprints import compare_texts
 from ridelake.llm.jaccard_join import similarity_groups
 from ridelake.llm.language import learn_languages
 from ridelake.llm.main_text import train_extractor
 from ridelake.llm.mixing import mix_sources
-from ridelake.llm.packing import cut_pieces, place_pieces
+from ridelake.llm.packing import cut_pieces, pack_sequences, place_pieces
 from ridelake.llm.secret_scan import BASE_KINDS, scan_secrets, span_list
 from ridelake.llm.tokens import default_tokenizer
+from ridelake.llm.url_filter import judge_urls
 from ridelake.session import materialize
 
 
@@ -48,11 +50,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, by which it can later be compared without its text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return compare_texts(docs, "text").drop("text")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under links of 75% Jaccard similarity of five-word shingles."""
     return similarity_groups(read_table(spark, data_dir, "documents")).drop("row_hash")
 
 
+def blocklist_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL, however it is spelled, is in the folder's table ``blocklist``."""
+    pages, blocklist = (read_table(spark, data_dir, name) for name in ("pages", "blocklist"))
+    return judge_urls(pages, blocklist).drop("rule")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     return mix_sources(read_table(spark, data_dir, "documents"))
@@ -71,6 +85,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every packed sequence, with the pieces of documents that they are from."""
+    return pack_sequences(read_table(spark, data_dir, "documents"), default_tokenizer())
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learned from the labels of four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
