@@ -7,7 +7,6 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Possessive quantifiers keep the matcher from recursing once per character of a long field.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
-_CSV_RECORD = r'((?:"[^"]*+"|[^"\n]++)++)\n'
 
 
 def once(value: Column) -> Column:
@@ -51,11 +50,6 @@ def csv_fields(line: Column | str) -> Column:
     return F.when(delimited.rlike(rf"\A(?:,(?:{_CSV_FIELD}))++\z"), F.transform(raw, _unquote))
 
 
-def csv_records(body: Column | str) -> Column:
-    """The records of a CSV file without their line feeds. Quoted fields may span lines."""
-    return F.regexp_extract_all(body, F.lit(_CSV_RECORD))
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)

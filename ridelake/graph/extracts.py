@@ -6,10 +6,10 @@ from functools import partial
 from pathlib import PurePath
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.parsing import csv_fields, csv_records, once
+from ridelake.functions.parsing import csv_fields, once
 from ridelake.functions.times import parse_time
 from ridelake.operators.joins import lookup
 from ridelake.operators.keys import union_all
@@ -66,6 +66,8 @@ _CSV = {
 }
 # A file whose records may span lines cannot be split between readers, so files are kept small.
 _RECORDS_PER_FILE = 250_000
+# The source fills these with numbers and times only, so none of their records spans lines.
+_ONE_LINE_EXPORTS = ("locks.csv", "rides.csv")
 # Unless it is given some other text for null, the reader takes quoted empty text for null too.
 _NO_FIELD = uuid.uuid4().hex
 
@@ -105,13 +107,32 @@ def export_extracts(source: Source, target: str, label: str = "") -> dict[str, s
 
 def exported_records(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The ``id`` and exact text of every ``record`` that :func:`export_extracts` wrote."""
-    return union_all(
-        spark.read.text(literal_pattern(folder), wholetext=True)
-        .select(F.posexplode(csv_records("value")).alias("position", "record"))
-        .where("position > 0")
-        .selectExpr(f"'{name}' AS file_name", "bigint(split_part(record, ',', 1)) AS id", "record")
-        for name, folder in folders.items()
+
+    def read(name: str, folder: str) -> DataFrame:
+        lines = spark.read.text(literal_pattern(folder), lineSep="\n")
+        records = lines if name in _ONE_LINE_EXPORTS else _join_quoted_lines(lines)
+        return records.where(F.col("value") != LAYOUTS[name].header).select(
+            F.lit(name).alias("file_name"),
+            F.substring_index("value", ",", 1).try_cast("bigint").alias("id"),
+            F.col("value").alias("record"),
+        )
+
+    return union_all(read(*item) for item in folders.items())
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """The records of a text scan. A line begins one if its file has closed every quote so far."""
+    placed = lines.selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "array(_metadata.file_block_start, monotonically_increasing_id()) AS place",
     )
+    in_file = Window.partitionBy("file").orderBy("place")
+    quotes = F.regexp_count("value", F.lit('"'))
+    marked = placed.withColumn("begins", (F.sum(quotes).over(in_file) - quotes) % 2 == 0)
+    numbered = marked.withColumn("number", F.count_if("begins").over(in_file))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    return numbered.groupBy("file", "number").agg(F.array_join(in_order, "\n").alias("value"))
 
 
 def read_extract(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import datetime, time
 import pytest
 
 from ridelake.graph import loading, paths
-from ridelake.graph.extracts import LAYOUTS, read_extract
+from ridelake.graph.extracts import LAYOUTS, export_extracts, exported_records, read_extract
 from ridelake.graph.store import Graph, GraphStore
 from ridelake.plans.graph import build_graph, load_delivery
 from ridelake.sources.operational import Source
-from tests.support import rows_of
+from tests.support import rows_of, setting
 from tests.tables import frame, ride
 
 
@@ -102,6 +102,18 @@ def test_idle_time_ranks_without_months_unless_asked(source_of):
     assert paths.idle_vehicles(graph, now, 10, total_elapsed=True).collect() == expected[::-1]
 
 
+def test_records_that_span_lines_and_splits_are_read_back_exactly(spark, source_of, tmp_path):
+    header = LAYOUTS["stations.csv"].header
+    notes = ["\n", "a\r\nb\r", '"\n"\n\n', f"\n{header}\n", "7,like,a,record\n" * 400] * 3
+    stations = [{"stationid": n, "additionalinfo": note} for n, note in enumerate(notes)]
+    folders = export_extracts(source_of(stations=stations), str(tmp_path))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):
+        records = exported_records(spark, folders).where("file_name = 'stations.csv'")
+        found = rows_of(records, "id", "record")
+    quoted = [note.replace('"', '""') for note in notes]
+    assert found == [(n, f'{n},,,,,,,,,"{note}",,') for n, note in enumerate(quoted)]
+
+
 def test_any_text_survives_the_extracts(source_of, tmp_path):
     districts = ["", "\\N", "\uffff"]
     stations = [{"stationid": n, "district": name} for n, name in enumerate([*districts, None])]
