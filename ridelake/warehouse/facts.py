@@ -16,7 +16,7 @@ from ridelake.sources.tables import ScreenedTable
 from ridelake.warehouse.clients import span_on, subscribers, time_lines
 from ridelake.warehouse.locks import UNKNOWN_POINT
 from ridelake.warehouse.store import Warehouse
-from ridelake.warehouse.weather import REPORT_KEY, UNKNOWN_SK
+from ridelake.warehouse.weather import REPORT_KEY, UNKNOWN_SK, reports_for
 
 # Why a ride cannot become a fact. The first reason that applies is reported.
 REJECTIONS = {
@@ -66,14 +66,14 @@ def stored_key_tables(warehouse: Warehouse, source: Source) -> KeyTables:
     subscriptions = needed_part(source["subscriptions"], rides, "subscriptionid")
     riding = rides.join(subscriptions, "subscriptionid").selectExpr("userid AS clientid")
     clients = needed_part(warehouse.dim_clients.read(), riding, "clientid")
-    reports, classes = warehouse.weather_reports.read(), warehouse.dim_weather.read()
+    reports = reports_for(warehouse.weather_reports.read(), rides)
     return KeyTables(
         dates=warehouse.dim_date.read(),
         locks=locks,
         start_locks=_start_locks(locks, source),
         subscriptions=subscriptions,
         client_lines=time_lines(clients, "client_sk"),
-        weather=lookup(reports, classes, "weather_type", row_id="file_name"),
+        weather=lookup(reports, warehouse.dim_weather.read(), "weather_type", row_id="file_name"),
     )
 
 

@@ -122,7 +122,7 @@ def ingest_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather reports and return every file with its status and readings."""
     stored = new_warehouse(spark).weather_reports
     weather.ingest_weather(stored, Source.folder(spark, data_dir)["weather_files"])
-    usable = stored.read().withColumn("status", F.lit("ok"))
+    usable = stored.read().drop("hour").withColumn("status", F.lit("ok"))
     unusable = stored.rejects().withColumnRenamed("reason", "status")
     return unusable.unionByName(usable, allowMissingColumns=True)
 

@@ -73,6 +73,8 @@ WEATHER_REPORTS = {
     "wind_speed": "double",
     "weather_type": "string",
 }
+# Parquet skips data by integers but not by wall-clock times, so hours are also stored by number.
+_STORED_REPORT = {"file_name": "string", "hour": "bigint", **WEATHER_REPORTS}
 
 # What the quarantines keep of the rows that a load sets aside.
 _REJECTED_FILE = {"file_name": "string"}
@@ -146,7 +148,7 @@ class Warehouse:
         self.dim_clients = ClientDimension(spark, f"{path}/dim_clients")
         self.fact_rides = ScreenedTable(spark, f"{path}/fact_rides", FACT_RIDES, _REJECTED_RIDE)
         self.weather_reports = ScreenedTable(
-            spark, f"{path}/weather_reports", WEATHER_REPORTS, _REJECTED_FILE
+            spark, f"{path}/weather_reports", _STORED_REPORT, _REJECTED_FILE
         )
 
     def star(self) -> Star:

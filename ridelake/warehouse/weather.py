@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import json_number, json_text, once, parse_json
-from ridelake.functions.times import parse_time
-from ridelake.operators.joins import unseen
-from ridelake.operators.sizing import spread
+from ridelake.functions.times import HOUR, parse_time, time_slot
+from ridelake.operators.joins import around, unseen
+from ridelake.operators.sizing import reads_little, spread
 from ridelake.sources.schemas import literal_frame
 from ridelake.sources.tables import ScreenedTable, Table
 from ridelake.warehouse.store import DIM_WEATHER, WEATHER_REPORTS
@@ -112,12 +112,29 @@ def usable_reports(files: DataFrame) -> DataFrame:
 
 
 def ingest_weather(reports: ScreenedTable, files: DataFrame) -> None:
-    """Store the reports that are new, and set aside the files that cannot be used."""
+    """Store the reports that are new, and set aside the files that cannot be used.
+
+    Earlier deliveries are merged in tiers and in order of time, so few folders stay live.
+    """
+    reports.compact("hour", "file_name")
     checked = check_weather_files(unseen(files, reports.read(), "file_name"))
-    judged = checked.selectExpr("*", "nullif(status, 'ok') AS reason")
+    judged = checked.withColumns(
+        {"hour": time_slot("hour_start", HOUR), "reason": F.expr("nullif(status, 'ok')")}
+    )
     reports.append(unseen(judged, reports.rejects(), "file_name", "reason"))
 
 
+def reports_for(stored: DataFrame, rides: DataFrame) -> DataFrame:
+    """The stored reports that the rides may need. A few rides ask only for their own hours.
+
+    Reports that were stored without an hour number are always read.
+    """
+    if reads_little(stored) or not reads_little(rides):
+        return stored
+    hours = rides.select(time_slot("starttime", HOUR).alias("hour"))
+    return stored.where(around(hours, "hour")("hour") | F.isnull("hour"))
+
+
 def files_per_class(dim_weather: DataFrame, files: DataFrame) -> DataFrame:
     """The weather dimension with a ``file_count``. Unusable files count as unknown weather."""
     class_name = F.coalesce("weather_type", F.lit(UNKNOWN)).alias("weather_type")
