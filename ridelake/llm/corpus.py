@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.session import work_folder
 from ridelake.sources.files import literal_pattern
+from ridelake.sources.schemas import Schema
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
@@ -19,6 +21,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_pattern(f"{data_dir}/{name}.parquet"))
 
 
+def parquet_source(docs: DataFrame, schema: Schema) -> str:
+    """A Parquet path for a stream, with exactly a frame's rows and these types for these columns.
+
+    That is the frame's own file or folder, partitioned or not, if it is a plain read of one. With
+    any reader option, filter or other change, the frame is written out instead.
+    """
+    spark, path = docs.sparkSession, _plainly_read_path(docs)
+    if path and set(schema.items()) <= set(docs.dtypes):
+        if spark.read.parquet(literal_pattern(path)).dtypes == docs.dtypes:
+            return path
+    path = work_folder(spark, "documents")
+    typed = {name: F.col(name).cast(kind) for name, kind in schema.items()}
+    docs.withColumns(typed).write.parquet(path)
+    return path
+
+
+def _plainly_read_path(docs: DataFrame) -> str | None:
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.catalogTable().isDefined():
+        return None
+    files = plan.relation()
+    if files.toString() != "parquet" or files.options().keys().mkString() not in ("", "path"):
+        return None
+    roots = files.location().rootPaths()
+    is_in_files = {"doc_id", "text"} <= set(files.dataSchema().fieldNames())
+    return roots.head().toString() if roots.size() == 1 and is_in_files else None
+
+
 def text_of(column: str = "text") -> Column:
     """A text column with null read as empty and bytes that are not UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))

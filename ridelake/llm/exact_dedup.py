@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.llm.bloom import possible_matches, sparse_join
-from ridelake.llm.corpus import WHITE_SPACE, text_of, with_rows_packed
+from ridelake.llm.corpus import WHITE_SPACE, parquet_source, text_of, with_rows_packed
 from ridelake.operators.joins import lookup
 from ridelake.session import configured, materialize, without_tiny_files, work_folder
-from ridelake.sources.files import ACCEPT_LATE_FILES, literal_pattern
-from ridelake.sources.tables import Table
+from ridelake.sources.files import ACCEPT_LATE_FILES, literal_pattern, stream_parquet
+from ridelake.sources.tables import Table, scan
 from ridelake.streaming.batches import start_batches
 
 _DISK_STATE = {
@@ -30,7 +30,7 @@ _DISK_STATE = {
     # Batches are large and rare, so executors let go of the state in between.
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
-_DOCUMENT = "doc_id bigint, text string"
+_DOCUMENT = {"doc_id": "bigint", "text": "string"}
 _LOCATOR = "struct<file:string,position:bigint>"
 _LOCATE = "named_struct('file', _metadata.file_path, 'position', _metadata.row_index)"
 _ARRIVAL = f"doc_id bigint, locator {_LOCATOR}, digest string"
@@ -120,10 +120,7 @@ class ExactDeduplicator:
         return sparse_join(packed, copies, "locator", how="left_anti").select("packed.*")
 
     def _start_digests(self, every: str | None, options: dict) -> StreamingQuery:
-        # The file source takes a single file only through a pattern.
-        parent, slash, name = literal_pattern(self.source).rpartition("/")
-        reader = self.spark.readStream.schema(_DOCUMENT).options(**ACCEPT_LATE_FILES | options)
-        arrivals = reader.parquet(f"{parent}{slash}{{{name}}}").select(
+        arrivals = stream_parquet(self.spark, self.source, _DOCUMENT, **options).select(
             "doc_id",
             F.expr(_LOCATE).alias("locator"),
             self.digest(normalised(text_of())).alias("digest"),
@@ -174,10 +171,10 @@ class ExactDeduplicator:
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """The normalised texts at these locators. Only the files that they name are opened."""
         files = locators.select("locator.file").distinct().collect()
-        paths = [literal_pattern(unquote(row.file)) for row in files]
+        paths = [unquote(row.file) for row in files]
         if not paths:
             return locators.withColumn("text", F.lit(""))
-        rows = self.spark.read.schema(_DOCUMENT).parquet(*paths)
+        rows = scan(self.spark, paths, _DOCUMENT)
         found = possible_matches(rows.selectExpr(f"{_LOCATE} AS locator", "text"), locators)
         return found.select("locator", normalised(text_of()).alias("text"))
 
@@ -185,19 +182,8 @@ class ExactDeduplicator:
 def deduplicate(docs: DataFrame) -> ExactDeduplicator:
     """Stream a whole frame through new state.
 
-    A frame that is just a Parquet file or folder is read in place; any other is written out first.
+    A plain read of a Parquet file or folder is streamed in place; any other frame is written out
+    first. An empty frame gives no decisions.
     """
-    spark = docs.sparkSession
-    source = _parquet_path(docs)
-    if source is None:
-        source = work_folder(spark, "documents")
-        docs.withColumn("doc_id", F.col("doc_id").cast("long")).write.parquet(source)
+    spark, source = docs.sparkSession, parquet_source(docs, _DOCUMENT)
     return ExactDeduplicator(spark, source, work_folder(spark, "exact-dedup")).catch_up()
-
-
-def _parquet_path(docs: DataFrame) -> str | None:
-    plan = docs._jdf.queryExecution().analyzed()
-    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
-        return None
-    roots = plan.relation().location().rootPaths()
-    return roots.head().toString() if roots.size() == 1 else None

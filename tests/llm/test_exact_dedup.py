@@ -73,3 +73,24 @@ def test_colliding_digests_merge_nothing_across_a_crash_and_restarts(spark, tmp_
 
 def test_an_empty_table_has_no_decisions(spark):
     assert deduplicate(documents(spark, [])).decisions().count() == 0
+
+
+@pytest.mark.parametrize(
+    "folders, options, ids",
+    [
+        (["lang=de", "lang=en"], {}, [1, 2, 3, 4]),
+        (["2023", "2024"], {"recursiveFileLookup": True}, [1, 2, 3, 4]),
+        (["", ""], {"pathGlobFilter": "train*"}, [3, 4]),
+    ],
+)
+def test_exactly_the_rows_of_the_frame_are_judged(spark, tmp_path, folders, options, ids):
+    rows = [(1, "one"), (2, "two"), (3, "one"), (4, "four")]
+    deliver(tmp_path / folders[0], "test", rows[:2])
+    deliver(tmp_path / folders[1], "train", rows[2:])
+    docs = spark.read.options(**options).parquet(str(tmp_path))
+    job, expected = deduplicate(docs), sorted(brute_force(row for row in rows if row[0] in ids))
+
+    assert job.source.endswith(tmp_path.name) == (not options)
+    assert rows_of(job.decisions(), *DECISION, "digest") == expected
+    kept = docs.where(F.col("doc_id").isin([row[0] for row in expected if row[3]]))
+    assert rows_of(job.kept_documents()) == rows_of(kept)
