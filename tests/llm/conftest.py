@@ -1,3 +1,4 @@
+import os
 import random
 from pathlib import Path
 
@@ -12,3 +13,8 @@ def rng() -> random.Random:
 @pytest.fixture(scope="session")
 def corpus_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> str:
+    return os.environ["TOKENIZER_DIR"]
