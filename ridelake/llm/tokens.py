@@ -50,17 +50,24 @@ def text_encoder(spark: SparkSession, path: str) -> Callable[[str], np.ndarray]:
     return encode
 
 
-def _by_ranks(definition: dict) -> tiktoken.Encoding | None:
+def byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each ordinary token by its bytes; None unless this is plain byte-level BPE."""
     if not _is_plain_byte_level(definition):
         return None
     others = sorted(set(range(256)) - set(_PRINTABLE))
     unspell = {0x100 + at: byte for at, byte in enumerate(others)}
-    special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-    ranks = {
+    special = {token["content"] for token in definition["added_tokens"]}
+    return {
         token.translate(unspell).encode("latin-1"): rank
         for token, rank in definition["model"]["vocab"].items()
         if token not in special
     }
+
+
+def _by_ranks(definition: dict) -> tiktoken.Encoding | None:
+    if (ranks := byte_level_ranks(definition)) is None:
+        return None
+    special = {token["content"]: token["id"] for token in definition["added_tokens"]}
     return tiktoken.Encoding(
         "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
     )
