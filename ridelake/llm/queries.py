@@ -1,11 +1,16 @@
 """Each corpus job as one call on a folder with ``documents``, ``labels`` and ``pages``."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import quality
+from ridelake.functions.parsing import once
+from ridelake.llm import quality, token_alignment
+from ridelake.llm.byte_bpe import PACKED_ID, ByteBpe, read_ranks
 from ridelake.llm.corpus import read_table
 from ridelake.llm.exact_dedup import deduplicate
+from ridelake.llm.filter_audit import audit_filters
 from ridelake.llm.fingerprints import compare_texts
 from ridelake.llm.jaccard_join import similarity_groups
 from ridelake.llm.language import learn_languages
@@ -15,6 +20,7 @@ from ridelake.llm.packing import cut_pieces, pack_sequences, place_pieces
 from ridelake.llm.secret_scan import BASE_KINDS, scan_secrets, span_list
 from ridelake.llm.tokens import default_tokenizer
 from ridelake.llm.url_filter import judge_urls
+from ridelake.llm.vocabularies import Vocabulary
 from ridelake.session import materialize
 
 
@@ -103,6 +109,50 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizers: str = "") -> DataFrame:
+    """How each document's tokens by two tokenizers line up, and how usual their links are."""
+    a, b = _two_vocabularies(spark, tokenizers)
+    alignments = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), a, b)
+    aligned = materialize(alignments, compression="zstd")
+    scored = token_alignment.score_links(aligned, token_alignment.count_links(aligned))
+    digest = F.sha2(token_alignment.spelled_groups(a, b), 256)
+    return scored.select(
+        "doc_id",
+        *token_alignment.alignment_sizes(),
+        "n_best",
+        "count_sum",
+        F.when(F.col("steps") != "", digest).otherwise("").alias("groups_sha256"),
+    )
+
+
+def token_links(spark: SparkSession, data_dir: str, tokenizers: str = "") -> DataFrame:
+    """How often each id of one tokenizer overlaps each of another, to map between the two."""
+    docs, (a, b) = read_table(spark, data_dir, "documents"), _two_vocabularies(spark, tokenizers)
+    return token_alignment.count_links(token_alignment.align_tokens(docs, a, b))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of applying them."""
+    return audit_filters(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizers: str = "") -> DataFrame:
+    """Every document's ids by a byte-level BPE for many languages."""
+    bpe = _multilingual_bpe(spark, tokenizers)
+    return read_table(spark, data_dir, "documents").select("doc_id", bpe.encode().alias("ids"))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizers: str = "") -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the bytes that those decode to."""
+    bpe, docs = _multilingual_bpe(spark, tokenizers), read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", once(bpe.encode(packed=True)).alias("ids")).select(
+        "doc_id",
+        (F.octet_length("ids") / PACKED_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` and ``quality`` of the labels that are not held out, each once."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
@@ -115,5 +165,18 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), docs.count())
 
 
+def _two_vocabularies(spark: SparkSession, folder: str) -> list[Vocabulary]:
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    return [Vocabulary.from_file(spark, _tokenizer_file(folder, name)) for name in names]
+
+
+def _multilingual_bpe(spark: SparkSession, folder: str) -> ByteBpe:
+    return ByteBpe(spark, read_ranks(_tokenizer_file(folder, "byte_bpe_multi_50k.tiktoken")))
+
+
+def _tokenizer_file(folder: str, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -8,11 +8,14 @@ from ridelake.plain_sql import statement
 from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.near_duplicates])
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicates, queries.near_duplicates, queries.filter_interactions]
+)
 def test_query_equals_its_sql(spark, corpus_dir, query):
     result = query(spark, corpus_dir)
     with duckdb.connect() as connection:
-        connection.sql(f"CREATE VIEW documents AS FROM '{corpus_dir}/documents.parquet'")
+        for table in ("documents", "labels"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{corpus_dir}/{table}.parquet'")
         expected = connection.sql(statement(query.__name__))
         assert result.columns == expected.columns
         assert_same_rows(result.collect(), expected.fetchall())
