@@ -1,11 +1,11 @@
 """When and in what weather people ride."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import hour_start, is_weekend, wall_clock
+from ridelake.functions.times import hour_start, is_weekend
 from ridelake.operators.joins import lookup
 from ridelake.sources.links import with_station
 from ridelake.sources.operational import Source
@@ -20,10 +20,8 @@ def station_zipcodes(source: Source) -> DataFrame:
 
 def rides_from_zipcode(source: Source, zipcode: str, day: date) -> DataFrame:
     """The rides that start in exactly one raw postcode on one day, by start time."""
-    start, next_day = F.col("starttime"), day + timedelta(days=1)
-    rides = source["rides"].where((start >= wall_clock(day)) & (start < wall_clock(next_day)))
     return (
-        with_station(rides, source, "start", "zipcode")
+        with_station(source.during((day, day))["rides"], source, "start", "zipcode")
         .where(F.col("start_zipcode") == zipcode)
         .select("rideid", "starttime", "endtime", "startlockid", "endlockid")
         .orderBy("starttime")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import month_start
-from ridelake.sources.links import with_station, with_user
+from ridelake.sources.links import rides_with_user, with_station
 from ridelake.sources.operational import Source
 from ridelake.warehouse.clients import replayed_clients
 from ridelake.warehouse.locks import clean_zipcode
@@ -15,7 +15,7 @@ _SKETCH_BITS = 14
 
 def user_rides(source: Source) -> DataFrame:
     """The rides that have a start time and a user."""
-    return with_user(source["rides"].where("starttime IS NOT NULL"), source)
+    return rides_with_user(source).where("starttime IS NOT NULL")
 
 
 def cohort_retention(source: Source) -> DataFrame:

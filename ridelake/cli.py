@@ -18,20 +18,28 @@ from ridelake.graph import queries as graph_queries
 from ridelake.graph.extracts import LAYOUTS
 from ridelake.graph.store import Graph, GraphStore
 from ridelake.models import queries as model_queries
+from ridelake.plans import queries as plan_queries
 from ridelake.plans.documents import migrate_rides
 from ridelake.plans.graph import build_graph, load_delivery
+from ridelake.plans.reconciliation import reconcile_stores
 from ridelake.plans.staging import stage_source
 from ridelake.plans.warehouse import deliver_late, load_warehouse
 from ridelake.session import build_session
-from ridelake.sources.database import Database
+from ridelake.sources.database import SOURCE_SETTING_PREFIX, Database
 from ridelake.sources.files import read_files
+from ridelake.sources.folders import MARKER
 from ridelake.sources.operational import Source, stream_table
+from ridelake.sources.staging import StagedSource
 from ridelake.streaming import queries as streaming_queries
-from ridelake.streaming.warehouse import start_client_versions, start_fact_load
-from ridelake.warehouse import clients, quality, reports, spot_checks
+from ridelake.streaming.warehouse import (
+    start_client_versions,
+    start_fact_load,
+    start_weather_reports,
+)
+from ridelake.warehouse import clients, publish, quality, reports, spot_checks, weather
 from ridelake.warehouse import queries as warehouse_queries
+from ridelake.warehouse.database_load import load_database_facts
 from ridelake.warehouse.layout import cluster_facts, clustered_star
-from ridelake.warehouse.publish import publish, publish_clients, publish_restated_facts
 from ridelake.warehouse.store import Star, Warehouse
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
@@ -59,6 +67,7 @@ _QUERY_MODULES = (
     analytics_queries,
     streaming_queries,
     model_queries,
+    plan_queries,
 )
 # Every public function of a session and a folder of input tables.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -77,6 +86,8 @@ _QUESTIONS: dict[str, tuple[str, dict[str, Callable[..., DataFrame]]]] = {
             "rides": spot_checks.traced_rides,
             "facts": spot_checks.traced_facts,
             "client": clients.client_history,
+            "ride": spot_checks.stored_ride,
+            "months": quality.month_summary,
         },
     ),
     "search": (
@@ -109,13 +120,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+    elif args.command == "schema":
+        print(publish.schema_script())
     else:
         args.run(SparkSession.getActiveSession() or build_session(), args)
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the operational tables to a staging folder."""
-    stage_source(_open_source(spark, args.source), args.target)
+    stage_source(_open_source(spark, args.source), args.target, args.buckets)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,7 +171,26 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _open_warehouse(spark, args.warehouse)
     updates = Source.folder(spark, args.changes)["rider_updates"] if args.changes else None
     weather_files = read_files(spark, args.weather) if args.weather else None
-    deliver_late(warehouse, _open_source(spark, args.source), updates, weather_files, args.run_id)
+    source = _open_source(spark, args.source)
+    months = deliver_late(warehouse, source, updates, weather_files, args.run_id, args.everything)
+    print("Rewritten months:", ", ".join(f"{month:%Y-%m}" for month in months) or "none")
+
+
+def _weather(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in the weather reports of the dated subfolders that are new."""
+    warehouse = _open_warehouse(spark, args.warehouse)
+    if args.every:
+        start_weather_reports(args.folders, warehouse, args.every, args.marker).awaitTermination()
+    else:
+        folders = weather.ingest_new_folders(warehouse, args.folders, args.marker)
+        print("New folders:", ", ".join(folders) or "none")
+
+
+def _move_client(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record one client's move to another address as a new version."""
+    dim_clients = _open_warehouse(spark, args.warehouse).dim_clients
+    outcome = clients.move_client(dim_clients, args.clientid, args.address, args.run_date)
+    print(f"Client {args.clientid} {outcome}.")
 
 
 def _correct_client(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,9 +208,32 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the copy of a warehouse in a relational database up to date."""
     star = _open_warehouse(spark, args.warehouse).star()
     database = Database.from_settings(spark, args.url)
-    publish_clients(star.dim_clients, database)
-    publish(star, database)
-    publish_restated_facts(star.fact_rides, database)
+    if not database.has_table("fact_rides"):
+        publish.publish(star, database)
+    # A first publication that was stopped and resumed may have left older dimension rows.
+    for table, counts in publish.synchronize(star, database).items():
+        print(f"{table}:", ", ".join(f"{n} {kind}" for kind, n in counts.items()) or "up to date")
+
+
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load new rides straight into a star schema in a database, and list the skipped ones."""
+    operational = Database.from_settings(spark, prefix=SOURCE_SETTING_PREFIX)
+    address = args.source or (operational and operational.url)
+    database = Database.from_settings(spark, args.url)
+    if not (address and database):
+        raise SystemExit("Name both databases, by --source and --url or in the settings.")
+    weather_files = read_files(spark, args.weather) if args.weather else None
+    _emit(load_database_facts(_open_source(spark, address), weather_files, database), args.output)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare a stored warehouse, collection and graph with the source, ride by ride."""
+    graph = GraphStore(spark, args.graph)
+    graph.rides.require()
+    stores = _open_warehouse(spark, args.warehouse), _open_collection(spark, args.collection), graph
+    source = _open_source(spark, args.source)
+    traced = reconcile_stores(source, *stores, args.findings, args.disjoint)
+    traced.groupBy("status").count().orderBy("status").show()
 
 
 def _documents(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -218,9 +273,9 @@ def _answer(question: Callable, spark: SparkSession, args: argparse.Namespace) -
 
 def _open_source(spark: SparkSession, address: str) -> Source:
     if address.startswith("jdbc:"):
-        return Source.database(Database.from_settings(spark, address))
+        return Source.database(Database.from_settings(spark, address, SOURCE_SETTING_PREFIX))
     if address.startswith("staged:"):
-        return Source.staging(spark, address.removeprefix("staged:"))
+        return StagedSource(spark, address.removeprefix("staged:"))
     return Source.folder(spark, address, check=True)
 
 
@@ -246,6 +301,7 @@ _INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "source": ("--source", _open_source),
     "star": ("--warehouse", lambda *at: _open_warehouse(*at).star()),
     "dim_clients": ("--warehouse", lambda *at: _open_warehouse(*at).dim_clients.read()),
+    "facts": ("--warehouse", lambda *at: _open_warehouse(*at).fact_rides),
     "collection": ("--collection", _open_collection),
     "documents": ("--collection", lambda *at: _open_collection(*at).read()),
     "graph": ("--graph", _open_graph),
@@ -288,7 +344,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, required=True, help=hint)
         return command
 
-    add("stage", _stage, "--source", "--target")
+    stage = add("stage", _stage, "--source", "--target")
+    stage.add_argument("--buckets", type=int, help="tasks that join rides and subscriptions")
     warehouse = add("warehouse", _warehouse, "--source", "--target")
     warehouse.add_argument("--weather", help="a folder of hourly JSON reports")
     warehouse.add_argument("--run-date", type=date.fromisoformat, default=date.today())
@@ -310,10 +367,22 @@ def _parser() -> argparse.ArgumentParser:
     restate = add("restate", _restate, "--source", "--warehouse", "--run-id")
     restate.add_argument("--changes", help="a folder with the late rider_updates.parquet")
     restate.add_argument("--weather", help="a folder of late hourly JSON reports")
+    restate.add_argument("--everything", action="store_true", help="check all facts, not the late")
+    folders = add("weather", _weather, "--folders", "--warehouse")
+    folders.add_argument("--marker", default=MARKER, help="the file that completes a subfolder")
+    folders.add_argument("--every", help="such as '1 hour'; without it, stop when up to date")
     correct = add("correct-client", _correct_client, "--warehouse", "--address")
-    correct.add_argument("--clientid", type=int, required=True)
+    move = add("move-client", _move_client, "--warehouse", "--address")
+    move.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     add("cluster", _cluster, "--warehouse")
     add("publish", _publish, "--warehouse", "--url")
+    direct = add("load-database", _load_database)
+    direct.add_argument("--source", help=f"{_SOURCE_HELP}; by default, that in the settings")
+    direct.add_argument("--url", help="the warehouse's database; by default, that in the settings")
+    direct.add_argument("--weather", help="a folder of hourly JSON reports")
+    stores = ("--warehouse", "--collection", "--graph")
+    reconcile = add("reconcile", _reconcile, "--source", *stores, "--findings")
+    reconcile.add_argument("--disjoint", action="store_true", help="no ride was exported twice")
     documents = add("documents", _documents, "--source", "--target")
     documents.add_argument("--disjoint", action="store_true", help="export no ride twice")
     add("import-documents", _import_documents, "--files", "--target")
@@ -327,9 +396,12 @@ def _parser() -> argparse.ArgumentParser:
             command = names.add_parser(name, help=text.splitlines()[0], description=text)
             _add_options(command, question)
     commands.add_parser("list", help="List the queries.")
+    commands.add_parser("schema", help="Print the star schema as a PostgreSQL script.")
 
+    for command in (correct, move):
+        command.add_argument("--clientid", type=int, required=True)
     for command in (documents, graph):
         command.add_argument("--run-id", default="initial", help="same id resumes, new id updates")
-    for command in (report, sql):
+    for command in (report, sql, direct):
         command.add_argument("--output", help=_OUTPUT_HELP)
     return parser

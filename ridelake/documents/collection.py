@@ -1,9 +1,8 @@
 """Importing JSON array files into a stored collection of ride documents."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.documents.nesting import DOCUMENT
@@ -36,8 +35,8 @@ class Collection(ScreenedTable):
         within = F.col("start_day").between(first_day, last_day)
         return super().read().where(within).drop("start_day")
 
-    def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
-        return super()._writer(rows.withColumn("start_day", date_of("starttime")), order)
+    def _filed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        return super()._filed(rows.withColumn("start_day", date_of("starttime")))
 
 
 def convert_times(documents: DataFrame, *fields: str) -> DataFrame:

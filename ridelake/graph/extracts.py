@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import csv_fields, once
 from ridelake.functions.times import parse_time
-from ridelake.operators.joins import lookup
 from ridelake.operators.keys import union_all
 from ridelake.operators.sizing import spread
 from ridelake.session import in_parallel
 from ridelake.sources.files import literal_pattern
-from ridelake.sources.links import vehicle_types
+from ridelake.sources.links import rides_with_user, vehicle_types
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import FEEDS, Schema, conform, ddl, text_columns
 from ridelake.sources.tables import Output, ScreenedTable, Table
@@ -79,14 +78,13 @@ def extract_time(field: str) -> Column:
 
 def source_extracts(source: Source) -> Mapping[str, DataFrame]:
     """The operational rows for each extract, with the fields that need a join filled in."""
-    owners = source["subscriptions"].select("subscriptionid", "userid")
     vehicles = vehicle_types(source).selectExpr("*", "bike_type AS vehicletype", "NULL AS city")
     return {
         "stations.csv": source["stations"],
         "locks.csv": source["station_locks"],
         "vehicles.csv": vehicles,
         "users.csv": source["riders"],
-        "rides.csv": lookup(source["rides"], owners, "subscriptionid", row_id="rideid"),
+        "rides.csv": rides_with_user(source, "left"),
     }
 
 

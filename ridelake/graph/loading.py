@@ -5,14 +5,17 @@ ones can only add edges. Nodes are written before their edges, so no edge ever d
 repeating a load that was stopped completes it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.graph.extracts import extract_time
 from ridelake.graph.store import STATIONS, GraphStore
-from ridelake.operators.joins import Lookups, unseen
-from ridelake.operators.keys import first_per_key
-from ridelake.session import in_parallel
+from ridelake.operators.joins import Lookups, lookup, unseen
+from ridelake.operators.keys import first_per_key, union_all
+from ridelake.operators.sizing import can_broadcast, reads_little
+from ridelake.session import in_parallel, materialize
 from ridelake.sources.tables import Table
 
 # The extract fields that have another name in the graph.
@@ -81,11 +84,12 @@ def load_rides(
     A named ``delivery`` is loaded once. Rides are not merged, so a ride id that comes again in
     another delivery gives another node, unless ``skip_existing`` is set.
     """
+    if store.rides.has(delivery):
+        return
     rides = _properties(records, "start_time", "end_time")
-    by_ride = Lookups(rides, "lineid")
-    if skip_existing:
+    if skip_existing and store.rides.exists():
         stored = store.rides.read().select("ride_id").distinct()
-        rides = by_ride(rides, stored, "ride_id", "left_anti")
+        rides = materialize(lookup(rides, stored, "ride_id", "left_anti", row_id="lineid"))
     lock_ids = store.locks.read().select("lock_id")
     targets = {
         "start_lock_id": lock_ids,
@@ -93,10 +97,29 @@ def load_rides(
         "vehicle_id": store.vehicles.read().select("vehicle_id"),
         "user_id": store.users.read().select("user_id"),
     }
+    linked = without_dangling_edges(rides, targets).withColumn("delivery", F.lit(delivery))
+    store.rides.compact()
+    store.rides.append(linked, label=delivery)
+
+
+def without_dangling_edges(rides: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Make each edge column null where it holds none of the ids that ``targets`` has for it.
+
+    Many rides are not shuffled to meet many nodes. Their different ids are, all in one pass, and
+    the rides then look up only those that name no node, which as a rule are few.
+    """
+    large = [] if reads_little(rides) else [e for e in targets if not can_broadcast(targets[e])]
+    by_ride = Lookups(rides, "lineid")
+    if large:
+        named = rides.select(F.posexplode(F.array(*large)).alias("edge", "id")).dropna().distinct()
+        nodes = (targets[e].toDF("id").withColumn("edge", F.lit(at)) for at, e in enumerate(large))
+        unknown = materialize(named.join(union_all(nodes), ["edge", "id"], "left_anti"))
     for edge, ids in targets.items():
-        nodes = ids.toDF(edge).selectExpr(edge, f"{edge} AS target")
-        rides = by_ride(rides, nodes, edge).drop(edge).withColumnRenamed("target", edge)
-    store.rides.append(rides.withColumn("delivery", F.lit(delivery)), label=delivery)
+        listed = unknown.where(f"edge = {large.index(edge)}").select("id") if edge in large else ids
+        marked = by_ride(rides, listed.toDF(edge).withColumn("listed", F.lit(True)), edge)
+        is_node = F.isnull("listed") if edge in large else F.isnotnull("listed")
+        rides = marked.withColumn(edge, F.when(is_node, F.col(edge))).drop("listed")
+    return rides
 
 
 def require_unique_ids(nodes: Table) -> None:

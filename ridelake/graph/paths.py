@@ -27,7 +27,7 @@ def destination_districts(graph: Graph, station_id: str, start: time, end: time)
     wanted = F.lit(station_id).try_cast(graph.lock_stations.schema["station_id"].dataType)
     is_own = (F.col("station_id") == wanted) & (wanted.cast("string") == station_id)
     own_locks = graph.lock_stations.where(is_own)
-    rides = graph.rides.where(in_time_of_day("start_time", start, end))
+    rides = graph.rides_from(own_locks).where(in_time_of_day("start_time", start, end))
     paths = _follow(rides, start=own_locks, end=graph.lock_districts)
     return (
         paths.where(_DISTINCT_ENDS)

@@ -149,6 +149,18 @@ def destination_districts(
     return paths.destination_districts(_graph(spark, data_dir), station_id, start, end)
 
 
+def stored_destination_districts(
+    spark: SparkSession,
+    data_dir: str,
+    station_id: str = "1",
+    start: time = time(8),
+    end: time = time(9),
+) -> DataFrame:
+    """Store the operational graph, and follow one station's rides from its locks' own buckets."""
+    store = build_graph(Source.folder(spark, data_dir), work_folder(spark, "graph"))
+    return paths.destination_districts(store.graph(), station_id, start, end)
+
+
 def district_connections(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The busiest directed connections between districts."""
     return paths.district_connections(_graph(spark, data_dir), limit)

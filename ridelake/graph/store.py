@@ -1,7 +1,8 @@
 """The graph's node and edge tables.
 
 A ride has at most one edge of each kind, so its four edges are columns of its own row. They are
-stored together with the ride, and following one to another needs no join.
+stored together with the ride, and following one to another needs no join. Rides lie in hash buckets
+of their start lock, so a question about one station opens a few files.
 """
 
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from ridelake.graph.extracts import Delivery
 from ridelake.operators.joins import lookup
 from ridelake.operators.keys import union_all
 from ridelake.session import materialize
+from ridelake.sources.buckets import WantedBuckets
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import text_columns
 from ridelake.sources.tables import Table
@@ -52,6 +54,13 @@ class Graph(NamedTuple):
     vehicles: DataFrame
     lock_stations: DataFrame
     lock_districts: DataFrame
+    stored_rides: Table | None = None
+
+    def rides_from(self, locks: DataFrame) -> DataFrame:
+        """Rides among which are all that start at a ``lock_id`` of these rows."""
+        if self.stored_rides is None:
+            return self.rides
+        return self.stored_rides.read(WantedBuckets(locks, "lock_id"))
 
     @classmethod
     def over(cls, source: Source) -> "Graph":
@@ -86,7 +95,7 @@ class GraphStore:
         self.locks = Table(spark, f"{path}/locks", LOCKS)
         self.vehicles = Table(spark, f"{path}/vehicles", VEHICLES)
         self.users = Table(spark, f"{path}/users", USERS)
-        self.rides = Table(spark, f"{path}/rides", RIDES)
+        self.rides = Table(spark, f"{path}/rides", RIDES, bucket_by="start_lock_id")
         self.station_districts = Table(spark, f"{path}/station_districts", STATION_DISTRICTS)
         self.lock_stations = Table(spark, f"{path}/lock_stations", LOCK_STATIONS)
 
@@ -99,7 +108,7 @@ class GraphStore:
         locks = self.lock_stations.read()
         # Stored nodes can have several edges, so the size of their paths is known only once stored.
         paths = materialize(_lock_districts(locks, self.station_districts.read()))
-        return Graph(self.rides.read(), self.vehicles.read(), locks, paths)
+        return Graph(self.rides.read(), self.vehicles.read(), locks, paths, self.rides)
 
     def ride_edges(self, kind: str) -> DataFrame:
         """The edges of one of the kinds in ``RIDE_EDGES``, as the ride and its ``target``."""

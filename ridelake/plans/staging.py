@@ -3,17 +3,23 @@
 from functools import partial
 
 from ridelake.session import in_parallel
-from ridelake.sources.operational import Source, staged_table
+from ridelake.sources.operational import Source
 from ridelake.sources.schemas import OPERATIONAL
+from ridelake.sources.staging import StagedSource, stage_rides, staged_table
 
 
-def stage_source(source: Source, target: str) -> Source:
+def stage_source(source: Source, target: str, buckets: int | None = None) -> StagedSource:
     """Replace the eight copies in ``target`` and return them as a source.
 
     All tables are opened first, so a source that fails its schema check changes no copy.
+    ``buckets`` is the number of tasks in which staged rides will meet their subscriptions.
     """
     spark = source.spark
-    tables = in_parallel(spark, *(partial(source.__getitem__, name) for name in OPERATIONAL))
-    copies = [staged_table(spark, target, name) for name in OPERATIONAL]
-    in_parallel(spark, *(partial(copy.replace, rows) for copy, rows in zip(copies, tables)))
-    return Source.staging(spark, target)
+    in_parallel(spark, *(partial(source.__getitem__, name) for name in OPERATIONAL))
+    plain = [name for name in OPERATIONAL if name not in ("rides", "subscriptions")]
+    in_parallel(
+        spark,
+        partial(stage_rides, source, target, buckets),
+        *(partial(staged_table(spark, target, name).replace, source[name]) for name in plain),
+    )
+    return StagedSource(spark, target)

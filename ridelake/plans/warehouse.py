@@ -1,11 +1,9 @@
 """Building and refreshing the star schema."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ridelake.functions.times import wall_clock
 from ridelake.session import in_parallel
 from ridelake.sources.files import read_files
 from ridelake.sources.operational import Source
@@ -28,9 +26,10 @@ def load_dimensions(
     run_id: str = "",
 ) -> None:
     """Bring the four dimensions and the weather reports up to date, side by side."""
+    outermost = source.outermost_rides()
     steps = [
         lambda: load_clients(warehouse.dim_clients, source, run_date, label=run_id),
-        lambda: load_dates(warehouse.dim_date, source["rides"], whole_days, calendar_until),
+        lambda: load_dates(warehouse.dim_date, outermost, whole_days, calendar_until),
         lambda: load_locks(warehouse.dim_locks, source),
         lambda: load_weather_classes(warehouse.dim_weather),
     ]
@@ -75,8 +74,7 @@ def load_warehouse(
         warehouse.reset()
     load_dimensions(warehouse, source, weather_files, run_date, whole_days, calendar_until, run_id)
     if rides_before is not None:
-        earlier = source["rides"].where(F.col("starttime") < wall_clock(rides_before))
-        source = source.replace(rides=earlier)
+        source = source.during((date.min, rides_before - timedelta(days=1)))
     load_facts(warehouse, source, null_unknown_distance, label=run_id)
     return warehouse
 
@@ -116,16 +114,19 @@ def deliver_late(
     updates: DataFrame | None,
     weather_files: DataFrame | None,
     run_id: str,
-) -> None:
+    everything: bool = False,
+) -> list[date]:
     """Take in late rider changes and weather reports, restate the facts and retry skipped rides.
 
     After a stop, the same ``run_id`` resumes. The same data under a new one changes nothing.
+    Returns the months whose facts were rewritten. With ``everything``, all facts are checked.
     """
     if updates is not None:
         ClientChanges(warehouse).apply(updates, source, f"late-{run_id}")
     if weather_files is not None:
         ingest_weather(warehouse.weather_reports, weather_files)
-    restate_facts(warehouse, source, f"restate-{run_id}")
+    months = restate_facts(warehouse, source, everything)
     skipped = warehouse.fact_rides.rejects().selectExpr("ride_sk AS rideid")
     retried = source.replace(rides=source["rides"].join(skipped, "rideid", "left_semi"))
     load_facts(warehouse, retried, label=f"retry-{run_id}")
+    return months

@@ -66,14 +66,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/ridelake/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Write a frame to the work folder and read it back.
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
+    """Write a frame to the work folder, with any Parquet ``options``, and read it back.
 
     This cuts the lineage, survives the loss of any executor and tells later joins the true size.
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "step")
-    without_tiny_files(frame).write.parquet(folder)
+    without_tiny_files(frame).write.options(**options).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

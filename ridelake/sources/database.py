@@ -1,18 +1,24 @@
 """A relational database reached over JDBC. Its SQL is that of PostgreSQL or Apache Derby."""
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StructType
 
+from ridelake.sources.dialects import DERBY, POSTGRESQL, TableDesign
+
+# The settings for the warehouse's database, and for the operational one.
 SETTING_PREFIX = "spark.ridelake.jdbc."
+SOURCE_SETTING_PREFIX = "spark.ridelake.source.jdbc."
 
 # Rows per JDBC insert batch.
 BATCH_SIZE = 1000
-_FETCH_SIZE = 10_000
-_SQL_TYPES = {"timestamp_ntz": "TIMESTAMP", "double": "DOUBLE PRECISION"}
+_READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
 class Database:
@@ -25,16 +31,18 @@ class Database:
         self.spark = spark
         self.url = url
         self.connections = int(connections)
+        self.dialect = DERBY if url.startswith("jdbc:derby:") else POSTGRESQL
         self._options = options
-        self._is_derby = url.startswith("jdbc:derby:")
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database | None":
-        """The database that the ``spark.ridelake.jdbc.*`` settings describe; None without a url."""
+    def from_settings(
+        cls, spark: SparkSession, url: str | None = None, prefix: str = SETTING_PREFIX
+    ) -> "Database | None":
+        """The database that the settings with a prefix describe; None without a url."""
         settings = {
-            name.removeprefix(SETTING_PREFIX): value
+            name.removeprefix(prefix): value
             for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTING_PREFIX)
+            if name.startswith(prefix)
         }
         if url:
             settings["url"] = url
@@ -42,20 +50,40 @@ class Database:
 
     def query(self, statement: str) -> DataFrame:
         """The small result of a query that the database runs itself."""
-        return self._reader().option("query", statement).load()
+        options = _READ_OPTIONS | self._options
+        return self.spark.read.load(format="jdbc", url=self.url, query=statement, **options)
 
     def read(self, table: str) -> DataFrame:
-        """A whole table, read in parallel by ranges of its first column, an integer key."""
-        reader = self._reader().option("dbtable", table)
-        key = reader.load().columns[0]
-        low, high = self.query(f'SELECT MIN("{key}") lo, MAX("{key}") hi FROM {table}').first()
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        rows = reader.load()
+        """A whole table, read in parallel by :meth:`key_ranges`, with names in lower case."""
+        rows = self._scan(table, self.key_ranges(table))
         return rows.toDF(*(name.lower() for name in rows.columns))
 
+    def key_ranges(self, table: str) -> list[str]:
+        """Conditions on the first column, an integer key, that share a table's rows out evenly.
+
+        The cuts are quantiles, so gaps and outlying ids do not matter. Finding them costs the
+        database a count and one walk along the key's index. Every row meets exactly one condition,
+        also one that is added later or has no key.
+        """
+        first, cuts = self.schema(table)[0], []
+        with self._connection() as connection:
+            rows = _single_value(connection, f"SELECT COUNT(*) FROM {table}")
+            step = max(math.ceil(rows / self.connections), 1)
+            while isinstance(first.dataType, IntegralType) and (len(cuts) + 1) * step < rows:
+                walk = self.dialect.key_after(table, first.name, max(cuts, default=None), step)
+                if (cut := _single_value(connection, walk)) is None:
+                    break
+                cuts.append(cut)
+        if not cuts:
+            return ["1 = 1"]
+        key = f'"{first.name}"'
+        inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
+        return [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
+
+    def schema(self, table: str) -> StructType:
+        """A table's columns, named as the database stores them."""
+        return self._scan(table).schema
+
     def has_table(self, table: str) -> bool:
         """Whether the connection's schema holds a table of this unquoted name."""
         with self._connection() as connection:
@@ -63,45 +91,34 @@ class Database:
             stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
 
-    def create(
-        self, table: str, rows: DataFrame, key: str, references: Mapping[str, str] | None = None
-    ) -> None:
-        """Create a table with its rows, its primary key and its foreign keys, or leave nothing.
+    def create(self, design: TableDesign, rows: DataFrame) -> None:
+        """Create a table with its rows, constraints and indexes, or leave nothing.
 
-        ``references`` maps columns to the tables that they name. Keys are added after the rows,
-        which is several times faster than checking row by row. Text has no length limit.
+        Constraints are added after the rows, which is several times faster than checking each.
         """
-        alterations = [f'ALTER COLUMN "{key}" SET NOT NULL', f'ADD PRIMARY KEY ("{key}")']
-        for column, target in (references or {}).items():
-            alterations.append(f'ADD FOREIGN KEY ("{column}") REFERENCES {target}')
-        with self._staged(table, rows) as staging:
+        schema, sql = dict(rows.dtypes), self.dialect
+        with self.staged(design.name, rows, design.lengths) as staging:
             (staged,) = self.query(f"SELECT COUNT(*) n FROM {staging}").first()
-            if staged > rows.select(key).distinct().count():
-                fill = [self._definition(table, rows), self._transfer(staging, table, rows)]
-            elif self._is_derby:
-                fill = [f"RENAME TABLE {staging} TO {table}"]
+            if staged > rows.select(design.key).distinct().count():
+                values = {name: f'"{name}"' for name in schema}
+                fill = [sql.create_table(design.name, schema, design.lengths)]
+                fill.append(sql.insert(design.name, staging, schema, values))
             else:
-                fill = [f"ALTER TABLE {staging} RENAME TO {table}"]
-            self.execute(*fill, *(f"ALTER TABLE {table} {change}" for change in alterations))
+                fill = [sql.rename_table(staging, design.name)]
+            self.execute(*fill, *sql.add_constraints(design, schema))
 
     def insert(self, table: str, rows: DataFrame) -> None:
-        """Insert rows that have the table's columns and unique keys, all or none of them."""
-        with self._staged(table, rows) as staging:
-            self.execute(self._transfer(staging, table, rows))
-
-    def upsert(self, table: str, key: str, rows: DataFrame) -> None:
-        """Write rows over the stored rows with their keys and insert the others, all or none."""
-        names = [f'"{name}"' for name in rows.columns]
-        changes = ", ".join(f"{name} = s.{name}" for name in names if name != f'"{key}"')
-        values = ", ".join(f"s.{name}" for name in names)
-        with self._staged(table, rows) as staging:
-            # Derby merges only from a table, so there a retried task's copies fail the merge.
-            offered = staging if self._is_derby else f"(SELECT DISTINCT * FROM {staging})"
-            self.execute(
-                f'MERGE INTO {table} t USING {offered} s ON t."{key}" = s."{key}" '
-                f"WHEN MATCHED THEN UPDATE SET {changes} "
-                f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({values})"
-            )
+        """Insert rows with unique keys, all or none of them."""
+        with self.transaction() as changes:
+            changes.insert(table, rows)
+
+    @contextmanager
+    def transaction(self) -> Iterator["Transaction"]:
+        """Gather changes to any tables, and make them in that order and all at once at the end."""
+        with ExitStack() as staging_tables:
+            changes = Transaction(self, staging_tables)
+            yield changes
+            self.execute(*changes.statements)
 
     def execute(self, *statements: str) -> None:
         """Run statements as one transaction."""
@@ -116,10 +133,12 @@ class Database:
                 raise
 
     @contextmanager
-    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+    def staged(
+        self, table: str, rows: DataFrame, lengths: Mapping[str, int] | None = None
+    ) -> Iterator[str]:
         """Tasks commit on their own, so they fill a new table that one transaction then takes."""
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        self.execute(self._definition(staging, rows))
+        self.execute(self.dialect.create_table(staging, dict(rows.dtypes), lengths or {}))
         try:
             rows.write.format("jdbc").mode("append").options(
                 url=self.url,
@@ -133,23 +152,9 @@ class Database:
             if self.has_table(staging):
                 self.execute(f"DROP TABLE {staging}")
 
-    def _definition(self, table: str, rows: DataFrame) -> str:
-        types = {**_SQL_TYPES, "string": "CLOB" if self._is_derby else "TEXT"}
-        columns = ", ".join(f'"{name}" {types.get(kind, kind)}' for name, kind in rows.dtypes)
-        return f"CREATE TABLE {table} ({columns})"
-
-    def _transfer(self, staging: str, table: str, rows: DataFrame) -> str:
-        """Move staged rows without the copies left by a task that committed and was retried.
-
-        Derby cannot compare long text, so there such copies fail the load on the primary key.
-        """
-        comparable = not (self._is_derby and "string" in dict(rows.dtypes).values())
-        return f"INSERT INTO {table} SELECT {'DISTINCT' if comparable else 'ALL'} * FROM {staging}"
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(
-            url=self.url, fetchsize=_FETCH_SIZE, preferTimestampNTZ=True, **self._options
-        )
+    def _scan(self, table: str, conditions: list[str] | None = None) -> DataFrame:
+        options = _READ_OPTIONS | self._options
+        return self.spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
@@ -158,3 +163,42 @@ class Database:
         properties.putAll(self._options)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
+
+
+class Transaction:
+    """Changes whose rows have been staged in the database, and the statements that apply them."""
+
+    def __init__(self, database: Database, staging_tables: ExitStack):
+        self.statements: list[str] = []
+        self._database = database
+        self._staging_tables = staging_tables
+
+    def insert(self, table: str, rows: DataFrame, **derived: str) -> None:
+        """Insert rows with unique keys. Columns are matched by name, and others are left out.
+
+        ``derived`` gives SQL over the rows' columns for further columns that the table may have.
+        """
+        offered = {name: f'"{name}"' for name in rows.columns} | derived
+        stored = self._database.schema(table).names
+        values = {name: offered[name.lower()] for name in stored if name.lower() in offered}
+        staging, sql = self._stage(table, rows), self._database.dialect
+        self.statements.append(sql.insert(table, staging, dict(rows.dtypes), values))
+
+    def update(self, table: str, key: str, rows: DataFrame) -> None:
+        """Write the rows' columns, and no others, over the stored rows that have their keys."""
+        staging, sql = self._stage(table, rows), self._database.dialect
+        self.statements.append(sql.update(table, staging, dict(rows.dtypes), key))
+
+    def delete(self, table: str, key: str, rows: DataFrame) -> None:
+        """Remove the stored rows that have the keys of these rows."""
+        staging = self._stage(table, rows.select(key))
+        self.statements.append(self._database.dialect.delete(table, staging, key))
+
+    def _stage(self, table: str, rows: DataFrame) -> str:
+        return self._staging_tables.enter_context(self._database.staged(table, rows))
+
+
+def _single_value(connection: JavaObject, statement: str) -> int | None:
+    with closing(connection.createStatement()) as query:
+        result = query.executeQuery(statement)
+        return result.getLong(1) if result.next() else None

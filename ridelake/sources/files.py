@@ -1,11 +1,12 @@
 """Listing folders, and reading raw files as rows of ``file_name`` and ``body``."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.sources.schemas import FILES, literal_frame
+from ridelake.sources.schemas import FILES, Schema, ddl, literal_frame
 
 # By default a file stream ignores files that were written a week before the newest one it has seen.
 ACCEPT_LATE_FILES = {"maxFileAge": "36500d"}
@@ -21,14 +22,38 @@ def literal_pattern(path: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern with a wildcard, on any file system that Spark can read."""
-    jvm = spark._jvm
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(pattern)
-    statuses = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    jvm, (file_system, path) = spark._jvm, _locate(spark, pattern)
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
     # As one text, the listing takes the same few calls to the JVM however long it is.
     return jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its scheme and from its root, which means the same to every part of Spark."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def stored_bytes(spark: SparkSession, folders: Iterable[str]) -> int:
+    """The total size of the files below some folders."""
+    located = (_locate(spark, folder) for folder in folders)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: Schema, **options: object) -> DataFrame:
+    """The rows that a batch read of a Parquet file or folder gives, as its files arrive.
+
+    The folder may be partitioned, by declared columns or others. ``options`` are the file source's.
+    """
+    location = literal_pattern(path.rstrip("/"))
+    if matching_paths(spark, f"{location}/*=*"):
+        options = {"basePath": path, **options}
+    # The file source takes a single file only through a pattern.
+    parent, slash, name = location.rpartition("/")
+    reader = spark.readStream.schema(ddl(schema)).options(**ACCEPT_LATE_FILES | options)
+    return reader.parquet(f"{parent}{slash}{{{name}}}").select(*schema)
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 file in a folder. Names that begin with ``.`` or ``_`` count as hidden."""
     scan = spark.read.format("binaryFile").load(literal_pattern(folder))
@@ -44,6 +69,11 @@ def stream_files(spark: SparkSession, folder: str, **options: object) -> DataFra
     return _name_and_body(reader.load(literal_pattern(folder)))
 
 
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _empty_files(scan: DataFrame) -> Iterator[str]:
     """A scan skips files of zero bytes, so their names are picked from Spark's own listing."""
     listing = scan._jdf.queryExecution().analyzed().relation().location().allFiles()

@@ -1,9 +1,11 @@
 """The links between operational tables that many jobs follow."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ridelake.operators.joins import Lookups, lookup
-from ridelake.sources.operational import Source
+from ridelake.operators.sizing import can_broadcast, never_broadcast
+from ridelake.sources.operational import SALT, Source
 
 
 def locks_at_stations(source: Source, *details: Column | str) -> DataFrame:
@@ -46,7 +48,22 @@ def vehicle_types(source: Source) -> DataFrame:
     return lookup(source["vehicles"], lots, "bikelotid", row_id="vehicleid")
 
 
-def with_user(rides: DataFrame, source: Source) -> DataFrame:
-    """The rides whose subscription has a user, with that ``userid``."""
-    owners = source["subscriptions"].where("userid IS NOT NULL").select("subscriptionid", "userid")
-    return lookup(rides, owners, "subscriptionid", "inner", row_id="rideid")
+def join_subscriptions(
+    rides: DataFrame, table: DataFrame, how: str = "left", by_ride: Lookups | None = None
+) -> DataFrame:
+    """Join frames that stem from the two that ``Source.rides_and_subscriptions`` gives.
+
+    If the source has split its busy subscriptions, the rides stay in the buckets where they lie.
+    Otherwise this is an ordinary lookup, in the chain ``by_ride`` if there is one.
+    """
+    if SALT not in table.columns:
+        return (by_ride or Lookups(rides, "rideid"))(rides.drop(SALT), table, "subscriptionid", how)
+    sized = F.broadcast(table) if can_broadcast(table) else never_broadcast(table)
+    return rides.join(sized, ["subscriptionid", SALT], how).drop(SALT)
+
+
+def rides_with_user(source: Source, how: str = "inner") -> DataFrame:
+    """The rides with their subscription's ``userid``. Only a ``left`` join keeps those without."""
+    rides, passes = source.rides_and_subscriptions()
+    owners = passes.where("userid IS NOT NULL").drop("subscriptiontypeid", "validfrom")
+    return join_subscriptions(rides, owners, how)

@@ -1,13 +1,22 @@
 """The input tables, wherever they are kept."""
 
 from collections.abc import Callable
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridelake.functions.times import date_of, on_days
 from ridelake.sources.database import Database
-from ridelake.sources.files import ACCEPT_LATE_FILES, literal_pattern
+from ridelake.sources.files import literal_pattern, stream_parquet
 from ridelake.sources.schemas import INPUTS, ddl
-from ridelake.sources.tables import Table
+
+# A first and a last day, both included.
+Period = tuple[date, date]
+# Where a source has split its busy subscriptions, the column that tells their parts apart.
+SALT = "subscription_salt"
 
 
 class SchemaMismatch(ValueError):
@@ -47,11 +56,6 @@ class Source:
         """The tables of a relational database, which must have the declared schemas."""
         return cls(database.spark, lambda name: _checked(name, database.read(name)))
 
-    @classmethod
-    def staging(cls, spark: SparkSession, path: str) -> "Source":
-        """The copies in a staging folder."""
-        return cls(spark, lambda name: staged_table(spark, path, name).require().read())
-
     def reopened(self) -> "Source":
         """The same source opened anew, so that it sees files that have been added since."""
         return Source(self.spark, self._open_table)
@@ -60,18 +64,30 @@ class Source:
         """The same source with some tables swapped, such as the riders as of a later day."""
         return Source(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def during(self, *periods: Period) -> "Source":
+        """The source with only the rides that start in one of the periods."""
+        within = reduce(or_, (on_days("starttime", *period) for period in periods))
+        return self.replace(rides=self["rides"].where(within))
+
+    def on_dates(self, calendar: DataFrame) -> "Source":
+        """The source with only the rides that start on a ``date`` of a calendar."""
+        # There are under four million dates, so they can always be broadcast.
+        days = F.broadcast(calendar.select("date").distinct())
+        on_a_day = date_of("starttime") == F.col("date")
+        return self.replace(rides=self["rides"].join(days, on_a_day, "left_semi"))
+
+    def outermost_rides(self) -> DataFrame:
+        """Rides among which are the first and the last to start."""
+        return self["rides"]
 
-def staged_table(spark: SparkSession, path: str, name: str) -> Table:
-    """Where a staging folder keeps its copy of an input table."""
-    return Table(spark, f"{path}/{name}", INPUTS[name])
+    def rides_and_subscriptions(self) -> tuple[DataFrame, DataFrame]:
+        """The two tables in the form in which ``links.join_subscriptions`` joins them best."""
+        return self["rides"], self["subscriptions"]
 
 
 def stream_table(spark: SparkSession, path: str, name: str, **options: object) -> DataFrame:
     """The rows of ``<table>.parquet`` as its files arrive. ``options`` are the file source's."""
-    # The file source takes a single file only through a pattern.
-    pattern = f"{literal_pattern(path)}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(ddl(INPUTS[name]))
-    return reader.options(**ACCEPT_LATE_FILES | options).parquet(pattern)
+    return stream_parquet(spark, f"{path}/{name}.parquet", INPUTS[name], **options)
 
 
 def _checked(name: str, rows: DataFrame) -> DataFrame:

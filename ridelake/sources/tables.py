@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.keys import union_all
-from ridelake.sources.files import literal_pattern, matching_paths
+from ridelake.sources.buckets import WantedBuckets, bucket_count, bucket_of, folder_writer
+from ridelake.sources.files import literal_pattern, matching_paths, stored_bytes
 from ridelake.sources.schemas import Schema, conform, ddl, empty_frame
 
 _LABEL = re.compile(r"[\w.-]*")
@@ -88,15 +89,38 @@ class Output:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}")
         return self
 
+    def version(self) -> int:
+        """A number that rises with every append and replacement. Merges do not change it."""
+        return max((write.number for write in self._current()), default=0)
+
     def appends(self) -> int:
-        """The number of appends since the content was last replaced. Merges do not change it."""
-        return max((write.number for write in self._current()), default=0) - self.generation()
+        """The number of appends since the content was last replaced."""
+        return self.version() - self.generation()
 
     def generation(self) -> int:
         """A number that changes whenever the content is replaced."""
         latest_first = (write for write in reversed(self._listed()) if write.mode == "replace")
         return next((write.number for write in latest_first if self._complete([write])), 0)
 
+    def _merge_tiers(self, merged: Callable[[list[str]], DataFrameWriter], fan_in: int) -> None:
+        """Merge the newest subfolders while ``fan_in`` stand for about equally many writes.
+
+        After n appends, a logarithmic number of subfolders is live and each row has been rewritten
+        as rarely. A first load that dwarfs the writes after it is never rewritten for their sake.
+        """
+        while len(live := self._current()) >= fan_in:
+            newest = live[-fan_in:]
+            spans = [write.number - write.first + 1 for write in newest]
+            if max(spans) >= fan_in * min(spans):
+                return
+            if newest == live and self._first_outweighs_rest(fan_in):
+                return
+            self.save(merged(self._paths(newest)), "merge", "", newest[0].first)
+
+    def _first_outweighs_rest(self, times: int = 1) -> bool:
+        first, *rest = self.folders()
+        return stored_bytes(self.spark, [first]) > times * stored_bytes(self.spark, rest)
+
     def _current(self) -> list[_Write]:
         """The live writes. Only their markers are looked for, however long the history is."""
         listed = self._listed()
@@ -120,36 +144,49 @@ class Output:
         return sorted(writes)
 
     def _complete(self, writes: Sequence[_Write]) -> list[_Write]:
-        return self._holding("_SUCCESS", writes)
-
-    def _holding(self, entry: str, writes: Sequence[_Write]) -> list[_Write]:
-        if not writes:
-            return []
-        pattern = f"{literal_pattern(self.path)}/{{{','.join(w.name for w in writes)}}}/{entry}"
-        found = {hit.split("/")[-2] for hit in matching_paths(self.spark, pattern)}
+        found = {hit.split("/")[-2] for hit in self._inside(self._paths(writes), "_SUCCESS")}
         return [write for write in writes if write.name in found]
 
+    def _inside(self, folders: Sequence[str], pattern: str) -> list[str]:
+        """The paths that match a pattern within any of these subfolders."""
+        names = ",".join(folder.rpartition("/")[2] for folder in folders)
+        everywhere = f"{literal_pattern(self.path)}/{{{names}}}/{pattern}"
+        return matching_paths(self.spark, everywhere) if folders else []
+
     def _paths(self, writes: Sequence[_Write]) -> list[str]:
         return [f"{self.path}/{write.name}" for write in writes]
 
 
 class Table(Output):
-    """A Parquet table with a declared schema. Before its first write it reads as empty."""
+    """A Parquet table with a declared schema. Before its first write it reads as empty.
+
+    With ``bucket_by``, each write is divided into hash buckets of that column.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
     ):
         super().__init__(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.bucket_by = bucket_by
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later writes do not change the returned frame."""
-        return self._rows_in(self._current())
+    def read(self, wanted: WantedBuckets | None = None) -> DataFrame:
+        """The rows stored now, or those in the ``wanted`` buckets. Later writes change neither."""
+        return self._rows_in(self.folders(), wanted)
 
     def labelled(self, label: str) -> DataFrame:
         """The rows that were written under a label, unless they have been merged since."""
-        return self._rows_in([write for write in self._current() if write.label == label])
+        return self._rows_in(self._paths([w for w in self._current() if w.label == label]))
+
+    def since(self, version: int) -> DataFrame:
+        """The rows written after a :meth:`version`, and any that they have been merged with."""
+        return self._rows_in(self._paths([w for w in self._current() if w.number > version]))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to the table."""
@@ -161,27 +198,21 @@ class Table(Output):
         """Make these rows the whole table."""
         self.save(self._writer(rows), "replace", label)
 
-    def revise(self, rows: DataFrame, label: str = "") -> None:
-        """Swap the rows of a written table for corrected ones, within the same generation."""
-        self.save(self._writer(self._with_side_rows(rows, self._current())), "merge", label)
-
     def compact(
         self,
         *order: str,
         fan_in: int = 8,
         keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Merge the newest subfolders, sorted by ``order``, while ``fan_in`` are of one tier.
+        """Merge the newest subfolders in tiers of ``fan_in``, sorted by ``order``.
 
-        After n appends, a logarithmic number of subfolders is live and each row has been rewritten
-        as rarely. ``keep`` may leave out rows that are no longer needed.
+        ``keep`` may combine rows or leave out those that are no longer needed.
         """
-        while len(newest := self._current()[-fan_in:]) == fan_in:
-            spans = [write.number - write.first + 1 for write in newest]
-            if max(spans) >= fan_in * min(spans):
-                return
-            rows = self._with_side_rows(keep(self._rows_in(newest)), newest)
-            self.save(self._writer(rows, order), "merge", "", newest[0].first)
+
+        def merged(folders: list[str]) -> DataFrameWriter:
+            return self._writer(self._with_side_rows(keep(self._rows_in(folders)), folders), order)
+
+        self._merge_tiers(merged, fan_in)
 
     def clear(self) -> None:
         """Make the table empty."""
@@ -191,22 +222,33 @@ class Table(Output):
         """The highest stored value of a key column, or 0."""
         return (self.read().agg(F.max(column)).first()[0] or 0) if self.exists() else 0
 
-    def _rows_in(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._scan(self._paths(writes), self.schema)
+    def _rows_in(self, folders: Sequence[str], wanted: WantedBuckets | None = None) -> DataFrame:
+        return self._section(folders, "", self.schema, wanted)
 
-    def _with_side_rows(self, rows: DataFrame, writes: Sequence[_Write]) -> DataFrame:
-        """The rows, and whatever else a merge of these writes must carry over."""
+    def _with_side_rows(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The rows, and whatever else a merge of these subfolders must carry over."""
         return rows
 
-    def _scan(self, folders: Sequence[str], schema: Schema) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*map(literal_pattern, folders))
+    def _section(
+        self, folders: Sequence[str], prefix: str, schema: Schema, wanted: WantedBuckets | None
+    ) -> DataFrame:
+        if wanted and self.bucket_by:
+            folders = wanted.among(self._inside(folders, f"{prefix}[^._]*"))
+        elif prefix:
+            folders = self._inside(folders, prefix)
+        return scan(self.spark, folders, schema, recursiveFileLookup=not self.partition_by)
+
+    def _filed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows as they are stored, and the columns that name their folders."""
+        return conform(rows, self.schema), self.partition_by
 
     def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
-        rows = conform(rows, self.schema)
-        writer = (clustered(rows, *order) if order else rows).write.format("parquet")
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        rows, folders = self._filed(rows)
+        if self.bucket_by and (buckets := bucket_count(rows)) > 1:
+            rows = rows.withColumn("bucket", bucket_of(self.bucket_by, buckets))
+            return folder_writer(rows, [*folders, "bucket"], self.bucket_by, *order)
+        writer = (clustered(rows, *folders, *order) if order else rows).write.format("parquet")
+        return writer.partitionBy(folders) if folders else writer
 
 
 class ScreenedTable(Table):
@@ -216,63 +258,75 @@ class ScreenedTable(Table):
     columns that the quarantine keeps besides the reason.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, kept: Schema):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        kept: Schema,
+        bucket_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema, bucket_by=bucket_by)
         self.reject_schema = {**kept, "reason": "string"}
 
     def rejects(self) -> DataFrame:
         """The rows that were set aside."""
-        return self._section(self._current(), "rejected=true", self.reject_schema)
+        return self._rejects_in(self.folders())
 
-    def _rows_in(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._section(writes, "rejected=false", self.schema)
+    def _rows_in(self, folders: Sequence[str], wanted: WantedBuckets | None = None) -> DataFrame:
+        return self._section(folders, "rejected=false/", self.schema, wanted)
 
-    def _with_side_rows(self, rows: DataFrame, writes: Sequence[_Write]) -> DataFrame:
-        rejects = self._section(writes, "rejected=true", self.reject_schema)
-        return rows.unionByName(rejects, allowMissingColumns=True)
+    def _rejects_in(self, folders: Sequence[str]) -> DataFrame:
+        return self._section(folders, "rejected=true/", self.reject_schema, None)
 
-    def _section(self, writes: Sequence[_Write], name: str, schema: Schema) -> DataFrame:
-        folders = self._paths(self._holding(name, writes))
-        return self._scan([f"{folder}/{name}" for folder in folders], schema)
+    def _with_side_rows(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        return rows.unionByName(self._rejects_in(folders), allowMissingColumns=True)
 
-    def _writer(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrameWriter:
+    def _filed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         schema, rejected = self.schema, "false"
         if "reason" in rows.columns:
             schema, rejected = {**schema, **self.reject_schema}, "reason IS NOT NULL"
-        marked = conform(rows, schema).selectExpr("*", f"{rejected} AS rejected")
-        if order:
-            marked = clustered(marked, "rejected", *order)
-        return marked.write.format("parquet").partitionBy("rejected")
+        return conform(rows, schema).selectExpr("*", f"{rejected} AS rejected"), ["rejected"]
 
 
 class PatchableTable(ScreenedTable):
-    """A table in which the rows of a few entities can be swapped without rewriting the others."""
+    """A table in which the rows of a few entities can be found and swapped without the others."""
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, kept: Schema, entity: str):
-        super().__init__(spark, path, schema, kept)
+        super().__init__(spark, path, schema, kept, bucket_by=entity)
         self.entity = entity
 
-    def read(self) -> DataFrame:
-        """Each entity's rows from the last write that holds any."""
-        layers = [self._rows_in([write]) for write in self._current()]
-        return self._overlay(layers) if layers else empty_frame(self.spark, self.schema)
+    def patch(self, rows: DataFrame, label: str = "", fold_after: int = 3) -> None:
+        """Make these the only rows of their entities.
 
-    def patch(self, rows: DataFrame, label: str = "", fold_after: int = 20) -> None:
-        """Make these the only rows of their entities. Now and then, all patches are folded in."""
-        if self.appends() < fold_after:
-            self.append(rows, label)
+        Patches are merged with each other in tiers. The whole table is rewritten only once more
+        than ``fold_after`` of them have together grown as large as the rest.
+        """
+        self.append(rows, label)
+        folders = self.folders()
+        if len(folders) - 1 > fold_after and not self._first_outweighs_rest():
+            self.save(self._writer(self._with_side_rows(self.read(), folders)), "merge")
         else:
-            folded = self._overlay([self.read(), conform(rows, self.schema)])
-            self.replace(self._with_side_rows(folded, self._current()), label)
+            self.compact()
 
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        base, *patches = layers
+    def _rows_in(self, folders: Sequence[str], wanted: WantedBuckets | None = None) -> DataFrame:
+        """Each entity's rows from the last of these subfolders that holds any."""
+        layer = super()._rows_in
+        base, patches = layer(folders[:1], wanted), [layer([one], wanted) for one in folders[1:]]
         if not patches:
             return base
         numbered = union_all(rows.withColumn("layer", F.lit(at)) for at, rows in enumerate(patches))
         topmost = f"layer = max(layer) OVER (PARTITION BY {self.entity}) AS topmost"
-        patched = numbered.selectExpr("*", topmost).where("topmost").select(*self.schema)
-        return base.join(numbered, self.entity, "left_anti").select(*self.schema).union(patched)
+        patched = numbered.selectExpr("*", topmost).where("topmost") if patches[1:] else numbered
+        unpatched = base.join(numbered, self.entity, "left_anti")
+        return unpatched.select(*self.schema).union(patched.select(*self.schema))
+
+
+def scan(spark: SparkSession, paths: Sequence[str], schema: Schema, **options: object) -> DataFrame:
+    """The rows of some Parquet files or folders, of which there may be none."""
+    if not paths:
+        return empty_frame(spark, schema)
+    return spark.read.schema(ddl(schema)).options(**options).parquet(*map(literal_pattern, paths))
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:

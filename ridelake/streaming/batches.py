@@ -38,23 +38,20 @@ class RunningTable:
     """A stored aggregate that a batch updates at a cost in proportion to its own size.
 
     ``combine`` reduces rows of the table's schema to one per key, and must give the same result
-    however they are split up. Batches are stored reduced and readers combine them. After
-    ``compact_after`` batches, the stored parts are combined into one.
+    however they are split up. Batches are stored reduced and readers combine them. Stored parts are
+    combined in tiers of ``fan_in``, so each row is rewritten a logarithmic number of times.
     """
 
-    def __init__(
-        self, table: Table, combine: Callable[[DataFrame], DataFrame], compact_after: int = 50
-    ):
+    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8):
         self.table = table
         self.combine = combine
-        self.compact_after = compact_after
+        self.fan_in = fan_in
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge a batch's rows into the aggregate, unless that batch is already in it."""
-        if self.table.appends() < self.compact_after:
+        if not self.table.has(label):
+            self.table.compact(fan_in=self.fan_in, keep=self.combine)
             self.table.append(self.combine(rows), label)
-        else:
-            self.table.replace(self.combine(self.table.read().unionByName(rows)), label)
 
     def read(self) -> DataFrame:
         """The aggregate of all batches so far."""

@@ -28,6 +28,7 @@ class UniqueDocuments:
             with cached(parse_files(batch)) as parsed:
                 documents = parsed.where("rideid IS NOT NULL").withColumn("copies", F.lit(1))
                 self._documents.upsert(documents.select(*_KEPT_DOCUMENT), label)
+                self.broken_files.compact()
                 self.broken_files.append(parsed.where("reason IS NOT NULL"), label)
 
         return start_batches(files, store_batch, self._checkpoint, every)

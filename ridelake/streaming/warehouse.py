@@ -1,13 +1,15 @@
-"""Keeping the warehouse current from streams of rides and rider changes."""
+"""Keeping the warehouse current from streams of rides, rider changes and weather reports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.sources.folders import MARKER, stream_folders
 from ridelake.sources.operational import Source
 from ridelake.streaming.batches import start_batches
 from ridelake.warehouse.facts import load_facts
 from ridelake.warehouse.late import ClientChanges
 from ridelake.warehouse.store import Warehouse
+from ridelake.warehouse.weather import ingest_folders
 
 
 def start_fact_load(
@@ -19,17 +21,15 @@ def start_fact_load(
 ) -> StreamingQuery:
     """Load arriving rides against the dimensions as they are stored at that moment.
 
-    Each batch is a labelled fact load, so a replay stores nothing. Every ``fan_in`` batches are
-    merged in order of ride, and a batch reads only the ranges of its own ids. Load the calendar
-    ahead of time, or the rides of new days are set aside until a batch load retries them.
+    Each batch is a labelled fact load, so a replay stores nothing. Batches are merged in tiers of
+    ``fan_in``, and a batch reads only the hash buckets of its own ids. Load the calendar ahead of
+    time, or the rides of new days are set aside until a batch load retries them.
     """
-    facts, generation = warehouse.fact_rides, warehouse.fact_rides.generation()
+    generation = warehouse.fact_rides.generation()
 
-    def store_batch(batch: DataFrame, batch_label: str) -> None:
-        label = f"rides{generation}-{batch_label}"
-        if not facts.has(label):
-            facts.compact("ride_sk", fan_in=fan_in)
-            load_facts(warehouse, source.reopened().replace(rides=batch), label=label)
+    def store_batch(batch: DataFrame, label: str) -> None:
+        arrived = source.reopened().replace(rides=batch)
+        load_facts(warehouse, arrived, label=f"rides{generation}-{label}", fan_in=fan_in)
 
     return start_batches(rides, store_batch, warehouse.stream_folder("facts"), every)
 
@@ -50,3 +50,18 @@ def start_client_versions(
 
     checkpoint = f"{warehouse.stream_folder('clients')}/checkpoint"
     return start_batches(updates, store_batch, checkpoint, every)
+
+
+def start_weather_reports(
+    root: str, warehouse: Warehouse, every: str | None = None, marker: str = MARKER
+) -> StreamingQuery:
+    """Store the reports of each dated subfolder of ``root`` as it becomes complete.
+
+    Unusable files, empty ones included, are set aside. A replayed batch stores nothing twice.
+    """
+
+    def store_batch(batch: DataFrame, label: str) -> None:
+        ingest_folders(warehouse, batch)
+
+    files = stream_folders(warehouse.spark, root, marker)
+    return start_batches(files, store_batch, warehouse.stream_folder("weather"), every)

@@ -5,8 +5,9 @@ A version has one row per subscription type of the rider. It holds from ``scd_st
 the older one wins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from ridelake.functions.text import postal_address
 from ridelake.functions.times import date_of, wall_clock
 from ridelake.operators.intervals import disjoint_spans
-from ridelake.operators.joins import lookup
+from ridelake.operators.joins import lookup, unseen
 from ridelake.operators.keys import last_per_key, with_surrogate_keys
+from ridelake.session import in_parallel, materialize
+from ridelake.sources.buckets import WantedBuckets
 from ridelake.sources.operational import Source
-from ridelake.sources.schemas import RIDER_DETAILS, literal_frame
-from ridelake.sources.tables import PatchableTable, ScreenedTable, Table
+from ridelake.sources.schemas import RIDER_DETAILS, empty_frame, literal_frame
+from ridelake.sources.tables import PatchableTable, Table
+from ridelake.warehouse.store import SHIFTS, ClientDimension
 
 # The end date of a version that still holds.
 OPEN_END = date(2040, 1, 1)
@@ -28,6 +32,14 @@ TRACKED = ("address", "country_code")
 _CHANGE_ORDER = ("changed_at", "updateid")
 
 
+class Move(StrEnum):
+    """What came of the request to move a client."""
+
+    MOVED = "was moved"
+    SAME_ADDRESS = "already had the address"
+    NO_ACTIVE_ROW = "has no active row"
+
+
 def client_details(riders: DataFrame, *others: str) -> DataFrame:
     """Rider rows as the dimension shows them. Email addresses are not copied to the warehouse."""
     return riders.select(
@@ -95,8 +107,28 @@ def changed_clients(source: Source, day: date) -> DataFrame:
     return before.join(after, "clientid").where("before != after").select("clientid")
 
 
+def find_changes(
+    dim_clients: DataFrame, source: Source, tracked: Sequence[str] = TRACKED
+) -> DataFrame:
+    """The ``clientid`` of each subscribed rider who ``is_new`` or whose tracked details differ.
+
+    Only ids and 128-bit digests are shuffled: no history, no texts and no rides.
+    """
+    digest = f"substring(unhex(sha2(to_json(struct({', '.join(tracked)})), 256)), 1, 16)"
+    offered = client_details(source["riders"]).selectExpr("clientid", f"{digest} AS offered")
+    active = dim_clients.where("scd_active").groupBy("clientid")
+    stored = active.agg(F.expr(f"max_by({digest}, client_sk) AS stored"))
+    subscribed = source["subscriptions"].selectExpr("userid AS clientid").distinct()
+    return (
+        offered.join(stored, "clientid", "left")
+        .where("NOT (offered <=> stored)")
+        .join(subscribed, "clientid", "left_semi")
+        .selectExpr("clientid", "stored IS NULL AS is_new")
+    )
+
+
 def load_clients(
-    dim_clients: ScreenedTable,
+    dim_clients: ClientDimension,
     source: Source,
     run_date: date,
     tracked: Sequence[str] = TRACKED,
@@ -110,13 +142,36 @@ def load_clients(
     active rows closed on ``run_date`` and gets the next version from that day. Nothing else
     changes a stored client. Rows for which no start date can be found are set aside.
 
-    A merge with a ``label`` is made once. ``tariffs`` are the source's, if they are at hand.
+    Only the clients that :func:`find_changes` names are read in full and written. If there are
+    none, no ride is read and no row written. A merge with a ``label`` is made once. ``tariffs`` are
+    the source's, if they are at hand.
     """
     if dim_clients.has(label):
         return
+    if dim_clients.read().isEmpty():
+        dim_clients.replace(with_client_keys(_first_versions(source, tariffs)), label)
+        return
+    changes = materialize(find_changes(dim_clients.read(), source, tracked))
+    if changes.isEmpty():
+        if label:
+            dim_clients.patch(empty_frame(source.spark, dim_clients.schema), label)
+        return
+    nearby = dim_clients.read(WantedBuckets(changes, "clientid"))
+    stored, highest_key = in_parallel(
+        source.spark,
+        lambda: materialize(nearby.join(changes, "clientid", "left_semi")),
+        lambda: dim_clients.highest("client_sk"),
+    )
+    offered = _first_versions(of_users(source, changes.selectExpr("clientid AS userid")), tariffs)
+    offered = unseen(offered, dim_clients.rejects(), *dim_clients.reject_schema)
+    merged = with_client_keys(_merge(stored, offered, run_date, tracked), highest_key)
+    store_versions(dim_clients, stored, materialize(merged), label)
+
+
+def _first_versions(source: Source, tariffs: DataFrame | None) -> DataFrame:
     tariffs = client_tariffs(source) if tariffs is None else tariffs
     snapshot = client_details(source["riders"]).join(tariffs, "clientid")
-    rows = snapshot.selectExpr(
+    return snapshot.selectExpr(
         "* EXCEPT (first_day)",
         "first_day AS scd_start",
         f"DATE '{OPEN_END}' AS scd_end",
@@ -124,9 +179,6 @@ def load_clients(
         "true AS scd_active",
         "IF(first_day IS NULL, 'no_start_date', NULL) AS reason",
     )
-    if dim_clients.exists():
-        rows = _merge(dim_clients.read(), rows, run_date, tracked)
-    dim_clients.replace(with_client_keys(rows, after=dim_clients.highest("client_sk")), label)
 
 
 def _merge(
@@ -201,26 +253,94 @@ def rebuild_clients(dim_clients: Table, source: Source, label: str = "") -> None
 def overwrite_addresses(dim_clients: PatchableTable, corrections: DataFrame) -> None:
     """Write each ``clientid``'s one corrected ``address`` over their active rows, in place."""
     corrected = corrections.selectExpr("clientid", "address AS corrected")
-    rows = dim_clients.read().join(corrected, "clientid")
+    rows = dim_clients.read(WantedBuckets(corrected, "clientid")).join(corrected, "clientid")
     address = F.expr("IF(scd_active, coalesce(corrected, address), address)")
     dim_clients.patch(rows.withColumn("address", address))
 
 
 def correct_address(dim_clients: PatchableTable, clientid: int, address: str) -> None:
     """Write an address over one client's active rows. An unknown client changes nothing."""
-    if not client_history(dim_clients.read(), clientid, active_only=True).isEmpty():
+    if not _rows_of(dim_clients, clientid).where("scd_active").isEmpty():
         schema = {"clientid": "bigint", "address": "string"}
         correction = literal_frame(dim_clients.spark, schema, [(clientid, address)])
         overwrite_addresses(dim_clients, correction)
 
 
+def move_client(dim_clients: ClientDimension, clientid: int, address: str, run_date: date) -> Move:
+    """Close one client's active rows on ``run_date``, and give each a successor at a new address.
+
+    The address is compared and stored exactly as given. Only the client's own rows are written, the
+    closed and the new ones together. Stored facts keep the rows that they point to.
+    """
+    stored = materialize(_rows_of(dim_clients, clientid))
+    active = stored.where("scd_active")
+    (at_home,) = active.agg(F.bool_and(F.col("address").eqNullSafe(address))).first()
+    if at_home is not False:
+        return Move.SAME_ADDRESS if at_home else Move.NO_ACTIVE_ROW
+    today = F.lit(run_date)
+    ended = F.when(F.col("scd_active"), today).otherwise(F.col("scd_end"))
+    closed = stored.withColumns({"scd_end": ended, "scd_active": F.lit(False)})
+    successors = active.drop("client_sk").withColumns(
+        {
+            "address": F.lit(address),
+            "scd_version": F.col("scd_version") + 1,
+            "scd_start": today,
+            "scd_end": F.lit(OPEN_END),
+            "last_ride_date": today,
+        }
+    )
+    rows = closed.unionByName(successors, allowMissingColumns=True)
+    store_versions(dim_clients, stored, with_client_keys(rows, dim_clients.highest("client_sk")))
+    return Move.MOVED
+
+
+def _rows_of(dim_clients: PatchableTable, clientid: int) -> DataFrame:
+    client = literal_frame(dim_clients.spark, {"clientid": "bigint"}, [(clientid,)])
+    return client_history(dim_clients.read(WantedBuckets(client, "clientid")), clientid)
+
+
+def store_versions(
+    dim_clients: ClientDimension, before: DataFrame, after: DataFrame, label: str = ""
+) -> None:
+    """Swap the rows that some clients had ``before`` for those that they have ``after``.
+
+    The days whose key changes are noted first, so that a restatement can never miss them.
+    """
+    dim_clients.shifts.compact(keep=DataFrame.distinct)
+    dim_clients.shifts.append(shifted_days(before, after))
+    dim_clients.patch(after, label)
+
+
+def shifted_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Periods that cover every day on which a client had a key and now has another, or none."""
+    old = time_lines(before, "client_sk").selectExpr("clientid", "inline(spans)")
+    same = "s.client_sk = client_sk AND s.valid_from <= valid_to AND valid_from <= s.valid_to"
+    matched = old.join(time_lines(after, "client_sk"), "clientid", "left").withColumn(
+        "kept", F.expr(f"get(filter(spans, s -> {same}), 0)")
+    )
+    around_kept = """stack(2, valid_from, coalesce(kept.valid_from - 1, valid_to),
+                              kept.valid_to + 1, valid_to)"""
+    return matched.selectExpr("clientid", around_kept).toDF(*SHIFTS).where("first_day <= last_day")
+
+
 def of_one_user(source: Source, userid: int) -> Source:
     """The source with only what one user's history depends on."""
-    tables = ("riders", "rider_updates", "subscriptions")
-    own = {name: source[name].where(F.col("userid") == userid) for name in tables}
-    passes = own["subscriptions"].select("subscriptionid")
-    rides = lookup(source["rides"], passes, "subscriptionid", "left_semi", row_id="rideid")
-    return source.replace(rides=rides, **own)
+    return _narrowed(source, lambda rows: rows.where(F.col("userid") == userid))
+
+
+def of_users(source: Source, users: DataFrame) -> Source:
+    """The source with only what the history of each ``userid`` in a frame depends on."""
+    return _narrowed(source, lambda rows: rows.join(users, "userid", "left_semi"))
+
+
+def _narrowed(source: Source, own: Callable[[DataFrame], DataFrame]) -> Source:
+    def open_table(name: str) -> DataFrame:
+        if name == "rides":
+            passes = materialize(own(source["subscriptions"]).select("subscriptionid"))
+            return lookup(source[name], passes, "subscriptionid", "left_semi", row_id="rideid")
+        return own(source[name]) if "userid" in source[name].columns else source[name]
+
+    return Source(source.spark, open_table)
 
 
 def client_history(dim_clients: DataFrame, clientid: int, active_only: bool = False) -> DataFrame:
@@ -229,13 +349,14 @@ def client_history(dim_clients: DataFrame, clientid: int, active_only: bool = Fa
     return rows.where("scd_active") if active_only else rows
 
 
-def time_lines(dim_clients: DataFrame, *details: str) -> DataFrame:
+def time_lines(
+    dim_clients: DataFrame, *details: str, rank: str = "struct(scd_version, subscription_type)"
+) -> DataFrame:
     """Per ``clientid``, its ``spans``: disjoint periods with the details of the row that holds.
 
-    That is the lowest version, and within it the first subscription type. The calendar bounds
-    the spans of a client, however often they have changed.
+    That is the row of the lowest ``rank``: the lowest version, and within it the first subscription
+    type. The calendar bounds the spans of a client, however often they have changed.
     """
-    rank = "struct(scd_version, subscription_type)"
     rows = dim_clients.selectExpr("clientid", "scd_start", "scd_end", f"{rank} AS rank", *details)
     spans = disjoint_spans(rows, "clientid", "scd_start", "scd_end", "rank")
     span = F.struct("valid_from", "valid_to", *details)

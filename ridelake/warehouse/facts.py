@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.geo import distance_km, parse_point
 from ridelake.functions.times import date_of, hour_start, whole_units
-from ridelake.operators.joins import Lookups, around, lookup, needed_part, unseen
+from ridelake.operators.joins import Lookups, lookup, needed_part, unseen
 from ridelake.operators.keys import last_per_key
 from ridelake.operators.sizing import reads_little
-from ridelake.sources.links import locks_at_stations
-from ridelake.sources.operational import Source
-from ridelake.sources.tables import ScreenedTable
+from ridelake.session import in_parallel, materialize
+from ridelake.sources.buckets import WantedBuckets, bucket_count
+from ridelake.sources.links import join_subscriptions, locks_at_stations
+from ridelake.sources.operational import SALT, Source
 from ridelake.warehouse.clients import span_on, subscribers, time_lines
+from ridelake.warehouse.fact_table import FactTable
 from ridelake.warehouse.locks import UNKNOWN_POINT
 from ridelake.warehouse.store import Warehouse
 from ridelake.warehouse.weather import REPORT_KEY, UNKNOWN_SK, reports_for
@@ -60,20 +62,40 @@ class KeyTables(NamedTuple):
 def stored_key_tables(warehouse: Warehouse, source: Source) -> KeyTables:
     """The keys for the source's rides, from the dimensions as they are stored now.
 
-    For a small batch of rides, large tables are first cut down to the part that it needs.
+    For a small batch of rides, large tables are first cut down to the part that it needs, and
+    only the buckets of its own clients are opened.
     """
-    rides, locks = source["rides"], warehouse.dim_locks.read()
+    rides = source["rides"]
     subscriptions = needed_part(source["subscriptions"], rides, "subscriptionid")
     riding = rides.join(subscriptions, "subscriptionid").selectExpr("userid AS clientid")
-    clients = needed_part(warehouse.dim_clients.read(), riding, "clientid")
-    reports = reports_for(warehouse.weather_reports.read(), rides)
+    wanted = WantedBuckets(riding, "clientid") if reads_little(rides) else None
+    clients = needed_part(warehouse.dim_clients.read(wanted), riding, "clientid")
+    return key_tables(
+        source.replace(subscriptions=subscriptions),
+        reports_for(warehouse.weather_reports.read(), rides),
+        warehouse.dim_date.read(),
+        warehouse.dim_weather.read(),
+        warehouse.dim_locks.read(),
+        time_lines(clients, "client_sk"),
+    )
+
+
+def key_tables(
+    source: Source,
+    reports: DataFrame,
+    dim_date: DataFrame,
+    dim_weather: DataFrame,
+    dim_locks: DataFrame,
+    client_lines: DataFrame,
+) -> KeyTables:
+    """The keys for the source's rides, from usable weather reports and the dimensions."""
     return KeyTables(
-        dates=warehouse.dim_date.read(),
-        locks=locks,
-        start_locks=_start_locks(locks, source),
-        subscriptions=subscriptions,
-        client_lines=time_lines(clients, "client_sk"),
-        weather=lookup(reports, warehouse.dim_weather.read(), "weather_type", row_id="file_name"),
+        dates=dim_date,
+        locks=dim_locks,
+        start_locks=_start_locks(dim_locks, source),
+        subscriptions=source["subscriptions"],
+        client_lines=client_lines,
+        weather=lookup(reports, dim_weather, "weather_type", row_id="file_name"),
     )
 
 
@@ -89,12 +111,9 @@ def _start_locks(dim_locks: DataFrame, source: Source) -> DataFrame:
 
 
 def resolve_rides(
-    rides: DataFrame,
-    keys: KeyTables,
-    loaded: DataFrame | None = None,
-    null_unknown_distance: bool = False,
+    rides: DataFrame, keys: KeyTables, null_unknown_distance: bool = False
 ) -> DataFrame:
-    """Every ride that is not among the ``loaded`` facts, once, with the keys found for it.
+    """Every ride, once, with the keys found for it.
 
     A missing end lock or station point stands at (0,0), which adds thousands of kilometres to the
     ride. With ``null_unknown_distance``, such a ride has no distance instead.
@@ -108,12 +127,9 @@ def resolve_rides(
         {"date": date_of("starttime"), "hour_start": hour_start("starttime")}
     )
 
-    def new(offered: DataFrame) -> DataFrame:
-        return offered if loaded is None else unseen(offered, _ride_ids(loaded), "rideid")
-
     # The lookups that add the least to a row come first, as each may have to shuffle it.
     by_ride = Lookups(timed, "rideid")
-    rows = by_ride(new(timed), owners, "subscriptionid")
+    rows = join_subscriptions(timed, owners, by_ride=by_ride)
     rows = rows.withColumn("client_sk", span_on("date")["client_sk"]).drop("spans")
     rows = by_ride(rows, ends, "endlockid", null_safe=True)
     rows = by_ride(rows, starts, "startlockid")
@@ -124,7 +140,7 @@ def resolve_rides(
         rows = by_ride(rows, keys.weather, REPORT_KEY, via=lambda r: r.join(starts, "startlockid"))
     rows = by_ride(rows, keys.dates.select("date", "date_sk"), "date")
     incomplete = rides.where(_INCOMPLETE).select("rideid", "starttime", "endtime")
-    return rows.unionByName(new(incomplete), allowMissingColumns=True)
+    return rows.unionByName(incomplete, allowMissingColumns=True)
 
 
 def _lock_role(locks: DataFrame, side: str, hide_unknown_point: bool, *others: str) -> DataFrame:
@@ -144,7 +160,16 @@ def accepted(resolved: DataFrame) -> DataFrame:
 def judged(resolved: DataFrame) -> DataFrame:
     """All resolved rides in the shape of a fact, with the ``reason``, if any, to reject them."""
     cases = " ".join(f"WHEN {when} THEN '{reason}'" for reason, when in REJECTIONS.items())
-    return resolved.selectExpr(*_FACT, f"CASE {cases} END AS reason")
+    return resolved.selectExpr(*_FACT, "hour_start", f"CASE {cases} END AS reason")
+
+
+def new_rides(source: Source, facts: DataFrame) -> Source:
+    """The source with only the rides that have no fact yet.
+
+    They are stored, so that a few new rides among many old ones are treated as a small batch.
+    """
+    loaded = facts.selectExpr("ride_sk AS rideid")
+    return source.replace(rides=materialize(unseen(source["rides"], loaded, "rideid")))
 
 
 def load_facts(
@@ -154,28 +179,42 @@ def load_facts(
     *,
     label: str = "",
     load_run: int | None = None,
+    fan_in: int = 8,
 ) -> None:
     """Append the source's rides that are not stored yet, and set aside those that are skipped.
 
-    A skipped ride is tried again whenever it is offered again, and is set aside again only for a
-    new reason. A load with a ``label`` is made once. ``load_run`` defaults to the next number.
+    Of the stored rides, only the ids in the hash buckets of the offered ones are read. A skipped
+    ride is tried again whenever it is offered again, and is set aside again only for a new reason.
+    A load with a ``label`` is made once. ``load_run`` defaults to the next number. Earlier loads
+    are merged in tiers of ``fan_in``.
     """
-    facts, rides = warehouse.fact_rides, source["rides"]
+    facts = warehouse.fact_rides
     if facts.has(label):
         return
-    loaded, rejects = facts.read(), facts.rejects()
-    if reads_little(rides) and not reads_little(loaded):
-        offered = around(rides, "rideid")("ride_sk")
-        loaded, rejects = loaded.where(offered), rejects.where(offered)
-    keys = stored_key_tables(warehouse, source)
-    rows = judged(resolve_rides(rides, keys, loaded, null_unknown_distance))
-    news = unseen(rows, _latest(rejects), "ride_sk", "reason")
-    facts.append(news.withColumn("load_run", F.lit(load_run or facts.appends() + 1)), label)
-
-
-def open_rejections(fact_rides: ScreenedTable) -> DataFrame:
+    facts.compact(fan_in)
+    earlier_loads, wanted = facts.appends(), WantedBuckets(source["rides"], "rideid")
+    if earlier_loads:
+        source = new_rides(source, facts.ride_keys(wanted))
+        keys = stored_key_tables(warehouse, source)
+    else:
+        known = warehouse.versions()
+        keys, _ = in_parallel(
+            source.spark,
+            lambda: stored_key_tables(warehouse, source),
+            lambda: warehouse.settle(known),
+        )
+    rides, passes = source.rides_and_subscriptions()
+    if SALT in rides.columns:
+        keys = keys._replace(subscriptions=passes)
+    rows = judged(resolve_rides(rides, keys, null_unknown_distance))
+    news = unseen(rows, _latest(facts.rejects(wanted)), "ride_sk", "reason")
+    numbered = news.withColumn("load_run", F.lit(load_run or earlier_loads + 1))
+    facts.append(numbered, label, bucket_count(rides))
+
+
+def open_rejections(fact_rides: FactTable) -> DataFrame:
     """The rides that were skipped and have not been loaded since, with their latest reason."""
-    skipped = unseen(_latest(fact_rides.rejects()), fact_rides.read(), "ride_sk")
+    skipped = unseen(_latest(fact_rides.rejects()), fact_rides.ride_keys(), "ride_sk")
     return skipped.selectExpr("ride_sk AS rideid", "reason")
 
 
@@ -187,7 +226,3 @@ def with_duration_in_micros(facts: DataFrame) -> DataFrame:
     """Facts with ``duration_us`` in place of the interval, for readers that lack that type."""
     in_micros = facts.withColumn("duration", whole_units("duration"))
     return in_micros.withColumnRenamed("duration", "duration_us")
-
-
-def _ride_ids(facts: DataFrame) -> DataFrame:
-    return facts.selectExpr("ride_sk AS rideid")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.joins import lookup
 from ridelake.sources.tables import Table, clustered
+from ridelake.warehouse.fact_table import FACT_RIDES
 from ridelake.warehouse.reports import dated_facts, start_locks
-from ridelake.warehouse.store import FACT_RIDES, Star, Warehouse
+from ridelake.warehouse.store import Star, Warehouse
 
 CLUSTERED_FACTS = {
     **FACT_RIDES,

@@ -6,15 +6,12 @@ locks and clients, which saves numbering them.
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import on_days
 from ridelake.operators.joins import lookup
-from ridelake.sources.operational import Source
+from ridelake.sources.operational import Period, Source
 from ridelake.warehouse.clients import OPEN_END, client_details
 from ridelake.warehouse.dates import ride_calendar
 from ridelake.warehouse.facts import KeyTables, accepted, resolve_rides
@@ -36,7 +33,7 @@ def preview_key_tables(source: Source, weather_files: DataFrame | None = None) -
     lines = source["riders"].selectExpr("userid AS clientid", f"array(struct({span})) AS spans")
     locks = lock_rows(source).withColumn("lock_sk", F.expr(f"coalesce(lockid, {_NO_LOCK_SK})"))
     return KeyTables(
-        dates=ride_calendar(source["rides"]),
+        dates=ride_calendar(source.outermost_rides()),
         locks=locks.drop("zipcode"),
         start_locks=locks,
         subscriptions=source["subscriptions"],
@@ -48,15 +45,14 @@ def preview_key_tables(source: Source, weather_files: DataFrame | None = None) -
 def preview_star(
     source: Source,
     weather_files: DataFrame | None = None,
-    periods: Sequence[tuple[date, date]] = (),
+    periods: Sequence[Period] = (),
 ) -> Star:
     """The star of a first load. Its clients have one row each, without tariff or start date.
 
     Given ``periods`` of first and last days, only the rides that start in one of them are read.
     """
-    keys, rides = preview_key_tables(source, weather_files), source["rides"]
-    if periods:
-        rides = rides.where(reduce(or_, (on_days("starttime", *period) for period in periods)))
+    rides, passes = (source.during(*periods) if periods else source).rides_and_subscriptions()
+    keys = preview_key_tables(source, weather_files)._replace(subscriptions=passes)
     clients = client_details(source["riders"]).withColumn("client_sk", F.col("clientid"))
     return Star(
         dim_date=keys.dates,

@@ -4,13 +4,13 @@ Loads store their tables in a new work folder and return what was stored. Report
 stored keys read a preview of the star instead.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.functions.times import wall_clock
+from ridelake.functions.times import date_of, wall_clock
 from ridelake.operators.joins import lookup
 from ridelake.operators.keys import union_named
 from ridelake.plans.staging import stage_source
@@ -24,7 +24,7 @@ from ridelake.session import is_local, materialize, work_folder
 from ridelake.sources.database import SETTING_PREFIX, Database
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import OPERATIONAL
-from ridelake.sources.tables import PatchableTable, Table
+from ridelake.sources.tables import Table
 from ridelake.warehouse import (
     clients,
     dates,
@@ -37,8 +37,9 @@ from ridelake.warehouse import (
     spot_checks,
     weather,
 )
+from ridelake.warehouse.late import restate_facts
 from ridelake.warehouse.preview import preview_key_tables, preview_star
-from ridelake.warehouse.store import DIM_CLIENTS, Star, Warehouse
+from ridelake.warehouse.store import DIM_CLIENTS, ClientDimension, Star, Warehouse
 
 # The day of the second load, where a job merges later rider changes.
 MERGE_DATE = date(2022, 1, 1)
@@ -54,7 +55,7 @@ def _first_load(source: Source, with_weather: bool = True) -> Warehouse:
     return load_warehouse(source, weather_files, work_folder(source.spark, "warehouse"), MERGE_DATE)
 
 
-def _merged_clients(source: Source, run_date: date) -> PatchableTable:
+def _merged_clients(source: Source, run_date: date) -> ClientDimension:
     dim_clients = new_warehouse(source.spark).dim_clients
     tariffs = materialize(clients.client_tariffs(source))
     for riders in (source, clients.as_of(source, run_date)):
@@ -62,7 +63,7 @@ def _merged_clients(source: Source, run_date: date) -> PatchableTable:
     return dim_clients
 
 
-def _correct_later_changes(dim_clients: PatchableTable, source: Source, run_date: date) -> None:
+def _correct_later_changes(dim_clients: ClientDimension, source: Source, run_date: date) -> None:
     later = source["rider_updates"].where(F.col("changed_at") >= wall_clock(run_date))
     clients.overwrite_addresses(dim_clients, clients.client_details(clients.latest_changes(later)))
 
@@ -72,6 +73,18 @@ def _refreshed(source: Source, run_date: date, target: str | None) -> Warehouse:
     return load_and_refresh(source, source["weather_files"], target, run_date)
 
 
+def _load_on_time(
+    warehouse: Warehouse, source: Source, late_before: date
+) -> tuple[DataFrame, DataFrame]:
+    """Load without the rider changes and the weather files before a day, and return those."""
+    updates, files = source["rider_updates"], source["weather_files"]
+    late_change = F.col("changed_at") < wall_clock(late_before)
+    late_file = (weather.named_hour() < wall_clock(late_before)).eqNullSafe(True)
+    on_time = source.replace(rider_updates=updates.where(~late_change))
+    load_with_history(warehouse, on_time, files.where(~late_file), "on-time")
+    return updates.where(late_change), files.where(late_file)
+
+
 def _preview(spark: SparkSession, data_dir: str, with_weather: bool = False) -> Star:
     source = Source.folder(spark, data_dir)
     return preview_star(source, source["weather_files"] if with_weather else None)
@@ -122,9 +135,7 @@ def ingest_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather reports and return every file with its status and readings."""
     stored = new_warehouse(spark).weather_reports
     weather.ingest_weather(stored, Source.folder(spark, data_dir)["weather_files"])
-    usable = stored.read().drop("hour").withColumn("status", F.lit("ok"))
-    unusable = stored.rejects().withColumnRenamed("reason", "status")
-    return unusable.unionByName(usable, allowMissingColumns=True)
+    return weather.file_statuses(stored)
 
 
 def load_lock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +159,34 @@ def merge_client_versions(
     return _merged_clients(Source.folder(spark, data_dir), run_date).read().drop("email")
 
 
+def pending_client_changes(
+    spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
+) -> DataFrame:
+    """Load the clients, and list those that a merge on ``run_date`` would add or give a version."""
+    source, dim_clients = Source.folder(spark, data_dir), new_warehouse(spark).dim_clients
+    clients.load_clients(dim_clients, source, run_date)
+    return clients.find_changes(dim_clients.read(), clients.as_of(source, run_date))
+
+
+def move_client(
+    spark: SparkSession,
+    data_dir: str,
+    clientid: int = 1,
+    address: str = "Teststraat 123, 2610 Wilrijk",
+    run_date: date = date(2023, 9, 15),
+) -> DataFrame:
+    """After a merge, move one client, ask again a day later, and say how each row changed."""
+    dim_clients = _merged_clients(Source.folder(spark, data_dir), MERGE_DATE)
+    before = dim_clients.read().selectExpr("client_sk", "scd_active AS was_active")
+    for day in (run_date, run_date + timedelta(days=1)):
+        clients.move_client(dim_clients, clientid, address, day)
+    change = """CASE WHEN was_active IS NULL THEN 'added'
+                     WHEN was_active != scd_active THEN 'closed'
+                     ELSE 'unchanged' END AS change"""
+    compared = dim_clients.read().join(before, "client_sk", "left")
+    return compared.selectExpr("* EXCEPT (email, was_active)", change)
+
+
 def overwrite_client_addresses(
     spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
 ) -> DataFrame:
@@ -204,6 +243,41 @@ def refresh_warehouse(
     )
 
 
+def top_up_fact_rides(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_before: date = MERGE_DATE,
+    first_day: date = date(2021, 12, 27),
+    last_day: date = date(2022, 1, 2),
+) -> DataFrame:
+    """Offer a loaded warehouse a delivery that overlaps its facts, and fetch that one's by id."""
+    source, target = Source.folder(spark, data_dir), work_folder(spark, "warehouse")
+    warehouse = load_warehouse(
+        source, source["weather_files"], target, MERGE_DATE, rides_before=loaded_before
+    )
+    delivery = materialize(source.during((first_day, last_day))["rides"])
+    facts.load_facts(warehouse, source.replace(rides=delivery))
+    found = warehouse.fact_rides.find(delivery.selectExpr("rideid AS ride_sk"))
+    return facts.with_duration_in_micros(found)
+
+
+def restate_late_weather(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2021, 7, 1),
+    last_day: date = date(2021, 8, 31),
+) -> DataFrame:
+    """Deliver the weather of a period late, twice, and show which months of facts were rewritten."""
+    source = Source.folder(spark, data_dir)
+    files, target = source["weather_files"], work_folder(spark, "warehouse")
+    is_late = date_of(weather.named_hour()).between(first_day, last_day).eqNullSafe(True)
+    warehouse = load_warehouse(source, files.where(~is_late), target, MERGE_DATE)
+    for _ in range(2):
+        weather.ingest_weather(warehouse.weather_reports, files.where(is_late))
+        restate_facts(warehouse, source)
+    return quality.month_summary(warehouse.fact_rides)
+
+
 def restate_late_facts(
     spark: SparkSession, data_dir: str, late_before: date = MERGE_DATE, target: str | None = None
 ) -> DataFrame:
@@ -213,16 +287,12 @@ def restate_late_facts(
     """
     source = Source.folder(spark, data_dir)
     warehouse = Warehouse(spark, target or work_folder(spark, "warehouse"))
-    updates, files = source["rider_updates"], source["weather_files"]
-    late_change = F.col("changed_at") < wall_clock(late_before)
-    late_file = (weather.named_hour() < wall_clock(late_before)).eqNullSafe(True)
-    on_time = source.replace(rider_updates=updates.where(~late_change))
-    load_with_history(warehouse, on_time, files.where(~late_file), "on-time")
+    late = _load_on_time(warehouse, source, late_before)
 
     details = {"ride_sk": "bigint", "weather_sk": "bigint", "address": "string"}
     first = Table(spark, f"{warehouse.path}/facts_before_restating", details)
     first.replace(reports.facts_with_client(warehouse.star(), "address"), "on-time")
-    deliver_late(warehouse, source, updates.where(late_change), files.where(late_file), "late")
+    deliver_late(warehouse, source, *late, "late")
 
     final = reports.facts_with_client(warehouse.star(), "scd_version", "address").select(
         "ride_sk", "weather_sk", "distance", "clientid", "scd_version", "address"
@@ -259,12 +329,8 @@ def cluster_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_warehouse_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse, publish it twice, and read yearly totals back from the database.
-
-    The ``spark.ridelake.jdbc.*`` settings name the database. Without them, a local session uses
-    a new embedded one, which only its own process can see.
-    """
-    database = Database.from_settings(spark) or _embedded_database(spark)
+    """Build the warehouse, publish it twice, and read yearly totals back from the database."""
+    database = chosen_database(spark)
     star = _first_load(Source.folder(spark, data_dir)).star()
     publish.publish(star, database)
     publish.publish(star, database)
@@ -274,11 +340,8 @@ def publish_warehouse_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_client_changes(
     spark: SparkSession, data_dir: str, run_date: date = MERGE_DATE
 ) -> DataFrame:
-    """Publish the clients, then a merge, then corrections, and say how each published row changed.
-
-    The database is chosen as in :func:`publish_warehouse_database`.
-    """
-    database = Database.from_settings(spark) or _embedded_database(spark)
+    """Publish the clients, then a merge, then corrections, and say how each row changed."""
+    database = chosen_database(spark)
     source, dim_clients = Source.folder(spark, data_dir), new_warehouse(spark).dim_clients
     tariffs = materialize(clients.client_tariffs(source))
     clients.load_clients(dim_clients, source, run_date, tariffs=tariffs)
@@ -299,10 +362,42 @@ def publish_client_changes(
     return compared.selectExpr("* EXCEPT (email, first_address, published)", change)
 
 
-def _embedded_database(spark: SparkSession) -> Database:
+def publish_restated_facts(
+    spark: SparkSession, data_dir: str, late_before: date = MERGE_DATE
+) -> DataFrame:
+    """Publish the warehouse, restate it, pass that on twice, and say how each fact changed."""
+    database = chosen_database(spark)
+    source, warehouse = Source.folder(spark, data_dir), new_warehouse(spark)
+    late = _load_on_time(warehouse, source, late_before)
+    publish.publish(warehouse.star(), database)
+    client = "struct(scd_version, address)"
+    first = publish.published_facts(database).selectExpr(
+        "ride_sk", f"{client} AS first_client", "weather_sk AS first_weather"
+    )
+    deliver_late(warehouse, source, *late, "late")
+    for _ in range(2):
+        publish.synchronize(warehouse.star(), database)
+
+    moved, reclassed = f"{client} != first_client", "weather_sk != first_weather"
+    change = f"""CASE WHEN first_weather IS NULL THEN 'added'
+                      WHEN {moved} AND {reclassed} THEN 'both'
+                      WHEN {moved} THEN 'client'
+                      WHEN {reclassed} THEN 'weather'
+                      ELSE 'unchanged' END AS change"""
+    compared = publish.published_facts(database).join(first, "ride_sk", "left")
+    return compared.selectExpr("* EXCEPT (first_client, first_weather)", change)
+
+
+def chosen_database(spark: SparkSession, prefix: str = SETTING_PREFIX) -> Database:
+    """The database that the settings with a prefix name.
+
+    Without them, a local session gets a new embedded one, which only its own process can see.
+    """
+    if database := Database.from_settings(spark, prefix=prefix):
+        return database
     folder = urlsplit(work_folder(spark, "database"))
     if not is_local(spark) or folder.scheme not in ("", "file"):
-        raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach.")
+        raise RuntimeError(f"Set {prefix}url to a database that all executors can reach.")
     return Database(spark, f"jdbc:derby:directory:{folder.path};create=true")
 
 
@@ -361,6 +456,12 @@ def distance_in_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distance_in_periods(star, periods)
 
 
+def stored_distance_in_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, and total those two periods from the folders of their own months."""
+    warehouse = _first_load(Source.folder(spark, data_dir), with_weather=False)
+    return reports.distance_in_periods(warehouse.star())
+
+
 def rides_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides in unpleasant, pleasant and neutral weather."""
     return reports.rides_by_weather(_preview(spark, data_dir, with_weather=True))

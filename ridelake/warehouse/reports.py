@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.text import city_of_address
-from ridelake.functions.times import SECOND, whole_units
+from ridelake.functions.times import SECOND, month_start, whole_units
 from ridelake.operators.joins import lookup
 from ridelake.operators.keys import first_per_key
 from ridelake.warehouse.locks import NO_LOCK
@@ -33,8 +33,9 @@ def dated_facts(star: Star) -> DataFrame:
 
     Facts stored by month are joined on the month too, so a filter on the calendar skips folders.
     """
-    keys = [name for name in ("date_sk", "year", "month") if name in star.fact_rides.columns]
-    return lookup(star.fact_rides, star.dim_date, keys, "inner", row_id="ride_sk")
+    facts, calendar = star.fact_rides, star.dim_date.withColumn("start_month", month_start("date"))
+    keys = [name for name in ("date_sk", "start_month", "year", "month") if name in facts.columns]
+    return lookup(facts, calendar, keys, "inner", row_id="ride_sk")
 
 
 def facts_with_client(star: Star, *details: str) -> DataFrame:

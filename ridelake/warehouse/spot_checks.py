@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from ridelake.analytics.demand import rides_from_zipcode
 from ridelake.operators.joins import lookup
 from ridelake.session import materialize
+from ridelake.sources.buckets import WantedBuckets
 from ridelake.sources.operational import Source
+from ridelake.sources.schemas import literal_frame
+from ridelake.warehouse.fact_table import FactTable
 from ridelake.warehouse.reports import facts_for
 from ridelake.warehouse.store import Star
 
@@ -25,6 +28,13 @@ def traced_facts(star: Star, weather_sk: int, zipcode: str) -> DataFrame:
     return _with_client(star, facts.selectExpr("ride_sk AS rideid", "weather_sk", "client_sk"))
 
 
+def stored_ride(facts: FactTable, rideid: int) -> DataFrame:
+    """The fact of one ride, found by its id, and any loads that skipped it with their reasons."""
+    ride = literal_frame(facts.spark, {"ride_sk": "bigint"}, [(rideid,)])
+    skipped = facts.rejects(WantedBuckets(ride, "ride_sk")).join(ride, "ride_sk")
+    return facts.find(ride).unionByName(skipped, allowMissingColumns=True)
+
+
 def _with_client(star: Star, facts: DataFrame) -> DataFrame:
     versions = star.dim_clients.select("client_sk", "clientid", "scd_version")
     return lookup(materialize(facts), versions, "client_sk", row_id="rideid").drop("client_sk")

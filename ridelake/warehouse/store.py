@@ -5,9 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.session import in_parallel
+from ridelake.sources.schemas import literal_frame
 from ridelake.sources.tables import PatchableTable, ScreenedTable, Table
+from ridelake.warehouse.fact_table import FactTable
 
-# In each of the five star tables, the first column is the primary key.
+# In each star table, the first column is the primary key.
 DIM_DATE = {
     "date_sk": "bigint",
     "date": "date",
@@ -46,22 +48,6 @@ DIM_CLIENTS = {
     "scd_active": "boolean",
     "last_ride_date": "date",
 }
-# A fact also keeps the source ids behind its keys, so that tracing it or counting different
-# clients needs no join.
-FACT_RIDES = {
-    "ride_sk": "bigint",
-    "date_sk": "bigint",
-    "weather_sk": "bigint",
-    "client_sk": "bigint",
-    "start_lock_sk": "bigint",
-    "end_lock_sk": "bigint",
-    "clientid": "bigint",
-    "start_lockid": "bigint",
-    "end_lockid": "bigint",
-    "duration": "interval day to second",
-    "distance": "decimal(10,2)",
-    "load_run": "int",
-}
 
 WEATHER_REPORTS = {
     "file_name": "string",
@@ -75,11 +61,14 @@ WEATHER_REPORTS = {
 }
 # Parquet skips data by integers but not by wall-clock times, so hours are also stored by number.
 _STORED_REPORT = {"file_name": "string", "hour": "bigint", **WEATHER_REPORTS}
+_WEATHER_FOLDER = {"folder": "string", "files": "bigint", "empty_files": "bigint"}
 
 # What the quarantines keep of the rows that a load sets aside.
 _REJECTED_FILE = {"file_name": "string"}
 _REJECTED_CLIENT = {"clientid": "bigint", "subscription_type": "string"}
-_REJECTED_RIDE = {"ride_sk": "bigint", "load_run": "int"}
+
+# A period, both ends included, in which a client's rides have come to belong to another row.
+SHIFTS = {"clientid": "bigint", "first_day": "date", "last_day": "date"}
 
 PRIMARY_KEYS = {
     "dim_date": "date_sk",
@@ -114,22 +103,34 @@ class Star(NamedTuple):
         return self.fact_rides.sparkSession.sql(statement)
 
 
+class Versions(NamedTuple):
+    """How far the tables have been written whose new rows can make stored facts stale."""
+
+    weather_reports: int = 0
+    shifts: int = 0
+    retired: int = 0
+
+
 class ClientDimension(PatchableTable):
-    """The client versions, and beside them the ``retired`` keys of versions that have been removed.
+    """The client versions, with a record of what their changes mean for stored facts.
 
-    A retired key has the details of the version that took its place, and is never given out again.
+    ``shifts`` lists the days on which a client has got another key. ``retired`` holds the keys of
+    removed versions, each with the details of the version that took its place. They are never
+    given out again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, DIM_CLIENTS, _REJECTED_CLIENT, entity="clientid")
+        self.shifts = Table(spark, f"{path}_shifts", SHIFTS)
         self.retired = Table(spark, f"{path}_retired", DIM_CLIENTS)
 
-    def with_retired(self) -> DataFrame:
-        """A row for every key that a fact may hold."""
+    def with_retired(self, since: int = 0) -> DataFrame:
+        """The current rows, and a row for every key retired ``since`` a version of that table."""
         current = self.read()
-        if not self.retired.exists():
+        if self.retired.version() <= since:
             return current
-        return current.unionByName(self.retired.read().join(current, "client_sk", "left_anti"))
+        retired = self.retired.since(since).dropDuplicates(["client_sk"])
+        return current.unionByName(retired.join(current, "client_sk", "left_anti"))
 
     def highest(self, column: str) -> int:
         """The highest current or retired value of a key column, or 0."""
@@ -146,16 +147,35 @@ class Warehouse:
         self.dim_weather = Table(spark, f"{path}/dim_weather", DIM_WEATHER)
         self.dim_locks = Table(spark, f"{path}/dim_locks", DIM_LOCKS)
         self.dim_clients = ClientDimension(spark, f"{path}/dim_clients")
-        self.fact_rides = ScreenedTable(spark, f"{path}/fact_rides", FACT_RIDES, _REJECTED_RIDE)
+        self.fact_rides = FactTable(spark, f"{path}/fact_rides")
         self.weather_reports = ScreenedTable(
             spark, f"{path}/weather_reports", _STORED_REPORT, _REJECTED_FILE
         )
+        self.weather_folders = Table(spark, f"{path}/weather_folders", _WEATHER_FOLDER)
+        self._settled = Table(spark, f"{path}/settled", dict.fromkeys(Versions._fields, "bigint"))
 
     def star(self) -> Star:
-        """The stored tables. The facts are listed first, so a running load can't outpace them."""
-        facts = self.fact_rides.read()
+        """The stored tables. The facts also have their ``start_month``, by which reports skip.
+
+        Each table is listed before those that it points to, so no running job can outpace a reader.
+        """
+        released = self.settled().retired if self.dim_clients.retired.exists() else 0
+        facts = self.fact_rides.by_month().drop("hour_start", "revision")
         plain = (table.read() for table in (self.dim_date, self.dim_weather, self.dim_locks))
-        return Star(*plain, self.dim_clients.with_retired(), facts)
+        return Star(*plain, self.dim_clients.with_retired(released), facts)
+
+    def versions(self) -> Versions:
+        """What is stored now."""
+        tables = (self.weather_reports, self.dim_clients.shifts, self.dim_clients.retired)
+        return Versions(*(table.version() for table in tables))
+
+    def settled(self) -> Versions:
+        """What all stored facts are known to agree with."""
+        return Versions(*self._settled.read().first() or ())
+
+    def settle(self, versions: Versions) -> None:
+        """Note that all stored facts agree with these versions."""
+        self._settled.replace(literal_frame(self.spark, self._settled.schema, [versions]))
 
     def stream_folder(self, stream: str) -> str:
         """Where a stream keeps its progress. After a reset, it starts afresh."""
@@ -164,6 +184,7 @@ class Warehouse:
     def reset(self) -> None:
         """Empty every table, the facts before the dimensions that they point to."""
         self.fact_rides.clear()
+        self.weather_folders.clear()
         others = [self.dim_date, self.dim_weather, self.dim_locks, self.weather_reports]
-        others += [self.dim_clients, self.dim_clients.retired]
+        others += [self.dim_clients, self.dim_clients.shifts, self.dim_clients.retired]
         in_parallel(self.spark, *(table.clear for table in others))

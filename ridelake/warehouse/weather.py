@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from ridelake.functions.parsing import json_number, json_text, once, parse_json
 from ridelake.functions.times import HOUR, parse_time, time_slot
 from ridelake.operators.joins import around, unseen
+from ridelake.operators.keys import first_per_key
 from ridelake.operators.sizing import reads_little, spread
+from ridelake.session import materialize
+from ridelake.sources.folders import MARKER, read_folders, ready_folders
 from ridelake.sources.schemas import literal_frame
 from ridelake.sources.tables import ScreenedTable, Table
-from ridelake.warehouse.store import DIM_WEATHER, WEATHER_REPORTS
+from ridelake.warehouse.store import DIM_WEATHER, WEATHER_REPORTS, Warehouse
 
 # The stored class names, which are Dutch, and their keys and descriptions.
 UNPLEASANT, PLEASANT, NEUTRAL, UNKNOWN = "onaangenaam", "aangenaam", "neutraal", "weertype onbekend"
@@ -71,11 +74,13 @@ def named_hour() -> Column:
     return parse_time(F.concat(day, F.lit("T"), hour, F.lit(":00:00")))
 
 
-def check_weather_files(files: DataFrame) -> DataFrame:
+def check_weather_files(files: DataFrame, *others: str) -> DataFrame:
     """Give each file a ``status`` of ``bad_name``, ``bad_body`` or ``ok``, and read the ok ones.
 
     The postcode and hour come from the name, because the times inside a report can be stale.
+    ``others`` are columns of the files to pass on.
     """
+    kept = ["file_name", *others]
     strict = spread(files, "file_name").withColumn("strict", once(parse_json("body", _REPORT)))
     loose = parse_json("body", _LOOSE_REPORT).try_cast(_REPORT)
     report = F.when(F.col("strict.weather").isNull(), loose).otherwise(F.col("strict"))
@@ -89,7 +94,7 @@ def check_weather_files(files: DataFrame) -> DataFrame:
         json_number("report.rain.`1h`").alias("rain_1h"),
         json_number("report.wind.speed").alias("wind_speed"),
     )
-    read = parsed.select("file_name", once(values).alias("read")).select("file_name", "read.*")
+    read = parsed.select(*kept, once(values).alias("read")).select(*kept, "read.*")
     checked = read.withColumns(
         {
             "weather_type": classify(F.col("sky"), F.col("temp_k")),
@@ -102,7 +107,7 @@ def check_weather_files(files: DataFrame) -> DataFrame:
     )
     details = [name for name in WEATHER_REPORTS if name != "file_name"]
     return checked.selectExpr(
-        "file_name", "status", *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in details)
+        *kept, "status", *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in details)
     )
 
 
@@ -114,16 +119,52 @@ def usable_reports(files: DataFrame) -> DataFrame:
 def ingest_weather(reports: ScreenedTable, files: DataFrame) -> None:
     """Store the reports that are new, and set aside the files that cannot be used.
 
-    Earlier deliveries are merged in tiers and in order of time, so few folders stay live.
+    Files with a ``folder`` may repeat a name, and then the first usable one counts. Earlier
+    deliveries are merged in tiers and in order of time, so a few files meet only their own hours.
     """
     reports.compact("hour", "file_name")
-    checked = check_weather_files(unseen(files, reports.read(), "file_name"))
+    stored = reports_for(reports.read(), files.select(named_hour().alias("starttime")))
+    new = unseen(files, stored, "file_name")
+    if "folder" in files.columns:
+        copies = check_weather_files(new, "folder")
+        checked = first_per_key(copies, ["file_name"], ["status != 'ok'", "folder"])
+    else:
+        checked = check_weather_files(new)
     judged = checked.withColumns(
         {"hour": time_slot("hour_start", HOUR), "reason": F.expr("nullif(status, 'ok')")}
     )
     reports.append(unseen(judged, reports.rejects(), "file_name", "reason"))
 
 
+def ingest_new_folders(warehouse: Warehouse, root: str, marker: str = MARKER) -> list[str]:
+    """Take in the complete dated subfolders of ``root`` that are new, and return their names.
+
+    Those taken in before are not listed again. A stopped run is finished by the next.
+    """
+    known = [name for (name,) in warehouse.weather_folders.read().select("folder").collect()]
+    if folders := ready_folders(root, known, marker):
+        ingest_folders(warehouse, read_folders(warehouse.spark, root, folders))
+    return folders
+
+
+def ingest_folders(warehouse: Warehouse, files: DataFrame) -> None:
+    """Store the reports of whole subfolders, then log each with its numbers of files."""
+    delivered, log = materialize(files), warehouse.weather_folders
+    ingest_weather(warehouse.weather_reports, delivered)
+    counts = delivered.groupBy("folder").agg(
+        F.count("*").alias("files"), F.count_if(F.col("body") == "").alias("empty_files")
+    )
+    log.compact()
+    log.append(unseen(counts, log.read(), "folder"))
+
+
+def file_statuses(reports: ScreenedTable) -> DataFrame:
+    """Every file that has been taken in, with its ``status`` and, if that is ok, its readings."""
+    usable = reports.read().drop("hour").withColumn("status", F.lit("ok"))
+    unusable = reports.rejects().withColumnRenamed("reason", "status")
+    return unusable.unionByName(usable, allowMissingColumns=True)
+
+
 def reports_for(stored: DataFrame, rides: DataFrame) -> DataFrame:
     """The stored reports that the rides may need. A few rides ask only for their own hours.
 

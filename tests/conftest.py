@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.sql.maxMetadataStringLength": "1000",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving shows up any dependence on the session time zone.
             "spark.sql.session.timeZone": "Europe/Brussels",
         }

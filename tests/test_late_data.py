@@ -7,7 +7,7 @@ import pytest
 
 from ridelake.cli import main
 from ridelake.plans.warehouse import deliver_late, load_and_refresh, load_warehouse
-from ridelake.sources.database import Database
+from ridelake.sources.database import Transaction
 from ridelake.sources.operational import Source, stream_table
 from ridelake.sources.schemas import INPUTS
 from ridelake.sources.tables import Output
@@ -138,16 +138,16 @@ def test_publishing_again_updates_just_the_restated_facts(
     command = ["publish", "--warehouse", warehouse.path, "--url", database.url]
     main(command)
     deliver_late(warehouse, source, source["rider_updates"], source["weather_files"], "late")
-    upsert, updated = Database.upsert, []
+    update, updated = Transaction.update, []
 
     def recording(self, table, key, rows):
         if table == "fact_rides":
             updated.append(rows_of(rows, key))
-        upsert(self, table, key, rows)
+        update(self, table, key, rows)
 
-    monkeypatch.setattr(Database, "upsert", recording)
+    monkeypatch.setattr(Transaction, "update", recording)
     main(command)
     main(command)
     assert updated == [[(2020,), (2022,)]]
-    stored = facts.with_duration_in_micros(warehouse.star().fact_rides)
+    stored = facts.with_duration_in_micros(warehouse.fact_rides.read())
     assert rows_of(database.read("fact_rides")) == rows_of(stored)

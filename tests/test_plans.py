@@ -41,7 +41,7 @@ def test_a_fact_load_samples_once_and_finds_subscription_and_client_in_one_shuff
     written_plans.clear()
     load_facts(warehouse, source)
 
-    sample, facts = written_plans.values()
+    sample, facts = (plan for path, plan in written_plans.items() if "/settled/" not in path)
     assert len(scans(sample, "rides")) == 1
     # The joins above the first scan are those that the complete rides go through.
     keys = re.findall(r"SortMergeJoin \[(?:coalesce\()?([a-z]+)", facts.partition("FileScan")[0])

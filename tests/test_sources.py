@@ -11,6 +11,7 @@ from ridelake.operators.joins import around
 from ridelake.plans.staging import stage_source
 from ridelake.session import work_folder
 from ridelake.sources.database import SETTING_PREFIX, Database
+from ridelake.sources.dialects import TableDesign
 from ridelake.sources.files import read_files
 from ridelake.sources.operational import SchemaMismatch, Source
 from ridelake.sources.schemas import OPERATIONAL, primary_key
@@ -119,7 +120,7 @@ def test_staging_from_a_database_copies_every_row_once(spark, tmp_path, database
     rides = [ride(-5, "2021-03-28 02:30:00.000001"), ride(2**40, None, startpoint="")]
     original = Source.folder(spark, write_tables(tmp_path / "in", **small_network(rides=rides)))
     for name in OPERATIONAL:
-        database.create(name, original[name], primary_key(name))
+        database.create(TableDesign(name, primary_key(name)), original[name])
 
     for _ in range(2):
         staged = stage_source(Source.database(database), str(tmp_path / "staging"))
@@ -129,19 +130,20 @@ def test_staging_from_a_database_copies_every_row_once(spark, tmp_path, database
 
 
 def test_database_table_appears_with_rows_and_keys_or_not_at_all(spark, database):
-    database.create("numbers", spark.range(2).union(spark.range(2)), "id")
+    database.create(TableDesign("numbers", "id"), spark.range(2).union(spark.range(2)))
     assert rows_of(database.read("numbers")) == [(0,), (1,)]
 
     notes = spark.range(3).selectExpr("id", "id AS number", "repeat('é', 40000) AS note")
+    design = TableDesign("notes", "id", {"number": "numbers"})
     with pytest.raises(Py4JJavaError, match="Foreign key"):
-        database.create("notes", notes, "id", {"number": "numbers"})
+        database.create(design, notes)
     assert not database.has_table("notes")
-    database.create("notes", notes.where("id = 1"), "id", {"number": "numbers"})
+    database.create(design, notes.where("id = 1"))
     assert rows_of(database.read("notes")) == [(1, 1, "é" * 40_000)]
 
 
 def test_database_insert_is_all_or_nothing_and_drops_copies(spark, database):
-    database.create("numbers", spark.range(0), "id")
+    database.create(TableDesign("numbers", "id"), spark.range(0))
     with pytest.raises(Exception, match="disk on fire"):
         database.insert("numbers", failing_ids(spark))
     database.insert("numbers", spark.range(3, 5).union(spark.range(3, 5)))

@@ -201,8 +201,8 @@ def test_compaction_bounds_the_stored_parts_and_survives_replays(spark, target):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("total").alias("total"))
 
-    running = RunningTable(table, add_up, compact_after=2)
-    for batch in (0, 1, 2, 2, 1, 3):
+    running = RunningTable(table, add_up, fan_in=2)
+    for batch in (0, 1, 2, 2, 1, 3, 4):
         running.upsert(spark.range(2).withColumn("total", F.lit(1)), f"batch{batch}")
-    assert rows_of(running.read()) == [(0, 4), (1, 4)]
+    assert rows_of(running.read()) == [(0, 5), (1, 5)]
     assert len(table.folders()) == 2

@@ -279,7 +279,7 @@ def test_publishing_again_adds_new_rows_and_closes_old_versions(source_of, wareh
         publish.publish(star, database)
     publish.publish_clients(star.dim_clients, database)
 
-    expected = star._replace(fact_rides=facts.with_duration_in_micros(star.fact_rides))
+    expected = star._replace(fact_rides=facts.with_duration_in_micros(warehouse.fact_rides.read()))
     assert [len(rows_of(table)) for table in expected] == [3, 4, 4, 2, 2]
     for name, rows in expected._asdict().items():
         assert rows_of(database.read(name)) == rows_of(rows)
