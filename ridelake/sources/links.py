@@ -48,6 +48,12 @@ def vehicle_types(source: Source) -> DataFrame:
     return lookup(source["vehicles"], lots, "bikelotid", row_id="vehicleid")
 
 
+def subscription_owners(subscriptions: DataFrame) -> DataFrame:
+    """The ``userid`` of each subscription, with all the columns on which rides join it."""
+    keys = [name for name in subscriptions.columns if name in ("subscriptionid", SALT)]
+    return subscriptions.select(*keys, "userid")
+
+
 def join_subscriptions(
     rides: DataFrame, table: DataFrame, how: str = "left", by_ride: Lookups | None = None
 ) -> DataFrame:
@@ -56,8 +62,8 @@ def join_subscriptions(
     If the source has split its busy subscriptions, the rides stay in the buckets where they lie.
     Otherwise this is an ordinary lookup, in the chain ``by_ride`` if there is one.
     """
-    if SALT not in table.columns:
-        return (by_ride or Lookups(rides, "rideid"))(rides.drop(SALT), table, "subscriptionid", how)
+    if SALT not in rides.columns + table.columns:
+        return (by_ride or Lookups(rides, "rideid"))(rides, table, "subscriptionid", how)
     sized = F.broadcast(table) if can_broadcast(table) else never_broadcast(table)
     return rides.join(sized, ["subscriptionid", SALT], how).drop(SALT)
 
@@ -65,5 +71,4 @@ def join_subscriptions(
 def rides_with_user(source: Source, how: str = "inner") -> DataFrame:
     """The rides with their subscription's ``userid``. Only a ``left`` join keeps those without."""
     rides, passes = source.rides_and_subscriptions()
-    owners = passes.where("userid IS NOT NULL").drop("subscriptiontypeid", "validfrom")
-    return join_subscriptions(rides, owners, how)
+    return join_subscriptions(rides, subscription_owners(passes).dropna(), how)

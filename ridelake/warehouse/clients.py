@@ -19,6 +19,7 @@ from ridelake.operators.joins import lookup, unseen
 from ridelake.operators.keys import last_per_key, with_surrogate_keys
 from ridelake.session import in_parallel, materialize
 from ridelake.sources.buckets import WantedBuckets
+from ridelake.sources.links import subscription_owners
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import RIDER_DETAILS, empty_frame, literal_frame
 from ridelake.sources.tables import PatchableTable, Table
@@ -365,7 +366,7 @@ def time_lines(
 
 def subscribers(subscriptions: DataFrame, lines: DataFrame) -> DataFrame:
     """Each subscription with its ``clientid`` and ``spans``, for rides to meet in one join."""
-    owners = subscriptions.selectExpr("subscriptionid", "userid AS clientid")
+    owners = subscription_owners(subscriptions).withColumnRenamed("userid", "clientid")
     return lookup(owners, lines, "clientid", row_id="subscriptionid")
 
 

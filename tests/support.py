@@ -90,6 +90,17 @@ def rows_read(frame: DataFrame) -> int:
     return _scan_metric(frame, "numOutputRows")
 
 
+def files_opened(frame: DataFrame, table: str) -> int:
+    """How many files a frame opens of the stored table in a folder of this name."""
+    with setting(frame.sparkSession, "spark.sql.adaptive.enabled", False):
+        fresh = frame.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    own = [scan for scan in scans if re.match(rf"FileScan .*/{table}/", scan.toString())]
+    return sum(scan.metrics().apply("numFiles").value() for scan in own)
+
+
 def _scan_metric(frame: DataFrame, name: str) -> int:
     fresh = frame.select("*")
     fresh.collect()

@@ -20,7 +20,7 @@ from ridelake.sources.files import stream_files
 from ridelake.sources.operational import Source, stream_table
 from ridelake.sources.schemas import INPUTS
 from ridelake.sources.tables import Output, Table
-from ridelake.streaming.batches import RunningTable
+from ridelake.streaming.batches import RunningTable, start_batches
 from ridelake.streaming.documents import UniqueDocuments
 from ridelake.streaming.rides import HourlyFlow, Journeys, VehiclePositions
 from ridelake.streaming.warehouse import start_client_versions, start_fact_load
@@ -195,6 +195,18 @@ def test_journeys(spark, data_dir, target, run_roughly):
     assert_matches_sql(job.read(), data_dir, statement("subscription_journeys"))
 
 
+@pytest.mark.parametrize("column", ["year", "subscriptionid"])
+def test_a_partitioned_folder_streams_like_a_flat_one(spark, source_of, tmp_path, target, column):
+    rides = [ride(n, f"202{n % 2}-01-01 10:{n}0", subscriptionid=n // 4) for n in range(6)]
+    flat = source_of(rides=rides)["rides"]
+    by_year = flat.withColumn("year", F.year("starttime"))
+    by_year.write.partitionBy(column).parquet(f"{tmp_path}/in [1]/rides.parquet")
+    seen = Table(spark, target, INPUTS["rides"])
+    arriving = stream_table(spark, f"{tmp_path}/in [1]", "rides")
+    start_batches(arriving, seen.append, f"{tmp_path}/progress").awaitTermination()
+    assert rows_of(seen.read()) == rows_of(flat)
+
+
 def test_compaction_bounds_the_stored_parts_and_survives_replays(spark, target):
     table = Table(spark, target, {"id": "bigint", "total": "bigint"})
 
