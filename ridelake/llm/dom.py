@@ -46,7 +46,7 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass
 class Node:
-    """An element or a run of text. ``names`` joins an element's class, id and role."""
+    """An element or a run of text. ``names`` joins an element's class and role, then ``#id``."""
 
     parent: int
     tag: str
@@ -183,5 +183,6 @@ class _Builder:
 def _read_attributes(text: str) -> tuple[str, bool]:
     """An element's names, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
-    names = " ".join(values[key] for key in ("class", "id", "role", "itemprop") if key in values)
+    names = " ".join(values[key] for key in ("class", "role", "itemprop") if key in values)
+    names += f" #{values['id']}" if "id" in values else ""
     return names, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))

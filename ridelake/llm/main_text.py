@@ -35,6 +35,7 @@ class Extractor:
         """The content blocks of the whole page, in order and joined by an empty line.
 
         It is empty if the page is null or has none. Broken markup is read as far as it goes.
+        Rows do not affect each other.
         """
         return in_batches(self._extract, "string", text_of(html))
 
@@ -50,28 +51,39 @@ class Extractor:
 
 
 def train_extractor(
-    pages: DataFrame, main_text: str | None = None, max_pages: int = 200, pull: float = 0.5
+    pages: DataFrame, main_text: str | None = None, max_pages: int = 200, pull: float = 50.0
 ) -> Extractor:
-    """Fit on a repeatable sample of at most ``max_pages`` rows of ``page_id`` and ``html``.
+    """Fit on a repeatable sample of up to ``max_pages`` labelled rows of ``page_id`` and ``html``.
 
     ``main_text`` names a column with the right result. Without it, the labelled pages are those
     that mark their own article, as ``<article>`` does. Each page is learned twice, once blind to
-    such marks, so that the model also serves pages without them. Pages without a label teach
-    nothing; if there are no others, the prior weights stay. ``pull`` is their strength.
+    such marks, so that the model also serves pages without them. ``pull`` is the strength of the
+    prior weights, which enough labels outweigh; without any, those weights stay. Repeated rows are
+    learned each time, and other columns are ignored.
     """
-    share = min(2 * max_pages / max(pages.count(), 1), 1.0)
+    sample = labelled_sample(pages, main_text, max_pages)
+    rows = np.frombuffer(b"".join(sample), np.float32).reshape(-1, _WIDTH + 1).astype(float)
+    return Extractor(_UNTRAINED.fitted(_forest(rows[:, :-1]), rows[:, -1].astype(int), pull))
+
+
+def labelled_sample(pages: DataFrame, main_text: str | None, size: int) -> list[bytes]:
+    """The node rows of ``size`` labelled pages, or of all. The draw widens until it has enough."""
+    share = 2 * size / max(pages.count(), 1)
     drawn = pages.select(
         text_of("html").alias("html"),
         (F.col(main_text) if main_text else F.lit(None)).cast("string").alias("truth"),
         (F.shiftrightunsigned(F.xxhash64("page_id"), 1) / 2.0**63).alias("draw"),
     )
-    described = drawn.where(F.col("draw") <= share).select(
-        "draw", in_batches(_examples, "binary", "html", "truth").alias("nodes")
-    )
-    sample = described.orderBy(F.length("nodes") == 0, "draw", "nodes").take(max_pages)
-    values = np.frombuffer(b"".join(row.nodes for row in sample), np.float32)
-    rows = values.reshape(-1, _WIDTH + 1).astype(float)
-    return Extractor(_UNTRAINED.fitted(_forest(rows[:, :-1]), rows[:, -1].astype(int), pull))
+    candidates = drawn.where("truth IS NOT NULL") if main_text else drawn
+    while True:
+        described = candidates.where(F.col("draw") <= share).select(
+            "draw", in_batches(_examples, "binary", "html", "truth").alias("nodes")
+        )
+        first = described.orderBy(F.length("nodes") == 0, "draw", "nodes").take(size)
+        sample = [row.nodes for row in first if row.nodes]
+        if len(sample) == size or share >= 1:
+            return sample
+        share *= 2 * size / max(len(sample), 1)
 
 
 def _examples(pages: pa.Array, truths: pa.Array) -> pa.Array:

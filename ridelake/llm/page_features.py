@@ -5,13 +5,14 @@ import re
 from collections import Counter
 
 from ridelake.llm.dom import HEADINGS, TEXT, Node
-from ridelake.llm.page_names import Marks, marks_of
+from ridelake.llm.page_names import Marks, is_surely_furniture, marks_of, repeats_heading
 
 # The weights that training starts from and is drawn towards, for runs of text and for elements.
 # They carry the model where the labelled pages show no example.
 PRIOR = {
     "bias": (-2.0, -1.0),
     "in_furniture": (-12.0, -4.0),
+    "doubtful_id": (0.0, -2.0),
     "in_article": (3.0, 1.0),
     "beside_article": (-4.0, -1.0),
     "in_densest": (3.0, 2.0),
@@ -38,7 +39,8 @@ _NOTICE = re.compile(
 # Headings that open a box of reader comments or of further reading.
 _BOX_HEADING = re.compile(
     r"[\d\W]*(?:(?:reader )?comments?|replies|responses|kommentare|commentaires|comentarios"
-    r"|related(?: \w+)?|recommended|most (?:read|popular))[\d\W]*",
+    r"|related(?: (?:articles?|content|links|news|pages|posts?|reading|stories|topics|videos))?"
+    r"|recommended|most (?:read|popular))[\d\W]*",
     re.IGNORECASE,
 )
 _SENTENCE_ENDS = tuple(".!?:…。\"”")
@@ -63,7 +65,9 @@ class Outline:
         self.link_chars = self.sum_up([node.link_chars for node in nodes])
         self.titles = self._count("h1")
         self.is_line = self._lines()
-        self.is_repeated = self._repeated_boxes(blind)
+        self.in_story = self._in_story(blind)
+        self.is_repeated = self._repeated_boxes()
+        self.doubtful_ids: set[int] = set()
         self.in_furniture, self.in_article = [False] * len(nodes), [False] * len(nodes)
         self._find_regions(blind)
 
@@ -106,6 +110,7 @@ class Outline:
                 (
                     1.0,
                     self.in_furniture[at],
+                    at in self.doubtful_ids,
                     self.in_article[at],
                     has_article and not self.in_article[at],
                     in_densest[at],
@@ -131,13 +136,13 @@ class Outline:
         for at, node in enumerate(self.nodes[1:], 1):
             furniture, article = self.in_furniture[node.parent], self.in_article[node.parent]
             if node.tag != TEXT and not furniture:
-                marks = Marks() if blind else marks_of(node.tag, node.names)
+                marks = Marks() if blind else self._marks(at)
                 article = article or marks.article
                 heads_article = article and (self.titles[at] or not titles_ahead)
                 marked = (
                     marks.furniture
                     or (marks.header and not heads_article)
-                    or (not self.titles[at] and self._opens_with_box_heading(at))
+                    or (not self.titles[at] and bool(_BOX_HEADING.fullmatch(self._heading(at, 1))))
                 )
                 furniture = marked and not self._wraps_page(at, landmarks[at] > 0)
             titles_ahead -= node.tag == "h1"
@@ -173,11 +178,29 @@ class Outline:
             self.in_article[at] &= owner == lead
             self.in_furniture[at] |= owner > lead
 
-    def _opens_with_box_heading(self, at: int) -> bool:
-        match self.nodes[at + 1 : at + 3]:
-            case [heading, run] if heading.parent == at and heading.tag in HEADINGS:
-                return bool(_BOX_HEADING.fullmatch(run.text))
-        return False
+    def _marks(self, at: int) -> Marks:
+        """What an element is named after. The id of a section of the story may be its subject.
+
+        Such an id is ignored if it repeats the heading, and only casts doubt if it has other words
+        beside one for furniture.
+        """
+        node = self.nodes[at]
+        marks, (names, _, own_id) = marks_of(node.tag, node.names), node.names.partition(" #")
+        heading = marks != Marks() and own_id and (self._heading(at, 0) or self._heading(at, 1))
+        if not heading or not self.in_story[node.parent]:
+            return marks
+        if not repeats_heading(own_id, heading):
+            if not marks.furniture or is_surely_furniture(own_id):
+                return marks
+            self.doubtful_ids.add(at)
+        return marks_of(node.tag, names)
+
+    def _heading(self, at: int, depth: int) -> str:
+        """The text of the heading that an element is, at depth 0, or opens with, at depth 1."""
+        match self.nodes[at + depth : at + depth + 2]:
+            case [heading, run] if heading.tag in HEADINGS and (heading.parent == at or not depth):
+                return run.text
+        return ""
 
     def _lines(self) -> list[bool]:
         """Whether each node is a piece of running text, or a mere wrapper of one."""
@@ -188,10 +211,10 @@ class Outline:
             is_line[parent] |= is_line[at] and parent > 0 and children[parent] == 1
         return is_line
 
-    def _repeated_boxes(self, blind: bool) -> list[bool]:
+    def _repeated_boxes(self) -> list[bool]:
         """Whether each node is one of several like boxes without a headline, as comments are."""
         headlines, paragraphs = self._count("h1", "h2"), self._count("p")
-        in_story = self._in_story(blind)
+        in_story = self.in_story
 
         def is_box(at: int, node: Node) -> bool:
             if not self.chars[at] or headlines[at]:

@@ -18,11 +18,16 @@ _FURNITURE_STEMS = re.compile(
     r"\bads?(?:box|bygoogle|sense|slot|unit)|advert|breadcrumb|comentario|comment(?!ary)|cookie"
     r"|footer|kommentar|newsletter|sidebar|sponsor"
 )
+# Words that add nothing to the name of a piece of furniture.
+_BOX_WORDS = frozenset(
+    "area articles bar block box container links list panel posts section tools wrapper".split()
+)
 _HEADER_WORDS = frozenset({"head", "header"})
 _ARTICLE_WORDS = frozenset("article content entry main post prose story".split())
 # Classes such as ``has-sidebar`` and ``tag-social`` name a state or a topic, not the element.
 _MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|topic|with|without)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LETTERS = re.compile(r"[^\W\d_]")
 
 
 class Marks(NamedTuple):
@@ -42,3 +47,14 @@ def marks_of(tag: str, names: str) -> Marks:
         not _HEADER_WORDS.isdisjoint(words),
         not _ARTICLE_WORDS.isdisjoint(words),
     )
+
+
+def repeats_heading(element_id: str, heading: str) -> bool:
+    """Whether an id was made from a heading, and so names a subject rather than a part."""
+    return _LETTERS.findall(element_id.lower()) == _LETTERS.findall(heading.lower())
+
+
+def is_surely_furniture(element_id: str) -> bool:
+    """Whether an id names furniture and nothing else, like ``side-nav`` but not ``side-dish``."""
+    words = {word.lower() for word in _WORD.findall(element_id)}
+    return words <= _FURNITURE_WORDS | _BOX_WORDS or bool(_FURNITURE_STEMS.search(" ".join(words)))

@@ -53,20 +53,20 @@ class TreeModel:
     ) -> "TreeModel":
         """The likeliest model for the labels, under a Gaussian prior around this one.
 
-        ``pull`` is the prior's precision per tree. The objective is concave, and is climbed by
-        Barzilai-Borwein steps until the gradient is within the tolerance.
+        ``pull`` is the prior's precision, however many trees there are. The objective is concave,
+        and is climbed by Barzilai-Borwein steps until the gradient per tree is within tolerance.
         """
         children = np.flatnonzero(forest.parents >= 0)
         seen_pairs = np.zeros((len(labels), 2, 2))
         seen_pairs[children, labels[forest.parents[children]], labels[children]] = 1
-        per_kind = np.eye(2)[forest.kinds].T / max(len(forest.roots), 1)
+        per_kind, trees = np.eye(2)[forest.kinds].T, max(len(forest.roots), 1)
         start = np.hstack([self.weights, self.couplings.reshape(2, 4)])
 
         def gradient(values: np.ndarray) -> np.ndarray:
             ones, pairs = _unpacked(values).marginals(forest)
             of_nodes = (labels - ones)[:, None] * forest.features
             of_edges = (seen_pairs - pairs).reshape(-1, 4)
-            return per_kind @ np.hstack([of_nodes, of_edges]) - pull * (values - start)
+            return (per_kind @ np.hstack([of_nodes, of_edges]) - pull * (values - start)) / trees
 
         values, slope, step = start, gradient(start), 0.01
         while np.abs(slope).max() > tolerance:

@@ -10,7 +10,7 @@ import pytest
 from ridelake.llm import queries
 from ridelake.llm.corpus import read_table
 from ridelake.llm.dom import parse
-from ridelake.llm.main_text import train_extractor
+from ridelake.llm.main_text import labelled_sample, train_extractor
 from ridelake.llm.tree_model import Forest, TreeModel
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import rows_of
@@ -118,11 +118,37 @@ def test_labelled_pages_override_the_prior(spark, rng):
         return markup, text.split("\n\n", 1)[1]
 
     labelled = pages_frame(spark, [untitled() for _ in range(20)])
-    taught = train_extractor(labelled, "truth", pull=0.01)
+    taught = train_extractor(labelled, "truth", pull=0.4)
     held_out = [untitled() for _ in range(10)]
     assert extracted(taught, pages_frame(spark, held_out)) == [text for _, text in held_out]
 
 
+def test_sections_named_after_their_subject_stay_and_comment_boxes_go(spark, corpus_dir, rng):
+    subjects = {
+        "discussion": "Discussion",
+        "side-effects": "Side effects",
+        "binary-search": "2.1 Halving the range",
+        "Social_life": "Social life",
+        "comments-in-python": "Comments in Python",
+        "s4": "Related Work",
+    }
+    boxes = {"comments": "Join in", "discussion-box": "Your turn", "s5": "Related posts"}
+    markup, blocks = "<h1>Title</h1>", ["Title"]
+    for name, heading in (subjects | boxes).items():
+        text = sentence(rng, 40)
+        markup += f'<section id="{name}"><h2>{heading}</h2><p>{text}</p></section>'
+        blocks += [heading, text] * (name in subjects)
+    pages = [(f"<nav>Home</nav><{tag}>{markup}</{tag}>",) for tag in ("article", "div")]
+    extractor = train_extractor(read_table(spark, corpus_dir, "pages"))
+    assert extracted(extractor, pages_frame(spark, pages)) == ["\n\n".join(blocks)] * 2
+
+
+def test_labels_on_one_page_in_a_hundred_fill_the_sample(spark):
+    rare = ("<article><p>Marked.</p></article>", "Marked.")
+    pages = pages_frame(spark, [("<p>Unmarked.",) if n % 100 else rare for n in range(3000)])
+    assert [len(labelled_sample(pages, column, 20)) for column in ("truth", None)] == [20, 20]
+
+
 def test_no_pages_leave_the_prior(spark, rng):
     markup, text = page(rng, LAYOUTS[0])
     extractor = train_extractor(pages_frame(spark, []))
