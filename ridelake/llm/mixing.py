@@ -50,8 +50,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
 
     Sizes are in words. Documents are taken whole, so a source misses its target by at most half
-    of one. Reruns agree. A null text has size 0 and a null source is a source. Rows with the same
-    id, text and quality are drawn together. A quality that is null or not positive is drawn last.
+    of one, however long. Reruns agree. A null text has size 0 and a null source is a source. Rows
+    with the same id, text and quality are drawn one after the other, and as many as fit are taken.
+    A quality that is null or not positive is drawn last. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     keyed = materialize(_keyed(docs, recipe).drop("packed"))
     return _with_copies(keyed, _cuts(keyed, recipe), keyed).selectExpr(
@@ -111,7 +113,10 @@ def _keyed(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _cuts(keyed: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its complete ``epochs``, and the band and key at which the partial one ends."""
+    """Per source: its complete ``epochs``, and the band and key at which the partial one ends.
+
+    If it ends among the repeats of one row, ``tie`` has their key and how many are ``fitting``.
+    """
     banded = keyed.withColumn("band", F.expr(_BAND))
     bands = materialize(banded.groupBy("source", "band").agg(F.sum("size").alias("size")))
     sources = bands.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -128,12 +133,21 @@ def _cuts(keyed: DataFrame, recipe: Recipe) -> DataFrame:
     inside = lookup(
         banded, last_bands, ["source", "band"], "inner", row_id="row_hash", null_safe=True
     )
-    draws = inside.groupBy("source", "band", "room", "key").agg(F.sum("size").alias("size"))
-    fits = _size_before("key") + F.col("size") / 2 <= F.col("room")
+    draws = inside.groupBy("source", "band", "room", "key").agg(
+        F.sum("size").alias("size"), F.count("*").alias("repeats")
+    )
+    # A row fits if half of it does.
+    fitting = """IF(size = 0, IF(room >= 0, repeats, 0),
+                    least(repeats, floor(room * repeats / size + 0.5)))"""
+    partly = "fitting BETWEEN 1 AND repeats - 1"
     ends = (
-        draws.withColumn("fits", fits)
+        draws.withColumn("room", F.col("room") - _size_before("key"))
+        .withColumn("fitting", F.expr(fitting))
         .groupBy(F.col("source").alias("cut_source"), F.col("band").alias("last_band"))
-        .agg(F.expr("max(key) FILTER (WHERE fits) AS last_key"))
+        .agg(
+            F.expr("max(key) FILTER (WHERE fitting = repeats) AS last_key"),
+            F.expr(f"max(struct(key, fitting)) FILTER (WHERE {partly}) AS tie"),
+        )
     )
     cuts = budgets.join(ends, F.expr("source <=> cut_source"), "left").drop("cut_source")
     return materialize(cuts)
@@ -145,5 +159,18 @@ def _size_before(order: str) -> Column:
 
 def _with_copies(rows: DataFrame, cuts: DataFrame, keyed: DataFrame) -> DataFrame:
     placed = lookup(rows, cuts, "source", row_id="row_hash", origin=keyed, null_safe=True)
-    extra = f"IF({_BAND} < last_band OR key <= last_key, 1, 0)"
-    return placed.withColumn("copies", F.expr(f"epochs + {extra}"))
+    drawn = placed.withColumn("is_drawn", F.expr(f"{_BAND} < last_band OR key <= last_key"))
+    if not cuts.where("tie IS NOT NULL").isEmpty():
+        is_tied = F.expr("key <=> tie.key")
+        drawn = drawn.where(~is_tied).unionByName(_first_repeats(drawn.where(is_tied)))
+    return drawn.withColumn("copies", F.expr("epochs + IF(is_drawn, 1, 0)"))
+
+
+def _first_repeats(tied: DataFrame) -> DataFrame:
+    """Draw as many of each source's equal rows as fit. Those of each task are numbered apart."""
+    rows = materialize(tied.withColumn("task", F.spark_partition_id()))
+    per_task = rows.groupBy("source", "task").agg(F.count("*").alias("size"))
+    offsets = per_task.withColumn("before", _size_before("task")).drop("size")
+    placed = lookup(rows, offsets, ["source", "task"], row_id="task", null_safe=True)
+    turn = F.expr("before + row_number() OVER (PARTITION BY source, task ORDER BY key)")
+    return placed.withColumn("is_drawn", turn <= F.col("tie.fitting")).drop("task", "before")

@@ -1,10 +1,12 @@
 """Source mixing: hand-computed targets, closeness to them, and the pull of quality."""
 
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.llm.corpus import row_hash
 from ridelake.llm.mixing import Recipe, mix_sources, mixed_documents
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -53,3 +55,28 @@ def test_the_mixed_rows_are_the_planned_copies_of_odd_rows(spark, rng):
         planned[(row.doc_id, *CLASHING)] += row.copies
     assert Counter(rows_of(mixed_documents(docs), "doc_id", *CLASHING)) == planned
     assert mix_sources(documents(spark, [])).count() == 0
+
+
+def test_the_drawn_rows_are_a_prefix_in_order_of_key_even_among_repeats(spark, rng):
+    rows = [(n, " ".join(prose(rng, rng.randint(1, 60))), "ab"[n % 2]) for n in range(300)]
+    rows += [(500, "one two three four five six seven eight nine ten", "c")] * 1000
+    docs = documents(spark, rows).repartition(7)
+    hashes = dict(docs.select("doc_id", F.xxhash64(row_hash(), F.lit(0))).collect())
+    mix = mix_sources(docs, Recipe({"a": 1, "b": 2, "c": 4})).collect()
+
+    def key(row):
+        words = row[1].split()
+        uniform = ((hashes[row[0]] % 2**64 >> 12) + 0.5) / 2**52
+        return -math.log(uniform) / math.log(len(set(words)) + 1, len(words) + 2)
+
+    expected, targets = Counter(), {row.doc_id: row.target for row in mix}
+    for source in "abc":
+        own = sorted((row for row in rows if row[2] == source), key=key)
+        sizes = [len(text.split()) for _, text, _ in own]
+        epochs, room = divmod(targets[own[0][0]], sum(sizes))
+        for (doc_id, *_), size in zip(own, sizes):
+            expected[doc_id, epochs + (size / 2 <= room)] += 1
+            room -= size
+    assert Counter((row.doc_id, row.copies) for row in mix) == expected
+    assert expected[500, 1] and expected[500, 2]
+    assert abs(sum(row.taken for row in mix if row.doc_id == 500) - targets[500]) <= 5
