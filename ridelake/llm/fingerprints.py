@@ -1,6 +1,6 @@
 """Document fingerprints of closed syncmers (Edgar, "Syncmers are more sensitive...", 2021).
 
-A k-mer is a run of k symbols, here words. It is a closed syncmer if, of the shorter runs inside
+A k-mer is a run of k symbols, mostly words. It is a closed syncmer if, of the shorter runs inside
 it, the one with the least hash is the first or the last. That depends on the k-mer alone, so a
 passage gives the same anchors wherever it is copied to, and every shared run of ``2k - s - 1``
 symbols holds one. All of it is array expressions on single rows: no Python and no shuffle.
@@ -16,6 +16,7 @@ from ridelake.llm.corpus import text_of, words_of
 # An anchor is one long: 32 bits of hash, a bit that marks a side when matching, and the position.
 _HASH_SHIFT = 32
 _SIDE_BIT = 2**31
+_LONGEST_WORD_BYTES = 48
 
 
 def characters_of(text: Column) -> Column:
@@ -23,8 +24,24 @@ def characters_of(text: Column) -> Column:
     return F.split(text, "")
 
 
+def symbols_of(text: Column) -> Column:
+    """Symbols that serve all scripts: words, with any too long for a word cut into code points."""
+
+    def is_unspaced(word: Column) -> Column:
+        return F.octet_length(word) > _LONGEST_WORD_BYTES
+
+    def cut(word: Column) -> Column:
+        return F.when(is_unspaced(word), characters_of(word)).otherwise(F.array(word))
+
+    def cut_where_needed(words: Column) -> Column:
+        all_cut = F.flatten(F.transform(words, cut))
+        return F.when(F.exists(words, is_unspaced), all_cut).otherwise(words)
+
+    return _let(words_of(text), cut_where_needed)
+
+
 def anchors(
-    text: Column, k: int = 5, s: int = 2, symbols: Callable[[Column], Column] = words_of
+    text: Column, k: int = 5, s: int = 2, symbols: Callable[[Column], Column] = symbols_of
 ) -> Column:
     """The first occurrence of each closed syncmer of ``k`` symbols with inner runs of ``s``.
 
@@ -122,7 +139,8 @@ def compare_texts(
     """Fingerprint one text column, and compare it with other text columns of the same row.
 
     Adds ``fingerprint`` and, for each other column, ``<name>_fingerprint`` and ``near_<name>``.
-    Columns of those names are replaced. Null counts as empty, and rows do not affect each other.
+    Columns of those names are replaced. Null counts as empty, and rows do not affect each other,
+    so an empty table gives an empty one.
     """
     names = [text, *others]
     found = rows.select(

@@ -30,7 +30,9 @@ def chained(hashes):
 
 
 def brute_force(text):
-    words = [xxh64_intdigest(word, 42) for word in (text or "").encode().split()]
+    runs = [run.decode() for run in (text or "").encode().split()]
+    symbols = [symbol for run in runs for symbol in (run if len(run.encode()) > 48 else [run])]
+    words = [xxh64_intdigest(symbol.encode(), 42) for symbol in symbols]
     found = {}
     for at in range(len(words) - 4):
         # Flipping the top bit orders the hashes as signed numbers.
@@ -56,6 +58,8 @@ def test_anchors_and_likeness_equal_brute_force(spark, rng):
     for length in range(80):
         words = prose(rng, length)
         pairs.append((" ".join(words), "\n".join(w for w in words * 2 if rng.random() < 0.9)))
+    unspaced = "".join(rng.choices("漢字かな\U0001f6b2ab", k=200))
+    pairs.append((f"some words {unspaced} and more", f"{unspaced[50:]} and more"))
     result = compared(spark, pairs)
     rows = rows_of(result, "text", "other", "fingerprint", "near_other")
     for text, other, fingerprint, near in rows:
@@ -110,3 +114,10 @@ def test_characters_serve_scripts_without_spaces(spark, rng):
     text = "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(300))
     whole, tail = (anchors(F.lit(part), 8, 3, characters_of) for part in (text, text[30:]))
     assert spark.range(1).select(likeness(whole, tail)).first()[0] == pytest.approx(0.9, abs=0.05)
+
+
+def test_one_changed_character_hardly_moves_a_text_without_spaces(spark, rng):
+    text, other = ("".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(3000)) for _ in "ab")
+    pairs = [(text, f"{text[:-1]}。"), (text, f"{text[:1500]}。{text[1500:]}"), (text, other)]
+    found = [near for _, near in rows_of(compared(spark, pairs), "id", "near_other")]
+    assert found == pytest.approx([1, 1, 0], abs=0.01)
