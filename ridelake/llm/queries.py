@@ -19,10 +19,17 @@ from ridelake.llm.mixing import mix_sources
 from ridelake.llm.packing import cut_pieces, pack_sequences, place_pieces
 from ridelake.llm.secret_scan import BASE_KINDS, scan_secrets, span_list
 from ridelake.llm.tokens import default_tokenizer
-from ridelake.llm.url_filter import judge_urls
+from ridelake.llm.url_filter import Rule, judge_urls
 from ridelake.llm.vocabularies import Vocabulary
 from ridelake.session import materialize
 
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all texts equal to it but for white space."""
@@ -73,6 +80,14 @@ def blocklist_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, blocklist).drop("rule")
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None
+) -> DataFrame:
+    """Each page's verdict by the rules on hosts and paths, or else by the table ``blocklist``."""
+    listed = read_table(spark, data_dir, "blocklist") if blocklist is None else blocklist
+    return judge_urls(read_table(spark, data_dir, "pages"), listed, URL_RULES)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     return mix_sources(read_table(spark, data_dir, "documents"))

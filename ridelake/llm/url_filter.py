@@ -58,7 +58,8 @@ def judge_urls(
     the exact hash join, which removes the false positives.
 
     A null URL or one without ``://`` has an empty host and path and is never listed. Repeats in
-    the blocklist count once, and repeated pages each get a row. Other columns are ignored.
+    the blocklist count once, and repeated pages each get a row. Other columns are ignored. No
+    pages give no rows, and an empty list blocks nothing.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict is 'allow' or 'block'")

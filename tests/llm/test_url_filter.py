@@ -1,4 +1,6 @@
-"""URL rules and the blocklist on hand-picked cases. All addresses are made up."""
+"""URL rules and the blocklist on chosen and random cases. All addresses are made up."""
+
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +57,39 @@ def test_the_exact_join_removes_the_false_positives_of_a_crowded_filter(spark, n
     assert judged.count() == 3000 and "ShuffledHashJoin" in physical_plan(judged)
 
 
+def test_random_spellings_equal_a_set_of_parsed_addresses(spark, rng):
+    choices = [
+        ["http://", "HTTPS://", "ftp://me@"],
+        ["", "www.", "WWW.", "m."],
+        ["example.net", "Example.org", "a.com", "b.com"],
+        ["", "", ".", ":80", ":443", ":8080"],
+        ["", "/", "/en/", "/fr/1", "/fr/1/", "/FR/1", "/de/2//"],
+        ["", "?", "?a=1", "?a=1&b=2", "?b=2&utm_source=x&a=1", "?ref=x"],
+        ["", "#top"],
+    ]
+    pages, listed = (["".join(map(rng.choice, choices)) for _ in range(n)] for n in (3000, 80))
+
+    def address(url):
+        parts = urlsplit(url)
+        host = parts.hostname.removeprefix("www.")
+        site = host.rstrip(".") if parts.port in (None, 80, 443) else (host, parts.port)
+        parameters = set(parts.query.split("&")) - {"", "utm_source=x", "ref=x"}
+        return site, parts.path.rstrip("/"), frozenset(parameters)
+
+    def verdict(url):
+        parts = urlsplit(url)
+        for rule in sorted(RULES, key=lambda rule: -len(rule.host + rule.path)):
+            on_host = f".{parts.netloc.lower()}".endswith(f".{rule.host}")
+            if on_host and parts.path.startswith(rule.path):
+                return rule.verdict
+        return "block" if address(url) in blocked else "allow"
+
+    blocked = set(map(address, listed))
+    judged = judge_urls(urls(spark, pages), urls(spark, listed), RULES, bits_per_url=2)
+    expected = [(verdict(url), address(url) in blocked) for url in pages]
+    assert [row[1:] for row in rows_of(judged, "page_id", "verdict", "listed")] == expected
+
+
 def test_empty_tables(spark):
     assert judge_urls(urls(spark, []), urls(spark, ["http://a.org"])).count() == 0
     assert judge_urls(urls(spark, ["http://a.org"]), urls(spark, [])).first().verdict == "allow"
