@@ -48,6 +48,7 @@ def similarity_groups(
     Two documents link if their sets of shingles share at least ``percent`` of their union.
     ``component_id`` is the smallest id that links reach, and ``kept`` marks one row with that id.
     ``row_hash`` follows. A chunk holds up to about ``chunk_shingles``, which changes no result.
+    An empty table gives an empty one.
 
     ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. That is
     linear in a group of close copies, but compares each looser member with its whole group.

@@ -98,7 +98,8 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a ``lang``; repeated rows count each time.
 
-    Only the prototypes are collected. More than ``max_languages`` of them is an error.
+    Only the prototypes are collected. More than ``max_languages`` of them is an error. Other
+    columns are not read, and an empty table teaches no language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

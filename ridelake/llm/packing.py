@@ -38,7 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> Dat
 
     A document is its token ids and then ``END_ID``, so a null or empty text is one token. Only a
     document above the capacity is cut; all its pieces but the first are full. Every row is cut,
-    also if its id is null or repeated. Other columns are ignored.
+    also if its id is null or repeated. Other columns are ignored, and an empty table has no pieces.
     """
     encode = text_encoder(docs.sparkSession, tokenizer)
 

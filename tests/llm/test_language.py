@@ -1,6 +1,7 @@
 """Language identification on held-out documents, other scripts and odd rows."""
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -49,3 +50,24 @@ def test_other_scripts_ties_and_texts_without_letters(spark):
     assert predictions(spark, model, []) == []
     with pytest.raises(ValueError, match="more than 2 languages"):
         learn_languages(docs, max_languages=2)
+
+
+def test_predictions_are_the_nearest_sums_of_profiles_and_ignore_held_out_labels(spark, tmp_path):
+    texts = ["the cat sat", "der hund und die katze", "le chat et le chien", "and the dog"] * 6
+    rows = [(n, text, None, ["en", "de", "fr", "en"][n % 4]) for n, text in enumerate(texts)]
+    held_out = {n for n in range(len(rows)) if zlib.crc32(str(n).encode()) % 4 == 2}
+    spoiled = [(*row[:3], "xx") if row[0] in held_out else row for row in rows]
+    documents(spark, spoiled).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def unit_profile(text):
+        (profile,) = Encoder().bundle(*count_trigrams([text]), 1)
+        return profile / np.linalg.norm(profile)
+
+    lessons = [row for row in rows if row[0] not in held_out]
+    prototypes = {
+        lang: unit_profile(" ".join(text for _, text, _, own in lessons if own == lang))
+        for lang in ("de", "en", "fr")
+    }
+    for n, *found in rows_of(queries.document_languages(spark, str(tmp_path))):
+        cosine, lang = max((own @ unit_profile(texts[n]), lang) for lang, own in prototypes.items())
+        assert found == [n in held_out, lang, pytest.approx(cosine)]

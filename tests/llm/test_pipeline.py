@@ -42,6 +42,14 @@ def test_a_stage_takes_nothing_but_wordless_rows(spark, corpus_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir).count() == expected[name]
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_takes_repeats_of_a_very_long_row(spark, corpus_dir, name):
+    # The text is made up, and has 70,001 tokens.
+    docs = documents(spark, [(1, ODD_TEXTS[-1])] * 4)
+    expected = {"quality": 0, "exact_dedup": 1, "near_dedup": 1, "mix": 6, "pack": 4 * 35}
+    assert dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir).count() == expected[name]
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.range(0).selectExpr("id doc_id", "1 quality").write.parquet(f"{tmp_path}/labels.parquet")

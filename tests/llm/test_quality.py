@@ -1,5 +1,7 @@
 """The quality classifier on held-out labels, against textbook formulas, and on odd rows."""
 
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +54,22 @@ def test_without_both_classes_texts_score_the_share_of_good_ones(spark, labels,
     scores = [s for _, s in rows_of(docs.select("doc_id", model.score(text_statistics())))]
     assert scores == pytest.approx([0] * 3 + [share] * 4)
     assert rows_of(model.keep_good(docs)) == rows_of(docs)[3:]
+
+
+def test_the_statistics_of_a_hand_counted_text(spark):
+    text = "Go go go, 42 $!\nrepeated line\nrepeated line"
+    (found,) = documents(spark, [(1, text)]).select(text_statistics()).first()
+    saved = max(43 - len(zlib.compress(text.encode(), 1)), 0)
+    shares = [1 / 93, 2 / 93, 1 / 93, 2 / 93, 6.5 / 19, 2 / 19, 0, 2 / 19, 1 / 5, saved / 93]
+    assert found == pytest.approx([np.log(10), np.log(85 / 19), *np.sqrt(shares)])
+
+
+def test_a_model_of_both_classes_scores_odd_texts_and_an_empty_table(spark, corpus_dir, tmp_path):
+    model = learn_quality(*(read_table(spark, corpus_dir, t) for t in ("documents", "labels")))
+    docs = with_clashing_columns(documents(spark, enumerate(ODD_TEXTS)))
+    scores = [s for _, s in rows_of(docs.select("doc_id", model.score(text_statistics())))]
+    assert scores[:3] == [0, 0, 0] and all(0 <= s <= 1 for s in scores) and scores[-1] < 0.3
+
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    (tmp_path / "labels.parquet").symlink_to(f"{corpus_dir}/labels.parquet")
+    assert queries.quality_scores(spark, str(tmp_path)).collect() == []
