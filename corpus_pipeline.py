@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
 the last return rows of ``docs`` with their columns untouched, whatever those are called. An empty
-input gives an empty output.
+input gives an empty output. Texts of any length are read whole, and null counts as empty. Repeated
+rows are rows like any others: the two deduplications keep one, and the other stages take each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
