@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.byte_bpe import PACKED_ID
-from ridelake.llm.corpus import in_batches, text_of
-from ridelake.llm.vocabularies import Vocabulary, split_words
+from ridelake.llm.corpus import in_batches, limit_batches, text_of
+from ridelake.llm.vocabularies import Vocabulary, Words
 from ridelake.operators.joins import KeyedRows
 from ridelake.session import materialize
 
@@ -28,6 +28,8 @@ _BOTH, _ONLY_A, _ONLY_B = b"=ab"
 _ALIGNMENT = {"a_ids": pa.binary(), "b_ids": pa.binary(), "steps": pa.string()}
 # A pair of ids is one number, with the A id above these many bits.
 _ID_BITS = 32
+# So much text is tokenized together, so that most of its words are repeats.
+_BATCH_BYTES = 8 * 2**20
 
 
 class Alignment(NamedTuple):
@@ -55,16 +57,18 @@ def align_tokens(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     each get a row, other columns are ignored, and an empty table gives an empty one.
     """
 
-    def align_batch(texts: pa.Array) -> pa.Array:
-        found = [_align(text, a, b) for text in texts.to_pylist()]
-        columns = [
-            pa.array([alignment[at].tobytes() for alignment in found], kind)
-            for at, kind in enumerate(_ALIGNMENT.values())
-        ]
-        return pa.StructArray.from_arrays(columns, list(_ALIGNMENT))
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _gathered(batches):
+            found = zip(*_align(Words(batch["text"].to_pylist()), a, b))
+            columns = (
+                pa.array(map(np.ndarray.tobytes, values), kind)
+                for values, kind in zip(found, _ALIGNMENT.values())
+            )
+            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", *_ALIGNMENT])
 
-    aligned = in_batches(align_batch, "a_ids binary, b_ids binary, steps string", text_of())
-    return docs.select("doc_id", aligned.alias("aligned")).select("doc_id", "aligned.*")
+    limit_batches(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    return texts.mapInArrow(align, "doc_id long, a_ids binary, b_ids binary, steps string")
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -130,15 +134,24 @@ def spelled_groups(a: Vocabulary, b: Vocabulary) -> Column:
     return in_batches(spell_batch, "string", *_ALIGNMENT)
 
 
-def _align(text: str, a: Vocabulary, b: Vocabulary) -> Alignment:
-    if not text:
-        return _NO_TOKENS
-    words = split_words(text)
-    a_ids, b_ids = a.ids_of(words), b.ids_of(words)
-    (a_bytes, a_ends), (b_bytes, b_ends) = a.spell(a_ids), b.spell(b_ids)
-    if not a_bytes == b_bytes == f" {text}".encode():
-        return _NO_TOKENS
-    return Alignment(a_ids, b_ids, _expand(a_ends, b_ends, *_slices(a_ends, b_ends)))
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(one.nbytes for one in waiting) >= _BATCH_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting.clear()
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _align(words: Words, a: Vocabulary, b: Vocabulary) -> Iterator[Alignment]:
+    for spaced, a_ids, b_ids in zip(words.texts, a.ids_of(words), b.ids_of(words)):
+        (a_bytes, a_ends), (b_bytes, b_ends) = a.spell(a_ids), b.spell(b_ids)
+        if a_bytes == b_bytes == spaced != b" ":
+            yield Alignment(a_ids, b_ids, _expand(a_ends, b_ends, *_slices(a_ends, b_ends)))
+        else:
+            yield _NO_TOKENS
 
 
 def _slices(a_ends: np.ndarray, b_ends: np.ndarray) -> list[np.ndarray]:
@@ -153,8 +166,8 @@ def _expand(
 ) -> np.ndarray:
     """The steps through the links of every slice, worked out for all slices at once.
 
-    A slice opens with the link of its two first tokens. Each end inside it is that of one side only,
-    and starts one more link.
+    A slice opens with the link of its two first tokens. Each end inside it is that of one side
+    only, and starts one more link.
     """
     at_offset = np.zeros(a_ends[-1], np.uint8)
     at_offset[a_ends[a_cuts[:-1]]] = _BOTH

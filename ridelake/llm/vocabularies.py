@@ -1,8 +1,8 @@
 """Tokenizers of different kinds behind one face: ids for a text, and the bytes of each id."""
 
 import json
-import re
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,32 +13,49 @@ from sentencepiece import SentencePieceProcessor
 from ridelake.llm.byte_bpe import PACKED_ID, ByteBpe, read_ranks
 from ridelake.llm.tokens import byte_level_ranks
 
-# A lone space between two words. The pattern leads with it, which makes the search fast.
-_WORD_BREAK = re.compile(r" (?<=\S )(?=\S)")
-# Bounds on what a task remembers, which come to some 50 MB.
-_REMEMBERED_WORDS = 2**18
-_LONGEST_REMEMBERED = 40
+_SPACE = ord(" ")
+# Per byte: whether no blank ends in it, so that a space after it surely begins another word.
+_ENDS_WORD = ~np.isin(range(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
+# A call costs more than a word, and merging slows down on long texts.
+_WORDS_PER_CALL = 128
 
 
-def split_words(text: str) -> list[str]:
-    """The stretches of a text between its lone spaces."""
-    return _WORD_BREAK.split(text)
+class Words:
+    """A batch of texts in UTF-8, each with a space before it, cut into words that begin with one.
+
+    ``distinct`` holds each word once, and ``order`` the number of each word as it comes. The words
+    of text n are those from ``bounds[n]`` up to ``bounds[n + 1]``.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        self.texts = [f" {text}".encode() for text in texts]
+        joined = np.frombuffer(b"".join(self.texts), np.uint8)
+        text_starts = np.cumsum([0, *map(len, self.texts)])
+        is_start = np.zeros(len(joined) + 1, bool)
+        is_start[1:-2] = _ENDS_WORD[joined[:-2]] & (joined[1:-1] == _SPACE) & (joined[2:] > _SPACE)
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start)
+        buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
+        numbered = words.dictionary_encode()
+        self.distinct, self.order = numbered.dictionary, numbered.indices
+        self.bounds = np.searchsorted(starts, text_starts)
 
 
 class Vocabulary:
-    """A tokenizer for use in tasks. It encodes a text as if a space stood before it.
+    """A tokenizer for use in tasks.
 
-    ``encode`` gives those ids and ``spellings`` the bytes of each id. If no token reaches from one
-    word into the next, words are encoded one by one and frequent ones remembered. That gives the
-    same ids several times faster.
+    ``encode`` gives the ids of a text as if a space stood before it, and ``spellings`` the bytes of
+    each id. If no token reaches from one word into the next, each word of a batch is encoded only
+    once, which gives the same ids in half the time.
     """
 
     def __init__(
         self, spark: SparkSession, encode: Callable[[str], Sequence], spellings: Sequence[bytes]
     ):
         self.size = len(spellings)
-        self._by_word = not any(b" " in spelling.lstrip() for spelling in spellings)
-        self._known = _KnownWords(encode)
+        self._encode = encode
+        self._by_word = not any(map(_spans_words, spellings))
         self._spellings = spark.sparkContext.broadcast(pa.array(spellings, pa.large_binary()))
 
     @classmethod
@@ -57,32 +74,46 @@ class Vocabulary:
         spellings = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
         return cls(spark, lambda text: bpe.ids_of(f" {text}"), spellings)
 
-    def ids_of(self, words: Sequence[str]) -> np.ndarray:
-        """The ids of a text that has been through :func:`split_words`."""
-        stretches = words if self._by_word else [" ".join(words)]
-        return np.frombuffer(b"".join(map(self._known.__getitem__, stretches)), PACKED_ID)
+    def ids_of(self, words: Words) -> list[np.ndarray]:
+        """The ids of each text of a batch."""
+        if not (self._by_word and words.texts):
+            return list(map(self._ids_of_text, words.texts))
+        joined, starts = _joined(words.distinct)
+        # A word that may end in a blank must be the last of its call.
+        open_ended = ~_ENDS_WORD[np.frombuffer(joined, np.uint8)[starts[1:] - 1]]
+        regular = [*range(0, len(starts), _WORDS_PER_CALL), len(starts) - 1]
+        calls = pairwise(np.union1d(regular, np.flatnonzero(open_ended) + 1))
+        ids, counts = zip(*(self._ids_of_words(joined, starts[a : z + 1]) for a, z in calls))
+        offsets = np.cumsum(np.concatenate([[0], *counts]))
+        in_order = pa.LargeListArray.from_arrays(offsets, np.concatenate(ids)).take(words.order)
+        return np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.bounds[1:-1]])
 
     def spell(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The joined bytes of some ids, and the offsets in them: 0, then where each token ends."""
-        _, offsets, joined = self._spellings.value.take(ids).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(ids) + 1)
-        return joined[: bounds[-1]].to_pybytes(), bounds
+        return _joined(self._spellings.value.take(ids))
 
+    def _ids_of_text(self, spaced: bytes) -> np.ndarray:
+        return np.asarray(self._encode(spaced[1:].decode()), PACKED_ID)
 
-class _KnownWords(dict):
-    """The packed ids of words, which are encoded when they are first asked for."""
+    def _ids_of_words(self, joined: bytes, starts: np.ndarray) -> tuple[np.ndarray, Sequence[int]]:
+        """The ids of the words between some offsets, and how many each word has."""
+        text = joined[starts[0] : starts[-1]]
+        ids = self._ids_of_text(text)
+        spelled, ends = self.spell(ids)
+        if spelled == text:
+            return ids, np.diff(np.searchsorted(ends, starts - starts[0]))
+        apart = [self._ids_of_text(joined[start:end]) for start, end in pairwise(starts)]
+        return np.concatenate(apart), list(map(len, apart))
+
+
+def _spans_words(spelling: bytes) -> bool:
+    return any(byte == _SPACE and _ENDS_WORD[before] for before, byte in pairwise(spelling))
 
-    def __init__(self, encode: Callable[[str], Sequence]):
-        super().__init__()
-        self._encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.asarray(self._encode(word), PACKED_ID).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+def _joined(values: pa.LargeBinaryArray) -> tuple[bytes, np.ndarray]:
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return data[: bounds[-1]].to_pybytes(), bounds
 
 
 def _piece_bytes(model: SentencePieceProcessor, piece: int) -> bytes:
