@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 from functools import partial
@@ -24,7 +25,7 @@ from ridelake.plans.graph import build_graph, load_delivery
 from ridelake.plans.reconciliation import reconcile_stores
 from ridelake.plans.staging import stage_source
 from ridelake.plans.warehouse import deliver_late, load_warehouse
-from ridelake.session import build_session
+from ridelake.session import build_session, run_folder
 from ridelake.sources.database import SOURCE_SETTING_PREFIX, Database
 from ridelake.sources.files import read_files
 from ridelake.sources.folders import MARKER
@@ -123,7 +124,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif args.command == "schema":
         print(publish.schema_script())
     else:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        spark = SparkSession.getActiveSession() or build_session()
+        print(f"Intermediate results go to {run_folder(spark)}", file=sys.stderr)
+        args.run(spark, args)
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +141,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
         args.weather,
         args.target,
         args.run_date,
+        weather_folders=args.weather_folders,
         run_id=args.run_id,
         reset=args.reset,
         whole_days=args.whole_days,
@@ -348,6 +352,7 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--buckets", type=int, help="tasks that join rides and subscriptions")
     warehouse = add("warehouse", _warehouse, "--source", "--target")
     warehouse.add_argument("--weather", help="a folder of hourly JSON reports")
+    warehouse.add_argument("--weather-folders", help="a folder of dated subfolders of reports")
     warehouse.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     warehouse.add_argument("--run-id", default="", help="a run of this name is made only once")
     warehouse.add_argument("--reset", action="store_true", help="empty the warehouse first")

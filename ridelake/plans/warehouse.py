@@ -13,7 +13,7 @@ from ridelake.warehouse.facts import load_facts
 from ridelake.warehouse.late import ClientChanges, restate_facts
 from ridelake.warehouse.locks import load_locks
 from ridelake.warehouse.store import Warehouse
-from ridelake.warehouse.weather import ingest_weather, load_weather_classes
+from ridelake.warehouse.weather import ingest_new_folders, ingest_weather, load_weather_classes
 
 
 def load_dimensions(
@@ -44,6 +44,7 @@ def load_warehouse(
     target: str,
     run_date: date,
     *,
+    weather_folders: str | None = None,
     run_id: str = "",
     reset: bool = False,
     rides_before: date | None = None,
@@ -59,6 +60,7 @@ def load_warehouse(
     Args:
         weather_files: a folder of reports, or a frame of their ``file_name`` and ``body``.
         run_date: the date of the client changes that this run finds.
+        weather_folders: a folder of dated subfolders of reports, of which the new are taken in.
         run_id: a name for this run. Repeated under it, even after later runs, it merges no
             clients and loads no facts again.
         reset: empty the warehouse first.
@@ -72,6 +74,8 @@ def load_warehouse(
     warehouse = Warehouse(source.spark, target)
     if reset:
         warehouse.reset()
+    if weather_folders:
+        ingest_new_folders(warehouse, weather_folders)
     load_dimensions(warehouse, source, weather_files, run_date, whole_days, calendar_until, run_id)
     if rides_before is not None:
         source = source.during((date.min, rides_before - timedelta(days=1)))

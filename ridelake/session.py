@@ -55,7 +55,15 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder below ``spark.checkpoint.dir``, which every executor can reach."""
+    """Name a new folder in the :func:`run_folder`."""
+    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def run_folder(spark: SparkSession) -> str:
+    """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
+
+    It holds all intermediate results, and can be cleared as a whole once the application has ended.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -63,7 +71,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ridelake-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/ridelake/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/ridelake/{context.applicationId}"
 
 
 def materialize(frame: DataFrame, **options: str) -> DataFrame:

@@ -309,6 +309,11 @@ class PatchableTable(ScreenedTable):
         else:
             self.compact()
 
+    def highest(self, column: str) -> int:
+        """The highest value of a key column in any live write, even if patched since, or 0."""
+        layers = super()._rows_in(self.folders())
+        return (layers.agg(F.max(column)).first()[0] or 0) if self.exists() else 0
+
     def _rows_in(self, folders: Sequence[str], wanted: WantedBuckets | None = None) -> DataFrame:
         """Each entity's rows from the last of these subfolders that holds any."""
         layer = super()._rows_in

@@ -166,7 +166,7 @@ def load_clients(
     offered = _first_versions(of_users(source, changes.selectExpr("clientid AS userid")), tariffs)
     offered = unseen(offered, dim_clients.rejects(), *dim_clients.reject_schema)
     merged = with_client_keys(_merge(stored, offered, run_date, tracked), highest_key)
-    store_versions(dim_clients, stored, materialize(merged), label)
+    dim_clients.change(materialize(merged), _days_after_closing(stored, run_date), label)
 
 
 def _first_versions(source: Source, tariffs: DataFrame | None) -> DataFrame:
@@ -291,7 +291,8 @@ def move_client(dim_clients: ClientDimension, clientid: int, address: str, run_d
         }
     )
     rows = closed.unionByName(successors, allowMissingColumns=True)
-    store_versions(dim_clients, stored, with_client_keys(rows, dim_clients.highest("client_sk")))
+    keyed = with_client_keys(rows, dim_clients.highest("client_sk"))
+    dim_clients.change(keyed, _days_after_closing(stored, run_date))
     return Move.MOVED
 
 
@@ -300,16 +301,10 @@ def _rows_of(dim_clients: PatchableTable, clientid: int) -> DataFrame:
     return client_history(dim_clients.read(WantedBuckets(client, "clientid")), clientid)
 
 
-def store_versions(
-    dim_clients: ClientDimension, before: DataFrame, after: DataFrame, label: str = ""
-) -> None:
-    """Swap the rows that some clients had ``before`` for those that they have ``after``.
-
-    The days whose key changes are noted first, so that a restatement can never miss them.
-    """
-    dim_clients.shifts.compact(keep=DataFrame.distinct)
-    dim_clients.shifts.append(shifted_days(before, after))
-    dim_clients.patch(after, label)
+def _days_after_closing(stored: DataFrame, run_date: date) -> DataFrame:
+    """The :func:`shifted_days` of clients whose active rows are closed."""
+    days = ["clientid", f"DATE '{run_date}' + 1", "scd_end"]
+    return stored.where("scd_active").selectExpr(*days).toDF(*SHIFTS)
 
 
 def shifted_days(before: DataFrame, after: DataFrame) -> DataFrame:

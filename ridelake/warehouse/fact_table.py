@@ -136,6 +136,8 @@ class FactTable(Output):
         for path in self._inside(folders, "section=facts/part=*"):
             month, _, revision = path.rpartition("=")[2].partition("r")
             found.append(_MonthFolder(date.fromisoformat(month), int(revision), path))
+        if not found and self._inside(folders, "rejected=*"):
+            raise ValueError(f"The facts in {self.path} are not stored by month. Reset and reload.")
         return sorted(found)
 
     def _facts_in(self, newest: Sequence[str], months: Collection[date] | None = None) -> DataFrame:

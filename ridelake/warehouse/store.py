@@ -124,6 +124,12 @@ class ClientDimension(PatchableTable):
         self.shifts = Table(spark, f"{path}_shifts", SHIFTS)
         self.retired = Table(spark, f"{path}_retired", DIM_CLIENTS)
 
+    def change(self, rows: DataFrame, shifts: DataFrame, label: str = "") -> None:
+        """Patch in new versions. Their ``shifts`` go first, so no restatement misses them."""
+        self.shifts.compact(keep=lambda periods: periods.distinct())
+        self.shifts.append(shifts)
+        self.patch(rows, label)
+
     def with_retired(self, since: int = 0) -> DataFrame:
         """The current rows, and a row for every key retired ``since`` a version of that table."""
         current = self.read()

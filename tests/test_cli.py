@@ -40,6 +40,9 @@ def test_check_and_correct_a_stored_warehouse(spark, tmp_path):
     traced = check("rides --source @/in --zipcode 2000 --day 2024-01-01")
     assert traced == [(1, 4, 1, 1), (2, None, None, None)]
     assert check("facts --weather-sk 4 --zipcode 2000") == traced[:1]
+    assert check("ride --rideid 1", "clientid", "reason") == [(1, None)]
+    assert check("ride --rideid 2", "clientid", "reason") == [(None, "no_subscription")]
+    assert check("months") == [(date(2024, 1, 1), 1, 1, 0)]
     assert check("client --clientid 1 --active-only", "scd_version", "address") == [(1, "Plein 2")]
     assert answer(spark, tmp_path, "query client_history --tables @/in --clientid 7") == []
 
@@ -89,6 +92,38 @@ def test_stage_build_and_report(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [(1, "onaangenaam", 1)]
 
 
+def test_a_late_weather_folder_is_taken_in_and_restates_its_month(spark, tmp_path, capsys):
+    def deliver(day, sky):
+        report = weather_file(f"2000_{day}_10h.json", sky)
+        (tmp_path / "feed" / day).mkdir(parents=True)
+        (tmp_path / "feed" / day / report["file_name"]).write_text(report["body"])
+        (tmp_path / "feed" / day / "_SUCCESS").touch()
+
+    rides = [ride(month, f"2024-0{month}-01 10:30") for month in (1, 2)]
+    write_tables(tmp_path / "in", **small_network(rides=rides))
+    deliver("2024-02-01", "Clouds")
+    run(tmp_path, "warehouse --source @/in --weather-folders @/feed --target @/dw")
+    deliver("2024-01-01", "Rain")
+    run(tmp_path, "weather --folders @/feed --warehouse @/dw")
+    run(tmp_path, "restate --source @/in --warehouse @/dw --run-id late")
+    assert capsys.readouterr().out == "New folders: 2024-01-01\nRewritten months: 2024-01\n"
+    classes = answer(spark, tmp_path, "report rides_by_weather --warehouse @/dw", "weather_sk")
+    assert classes == [(1,), (3,)]
+
+
+def test_new_rides_go_straight_into_a_published_database(spark, tmp_path, database):
+    rides = [ride(1, "2024-01-01 10:00"), ride(2, "2024-01-01 11:00"), ride(3, None)]
+    write_tables(tmp_path / "old", **small_network(rides=rides[:1]))
+    write_tables(tmp_path / "new", **small_network(rides=rides))
+    run(tmp_path, "warehouse --source @/old --target @/dw")
+    run(tmp_path, f"publish --warehouse @/dw --url {database.url}")
+    with pytest.raises(SystemExit, match="both databases"):
+        run(tmp_path, "load-database --source @/new")
+    skipped = answer(spark, tmp_path, f"load-database --source @/new --url {database.url}")
+    assert skipped == [(3, "missing_time")]
+    assert rows_of(database.read("fact_rides"), "ride_sk", "load_run") == [(1, 1), (2, 2)]
+
+
 def test_streamed_rides_of_later_days_load_again_after_a_reset(spark, tmp_path):
     write_tables(tmp_path / "old", **small_network(rides=[ride(1, "2024-01-01 10:00")]))
     write_tables(tmp_path / "new", **small_network(rides=[ride(2, "2024-03-01 09:00")]))

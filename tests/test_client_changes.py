@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ridelake.cli import main
 from ridelake.plans.warehouse import load_warehouse
 from ridelake.sources.buckets import BUCKET_BYTES, WantedBuckets
+from ridelake.sources.schemas import ddl, empty_frame
 from ridelake.sources.tables import PatchableTable
 from ridelake.warehouse import clients
-from ridelake.warehouse.store import Warehouse
+from ridelake.warehouse.store import SHIFTS, Warehouse
 from tests.support import physical_plan, rows_of, setting
 from tests.tables import frame, ride, rider
 
@@ -55,6 +56,15 @@ def test_many_small_patches_never_rewrite_a_large_table(spark, tmp_path):
     assert nearby.count() < 100_000 / 7
 
 
+def test_the_log_of_shifts_is_merged_without_losing_a_period(spark, tmp_path):
+    dimension = Warehouse(spark, str(tmp_path)).dim_clients
+    periods = [(n // 2, DAY, clients.OPEN_END) for n in range(9)]
+    for period in periods:
+        dimension.change(empty_frame(spark, dimension.schema), frame(spark, ddl(SHIFTS), [period]))
+    assert rows_of(dimension.shifts.read()) == sorted(set(periods))
+    assert rows_of(dimension.shifts.since(8)) == periods[-1:]
+
+
 def test_shifted_days_cover_every_day_whose_key_changed(spark):
     rng, days = random.Random(2), [DAY + timedelta(n) for n in range(12)]
     columns = "clientid int, client_sk int, scd_version int, scd_start date, scd_end date"

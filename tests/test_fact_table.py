@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.plans.warehouse import load_warehouse
 from ridelake.sources.buckets import BUCKET_BYTES, WantedBuckets, bucket_count
+from ridelake.sources.tables import ScreenedTable
 from ridelake.warehouse import reports
 from ridelake.warehouse.fact_table import FACT_RIDES, FactTable
 from ridelake.warehouse.facts import load_facts
@@ -140,6 +141,12 @@ def test_batches_of_random_ids_read_a_bounded_share_and_spare_the_first_load(spa
     assert months == {f"part={MONTHS[sought % 3]}r0"}
 
 
+def test_facts_in_another_layout_are_refused_rather_than_read_as_none(spark, facts):
+    ScreenedTable(spark, facts.path, {"id": "bigint"}, {}).append(spark.range(1))
+    with pytest.raises(ValueError, match="not stored by month"):
+        facts.read()
+
+
 def test_buckets_grow_with_the_write(spark):
     with setting(spark, BUCKET_BYTES, 800):
         counts = [bucket_count(spark.range(rows)) for rows in (0, 100, 101, 500, 10**12)]
