@@ -1,4 +1,4 @@
-"""Jobs that span a staging folder or several stores, as one call each on a folder of input tables."""
+"""Jobs on a staging folder or on several stores, as one call each on a folder of input tables."""
 
 from datetime import date
 
@@ -26,7 +26,8 @@ def _staged(spark: SparkSession, data_dir: str, buckets: int | None = None) -> S
 
 def load_staged_facts(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Stage the operational tables, build the warehouse from those copies and return its facts."""
-    staged, files = _staged(spark, data_dir, buckets), Source.folder(spark, data_dir)["weather_files"]
+    staged = _staged(spark, data_dir, buckets)
+    files = Source.folder(spark, data_dir)["weather_files"]
     warehouse = load_warehouse(staged, files, work_folder(spark, "warehouse"), MERGE_DATE)
     return with_duration_in_micros(warehouse.fact_rides.read()).drop("load_run")
 

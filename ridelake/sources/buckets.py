@@ -39,7 +39,7 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 
 def folder_writer(rows: DataFrame, folders: Sequence[str], *order: str) -> DataFrameWriter:
-    """A Parquet writer that fills each folder with few sorted files, and a crowded one with many."""
+    """A Parquet writer that gives each folder few sorted files, and a crowded one many."""
     arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
     return arranged.write.format("parquet").partitionBy(*folders)
 

@@ -267,7 +267,7 @@ def restate_late_weather(
     first_day: date = date(2021, 7, 1),
     last_day: date = date(2021, 8, 31),
 ) -> DataFrame:
-    """Deliver the weather of a period late, twice, and show which months of facts were rewritten."""
+    """Deliver a period's weather late, twice, and show which months of facts were rewritten."""
     source = Source.folder(spark, data_dir)
     files, target = source["weather_files"], work_folder(spark, "warehouse")
     is_late = date_of(weather.named_hour()).between(first_day, last_day).eqNullSafe(True)
