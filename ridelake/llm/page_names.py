@@ -1,7 +1,6 @@
 """What an element's tag, class, id and role say about its part in a page."""
 
 import re
-from functools import lru_cache
 from typing import NamedTuple
 
 # Words that mark the furniture of a page, in English and then in German, French and Spanish.
@@ -38,9 +37,21 @@ class Marks(NamedTuple):
     article: bool = False
 
 
-@lru_cache(maxsize=4096)
+# A function wrapped in ``functools.lru_cache`` could not travel to tasks that lack this package.
+_KNOWN_MARKS: dict[tuple[str, str], Marks] = {}
+_MOST_KNOWN = 4096
+
+
 def marks_of(tag: str, names: str) -> Marks:
     """Read a tag and its ``names``, which may be hyphenated or in camel case."""
+    if (tag, names) not in _KNOWN_MARKS:
+        if len(_KNOWN_MARKS) >= _MOST_KNOWN:
+            _KNOWN_MARKS.clear()
+        _KNOWN_MARKS[tag, names] = _read_marks(tag, names)
+    return _KNOWN_MARKS[tag, names]
+
+
+def _read_marks(tag: str, names: str) -> Marks:
     words = [word.lower() for word in _WORD.findall(f"{tag} {_MODIFIER.sub('', names)}")]
     return Marks(
         not _FURNITURE_WORDS.isdisjoint(words) or bool(_FURNITURE_STEMS.search(" ".join(words))),

@@ -2,15 +2,18 @@
 
 import html
 import re
+import subprocess
+import sys
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from ridelake.llm import queries
 from ridelake.llm.corpus import read_table
 from ridelake.llm.dom import parse
-from ridelake.llm.main_text import labelled_sample, train_extractor
+from ridelake.llm.main_text import Extractor, labelled_sample, train_extractor
 from ridelake.llm.tree_model import Forest, TreeModel
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import rows_of
@@ -154,3 +157,9 @@ def test_no_pages_leave_the_prior(spark, rng):
     extractor = train_extractor(pages_frame(spark, []))
     assert extracted(extractor, pages_frame(spark, [])) == []
     assert extracted(extractor, pages_frame(spark, [(markup,)] * 2)) == [text] * 2
+
+
+def test_tasks_need_no_copy_of_the_package(tmp_path):
+    task = cloudpickle.dumps(Extractor()._extract)
+    load = "import pickle, sys; sys.modules['ridelake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
