@@ -3,12 +3,14 @@
 A k-mer is a run of k symbols, mostly words. It is a closed syncmer if, of the shorter runs inside
 it, the one with the least hash is the first or the last. That depends on the k-mer alone, so a
 passage gives the same anchors wherever it is copied to, and every shared run of ``2k - s - 1``
-symbols holds one. All of it is array expressions on single rows: no Python and no shuffle.
+symbols holds one. About 2 in ``k - s + 1`` k-mers are anchors, so by default a stored fingerprint
+of prose takes about a third of its text. All of it is array expressions on single rows: no Python
+and no shuffle.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelake.llm.corpus import text_of, words_of
@@ -16,8 +18,11 @@ from ridelake.llm.corpus import text_of, words_of
 # An anchor is one long: 32 bits of hash, a bit that marks a side when matching, and the position.
 _HASH_SHIFT = 32
 _SIDE_BIT = 2**31
+_HASH_DIGITS = 8
 _LONGEST_WORD_BYTES = 48
 
+K, S = 8, 2
+
 
 def characters_of(text: Column) -> Column:
     """The code points of a text, as symbols for scripts that do not separate words."""
@@ -41,7 +46,7 @@ def symbols_of(text: Column) -> Column:
 
 
 def anchors(
-    text: Column, k: int = 5, s: int = 2, symbols: Callable[[Column], Column] = symbols_of
+    text: Column, k: int = K, s: int = S, symbols: Callable[[Column], Column] = symbols_of
 ) -> Column:
     """The first occurrence of each closed syncmer of ``k`` symbols with inner runs of ``s``.
 
@@ -80,7 +85,7 @@ def likeness(left: Column, right: Column) -> Column:
     return _let(matches, lambda shared: shared / (F.size(left) + F.size(right) - shared))
 
 
-def shared_passages(left: Column, right: Column, k: int = 5) -> Column:
+def shared_passages(left: Column, right: Column, k: int = K) -> Column:
     """Where two texts agree, from their anchors alone: ``start``, ``other_start`` and ``length``.
 
     These count symbols from 0, and passages are listed by start. A passage is a chain of two or
@@ -115,45 +120,69 @@ def shared_passages(left: Column, right: Column, k: int = 5) -> Column:
 
 
 def as_text(found: Column) -> Column:
-    """Anchors as ``hash:position`` in hex, joined by spaces."""
+    """Anchors as a digit ``w``, then in Base64 each one's 32 bits of hash and ``4w`` of position.
+
+    ``w`` is the least that holds all positions. Zeros fill the last byte.
+    """
 
-    def spell(anchor: Column) -> Column:
-        return F.concat_ws(":", F.hex(_hash_of(anchor)), F.hex(_position_of(anchor)))
+    def spell(width: Column) -> Column:
+        def digits(anchor: Column) -> Column:
+            return F.concat(
+                F.lpad(F.hex(_hash_of(anchor)), _HASH_DIGITS, "0"),
+                F.lpad(F.hex(_position_of(anchor)), width, "0"),
+            )
 
-    return F.array_join(F.transform(found, spell), " ")
+        filler = F.repeat(F.lit("0"), F.size(found) % 2 * (width % 2))
+        packed = F.unhex(F.concat(F.array_join(F.transform(found, digits), ""), filler))
+        return F.concat(width.cast("string"), F.replace(F.base64(packed), F.lit("\r\n")))
+
+    return _let(F.length(F.hex(F.array_max(F.transform(found, _position_of)))), spell)
 
 
 def from_text(fingerprint: Column) -> Column:
     """The anchors of a stored fingerprint, to compare it without its text. Null stays null."""
 
-    def number(spelled: Column, part: int) -> Column:
-        return F.conv(F.split(spelled, ":")[part], 16, 10).cast("long")
+    def read(digits: Column) -> Column:
+        parts = F.left(digits, F.lit(_HASH_DIGITS)), F.substr(digits, F.lit(_HASH_DIGITS + 1))
+        return _anchor(*(F.conv(part, 16, 10).cast("long") for part in parts))
 
-    spellings = F.split(fingerprint, " ")
-    return F.transform(spellings, lambda spelled: _anchor(number(spelled, 0), number(spelled, 1)))
+    width = F.left(fingerprint, F.lit(1)).cast("int")
+    unpacked = F.hex(F.unbase64(F.substr(fingerprint, F.lit(2))))
+    one_anchor = F.concat(F.lit(".{"), (width + _HASH_DIGITS).cast("string"), F.lit("}"))
+    return F.transform(F.regexp_extract_all(unpacked, one_anchor, 0), read)
 
 
 def compare_texts(
-    rows: DataFrame, text: str, others: Sequence[str] = (), k: int = 5, s: int = 2
+    rows: DataFrame,
+    text: str,
+    others: Sequence[str] = (),
+    k: int = K,
+    s: int = S,
+    in_order: WindowSpec | None = None,
 ) -> DataFrame:
     """Fingerprint one text column, and compare it with other text columns of the same row.
 
     Adds ``fingerprint`` and, for each other column, ``<name>_fingerprint`` and ``near_<name>``.
-    Columns of those names are replaced. Null counts as empty, and rows do not affect each other,
-    so an empty table gives an empty one.
+    Columns of those names are replaced. Null counts as empty. An empty table gives an empty one.
+
+    Rows affect each other only if a window ``in_order`` is given, such as the crawls of each page
+    by time. ``near_next`` is then the likeness to the next row's text, which is not fingerprinted
+    again; it is null for the last row. Each partition of that window goes to one task.
     """
-    names = [text, *others]
-    found = rows.select(
-        F.struct("*").alias("packed"),
-        *(anchors(text_of(name), k, s).alias(f"anchors{at}") for at, name in enumerate(names)),
-    )
-    own = found["anchors0"]
+    # Longer than every given name, so these clash with none.
+    stem = "anchors".ljust(max(map(len, rows.columns)), "_")
+    held = {name: f"{stem}{at}" for at, name in enumerate([text, *others])}
+    found = rows.withColumns({held[name]: anchors(text_of(name), k, s) for name in held})
+    own = F.col(held[text])
     added = {"fingerprint": as_text(own)}
-    for at, name in enumerate(others, 1):
-        added[f"{name}_fingerprint"] = as_text(found[f"anchors{at}"])
-        added[f"near_{name}"] = likeness(own, found[f"anchors{at}"])
-    kept = {name: found["packed"][name] for name in rows.columns}
-    return found.select(*(column.alias(name) for name, column in (kept | added).items()))
+    for name in others:
+        added[f"{name}_fingerprint"] = as_text(F.col(held[name]))
+        added[f"near_{name}"] = likeness(own, F.col(held[name]))
+    following = f"{stem}_next"
+    if in_order is not None:
+        found = found.withColumn(following, F.lead(own).over(in_order))
+        added["near_next"] = likeness(own, F.col(following))
+    return found.withColumns(added).drop(following, *held.values())
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

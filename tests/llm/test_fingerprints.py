@@ -1,9 +1,11 @@
 """Closed syncmers against a plain loop, and likeness on planted edits."""
 
+import base64
 import struct
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,16 +31,16 @@ def chained(hashes):
     return seed
 
 
-def brute_force(text):
+def brute_force(text, k=8):
     runs = [run.decode() for run in (text or "").encode().split()]
     symbols = [symbol for run in runs for symbol in (run if len(run.encode()) > 48 else [run])]
     words = [xxh64_intdigest(symbol.encode(), 42) for symbol in symbols]
     found = {}
-    for at in range(len(words) - 4):
+    for at in range(len(words) - k + 1):
         # Flipping the top bit orders the hashes as signed numbers.
-        inner = [chained(words[start : start + 2]) ^ 2**63 for start in range(at, at + 4)]
+        inner = [chained(words[start : start + 2]) ^ 2**63 for start in range(at, at + k - 1)]
         if min(inner) in (inner[0], inner[-1]):
-            found.setdefault(chained(words[at : at + 5]) % 2**32, at)
+            found.setdefault(chained(words[at : at + k]) % 2**32, at)
     return found or {chained(words) % 2**32: 0}
 
 
@@ -48,24 +50,30 @@ def aligned_share(one, other):
     return matches / (len(one) + len(other) - matches)
 
 
-def compared(spark, pairs):
+def unpacked(fingerprint):
+    width, digits = 8 + int(fingerprint[0]), base64.b64decode(fingerprint[1:], validate=True).hex()
+    items = [digits[at : at + width] for at in range(0, len(digits) - 1, width)]
+    return [(int(item[:8], 16), int(item[8:], 16)) for item in items]
+
+
+def compared(spark, pairs, **options):
     rows = frame(spark, "id int, text string, other string", [(n, *p) for n, p in enumerate(pairs)])
-    return compare_texts(with_clashing_columns(rows), "text", ["other"])
+    return compare_texts(with_clashing_columns(rows), "text", ["other"], **options)
 
 
-def test_anchors_and_likeness_equal_brute_force(spark, rng):
+@pytest.mark.parametrize("k", [5, 8])
+def test_anchors_and_likeness_equal_brute_force(spark, rng, k):
     pairs = [*zip(ODD_TEXTS, ODD_TEXTS), *zip(ODD_TEXTS, ODD_TEXTS[1:])]
     for length in range(80):
         words = prose(rng, length)
         pairs.append((" ".join(words), "\n".join(w for w in words * 2 if rng.random() < 0.9)))
     unspaced = "".join(rng.choices("漢字かな\U0001f6b2ab", k=200))
     pairs.append((f"some words {unspaced} and more", f"{unspaced[50:]} and more"))
-    result = compared(spark, pairs)
+    result = compared(spark, pairs, k=k)
     rows = rows_of(result, "text", "other", "fingerprint", "near_other")
     for text, other, fingerprint, near in rows:
-        spelled = [tuple(int(part, 16) for part in item.split(":")) for item in fingerprint.split()]
-        assert sorted(spelled) == sorted(brute_force(text).items())
-        assert near == pytest.approx(aligned_share(brute_force(text), brute_force(other)))
+        assert sorted(unpacked(fingerprint)) == sorted(brute_force(text, k).items())
+        assert near == pytest.approx(aligned_share(brute_force(text, k), brute_force(other, k)))
     assert "Python" not in physical_plan(result) and "Exchange" not in physical_plan(result)
     assert compared(spark, []).count() == 0
 
@@ -86,11 +94,28 @@ def test_stored_fingerprints_compare_like_their_texts(spark, rng):
     assert stored.select(from_text(F.lit(None))).first()[0] is None
 
 
+def test_a_fingerprint_takes_well_under_half_of_its_text(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    lengths = (F.sum(F.length(name)) for name in ("fingerprint", "text"))
+    stored, written = compare_texts(docs, "text").agg(*lengths).first()
+    assert stored < 0.4 * written
+
+
+def test_the_next_row_compares_like_a_column_of_the_same_row(spark, rng):
+    words = prose(rng, 300)
+    texts = [" ".join(words[start:]) for start in (0, 0, 50, 200)] + ODD_TEXTS
+    in_order = Window.partitionBy(F.col("id") < 3).orderBy("id")
+    found = compared(spark, zip(texts, texts[1:]), in_order=in_order)
+    for number, near_next, near_other in rows_of(found, "id", "near_next", "near_other"):
+        assert near_next == (None if number in (2, len(texts) - 2) else near_other)
+
+
 def test_moved_passages_are_located_in_both_texts(spark):
     one, two, gap = ([f"{name}{n}" for n in range(60)] for name in ("one", "two", "gap"))
     moved = (" ".join(one + gap + two), " ".join(["preface", *two, "between", *one]))
-    stored = compared(spark, [moved, (" ".join(one), " ".join(two)), *zip(*[ODD_TEXTS[:-1]] * 2)])
-    found = shared_passages(from_text(F.col("fingerprint")), from_text(F.col("other_fingerprint")))
+    pairs = [moved, (" ".join(one), " ".join(two)), *zip(*[ODD_TEXTS[:-1]] * 2)]
+    stored = compared(spark, pairs, k=5)
+    found = shared_passages(from_text(stored.fingerprint), from_text(stored.other_fingerprint), 5)
     passages, *others = (own for _, own in rows_of(stored.select("id", found)))
     assert not any(others)
     for (start, other_start, length), (first, offset) in zip(
