@@ -4,11 +4,14 @@
    one part of the hash range proves that for most documents; the others go on with whole sets.
 2. Documents with equal sets become one node.
 3. Linked nodes share one of their rarest shingles. The inverted lists of those are merged into
-   blocks by their smallest set, so that every linked pair meets in a block.
+   blocks by their smallest set, so that every linked pair meets in a block. Lists that hardly
+   overlap stay apart if together they would overfill a task.
 4. A task runs a T-occurrence search in each block and returns a spanning forest of its links.
 5. A block too large for a task is dealt into chunks twice over, each with its smallest set. That
-   connects a dense group, or one around a shared passage, in linear time. Whatever is left outside
-   the block's largest group is then searched against every chunk.
+   connects a dense group, or one around a shared passage, in linear time.
+6. If more than a chunk is left outside a block's largest group, as in text made from templates, the
+   block is split by exact signatures of several shingles.
+7. Whatever is then left outside a block's largest group is searched against every chunk.
 
 No step caps or samples anything. Shingles are compared by 64-bit hashes.
 """
@@ -24,6 +27,7 @@ from ridelake.llm.corpus import row_hash, text_of, with_rows_packed
 from ridelake.llm.divide_skip import merge_similar
 from ridelake.llm.link_counts import partner_counts
 from ridelake.llm.shingles import shingle_set, smallest_first
+from ridelake.llm.signatures import MEMBER, split_blocks, tile_plans
 from ridelake.operators.joins import lookup
 from ridelake.session import configured, materialize
 
@@ -68,7 +72,7 @@ def similarity_groups(
         )
         nodes = materialize(_linkable_nodes(profiles, percent))
         sets = materialize(_whole_sets(texts, nodes, words))
-        roots = _connect(materialize(_blocks(sets, percent)), sets, percent, chunk_shingles)
+        roots = _connect(materialize(_rare_lists(sets, percent)), sets, percent, chunk_shingles)
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.nvl("parent", "node"))
         counts = []
         if count_links:
@@ -123,8 +127,8 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return found.join(nodes, ["row_hash", "digest"]).select("node", "size", "shingles")
 
 
-def _blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``node`` and ``weight`` of the members of each ``block``.
+def _rare_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """The ``node`` and ``weight`` of the members of each different ``list``, and its ``smallest``.
 
     A set needs an overlap of T, so a partner holds one of all but its T - 1 commonest shingles. If
     the rarest that two sets share is in place p, their overlap is at most p. So a set leaves a list
@@ -140,52 +144,79 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
         .drop("count")
     )
     lists = rarest.groupBy("shingle").agg(
-        F.min(F.struct("size", "node")).alias("smallest"), F.count("*").alias("nodes")
+        F.min(F.struct("size", "node")).alias("smallest"),
+        F.count("*").alias("nodes"),
+        F.bit_xor(F.xxhash64("node")).alias("list"),
     )
     return (
         lookup(rarest, lists.where("nodes > 1"), "shingle", "inner", row_id="node")
         .where(f"{100 + percent}L * place >= {percent} * (size + smallest.size)")
-        .selectExpr("smallest.node AS block", "node", f"size + {_NODE_WEIGHT} AS weight")
+        .selectExpr("list", "smallest.node AS smallest", "node", f"size + {_NODE_WEIGHT} AS weight")
         .distinct()
     )
 
 
-def _connect(members: DataFrame, sets: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
+def _connect(lists: DataFrame, sets: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
     """Search all blocks, and give each linked ``node`` the lowest of its group as ``parent``."""
     partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    even_share = (members.agg(F.sum("weight")).first()[0] or 0) // partitions
+    merged = materialize(lists.groupBy("smallest", "node", "weight").count())
+    even_share = (merged.agg(F.sum("weight")).first()[0] or 0) // partitions
     capacity = min(max(even_share, _SMALLEST_CHUNK), chunk_shingles)
+    members = _blocks(lists, merged, capacity)
     chunks = F.least(F.ceil(F.sum("weight") / capacity), F.count("*")).alias("chunks")
     crowded = materialize(members.groupBy("block").agg(chunks).where("chunks > 1"))
     sized = lookup(members, crowded, "block", row_id="node").fillna({"chunks": 1})
     roots = flatten(_search(_chunks(sized), sets, percent))
     if crowded.isEmpty():
         return roots
-    tiles = _tiles(sized.where("chunks > 1"), roots, capacity)
+    rooted = sized.where("chunks > 1").join(roots, "node", "left")
+    labelled = materialize(rooted.withColumn("label", F.nvl("parent", "node")).select(MEMBER))
+    tiles = _open_tasks(labelled, sets, percent, capacity)
     return flatten(roots.unionByName(_search(tiles, sets, percent)))
 
 
+def _blocks(lists: DataFrame, merged: DataFrame, capacity: int) -> DataFrame:
+    """The members of each ``block``; ``merged`` counts a node's lists with the same smallest set.
+
+    A block above the capacity is dealt twice, so merging its lists must save more than half.
+    """
+    stays_apart = f"sum(weight) > {capacity} AND sum(weight * count) <= 2 * sum(weight) AS apart"
+    loose = materialize(merged.groupBy("smallest").agg(F.expr(stays_apart)).where("apart"))
+    columns = ["smallest", "node", "weight"]
+    if loose.isEmpty():
+        return merged.selectExpr("smallest AS block", *columns)
+    judged = lookup(lists, loose, "smallest", row_id="node")
+    return materialize(judged.selectExpr("IF(apart, list, smallest) AS block", *columns).distinct())
+
+
 def _chunks(members: DataFrame) -> DataFrame:
     dealt = members.selectExpr("*", "explode(IF(chunks > 1, array(0L, 1L), array(0L))) AS deal")
     own = "array(pmod(xxhash64(block, deal, node), chunks))"
-    chunk = f"explode(IF(node = block, sequence(0, chunks - 1), {own})) AS chunk"
+    chunk = f"explode(IF(node = smallest, sequence(0, chunks - 1), {own})) AS chunk"
     return dealt.selectExpr("*", chunk).selectExpr(
         "array(block, deal, chunk) AS task", "node", "node AS label", "node AS side"
     )
 
 
-def _tiles(crowded: DataFrame, roots: DataFrame, capacity: int) -> DataFrame:
+def _open_tasks(members: DataFrame, sets: DataFrame, percent: int, capacity: int) -> DataFrame:
+    """Tasks in which any two linked members of a block meet, unless they are connected already."""
+
+    def planned(blocks: DataFrame, plans: DataFrame) -> DataFrame:
+        return lookup(blocks, plans, "block", "inner", row_id="node")
+
+    plans = materialize(tile_plans(members, capacity))
+    tiles = _tiles(planned(members, plans.where("rest_chunks = 1")))
+    tangled = plans.where("rest_chunks > 1").select("block")
+    if tangled.isEmpty():
+        return tiles
+    split = split_blocks(materialize(planned(members, tangled)), sets, percent, capacity)
+    parts = planned(split, materialize(tile_plans(split, capacity)))
+    whole = parts.where("chunks = 1").selectExpr("array(block)", "node", "label", "node AS side")
+    return tiles.union(whole).union(_tiles(parts.where("chunks > 1")))
+
+
+def _tiles(nodes: DataFrame) -> DataFrame:
     """Pair each chunk of the nodes outside a block's largest group with each chunk of the block."""
-    labelled = materialize(
-        crowded.join(roots, "node", "left").withColumn("label", F.coalesce("parent", "node"))
-    )
-    groups = labelled.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
-    cores = groups.groupBy("block").agg(
-        F.expr("max(struct(weight, label)).label AS core"),
-        F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("rest_chunks"),
-    )
-    unsettled = materialize(cores.where("rest_chunks > 0"))
-    nodes = lookup(labelled, unsettled, "block", "inner", row_id="node")
     rest = nodes.where("label != core").selectExpr(
         "*", "pmod(xxhash64(node), rest_chunks) AS i", "explode(sequence(0, chunks - 1)) AS j"
     )

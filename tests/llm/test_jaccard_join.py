@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ridelake.llm import link_counts
+from ridelake.llm import jaccard_join, link_counts
 from ridelake.llm.components import flatten
 from ridelake.llm.divide_skip import InvertedLists, merge_similar
 from ridelake.llm.jaccard_join import drop_near_duplicates, similarity_groups
@@ -88,6 +88,23 @@ def test_groups_equal_brute_force_whether_or_not_blocks_are_split(
     ]
 
 
+def test_templated_texts_are_split_by_signatures_and_lose_no_link(spark, rng, monkeypatch):
+    split, sizes = jaccard_join.split_blocks, []
+
+    def recording(members, *others):
+        parts = split(members, *others)
+        sizes.extend(blocks.select("block").distinct().count() for blocks in (members, parts))
+        return parts
+
+    monkeypatch.setattr(jaccard_join, "split_blocks", recording)
+    sentences = [" ".join(prose(rng, rng.randrange(10, 20))) for _ in range(10)]
+    texts = [" ".join(rng.sample(sentences, 5)) for _ in range(600)]
+    labels = lowest_reachable(list(map(shingles, texts)))
+    found = similarity_groups(documents(spark, enumerate(texts)), chunk_shingles=20_000)
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(labels))
+    assert 50 < len(set(labels)) < 550 and sizes[0] < sizes[1]
+
+
 def test_link_counts_equal_brute_force(spark, rng, no_broadcast):
     texts = tangled_texts(rng)
     sets = list(map(shingles, texts))
