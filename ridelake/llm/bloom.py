@@ -27,12 +27,12 @@ class BlockedBloomFilter:
         words = (F.bit_or(mask).alias(f"word{at}") for at, mask in enumerate(masks))
         self.table = keys.groupBy(block.alias("block")).agg(*words)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key columns may be in the filter, and those that surely are not."""
+    def split(self, rows: DataFrame, only: Column | bool = True) -> tuple[DataFrame, DataFrame]:
+        """The rows that meet ``only`` and whose keys may be in the filter, and all other rows."""
         block, masks = self._address(rows)
         table = self.table.toDF(*self.table.columns)
         bits = (table[f"word{at}"].bitwiseAND(mask) != 0 for at, mask in enumerate(masks))
-        possible = F.coalesce(reduce(operator.and_, bits), F.lit(False))
+        possible = F.coalesce(reduce(operator.and_, bits) & only, F.lit(False))
         probed = rows.join(F.broadcast(table), block == table["block"], "left")
         return probed.where(possible).select(rows["*"]), probed.where(~possible).select(rows["*"])
 

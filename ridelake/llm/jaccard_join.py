@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import once
-from ridelake.llm.bloom import possible_matches, sparse_join
+from ridelake.llm.bloom import BlockedBloomFilter, possible_matches
 from ridelake.llm.components import flatten
-from ridelake.llm.corpus import row_hash, text_of, with_rows_packed
+from ridelake.llm.corpus import WHITE_SPACE, row_hash, text_of, with_rows_packed
 from ridelake.llm.divide_skip import merge_similar
 from ridelake.llm.link_counts import partner_counts
 from ridelake.llm.shingles import shingle_set, smallest_first
@@ -83,20 +83,21 @@ def similarity_groups(
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """One row of each group of :func:`similarity_groups`, with all its columns.
 
-    Only the rows that go, and repeated rows, are shuffled.
+    Only the rows that may go are shuffled, and each task sends one copy of a repeated row.
     """
     grouped = similarity_groups(docs, words, percent).where("component_size > 1")
     verdicts = grouped.groupBy(_identity(F.col("row_hash")).alias("identity")).agg(
         F.bool_or("kept").alias("once"), F.bool_and("kept").alias("all")
     )
     contested = materialize(verdicts.where("NOT all").drop("all"))
-    packed = with_rows_packed(docs, identity=_identity(row_hash()))
-    kept = sparse_join(packed, contested, "identity", how="left_anti")
-    repeated = contested.where("once").select("identity")
-    if not repeated.isEmpty():
-        copies = possible_matches(packed, repeated).join(repeated, "identity", "left_semi")
-        kept = kept.unionByName(copies.dropDuplicates(["identity"]))
-    return kept.select("packed.*")
+    has_words = text_of().rlike(f"[^{WHITE_SPACE}]")
+    packed = with_rows_packed(docs, identity=_identity(row_hash()), has_words=has_words)
+    bloom = BlockedBloomFilter(contested.select("identity"))
+    possible, absent = bloom.split(packed, only=packed["has_words"])
+    # Repeats of a row with words are always contested, so no row that stays is merged away here.
+    judged = possible.dropDuplicates(["identity"]).join(contested, "identity", "left")
+    kept = judged.where("nvl(once, true)")
+    return kept.select("packed.*").union(absent.select("packed.*"))
 
 
 def _identity(hashed: Column) -> Column:

@@ -10,7 +10,7 @@ from ridelake.llm.components import flatten
 from ridelake.llm.divide_skip import InvertedLists, merge_similar
 from ridelake.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 from tests.tables import frame
 
 
@@ -105,6 +105,13 @@ def test_templated_texts_are_split_by_signatures_and_lose_no_link(spark, rng, mo
     assert 50 < len(set(labels)) < 550 and sizes[0] < sizes[1]
 
 
+def test_repeats_of_a_row_are_reduced_before_the_shuffle(spark, no_broadcast):
+    rows = [(1, "one row many times")] * 3000 + [(2, " ")] * 3 + [(3, "another text")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert rows_of(kept, "doc_id", "text") == rows[2999:]
+    assert "partial_first(packed" in physical_plan(kept)
+
+
 def test_link_counts_equal_brute_force(spark, rng, no_broadcast):
     texts = tangled_texts(rng)
     sets = list(map(shingles, texts))
