@@ -3,6 +3,9 @@
 Every block element and run of text is content or not. A node's features speak for one label, and
 potentials between parent and child favour agreement, so a short line in an article stays and a
 long one among adverts goes. A run is kept if its marginal probability of content is over a half.
+
+Training also gives a weight to each word of a class, id or role. Only the named element has that
+word; the messages along the tree carry its meaning to the text inside, however deep that lies.
 """
 
 from collections.abc import Iterable
@@ -16,13 +19,19 @@ from pyspark.sql import functions as F
 from ridelake.llm.corpus import in_batches, text_of
 from ridelake.llm.dom import TEXT, parse
 from ridelake.llm.page_features import PRIOR, Outline
+from ridelake.llm.page_names import WORD_NUMBERS, WORDS_PER_NAME
 from ridelake.llm.tree_model import Forest, TreeModel
 
 BLOCK_BREAK = "\n\n"
 
-# A node is a row of: the distance back to its parent, whether it is text, and its features.
-_WIDTH = 2 + len(PRIOR)
-_UNTRAINED = TreeModel(np.array(list(PRIOR.values())).T[::-1], np.array([0.5 * np.eye(2)] * 2))
+# A node is a row of: the distance back to its parent, whether it is text, its features and words.
+_WIDTH = 2 + len(PRIOR) + WORDS_PER_NAME
+_UNTRAINED = TreeModel(
+    np.array(list(PRIOR.values())).T[::-1], np.array([0.5 * np.eye(2)] * 2), np.zeros(WORD_NUMBERS)
+)
+# A page's own markup is weaker evidence than a given text, since the features already reflect it.
+_PULL_AGAINST_MARKUP = 50.0
+_PULL_AGAINST_TEXTS = 1.0
 
 
 @dataclass(frozen=True)
@@ -51,16 +60,18 @@ class Extractor:
 
 
 def train_extractor(
-    pages: DataFrame, main_text: str | None = None, max_pages: int = 200, pull: float = 50.0
+    pages: DataFrame, main_text: str | None = None, max_pages: int = 200, pull: float | None = None
 ) -> Extractor:
     """Fit on a repeatable sample of up to ``max_pages`` labelled rows of ``page_id`` and ``html``.
 
     ``main_text`` names a column with the right result. Without it, the labelled pages are those
     that mark their own article, as ``<article>`` does. Each page is learned twice, once blind to
     such marks, so that the model also serves pages without them. ``pull`` is the strength of the
-    prior weights, which enough labels outweigh; without any, those weights stay. Repeated rows are
-    learned each time, and other columns are ignored.
+    prior weights: 1 by default, or 50 without ``main_text``. Enough labels outweigh it; without
+    any, those weights stay. Repeated rows are learned each time, and other columns are ignored.
     """
+    if pull is None:
+        pull = _PULL_AGAINST_TEXTS if main_text else _PULL_AGAINST_MARKUP
     sample = labelled_sample(pages, main_text, max_pages)
     rows = np.frombuffer(b"".join(sample), np.float32).reshape(-1, _WIDTH + 1).astype(float)
     return Extractor(_UNTRAINED.fitted(_forest(rows[:, :-1]), rows[:, -1].astype(int), pull))
@@ -110,7 +121,7 @@ def _example(page: str, truth: str | None) -> bytes:
 
 def _node_rows(outline: Outline) -> np.ndarray:
     rows = [
-        (at - node.parent if at else 0, node.tag == TEXT, *features)
+        (at - node.parent if at else 0, node.tag == TEXT, *features, *outline.name_words(at))
         for at, (node, features) in enumerate(zip(outline.nodes, outline.features()))
     ]
     return np.array(rows, float)
@@ -119,7 +130,8 @@ def _node_rows(outline: Outline) -> np.ndarray:
 def _forest(rows: np.ndarray) -> Forest:
     back = rows[:, 0].astype(int)
     parents = np.where(back > 0, np.arange(len(rows)) - back, -1)
-    return Forest(parents, rows[:, 1].astype(int), rows[:, 2:])
+    features, words = np.hsplit(rows[:, 2:], [len(PRIOR)])
+    return Forest(parents, rows[:, 1].astype(int), features, words.astype(int))
 
 
 def _joined(blocks: Iterable[str]) -> str:

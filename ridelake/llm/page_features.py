@@ -5,7 +5,13 @@ import re
 from collections import Counter
 
 from ridelake.llm.dom import HEADINGS, TEXT, Node
-from ridelake.llm.page_names import Marks, is_surely_furniture, marks_of, repeats_heading
+from ridelake.llm.page_names import (
+    Marks,
+    is_surely_furniture,
+    marks_of,
+    repeats_heading,
+    word_numbers,
+)
 
 # The weights that training starts from and is drawn towards, for runs of text and for elements.
 # They carry the model where the labelled pages show no example.
@@ -61,6 +67,7 @@ class Outline:
 
     def __init__(self, nodes: list[Node], blind: bool = False):
         self.nodes = nodes
+        self.blind = blind
         self.chars = self.sum_up([len(node.text) for node in nodes])
         self.link_chars = self.sum_up([node.link_chars for node in nodes])
         self.titles = self._count("h1")
@@ -127,6 +134,13 @@ class Outline:
             )
         return rows
 
+    def name_words(self, at: int) -> list[int]:
+        """The numbered words of a node's names, less an id that was made from its heading."""
+        all_names = "" if self.blind else self.nodes[at].names
+        names, _, own_id = all_names.partition(" #")
+        heading = own_id and (self._heading(at, 0) or self._heading(at, 1))
+        return word_numbers(names if heading and repeats_heading(own_id, heading) else all_names)
+
     def _count(self, *tags: str) -> list[int]:
         return self.sum_up([int(node.tag in tags) for node in self.nodes])
 

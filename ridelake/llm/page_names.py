@@ -1,8 +1,13 @@
 """What an element's tag, class, id and role say about its part in a page."""
 
 import re
+import zlib
 from typing import NamedTuple
 
+# Words of names are hashed to so many numbers, and an element is described by so many of them.
+WORD_NUMBERS = 2**14
+WORDS_PER_NAME = 6
+
 # Words that mark the furniture of a page, in English and then in German, French and Spanish.
 _FURNITURE_WORDS = frozenset(
     """ad ads adv alert aside banner complementary consent contentinfo copyright dialog discussion
@@ -26,6 +31,7 @@ _ARTICLE_WORDS = frozenset("article content entry main post prose story".split()
 # Classes such as ``has-sidebar`` and ``tag-social`` name a state or a topic, not the element.
 _MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|topic|with|without)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD_WITH_DIGITS = re.compile(r"[A-Z]?[^\W\d_A-Z][^\W_A-Z]*|[A-Z]+")
 _LETTERS = re.compile(r"[^\W\d_]")
 
 
@@ -60,6 +66,14 @@ def _read_marks(tag: str, names: str) -> Marks:
     )
 
 
+def word_numbers(names: str) -> list[int]:
+    """The numbers under which a model learns what the words of ``names`` mean, padded with 0."""
+    words = _WORD_WITH_DIGITS.findall(_MODIFIER.sub("", names)) if names else ()
+    hashes = dict.fromkeys(zlib.crc32(word.lower().encode()) for word in words)
+    numbers = [1 + value % (WORD_NUMBERS - 1) for value in hashes]
+    return (numbers + [0] * WORDS_PER_NAME)[:WORDS_PER_NAME]
+
+
 def repeats_heading(element_id: str, heading: str) -> bool:
     """Whether an id was made from a heading, and so names a subject rather than a part."""
     return _LETTERS.findall(element_id.lower()) == _LETTERS.findall(heading.lower())

@@ -14,7 +14,7 @@ from ridelake.llm.filter_audit import audit_filters
 from ridelake.llm.fingerprints import compare_texts
 from ridelake.llm.jaccard_join import similarity_groups
 from ridelake.llm.language import learn_languages
-from ridelake.llm.main_text import train_extractor
+from ridelake.llm.main_text import Extractor, train_extractor
 from ridelake.llm.mixing import mix_sources
 from ridelake.llm.packing import cut_pieces, pack_sequences, place_pieces
 from ridelake.llm.secret_scan import BASE_KINDS, scan_secrets, span_list
@@ -59,8 +59,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model trained on pages that mark their own article."""
     pages = read_table(spark, data_dir, "pages")
-    texts = pages.select("page_id", "url", train_extractor(pages).main_text().alias("text"))
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    return _main_texts(pages, train_extractor(pages))
+
+
+def taught_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model trained on the table ``labelled_pages``."""
+    extractor = train_extractor(read_table(spark, data_dir, "labelled_pages"), "main_text")
+    return _main_texts(read_table(spark, data_dir, "pages"), extractor)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +185,11 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), docs.count())
 
 
+def _main_texts(pages: DataFrame, extractor: Extractor) -> DataFrame:
+    texts = pages.select("page_id", "url", extractor.main_text().alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _two_vocabularies(spark: SparkSession, folder: str) -> list[Vocabulary]:
     names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
     return [Vocabulary.from_file(spark, _tokenizer_file(folder, name)) for name in names]

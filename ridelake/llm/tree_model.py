@@ -1,6 +1,6 @@
 """A conditional random field with two labels on trees, solved for many trees at once."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -8,11 +8,19 @@ import numpy as np
 class Forest:
     """Nodes with a row of ``features`` and one of two ``kinds``, each after its parent.
 
-    The parent of a root is -1.
+    The parent of a root is -1. ``words`` has a row of word numbers per node, padded with 0.
     """
 
-    def __init__(self, parents: np.ndarray, kinds: np.ndarray, features: np.ndarray):
+    def __init__(
+        self,
+        parents: np.ndarray,
+        kinds: np.ndarray,
+        features: np.ndarray,
+        words: np.ndarray | None = None,
+    ):
         self.parents, self.kinds, self.features = parents, kinds, features
+        words = np.zeros((len(parents), 0), int) if words is None else words
+        self.word_nodes, self.words = np.nonzero(words)[0], words[words != 0]
         depths: list[int] = []
         for parent in parents.tolist():
             depths.append(0 if parent < 0 else depths[parent] + 1)
@@ -24,18 +32,20 @@ class Forest:
 class TreeModel:
     """Log potentials for each kind of node.
 
-    ``weights[kind]`` scores the features of a node with label 1, and
+    ``weights[kind]`` scores the features of a node with label 1, ``word_weights`` its words, and
     ``couplings[kind, parent's label, own label]`` the edge to its parent.
     """
 
     weights: np.ndarray
     couplings: np.ndarray
+    word_weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     def marginals(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         """By sum-product: each node's probability of label 1, and of each pair with its parent."""
         edges = self.couplings[forest.kinds]
         below, messages, beliefs = np.zeros((3, len(edges), 2))
         below[:, 1] = np.einsum("nf,nf->n", forest.features, self.weights[forest.kinds])
+        below[:, 1] += np.bincount(forest.word_nodes, self.word_weights[forest.words], len(edges))
         for level in reversed(forest.levels):
             messages[level] = np.logaddexp.reduce(edges[level] + below[level, None], axis=2)
             np.add.at(below, forest.parents[level], messages[level])
@@ -60,13 +70,16 @@ class TreeModel:
         seen_pairs = np.zeros((len(labels), 2, 2))
         seen_pairs[children, labels[forest.parents[children]], labels[children]] = 1
         per_kind, trees = np.eye(2)[forest.kinds].T, max(len(forest.roots), 1)
-        start = np.hstack([self.weights, self.couplings.reshape(2, 4)])
+        start = np.concatenate([self.weights, self.couplings, self.word_weights], axis=None)
 
         def gradient(values: np.ndarray) -> np.ndarray:
-            ones, pairs = _unpacked(values).marginals(forest)
-            of_nodes = (labels - ones)[:, None] * forest.features
-            of_edges = (seen_pairs - pairs).reshape(-1, 4)
-            return (per_kind @ np.hstack([of_nodes, of_edges]) - pull * (values - start)) / trees
+            ones, pairs = self._with_values(values).marginals(forest)
+            missed = labels - ones
+            of_nodes = (per_kind * missed) @ forest.features
+            of_edges = per_kind @ (seen_pairs - pairs).reshape(-1, 4)
+            of_words = np.bincount(forest.words, missed[forest.word_nodes], len(self.word_weights))
+            of_labels = np.concatenate([of_nodes, of_edges, of_words], axis=None)
+            return (of_labels - pull * (values - start)) / trees
 
         values, slope, step = start, gradient(start), 0.01
         while np.abs(slope).max() > tolerance:
@@ -75,8 +88,9 @@ class TreeModel:
                 step /= 2
             values, change = values + step * slope, slope - ahead
             step, slope = step * np.vdot(slope, change) / np.vdot(change, change), ahead
-        return _unpacked(values)
+        return self._with_values(values)
 
-
-def _unpacked(values: np.ndarray) -> TreeModel:
-    return TreeModel(values[:, :-4], values[:, -4:].reshape(2, 2, 2))
+    def _with_values(self, values: np.ndarray) -> "TreeModel":
+        ends = np.cumsum([self.weights.size, self.couplings.size])
+        weights, couplings, word_weights = np.split(values, ends)
+        return TreeModel(weights.reshape(2, -1), couplings.reshape(2, 2, 2), word_weights)
