@@ -3,6 +3,9 @@
 Everything but rides is merged: the first record of an id gives the node its properties, and later
 ones can only add edges. Nodes are written before their edges, so no edge ever dangles, and
 repeating a load that was stopped completes it.
+
+Of what is stored, a small delivery opens only the hash buckets of the ids that it names. A node or
+edge table to which it adds nothing is not written, and earlier deliveries are merged in tiers.
 """
 
 from collections.abc import Mapping
@@ -16,6 +19,7 @@ from ridelake.operators.joins import Lookups, lookup, unseen
 from ridelake.operators.keys import first_per_key, union_all
 from ridelake.operators.sizing import can_broadcast, reads_little
 from ridelake.session import in_parallel, materialize
+from ridelake.sources.buckets import WantedBuckets
 from ridelake.sources.tables import Table
 
 # The extract fields that have another name in the graph.
@@ -72,8 +76,11 @@ def load_vehicles(store: GraphStore, records: DataFrame) -> None:
 
 def load_users(store: GraphStore, records: DataFrame) -> None:
     """Merge users. A table in which another writer has repeated an id is refused."""
-    require_unique_ids(store.users)
-    _merge_nodes(store.users, _properties(records))
+    # A write from here keeps the ids unique and says so in its label, which spares the next check.
+    version = store.users.version()
+    if version and not store.users.has(f"unique{version}"):
+        require_unique_ids(store.users)
+    _merge_nodes(store.users, _properties(records), f"unique{version + 1}")
 
 
 def load_rides(
@@ -88,18 +95,11 @@ def load_rides(
         return
     rides = _properties(records, "start_time", "end_time")
     if skip_existing and store.rides.exists():
-        stored = store.rides.read().select("ride_id").distinct()
+        stored = store.stored_ride_ids(WantedBuckets(rides, "ride_id"))
         rides = materialize(lookup(rides, stored, "ride_id", "left_anti", row_id="lineid"))
-    lock_ids = store.locks.read().select("lock_id")
-    targets = {
-        "start_lock_id": lock_ids,
-        "end_lock_id": lock_ids,
-        "vehicle_id": store.vehicles.read().select("vehicle_id"),
-        "user_id": store.users.read().select("user_id"),
-    }
-    linked = without_dangling_edges(rides, targets).withColumn("delivery", F.lit(delivery))
+    linked = without_dangling_edges(rides, _possible_targets(store, rides))
     store.rides.compact()
-    store.rides.append(linked, label=delivery)
+    store.rides.append(linked.withColumn("delivery", F.lit(delivery)), label=delivery)
 
 
 def without_dangling_edges(rides: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
@@ -135,11 +135,37 @@ def _properties(records: DataFrame, *times: str) -> DataFrame:
     return renamed.withColumns({name: extract_time(name) for name in times})
 
 
-def _merge_nodes(nodes: Table, rows: DataFrame) -> None:
+def _possible_targets(store: GraphStore, rides: DataFrame) -> dict[str, DataFrame]:
+    """Per edge column, stored node ids among which are all that the rides name."""
+    tables = {
+        "start_lock_id": store.locks,
+        "end_lock_id": store.locks,
+        "vehicle_id": store.vehicles,
+        "user_id": store.users,
+    }
+    are_few = reads_little(rides)
+    return {
+        edge: nodes.read(WantedBuckets(rides, edge) if are_few else None).select(nodes.bucket_by)
+        for edge, nodes in tables.items()
+    }
+
+
+def _merge_nodes(nodes: Table, rows: DataFrame, label: str = "") -> None:
     key = next(iter(nodes.schema))
     first = first_per_key(rows.select("lineid", *nodes.schema), [key], ["lineid"])
-    nodes.append(unseen(first, nodes.read(), key))
+    _add_unseen(nodes, first, key, label=label)
 
 
 def _merge_rows(table: Table, rows: DataFrame) -> None:
-    table.append(unseen(rows.select(*table.schema).distinct(), table.read(), *table.schema))
+    _add_unseen(table, rows.select(*table.schema).distinct(), *table.schema)
+
+
+def _add_unseen(table: Table, rows: DataFrame, *keys: str, label: str = "") -> None:
+    if table.exists():
+        stored = table.read(WantedBuckets(rows, table.bucket_by))
+        # Once stored, the new rows get buckets for their own size, not for all that was read.
+        rows = materialize(unseen(rows, stored, *keys))
+        if rows.isEmpty():
+            return
+        table.compact()
+    table.append(rows, label)

@@ -1,6 +1,6 @@
 """Graph jobs and path queries as one call each, on a folder of input tables."""
 
-from datetime import datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,17 @@ def build_property_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_graph(Source.folder(spark, data_dir), work_folder(spark, "graph")).element_counts()
 
 
+def top_up_property_graph(
+    spark: SparkSession, data_dir: str, day: date = date(2023, 6, 1), overlap_days: int = 7
+) -> DataFrame:
+    """Store the graph up to a day, add an overlapping delivery of the rest, and count the whole."""
+    source, target = Source.folder(spark, data_dir), work_folder(spark, "graph")
+    earlier = source["rides"].where(f"starttime IS NULL OR starttime < DATE '{day}'")
+    later = source["rides"].where(f"starttime >= DATE '{day - timedelta(overlap_days)}'")
+    build_graph(source.replace(rides=earlier), target)
+    return build_graph(source.replace(rides=later), target, "top_up").element_counts()
+
+
 def export_graph_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five CSV extracts and return the records in their files."""
     source = Source.folder(spark, data_dir)

@@ -2,7 +2,8 @@
 
 A ride has at most one edge of each kind, so its four edges are columns of its own row. They are
 stored together with the ride, and following one to another needs no join. Rides lie in hash buckets
-of their start lock, so a question about one station opens a few files.
+of their start lock, so a question about one station opens a few files. The other nodes, their edges
+and the ride ids lie in hash buckets of their id, so a small delivery opens a few files too.
 """
 
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from ridelake.operators.keys import union_all
 from ridelake.session import materialize
 from ridelake.sources.buckets import WantedBuckets
 from ridelake.sources.operational import Source
-from ridelake.sources.schemas import text_columns
+from ridelake.sources.schemas import Schema, text_columns
 from ridelake.sources.tables import Table
 
 # The column that holds the target of each kind of edge from a ride.
@@ -90,14 +91,15 @@ class GraphStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.districts = Table(spark, f"{path}/districts", DISTRICTS)
-        self.stations = Table(spark, f"{path}/stations", STATIONS)
-        self.locks = Table(spark, f"{path}/locks", LOCKS)
-        self.vehicles = Table(spark, f"{path}/vehicles", VEHICLES)
-        self.users = Table(spark, f"{path}/users", USERS)
+        self.districts = self._by_id("districts", DISTRICTS)
+        self.stations = self._by_id("stations", STATIONS)
+        self.locks = self._by_id("locks", LOCKS)
+        self.vehicles = self._by_id("vehicles", VEHICLES)
+        self.users = self._by_id("users", USERS)
         self.rides = Table(spark, f"{path}/rides", RIDES, bucket_by="start_lock_id")
-        self.station_districts = Table(spark, f"{path}/station_districts", STATION_DISTRICTS)
-        self.lock_stations = Table(spark, f"{path}/lock_stations", LOCK_STATIONS)
+        self.station_districts = self._by_id("station_districts", STATION_DISTRICTS)
+        self.lock_stations = self._by_id("lock_stations", LOCK_STATIONS)
+        self.ride_ids = self._by_id("ride_ids", text_columns("ride_id"))
 
     def delivery(self, name: str) -> Delivery:
         """Where a named delivery of extracts is staged."""
@@ -110,6 +112,24 @@ class GraphStore:
         paths = materialize(_lock_districts(locks, self.station_districts.read()))
         return Graph(self.rides.read(), self.vehicles.read(), locks, paths, self.rides)
 
+    def stored_ride_ids(self, wanted: WantedBuckets | None = None) -> DataFrame:
+        """The ``ride_id`` of all stored rides, or of those in some buckets. An id may repeat.
+
+        The ids are first brought up to date from the rides written since they were last asked for,
+        so a load that stopped or never asked leaves none out.
+        """
+        latest = self.rides.version()
+        versions = range(latest, self.rides.generation() - 1, -1) if self.ride_ids.exists() else ()
+        covered = next((version for version in versions if self.ride_ids.has(f"to{version}")), 0)
+        if covered < latest:
+            ids = self.rides.since(covered).select("ride_id").distinct()
+            if covered:
+                self.ride_ids.compact(keep=DataFrame.distinct)
+                self.ride_ids.append(ids, f"to{latest}")
+            else:
+                self.ride_ids.replace(ids, f"to{latest}")
+        return self.ride_ids.read(wanted)
+
     def ride_edges(self, kind: str) -> DataFrame:
         """The edges of one of the kinds in ``RIDE_EDGES``, as the ride and its ``target``."""
         edges = self.rides.read().selectExpr("delivery", "lineid", f"{RIDE_EDGES[kind]} AS target")
@@ -133,3 +153,6 @@ class GraphStore:
         edges = ", ".join(f"'{kind}', count({column})" for kind, column in RIDE_EDGES.items())
         of_rides = f"stack({1 + len(RIDE_EDGES)}, 'Ride', count(*), {edges}) AS (element, total)"
         return union_all([*counts, self.rides.read().selectExpr(of_rides)])
+
+    def _by_id(self, name: str, schema: Schema) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema, bucket_by=next(iter(schema)))
