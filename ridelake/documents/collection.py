@@ -11,7 +11,9 @@ from ridelake.functions.times import date_of, parse_time
 from ridelake.operators.joins import unseen
 from ridelake.operators.sizing import spread
 from ridelake.session import materialize
+from ridelake.sources.buckets import WantedBuckets
 from ridelake.sources.schemas import FILES, Schema, ddl
+from ridelake.sources.stored_keys import StoredKeys
 from ridelake.sources.tables import ScreenedTable, clustered
 
 STORED_DOCUMENT = {"file_name": "string", **DOCUMENT, "starttime": "timestamp_ntz"}
@@ -21,10 +23,12 @@ class Collection(ScreenedTable):
     """Stored documents, with a quarantine that keeps broken files whole.
 
     Each document is stored with its start date, by which a search skips the files of other days.
+    The names of the imported files are also kept apart, so an import need not read the history.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, {**STORED_DOCUMENT, "start_day": "date"}, kept=FILES)
+        self.file_names = StoredKeys(self, "file_name", f"{self.path}/file_names")
 
     def read(self) -> DataFrame:
         """All documents."""
@@ -75,7 +79,7 @@ def import_files(collection: Collection, files: DataFrame, in_ranges: bool = Fal
 
     ``in_ranges`` sorts them into ranges of start time, for a collection that will be searched.
     """
-    imported = collection.read().select("file_name").distinct()
+    imported = collection.file_names.up_to_date(WantedBuckets(files, "file_name"))
     documents = parse_files(unseen(files, imported, "file_name"))
     documents = unseen(documents, collection.rejects(), "file_name", "reason")
     if in_ranges:

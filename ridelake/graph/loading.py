@@ -95,7 +95,7 @@ def load_rides(
         return
     rides = _properties(records, "start_time", "end_time")
     if skip_existing and store.rides.exists():
-        stored = store.stored_ride_ids(WantedBuckets(rides, "ride_id"))
+        stored = store.ride_ids.up_to_date(WantedBuckets(rides, "ride_id"))
         rides = materialize(lookup(rides, stored, "ride_id", "left_anti", row_id="lineid"))
     linked = without_dangling_edges(rides, _possible_targets(store, rides))
     store.rides.compact()

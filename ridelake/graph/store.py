@@ -17,6 +17,7 @@ from ridelake.session import materialize
 from ridelake.sources.buckets import WantedBuckets
 from ridelake.sources.operational import Source
 from ridelake.sources.schemas import Schema, text_columns
+from ridelake.sources.stored_keys import StoredKeys
 from ridelake.sources.tables import Table
 
 # The column that holds the target of each kind of edge from a ride.
@@ -99,7 +100,7 @@ class GraphStore:
         self.rides = Table(spark, f"{path}/rides", RIDES, bucket_by="start_lock_id")
         self.station_districts = self._by_id("station_districts", STATION_DISTRICTS)
         self.lock_stations = self._by_id("lock_stations", LOCK_STATIONS)
-        self.ride_ids = self._by_id("ride_ids", text_columns("ride_id"))
+        self.ride_ids = StoredKeys(self.rides, "ride_id", f"{path}/ride_ids")
 
     def delivery(self, name: str) -> Delivery:
         """Where a named delivery of extracts is staged."""
@@ -112,24 +113,6 @@ class GraphStore:
         paths = materialize(_lock_districts(locks, self.station_districts.read()))
         return Graph(self.rides.read(), self.vehicles.read(), locks, paths, self.rides)
 
-    def stored_ride_ids(self, wanted: WantedBuckets | None = None) -> DataFrame:
-        """The ``ride_id`` of all stored rides, or of those in some buckets. An id may repeat.
-
-        The ids are first brought up to date from the rides written since they were last asked for,
-        so a load that stopped or never asked leaves none out.
-        """
-        latest = self.rides.version()
-        versions = range(latest, self.rides.generation() - 1, -1) if self.ride_ids.exists() else ()
-        covered = next((version for version in versions if self.ride_ids.has(f"to{version}")), 0)
-        if covered < latest:
-            ids = self.rides.since(covered).select("ride_id").distinct()
-            if covered:
-                self.ride_ids.compact(keep=DataFrame.distinct)
-                self.ride_ids.append(ids, f"to{latest}")
-            else:
-                self.ride_ids.replace(ids, f"to{latest}")
-        return self.ride_ids.read(wanted)
-
     def ride_edges(self, kind: str) -> DataFrame:
         """The edges of one of the kinds in ``RIDE_EDGES``, as the ride and its ``target``."""
         edges = self.rides.read().selectExpr("delivery", "lineid", f"{RIDE_EDGES[kind]} AS target")

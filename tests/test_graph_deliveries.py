@@ -39,7 +39,7 @@ def test_a_small_delivery_of_scattered_ids_opens_a_bucket_for_each(spark, store,
     with setting(spark, BUCKET_BYTES, 4000):
         deliver_users(store, ids)
         deliver_rides(store, "history", zip(ids, ids))
-        store.stored_ride_ids()
+        store.ride_ids.up_to_date()
     tables = (store.users, store.ride_ids, store.rides)
     users, ride_ids, rides = (set(table.read().inputFiles()) for table in tables)
     opened, rows_in = set(), Table._rows_in
@@ -90,4 +90,4 @@ def test_ride_ids_follow_loads_that_never_asked_for_them_and_a_reset(store):
     store.rides.clear()
     deliver_rides(store, "after_reset", zip("ad"))
     assert rows_of(store.rides.read(), "ride_id") == list(zip("ad"))
-    assert rows_of(store.stored_ride_ids()) == list(zip("ad"))
+    assert rows_of(store.ride_ids.up_to_date()) == list(zip("ad"))
