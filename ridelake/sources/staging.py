@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.times import date_of, month_start
 from ridelake.operators.sizing import UNKNOWN_SIZE, input_bytes
 from ridelake.session import configured, in_parallel, materialize
+from ridelake.sources.buckets import bucket_count
 from ridelake.sources.files import literal_pattern, matching_paths, qualified
 from ridelake.sources.operational import SALT, Period, Source
 from ridelake.sources.schemas import INPUTS, ddl
@@ -33,9 +34,6 @@ _EXTRA_COLUMNS = {
     "rides": {SALT: "int", "start_day": "date", "start_month": "date"},
     "subscriptions": {SALT: "int"},
 }
-# One task joins a bucket, which has a file in every month.
-_RIDE_BYTES_PER_BUCKET = 512 * 2**20
-_MOST_BUCKETS = 100_000
 # No salted key holds more rides than an average bucket divided by this.
 _KEYS_PER_BUCKET = 8
 # The label under which the two bucketed copies of one run are written.
@@ -120,7 +118,8 @@ def stage_rides(source: Source, path: str, buckets: int | None = None) -> None:
     if input_bytes(rides) >= UNKNOWN_SIZE:
         # A database is read only once, and tells no size.
         rides = materialize(rides)
-    buckets = buckets or min(input_bytes(rides) // _RIDE_BYTES_PER_BUCKET + 1, _MOST_BUCKETS)
+    # One task reads and sorts a whole bucket, which has a file in every month.
+    buckets = buckets or bucket_count(rides)
     busy = _busy_subscriptions(rides, buckets * _KEYS_PER_BUCKET)
 
     def with_salts(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from datetime import date
 import pytest
 
 from ridelake.analytics.demand import rides_from_zipcode
+from ridelake.operators.sizing import input_bytes
 from ridelake.plans.staging import stage_source
 from ridelake.plans.warehouse import load_warehouse
+from ridelake.sources.buckets import BUCKET_BYTES
 from ridelake.sources.links import rides_with_user
 from ridelake.sources.operational import Source
 from ridelake.sources.staging import StagedSource, stage_rides
@@ -17,7 +19,7 @@ from ridelake.sources.tables import Output
 from ridelake.warehouse.dates import ride_calendar
 from ridelake.warehouse.preview import preview_star
 from ridelake.warehouse.reports import distance_in_periods
-from tests.support import files_opened, physical_plan, rows_of
+from tests.support import files_opened, physical_plan, rows_of, setting
 from tests.tables import ride, rider, small_network, write_tables
 
 BUCKETS = 4
@@ -62,6 +64,15 @@ def test_rides_meet_subscriptions_without_an_exchange(original, staged, no_broad
     assert rows_of(joined, *expected.columns) == rows_of(expected)
 
 
+def test_by_default_no_task_joins_much_more_than_one_bucket_size(spark, original, tmp_path):
+    with setting(spark, BUCKET_BYTES, input_bytes(original["rides"]) // 8):
+        stage_rides(original, str(tmp_path))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        joined = rides_with_user(StagedSource(spark, str(tmp_path)), "left")
+        per_task = Counter(rows_of(joined.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 3001 and max(per_task.values()) < 3001 / 4
+
+
 def test_busy_subscriptions_are_spread_over_the_buckets(staged):
     bucket = r"regexp_extract(input_file_name(), '_(\\d{5})\\.')"
     placed = rows_of(staged["rides"].selectExpr("subscriptionid", bucket))
