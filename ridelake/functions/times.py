@@ -56,6 +56,11 @@ def time_slot(moment: Column | str, width: int) -> Column:
     return elapsed(wall_clock(datetime.min), moment, width)
 
 
+def slot_start(slot: Column | str, width: int) -> Column:
+    """The time at which a :func:`time_slot` of ``width`` microseconds begins."""
+    return wall_clock(datetime.min) + _column(slot) * F.expr(f"INTERVAL {width} MICROSECONDS")
+
+
 def date_of(moment: Column | str) -> Column:
     """The calendar date of a time."""
     return _column(moment).cast("date")

@@ -12,8 +12,10 @@ from ridelake.operators.sizing import (
     UNKNOWN_SIZE,
     can_broadcast,
     input_bytes,
+    is_plain_scan,
     never_broadcast,
     reads_little,
+    worth_measuring,
 )
 from ridelake.session import materialize
 
@@ -181,6 +183,16 @@ def lookup(
     return KeyedRows(rows, on, row_id, origin).join(table, how, where, null_safe)
 
 
+def measurable(table: DataFrame) -> DataFrame:
+    """A derived table, stored if its own size may allow a broadcast that its inputs rule out.
+
+    Storing a narrow table costs far less than shuffling all the rows that look it up.
+    """
+    if is_plain_scan(table) or reads_little(table) or not worth_measuring(table):
+        return table
+    return materialize(table)
+
+
 def nest(parents: DataFrame, children: DataFrame, on: str, name: str, *, row_id: str) -> DataFrame:
     """Replace the column ``on`` by a one-element array ``name`` that holds the child it names.
 

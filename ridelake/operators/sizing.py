@@ -43,9 +43,13 @@ def can_broadcast(frame: DataFrame) -> bool:
     """
     if reads_little(frame):
         return True
-    limit = _threshold(frame)
-    measurable = input_bytes(frame) <= _WORTH_MEASURING * limit and _is_plain_scan(frame)
-    return measurable and decoded_bytes(frame) <= _DECODED_ALLOWANCE * limit
+    measurable = worth_measuring(frame) and is_plain_scan(frame)
+    return measurable and decoded_bytes(frame) <= _DECODED_ALLOWANCE * _threshold(frame)
+
+
+def worth_measuring(frame: DataFrame) -> bool:
+    """Whether a frame reads so little that its own rows may well suit a broadcast."""
+    return input_bytes(frame) <= _WORTH_MEASURING * _threshold(frame)
 
 
 def never_broadcast(frame: DataFrame, strategy: str = "merge") -> DataFrame:
@@ -105,7 +109,8 @@ def _threshold(frame: DataFrame) -> int:
     return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _is_plain_scan(frame: DataFrame) -> bool:
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether a frame only picks rows and columns of one stored table."""
     plan = frame._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
         plan = plan.child()

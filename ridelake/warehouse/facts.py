@@ -2,12 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import distance_km, parse_point
-from ridelake.functions.times import date_of, hour_start, whole_units
-from ridelake.operators.joins import Lookups, lookup, needed_part, unseen
+from ridelake.functions.times import HOUR, date_of, slot_start, time_slot, whole_units
+from ridelake.operators.joins import Lookups, lookup, measurable, needed_part, unseen
 from ridelake.operators.keys import last_per_key
 from ridelake.operators.sizing import reads_little
 from ridelake.session import in_parallel, materialize
@@ -18,20 +18,22 @@ from ridelake.warehouse.clients import span_on, subscribers, time_lines
 from ridelake.warehouse.fact_table import FactTable
 from ridelake.warehouse.locks import UNKNOWN_POINT
 from ridelake.warehouse.store import Warehouse
-from ridelake.warehouse.weather import REPORT_KEY, UNKNOWN_SK, reports_for
+from ridelake.warehouse.weather import UNKNOWN_SK, reports_for, weather_periods, with_weather
 
 # Why a ride cannot become a fact. The first reason that applies is reported.
 REJECTIONS = {
-    "missing_time": "starttime IS NULL OR endtime IS NULL",
+    "missing_time": "duration IS NULL",
     "no_start_station": "start_lock_sk IS NULL",
     "no_subscription": "subscribed IS NULL",
-    "start_after_end": "starttime > endtime",
+    "start_after_end": "duration < INTERVAL 0 SECONDS",
     "no_date": "date_sk IS NULL",
     "no_client": "client_sk IS NULL",
     "no_end_lock": "end_lock_sk IS NULL",
 }
 # Rides whose own columns settle one of the first two reasons.
 _INCOMPLETE = "starttime IS NULL OR endtime IS NULL OR startlockid IS NULL"
+# The columns of a ride that have no bearing on its fact.
+_UNUSED = ("startpoint", "endpoint", "vehicleid")
 
 _FACT = (
     "rideid AS ride_sk",
@@ -43,8 +45,8 @@ _FACT = (
     "clientid",
     "startlockid AS start_lockid",
     "endlockid AS end_lockid",
-    "endtime - starttime AS duration",
-    "CAST(km AS decimal(10, 2)) AS distance",
+    "duration",
+    "distance",
 )
 
 
@@ -118,28 +120,39 @@ def resolve_rides(
     A missing end lock or station point stands at (0,0), which adds thousands of kilometres to the
     ride. With ``null_unknown_distance``, such a ride has no distance instead.
     """
-    ends = _lock_role(keys.locks, "end", null_unknown_distance)
-    starts = _lock_role(keys.start_locks, "start", null_unknown_distance, "zipcode")
+    ends, starts, periods = in_parallel(
+        rides.sparkSession,
+        lambda: _lock_role(keys.locks, "end", null_unknown_distance),
+        lambda: _lock_role(keys.start_locks, "start", null_unknown_distance, "zipcode"),
+        lambda: None if keys.weather is None else weather_periods(keys.weather),
+    )
     owners = subscribers(keys.subscriptions, keys.client_lines)
     owners = owners.withColumn("subscribed", F.lit(True))
-    complete = rides.where(f"NOT ({_INCOMPLETE})").drop("startpoint", "endpoint", "vehicleid")
-    timed = complete.withColumns(
-        {"date": date_of("starttime"), "hour_start": hour_start("starttime")}
-    )
-
-    # The lookups that add the least to a row come first, as each may have to shuffle it.
-    by_ride = Lookups(timed, "rideid")
-    rows = join_subscriptions(timed, owners, by_ride=by_ride)
-    rows = rows.withColumn("client_sk", span_on("date")["client_sk"]).drop("spans")
+    rides = rides.drop(*_UNUSED).withColumn("duration", F.expr("endtime - starttime"))
+    timed = rides.where(f"NOT ({_INCOMPLETE})").withColumn("hour", time_slot("starttime", HOUR))
+
+    # Each lookup may have to shuffle a row. Those that add the least to it come first, and its
+    # times travel as just the number of an hour and a duration.
+    by_ride = Lookups(timed.drop("starttime", "endtime"), "rideid")
+    rows = join_subscriptions(by_ride.origin, owners, by_ride=by_ride)
+    start_hour = slot_start("hour", HOUR)
+    rows = rows.withColumn("date", date_of(start_hour))
+    rows = rows.withColumn("client_sk", span_on("date")["client_sk"]).drop("spans", "date")
     rows = by_ride(rows, ends, "endlockid", null_safe=True)
     rows = by_ride(rows, starts, "startlockid")
-    rows = rows.withColumn("km", distance_km("start_point", "end_point"))
-    if keys.weather is None:
+    rows = rows.withColumn("distance", _distance())
+    if periods is None:
         rows = rows.selectExpr("*", "bigint(NULL) AS weather_sk")
     else:
-        rows = by_ride(rows, keys.weather, REPORT_KEY, via=lambda r: r.join(starts, "startlockid"))
-    rows = by_ride(rows, keys.dates.select("date", "date_sk"), "date")
-    incomplete = rides.where(_INCOMPLETE).select("rideid", "starttime", "endtime")
+        rows = with_weather(
+            rows, periods, "weather_sk", by_ride, via=lambda r: r.join(starts, "startlockid")
+        )
+
+    def dated(hours: DataFrame) -> DataFrame:
+        return hours.withColumns({"hour_start": start_hour, "date": date_of(start_hour)})
+
+    rows = by_ride(dated(rows), keys.dates.select("date", "date_sk"), "date", via=dated)
+    incomplete = rides.where(_INCOMPLETE).select("rideid", "duration")
     return rows.unionByName(incomplete, allowMissingColumns=True)
 
 
@@ -147,8 +160,14 @@ def _lock_role(locks: DataFrame, side: str, hide_unknown_point: bool, *others: s
     """The locks under the names that they have as a ride's ``start`` or ``end``."""
     text = "station_coordinates"
     point = parse_point(f"nullif({text}, '{UNKNOWN_POINT}')" if hide_unknown_point else text)
-    names = [f"{side}lockid", f"{side}_lock_sk", f"{side}_point", *others]
-    return locks.select("lockid", "lock_sk", point, *others).toDF(*names)
+    names = [f"{side}lockid", f"{side}_lock_sk", f"{side}_lat", f"{side}_lon", *others]
+    narrow = locks.select("lockid", "lock_sk", point["lat"], point["lon"], *others)
+    return measurable(narrow.toDF(*names))
+
+
+def _distance() -> Column:
+    points = (f"struct({side}_lat AS lat, {side}_lon AS lon)" for side in ("start", "end"))
+    return distance_km(*points).cast("decimal(10,2)")
 
 
 def accepted(resolved: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Hourly weather reports and the four weather classes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import json_number, json_text, once, parse_json
 from ridelake.functions.times import HOUR, parse_time, time_slot
-from ridelake.operators.joins import around, unseen
+from ridelake.operators.joins import Lookups, around, measurable, unseen
 from ridelake.operators.keys import first_per_key
 from ridelake.operators.sizing import reads_little, spread
 from ridelake.session import materialize
@@ -29,6 +31,8 @@ PLEASANT_ABOVE_K = 288.15
 
 # A weather report is filed under a station's raw postcode and a clock hour.
 REPORT_KEY = ["zipcode", "hour_start"]
+# For lookups, a postcode's reports of this many consecutive hours share one row.
+_HOURS_PER_ROW = 30 * 24
 
 _FILE_NAME = r"\A([^_]+)_(\d{4}-\d\d-\d\d)_(\d\d)h\.json\z"
 # Leaves are variants so that their JSON type can be checked instead of coerced.
@@ -176,6 +180,38 @@ def reports_for(stored: DataFrame, rides: DataFrame) -> DataFrame:
     return stored.where(around(hours, "hour")("hour") | F.isnull("hour"))
 
 
+def weather_periods(classed: DataFrame) -> DataFrame:
+    """Reports with a ``weather_sk`` as one map of hours per postcode and period.
+
+    That takes about half the room of a row per report. A repeated report goes to a further row.
+    """
+    turn = "row_number() OVER (PARTITION BY zipcode, hour ORDER BY weather_sk) AS turn"
+    hours = classed.select("zipcode", time_slot("hour_start", HOUR).alias("hour"), "weather_sk")
+    numbered = _with_period(hours.dropna(subset="hour")).selectExpr("*", turn)
+    by_hour = F.expr("map_from_entries(collect_list(struct(hour, weather_sk))) AS by_hour")
+    return measurable(numbered.groupBy("zipcode", "period", "turn").agg(by_hour).drop("turn"))
+
+
+def with_weather(
+    rows: DataFrame,
+    periods: DataFrame,
+    name: str,
+    by_ride: Lookups,
+    via: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add the key that :func:`weather_periods` hold for each row's ``zipcode`` and ``hour`` slot.
+
+    ``via`` gives the rows at the start of the chain ``by_ride`` those two columns.
+    """
+    key = ["zipcode", "period"]
+    found = by_ride(_with_period(rows), periods, key, via=lambda origin: _with_period(via(origin)))
+    return found.withColumn(name, F.try_element_at("by_hour", "hour")).drop("period", "by_hour")
+
+
+def _with_period(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("period", F.expr(f"hour DIV {_HOURS_PER_ROW}"))
+
+
 def files_per_class(dim_weather: DataFrame, files: DataFrame) -> DataFrame:
     """The weather dimension with a ``file_count``. Unusable files count as unknown weather."""
     class_name = F.coalesce("weather_type", F.lit(UNKNOWN)).alias("weather_type")
