@@ -4,6 +4,8 @@ Rides are counted per period before any running total is taken, so the calendar
 however busy the station is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from ridelake.analytics.fleet import consecutive_rides
 from ridelake.functions.times import MINUTE, SECOND, date_of, elapsed, time_slot
 from ridelake.operators.joins import lookup
 from ridelake.operators.ordered import middle_values
+from ridelake.operators.totals import in_bounded_tasks, sum_by
 from ridelake.sources.links import locks_at_stations
 from ridelake.sources.operational import Source
 
@@ -21,13 +24,19 @@ def lock_visits(rides: DataFrame) -> DataFrame:
     return rides.selectExpr("rideid", f"{ends} AS (lockid, at, arrives)").where("at IS NOT NULL")
 
 
-def station_traffic(rides: DataFrame, source: Source, *period: Column) -> DataFrame:
-    """``departures`` and ``arrivals`` per known station and ``period`` of the time ``at``."""
+def station_traffic(
+    rides: DataFrame, source: Source, *period: Column, finer: Sequence[str] = ()
+) -> DataFrame:
+    """``departures`` and ``arrivals`` per known station and ``period`` of the time ``at``.
+
+    ``finer`` names columns of :func:`lock_visits` to count apart within a period.
+    """
     locks = locks_at_stations(source)
     visits = lookup(lock_visits(rides), locks, "lockid", "inner", row_id="rideid")
-    return visits.groupBy("stationid", *period).agg(
-        F.expr("count_if(NOT arrives) AS departures"), F.expr("count_if(arrives) AS arrivals")
-    )
+    keys = visits.select("stationid", *period).columns
+    counts = {"departures": F.expr("int(NOT arrives)"), "arrivals": F.expr("int(arrives)")}
+    rows = visits.withColumns(counts).select("rideid", "stationid", *period, *finer, *counts)
+    return sum_by(rows, keys, list(counts), row_id="rideid", finer=finer)
 
 
 def daily_balance(source: Source) -> DataFrame:
@@ -45,7 +54,8 @@ def stock_needs(source: Source) -> DataFrame:
     and it ``needs_visit``. The balance is followed within each minute, and one row per minute
     then meets per station and day.
     """
-    instants = _daily_traffic(source, time_slot("at", MINUTE).alias("minute"), F.col("at"))
+    minute = date_of("at").alias("date"), time_slot("at", MINUTE).alias("minute")
+    instants = station_traffic(source["rides"], source, *minute, finer=["at"])
     within = "sum(arrivals - departures) OVER (PARTITION BY stationid, date, minute ORDER BY at)"
     minutes = (
         instants.selectExpr("*", f"{within} AS level")
@@ -58,7 +68,8 @@ def stock_needs(source: Source) -> DataFrame:
     )
     opening = "sum(net) OVER (PARTITION BY stationid, date ORDER BY minute) - net"
     days = (
-        minutes.selectExpr("*", f"{opening} AS opening")
+        in_bounded_tasks(minutes, "stationid", "date")
+        .selectExpr("*", f"{opening} AS opening")
         .groupBy("stationid", "date")
         .agg(
             F.expr("greatest(-min(opening + low), 0) AS vehicles_needed"),
@@ -104,8 +115,8 @@ def dormant_locks(source: Source) -> DataFrame:
     return judged.select("lockid", "stationid", "last_used", "missed_uses")
 
 
-def _daily_traffic(source: Source, *finer: Column) -> DataFrame:
-    return station_traffic(source["rides"], source, date_of("at").alias("date"), *finer)
+def _daily_traffic(source: Source) -> DataFrame:
+    return station_traffic(source["rides"], source, date_of("at").alias("date"))
 
 
 def _lock_counts(source: Source) -> DataFrame:
