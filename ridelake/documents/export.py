@@ -43,12 +43,13 @@ def export_documents(
     documents_per_file: int = DOCUMENTS_PER_FILE,
     label: str = "",
     tasks: int | None = None,
+    compression: str = "none",
 ) -> None:
     """Replace the export by a numbered folder of JSON array files per slice.
 
     Documents are dealt evenly to ``tasks``, by default as many as their size calls for. Those write
     them line by line, so no array is ever held in memory. A full array has one line more than
-    documents, which is where a file ends.
+    documents, which is where a file ends. ``compression`` is a codec such as ``gzip``.
     """
     partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = tasks or min(input_bytes(sliced) // _LEAST_INPUT_PER_TASK + 1, partitions)
@@ -61,7 +62,8 @@ def export_documents(
         }
     )
     writer = _array_lines(numbered, documents_per_file).write.format("text").partitionBy("slice")
-    output.save(writer.option("maxRecordsPerFile", documents_per_file + 1), "replace", label)
+    writer = writer.options(maxRecordsPerFile=documents_per_file + 1, compression=compression)
+    output.save(writer, "replace", label)
 
 
 def _array_lines(numbered: DataFrame, per_file: int) -> DataFrame:

@@ -8,11 +8,13 @@ from ridelake.sources.operational import Source
 from ridelake.sources.tables import Output, clustered
 
 
-def export_rides(source: Source, target: str, disjoint: bool = False, run_id: str = "") -> Output:
+def export_rides(
+    source: Source, target: str, disjoint: bool = False, run_id: str = "", compression: str = "none"
+) -> Output:
     """Nest the rides and replace the sliced JSON export in ``target``."""
     export = Output(source.spark, target)
     slices = slice_documents(ride_documents(source), disjoint=disjoint)
-    export_documents(slices, export, label=run_id)
+    export_documents(slices, export, label=run_id, compression=compression)
     return export
 
 
@@ -23,10 +25,11 @@ def migrate_rides(
 
     A restart with the same ``run_id`` skips the steps that were completed. A new one replaces the
     collection. Rides on a day that two slices share are stored twice, unless ``disjoint`` is set.
+    The JSON array files are gzipped, as plain text would outweigh all else that is written.
     """
-    export = export_rides(source, f"{target}/export", disjoint, run_id)
+    export = export_rides(source, f"{target}/export", disjoint, run_id, compression="gzip")
     # Finding the ranges takes a pass of its own, which should not parse the JSON again.
-    documents = materialize(convert_times(read_export(export), "starttime"))
+    documents = materialize(convert_times(read_export(export), "starttime"), compression="zstd")
     collection = Collection(source.spark, f"{target}/documents")
     collection.replace(clustered(documents, "starttime", "rideid"), run_id)
     return collection
