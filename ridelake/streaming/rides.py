@@ -11,6 +11,7 @@ from ridelake.functions.times import MINUTE, SECOND, elapsed, hour_start, wall_c
 from ridelake.operators.intervals import merge_spans
 from ridelake.operators.joins import lookup
 from ridelake.operators.keys import last_per_key
+from ridelake.operators.totals import in_bounded_tasks
 from ridelake.session import materialize
 from ridelake.sources.operational import Source
 from ridelake.sources.tables import Table
@@ -63,7 +64,9 @@ class HourlyFlow:
 
 
 def _add_counts(hours: DataFrame) -> DataFrame:
-    return hours.groupBy("stationid", "hour_start").agg(
+    # Each stored part holds a station's hour at most once, so no key is busy.
+    key = ("stationid", "hour_start")
+    return in_bounded_tasks(hours, *key).groupBy(*key).agg(
         F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals")
     )
 

@@ -10,6 +10,7 @@ from ridelake.analytics.stations import stock_needs
 from ridelake.operators.sizing import input_bytes
 from ridelake.operators.totals import sum_by
 from ridelake.sources.operational import Source
+from ridelake.streaming.queries import stream_station_hourly_flow
 from tests.support import physical_plan, rows_of, setting, sql_rows
 from tests.tables import frame, ride, rider, small_network, write_tables
 
@@ -64,3 +65,11 @@ def test_stock_needs_take_tasks_in_proportion_to_the_rides(spark, folder):
         tasks = fixed_tasks(needs)
         assert len(tasks) == 3 and min(tasks) > 8 * spark.sparkContext.defaultParallelism
         assert rows_of(needs) == sql_rows(folder, "station_stock_needs")
+
+
+def test_hourly_flow_is_stored_and_read_in_bounded_tasks(spark, folder, written_plans):
+    with as_large(Source.folder(spark, folder)["rides"]):
+        flow = rows_of(stream_station_hourly_flow(spark, folder))
+    (plan,) = (plan for path, plan in written_plans.items() if "/counts/" in path)
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    assert flow == sql_rows(folder, "station_hourly_flow")
