@@ -14,6 +14,7 @@ from ridelake.functions.text import city_of_address
 from ridelake.functions.times import SECOND, month_start, whole_units
 from ridelake.operators.joins import lookup
 from ridelake.operators.keys import first_per_key
+from ridelake.operators.totals import sum_by
 from ridelake.warehouse.locks import NO_LOCK
 from ridelake.warehouse.store import Star
 from ridelake.warehouse.weather import UNKNOWN_SK
@@ -201,24 +202,27 @@ def facts_for(star: Star, weather_sk: int, zipcode: str) -> DataFrame:
 def summary_cube(star: Star) -> DataFrame:
     """Totals by year, start district and weather with every subtotal; null stands for all.
 
-    Facts are first summed per client, so the cube's eight copies are made of far fewer rows.
+    Facts are first summed per client, so the cube's eight copies are made of far fewer rows. With
+    many facts, those are made and reduced in the client's own task, and none of them is shuffled.
     """
     districts = start_locks(star, "station_district")
     facts = lookup(dated_facts(star), districts, "start_lock_sk", "inner", row_id="ride_sk")
     facts = lookup(facts, star.dim_weather, "weather_sk", "inner", row_id="ride_sk")
     axes = ["year", "station_district", "weather_type"]
-    per_client = facts.groupBy(*axes, "clientid").agg(
-        _count("rides"),
-        F.sum(whole_units("duration", SECOND)).alias("seconds"),
-        F.sum("distance").alias("distance"),
-    )
-    cube = per_client.cube(*axes).agg(
+    amounts = {"rides": F.lit(1), "seconds": whole_units("duration", SECOND)}
+    values = [*amounts, "distance"]
+    sums = sum_by(facts.withColumns(amounts), ["clientid"], values, row_id="ride_sk", finer=axes)
+    copies = sums.withColumn("subset", F.explode(F.lit(list(range(2 ** len(axes))))))
+    kept = {by: F.expr(f"IF(getbit(subset, {n}) = 1, {by}, NULL)") for n, by in enumerate(axes)}
+    per_client = copies.withColumns(kept).groupBy("subset", *axes, "clientid")
+    cells = per_client.agg(*(F.sum(name).alias(name) for name in values)).groupBy("subset", *axes)
+    cube = cells.agg(
         F.sum("rides").alias("ride_count"),
-        F.count_distinct("clientid").alias("client_count"),
+        F.count("clientid").alias("client_count"),
         F.sum("seconds").alias("total_seconds"),
         F.sum("distance").cast("decimal(20,2)").alias("total_distance"),
     )
-    return cube.withColumn("year", F.col("year").cast("int"))
+    return cube.drop("subset").withColumn("year", F.col("year").cast("int"))
 
 
 def _count(name: str) -> Column:

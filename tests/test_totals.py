@@ -11,6 +11,8 @@ from ridelake.operators.sizing import input_bytes
 from ridelake.operators.totals import sum_by
 from ridelake.sources.operational import Source
 from ridelake.streaming.queries import stream_station_hourly_flow
+from ridelake.warehouse.preview import preview_star
+from ridelake.warehouse.reports import summary_cube
 from tests.support import physical_plan, rows_of, setting, sql_rows
 from tests.tables import frame, ride, rider, small_network, write_tables
 
@@ -73,3 +75,13 @@ def test_hourly_flow_is_stored_and_read_in_bounded_tasks(spark, folder, written_
     (plan,) = (plan for path, plan in written_plans.items() if "/counts/" in path)
     assert plan.count("REPARTITION_BY_NUM") == 2
     assert flow == sql_rows(folder, "station_hourly_flow")
+
+
+def test_the_cube_counts_clients_without_shuffling_its_copies(spark, folder):
+    source = Source.folder(spark, folder)
+    with as_large(source["rides"]):
+        cube = summary_cube(preview_star(source, source["weather_files"]))
+        by_client = re.findall(r"Exchange hashpartitioning\(.*clientid.*", physical_plan(cube))
+        assert len(by_client) == len(fixed_tasks(cube)) == 2
+        assert not any("subset" in shuffle for shuffle in by_client)
+        assert rows_of(cube) == sql_rows(folder, "ride_summary_cube")
