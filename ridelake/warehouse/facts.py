@@ -183,12 +183,13 @@ def judged(resolved: DataFrame) -> DataFrame:
 
 
 def new_rides(source: Source, facts: DataFrame) -> Source:
-    """The source with only the rides that have no fact yet.
+    """The source with only the rides that have no fact yet, and only the columns that facts need.
 
     They are stored, so that a few new rides among many old ones are treated as a small batch.
     """
     loaded = facts.selectExpr("ride_sk AS rideid")
-    return source.replace(rides=materialize(unseen(source["rides"], loaded, "rideid")))
+    offered = source["rides"].drop(*_UNUSED)
+    return source.replace(rides=materialize(unseen(offered, loaded, "rideid")))
 
 
 def load_facts(

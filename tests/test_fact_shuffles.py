@@ -62,3 +62,11 @@ def test_hourly_reports_share_few_rows_and_each_hour_finds_its_own(spark, no_bro
     found = with_weather(rows, periods, "sk", Lookups(rows, "hour"), via=lambda origin: origin)
     expected = [(hour, classes.get(hour)) for hour in hours]
     assert rows_of(found.select(slot_start("hour", HOUR), "sk")) == expected
+
+
+def test_rides_meet_the_stored_ids_without_their_points(spark, source_of, written_plans):
+    source = source_of(rides=[ride(n, "2021-03-01 10:00", startpoint="(1,2)") for n in (1, 2)])
+    fresh = facts.new_rides(source, frame(spark, "ride_sk bigint", [(1,)]))["rides"]
+    assert rows_of(fresh, "rideid") == [(2,)]
+    (plan,) = written_plans.values()
+    assert "startpoint" not in plan and "endpoint" not in plan
