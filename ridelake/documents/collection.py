@@ -1,5 +1,6 @@
 """Importing JSON array files into a stored collection of ride documents."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from ridelake.functions.times import date_of, parse_time
 from ridelake.operators.joins import unseen
 from ridelake.operators.sizing import spread
 from ridelake.session import materialize
-from ridelake.sources.buckets import WantedBuckets
+from ridelake.sources.buckets import WantedBuckets, parquet_writer
 from ridelake.sources.schemas import FILES, Schema, ddl
 from ridelake.sources.stored_keys import StoredKeys
 from ridelake.sources.tables import ScreenedTable, clustered
@@ -39,6 +40,23 @@ class Collection(ScreenedTable):
         within = F.col("start_day").between(first_day, last_day)
         return super().read().where(within).drop("start_day")
 
+    def replace_ranges(self, documents: DataFrame, others: DataFrame, label: str = "") -> None:
+        """Make these the only documents. Each ``file_name`` must hold a range of start times.
+
+        Every range gets a sorted file of its own, which takes no shuffle. Only the ``others``,
+        which fill a gap between those ranges in any order, are shuffled into ranges.
+        """
+        rows, folders = self._filed(documents)
+        ranged = rows.withColumn("range", F.xxhash64("file_name"))
+        if not (stored := materialize(self._filed(others)[0])).isEmpty():
+            gap = stored.repartitionByRange("starttime", "rideid")
+            ranged = ranged.unionByName(gap.withColumn("range", F.lit(0)))
+        in_order = ranged.drop(*folders).sortWithinPartitions("range", "starttime", "rideid")
+        self.save(parquet_writer(in_order).partitionBy("range"), "replace", label)
+
+    def _rows_in(self, folders: Sequence[str], wanted: WantedBuckets | None = None) -> DataFrame:
+        return self._section(folders, "{rejected=false,range=*}/", self.schema, wanted)
+
     def _filed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         return super()._filed(rows.withColumn("start_day", date_of("starttime")))
 

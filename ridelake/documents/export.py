@@ -1,15 +1,18 @@
 """Exporting ride documents as JSON array files, in slices by start date."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import permutations
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.documents.nesting import DOCUMENT
-from ridelake.functions.times import on_days
+from ridelake.functions.times import elapsed, on_days, wall_clock
 from ridelake.operators.sizing import input_bytes
 from ridelake.sources.files import literal_pattern
 from ridelake.sources.schemas import ddl
@@ -37,6 +40,38 @@ def slice_documents(
     return documents.where(reduce(or_, within)).withColumn("slice", number).dropna(subset="slice")
 
 
+def on_shared_day() -> Column:
+    """Whether a document of a ``slice`` starts on a day that another slice holds too."""
+    shared = [
+        (F.col("slice") == number) & on_days("starttime", *other)
+        for (number, own), (_, other) in permutations(enumerate(SLICES, start=1), 2)
+        if own[0] <= other[1] and other[0] <= own[1]
+    ]
+    return reduce(or_, shared, F.lit(False))
+
+
+def in_time_ranges(rides: DataFrame, origin: DataFrame) -> DataFrame:
+    """Deal the rides that have a start time to tasks by evenly filled ranges of it, as ``task``.
+
+    The ranges are found in ``origin``, a cheaper frame with the same ids and times. Rides that
+    start together are told apart by a fraction of a microsecond, so they can span several tasks.
+    """
+
+    def placed(rows: DataFrame) -> DataFrame:
+        # Counted from a day among the rides, the microseconds leave room for that fraction.
+        micros = elapsed(wall_clock(SLICES[-1][0]), "starttime")
+        moment = micros + F.expr("pmod(xxhash64(rideid), 1024) / 1024")
+        return rows.where("starttime IS NOT NULL").withColumn("moment", moment)
+
+    tasks = _task_count(rides)
+    shares = [task / tasks for task in range(1, tasks)]
+    bounds = placed(origin).approxQuantile("moment", shares, 0.1 / tasks) if shares else []
+    splits = [-math.inf, *sorted(set(bounds) or {0.0}), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="moment", outputCol="task").transform(placed(rides))
+    dealt = ranged.drop("moment").withColumn("task", F.expr(f"int(task) % {tasks}"))
+    return dealt.repartitionById(tasks, "task")
+
+
 def export_documents(
     sliced: DataFrame,
     output: Output,
@@ -50,12 +85,18 @@ def export_documents(
     Documents are dealt evenly to ``tasks``, by default as many as their size calls for. Those write
     them line by line, so no array is ever held in memory. A full array has one line more than
     documents, which is where a file ends. ``compression`` is a codec such as ``gzip``.
+
+    Documents that come :func:`in_time_ranges` stay in their tasks, and each file then holds a range
+    of start times.
     """
-    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = tasks or min(input_bytes(sliced) // _LEAST_INPUT_PER_TASK + 1, partitions)
-    dealt = sliced.withColumn("task", F.expr(f"int(pmod(xxhash64(rideid), {tasks}))"))
-    in_slice = Window.partitionBy("slice", "task").orderBy("rideid")
-    numbered = dealt.repartitionById(tasks, "task").withColumns(
+    if "task" in sliced.columns:
+        dealt, order = sliced, ["starttime", "rideid"]
+    else:
+        tasks = tasks or _task_count(sliced)
+        hashed = sliced.withColumn("task", F.expr(f"int(pmod(xxhash64(rideid), {tasks}))"))
+        dealt, order = hashed.repartitionById(tasks, "task"), ["rideid"]
+    in_slice = Window.partitionBy("slice", "task").orderBy(*order)
+    numbered = dealt.withColumns(
         {
             "place": (F.row_number().over(in_slice) - 1) % documents_per_file,
             "is_last": F.lead("slice").over(in_slice).isNull(),
@@ -66,6 +107,11 @@ def export_documents(
     output.save(writer, "replace", label)
 
 
+def _task_count(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(input_bytes(rows) // _LEAST_INPUT_PER_TASK + 1, partitions)
+
+
 def _array_lines(numbered: DataFrame, per_file: int) -> DataFrame:
     iso = {name: F.expr(f"replace(string({name}), ' ', 'T')") for name in ("starttime", "endtime")}
     as_json = F.to_json(F.struct(*DOCUMENT), {"ignoreNullFields": "false"})

@@ -1,8 +1,11 @@
 """The shape of a ride document, and building documents from the operational tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ridelake.operators.joins import nest
+from ridelake.operators.sizing import reads_little
 from ridelake.sources.operational import Source
 
 _BIKE_TYPE = "array<struct<biketypeid: bigint, biketypedescription: string>>"
@@ -20,14 +23,22 @@ RIDE_FIELDS = {
 DOCUMENT = {**RIDE_FIELDS, "vehicle_info": _VEHICLE_INFO}
 
 
-def ride_documents(source: Source) -> DataFrame:
+def ride_documents(
+    source: Source, deal: Callable[[DataFrame], DataFrame] = lambda rides: rides
+) -> DataFrame:
     """Every ride with its vehicle, that vehicle's delivery lot and that lot's type nested inside.
 
-    The small tables are nested first, so the rides take part in one join.
+    The small tables are nested first, so the rides take part in one join. ``deal`` may shuffle the
+    rides and give each a ``task``. It gets them before that join, while they are narrow, unless the
+    join has to shuffle them too.
     """
     types = source["bike_types"]
     lots = nest(source["bikelots"], types, "biketypeid", "bike_type", row_id="bikelotid")
     vehicles = source["vehicles"].drop("lastmaintenanceon")
     vehicles = nest(vehicles, lots, "bikelotid", "bike_lot", row_id="vehicleid")
-    rides = nest(source["rides"], vehicles, "vehicleid", "vehicle_info", row_id="rideid")
-    return rides.select(*DOCUMENT)
+
+    def nested(rides: DataFrame) -> DataFrame:
+        return nest(rides, vehicles, "vehicleid", "vehicle_info", row_id="rideid")
+
+    rides = source["rides"].select(*RIDE_FIELDS, "vehicleid")
+    return nested(deal(rides)) if reads_little(vehicles) else deal(nested(rides))

@@ -84,18 +84,23 @@ def source_extracts(source: Source) -> Mapping[str, DataFrame]:
         "locks.csv": source["station_locks"],
         "vehicles.csv": vehicles,
         "users.csv": source["riders"],
-        "rides.csv": rides_with_user(source, "left"),
+        "rides.csv": rides_with_user(source, "left", in_place=True),
     }
 
 
-def export_extracts(source: Source, target: str, label: str = "") -> dict[str, str]:
-    """Replace the five extracts below ``target`` and return the folder of each one's files."""
+def export_extracts(
+    source: Source, target: str, label: str = "", compression: str = "none"
+) -> dict[str, str]:
+    """Replace the five extracts below ``target`` and return the folder of each one's files.
+
+    ``compression`` is a codec such as ``gzip``.
+    """
 
     def export(name: str, rows: DataFrame) -> str:
         output = Output(source.spark, f"{target}/{name}")
         writer = conform(rows, LAYOUTS[name].schema).write.format("csv")
         writer = writer.options(**_CSV, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE)
-        output.save(writer, "replace", label)
+        output.save(writer.option("compression", compression), "replace", label)
         return output.folders()[-1]
 
     extracts = source_extracts(source)

@@ -5,7 +5,16 @@ from functools import lru_cache
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DateType,
+    IntegerType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 # What Spark reports for an input that it cannot measure, such as a database table.
 UNKNOWN_SIZE = 2**63 - 1
@@ -122,6 +131,8 @@ def _bytes_of(value: str, kind: DataType) -> str:
         return f"8L + nvl(octet_length({value}), 0)"
     if isinstance(kind, StructType):
         return " + ".join(["16L", *(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, IntegerType | DateType):
+        return f"nvl(16L + 4L * array_size({value}), 8L)"
     if isinstance(kind, ArrayType):
         each = _bytes_of("item", kind.elementType)
         return f"nvl(aggregate({value}, 16L, (total, item) -> total + {each}), 8L)"

@@ -1,19 +1,38 @@
 """Moving the operational rides into a document collection."""
 
 from ridelake.documents.collection import Collection, convert_times
-from ridelake.documents.export import export_documents, read_export, slice_documents
+from ridelake.documents.export import (
+    export_documents,
+    in_time_ranges,
+    on_shared_day,
+    read_export,
+    slice_documents,
+)
 from ridelake.documents.nesting import ride_documents
-from ridelake.session import materialize
 from ridelake.sources.operational import Source
-from ridelake.sources.tables import Output, clustered
+from ridelake.sources.tables import Output
 
 
 def export_rides(
-    source: Source, target: str, disjoint: bool = False, run_id: str = "", compression: str = "none"
+    source: Source,
+    target: str,
+    disjoint: bool = False,
+    run_id: str = "",
+    compression: str = "none",
+    by_time: bool = False,
 ) -> Output:
-    """Nest the rides and replace the sliced JSON export in ``target``."""
+    """Nest the rides and replace the sliced JSON export in ``target``.
+
+    With ``by_time``, each file holds a range of start times.
+    """
     export = Output(source.spark, target)
-    slices = slice_documents(ride_documents(source), disjoint=disjoint)
+    if export.has(run_id):
+        return export
+    if by_time:
+        documents = ride_documents(source, lambda rides: in_time_ranges(rides, source["rides"]))
+    else:
+        documents = ride_documents(source)
+    slices = slice_documents(documents, disjoint=disjoint)
     export_documents(slices, export, label=run_id, compression=compression)
     return export
 
@@ -25,11 +44,12 @@ def migrate_rides(
 
     A restart with the same ``run_id`` skips the steps that were completed. A new one replaces the
     collection. Rides on a day that two slices share are stored twice, unless ``disjoint`` is set.
-    The JSON array files are gzipped, as plain text would outweigh all else that is written.
+    The JSON array files are gzipped, as plain text would outweigh all else that is written. The
+    rides are sorted once, on their way into those files, and the collection keeps their ranges.
     """
-    export = export_rides(source, f"{target}/export", disjoint, run_id, compression="gzip")
-    # Finding the ranges takes a pass of its own, which should not parse the JSON again.
-    documents = materialize(convert_times(read_export(export), "starttime"), compression="zstd")
+    export = export_rides(source, f"{target}/export", disjoint, run_id, "gzip", by_time=True)
     collection = Collection(source.spark, f"{target}/documents")
-    collection.replace(clustered(documents, "starttime", "rideid"), run_id)
+    documents, shared = convert_times(read_export(export), "starttime"), on_shared_day()
+    in_ranges = documents.where(~shared.eqNullSafe(True))
+    collection.replace_ranges(in_ranges, documents.where(shared), run_id)
     return collection

@@ -28,10 +28,11 @@ def build_graph(source: Source, target: str, run_id: str = "initial") -> GraphSt
     """Export the operational tables as CSV extracts and load those into the graph in ``target``.
 
     A restart with the same ``run_id`` reuses the extracts and loads nothing twice. A new one
-    exports afresh and adds the nodes and rides that the graph lacks.
+    exports afresh and adds the nodes and rides that the graph lacks. The extracts are gzipped.
     """
     store = GraphStore(source.spark, target)
-    store.delivery(run_id).stage_files(export_extracts(source, f"{target}/extracts", run_id))
+    extracts = export_extracts(source, f"{target}/extracts", run_id, compression="gzip")
+    store.delivery(run_id).stage_files(extracts)
     load_delivery(store, run_id, skip_existing=True)
     loading.require_unique_ids(store.users)
     return store

@@ -20,8 +20,9 @@ from ridelake.functions.times import (
     whole_units,
 )
 from ridelake.graph.store import RIDE_EDGES, GraphStore
-from ridelake.operators.joins import Lookups, lookup
+from ridelake.operators.joins import lookup
 from ridelake.operators.keys import union_named
+from ridelake.operators.packed import PackedLookups
 from ridelake.session import materialize
 from ridelake.sources.operational import Source
 from ridelake.sources.tables import Table
@@ -88,7 +89,14 @@ def trace_rides(
                       WHEN {below} THEN 'missing'
                       WHEN altered THEN 'altered'
                       ELSE 'ok' END"""
-    traced = rows.groupBy("rideid").agg(*map(F.expr, summary))
+
+    def summarized(part: DataFrame) -> DataFrame:
+        return _with_source_times(part).groupBy("rideid").agg(*map(F.expr, summary))
+
+    # An input has about one row per id, which summing before the shuffle would only make wider.
+    # The rows without an id may be many, so those are summed where they lie.
+    with_id = rows.where("rideid IS NOT NULL").repartition("rideid")
+    traced = summarized(with_id).union(summarized(rows.where("rideid IS NULL")))
     return traced.withColumn("status", F.expr(status)).select(*RIDE_TRACE)
 
 
@@ -103,7 +111,7 @@ def _due(source: Source, disjoint: bool) -> DataFrame:
         "vehicleid": source["vehicles"].select("vehicleid"),
         "subscriptionid": passes.select("subscriptionid"),
     }
-    rides, by_ride = source["rides"], Lookups(source["rides"], "rideid")
+    rides, by_ride = source["rides"], PackedLookups(source["rides"], "rideid")
     for link, ids in targets.items():
         rides = by_ride(rides, ids.toDF(link).withColumn(f"has_{link}", F.lit(True)), link)
     slices = _how_many([on_days("starttime", *days) for days in SLICES])
@@ -112,15 +120,23 @@ def _due(source: Source, disjoint: bool) -> DataFrame:
         (F.least(slices, F.lit(1)) if disjoint else slices).alias("due_documents"),
         F.lit(1).alias("due_nodes"),
         _how_many([F.col(f"has_{link}") for link in targets]).alias("due_edges"),
-        *_times(
-            start_us=epoch_micros("starttime"),
-            end_us=epoch_micros("endtime"),
-            start_hour_us=epoch_micros(hour_start("starttime")),
-            duration_us=elapsed("starttime", "endtime"),
-        ),
+        "starttime",
+        "endtime",
     )
 
 
+def _with_source_times(rows: DataFrame) -> DataFrame:
+    """Work out all the times of the source's rows, which travel with only a start and an end."""
+    micros = {
+        "start_us": epoch_micros("starttime"),
+        "end_us": epoch_micros("endtime"),
+        "start_hour_us": epoch_micros(hour_start("starttime")),
+        "duration_us": elapsed("starttime", "endtime"),
+    }
+    stand_in = F.when(F.col("origin") == "source", _NO_TIME)
+    return rows.withColumns({name: F.coalesce(name, micros[name], stand_in) for name in _TIMES})
+
+
 def _due_facts(source: Source) -> DataFrame:
     judged = facts.judged(facts.resolve_rides(source["rides"], preview_key_tables(source)))
     return judged.selectExpr(

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# For all Parquet files. Ids and times take about a third less room than with Spark's default.
+COMPRESSION = "zstd"
 _COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _SMALLEST_FILE = 4 * 2**20
 
@@ -81,7 +83,8 @@ def materialize(frame: DataFrame, **options: str) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "step")
-    without_tiny_files(frame).write.options(**options).parquet(folder)
+    writer = without_tiny_files(frame).write.option("compression", COMPRESSION)
+    writer.options(**options).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

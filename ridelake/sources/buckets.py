@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from ridelake.operators.sizing import UNKNOWN_SIZE, input_bytes
+from ridelake.session import COMPRESSION
 
 # The session setting for how many bytes of a write's input go into one bucket.
 BUCKET_BYTES = "spark.ridelake.bucketBytes"
@@ -38,10 +39,15 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.concat(_number(key, buckets).cast("string"), F.lit(f"of{buckets}"))
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of compressed Parquet files."""
+    return rows.write.format("parquet").option("compression", COMPRESSION)
+
+
 def folder_writer(rows: DataFrame, folders: Sequence[str], *order: str) -> DataFrameWriter:
     """A Parquet writer that gives each folder few sorted files, and a crowded one many."""
     arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *order)
-    return arranged.write.format("parquet").partitionBy(*folders)
+    return parquet_writer(arranged).partitionBy(*folders)
 
 
 class WantedBuckets:

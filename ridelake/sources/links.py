@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.joins import Lookups, lookup
+from ridelake.operators.packed import PackedLookups
 from ridelake.operators.sizing import can_broadcast, never_broadcast
 from ridelake.sources.operational import SALT, Source
 
@@ -68,7 +69,11 @@ def join_subscriptions(
     return rides.join(sized, ["subscriptionid", SALT], how).drop(SALT)
 
 
-def rides_with_user(source: Source, how: str = "inner") -> DataFrame:
-    """The rides with their subscription's ``userid``. Only a ``left`` join keeps those without."""
+def rides_with_user(source: Source, how: str = "inner", in_place: bool = False) -> DataFrame:
+    """The rides with their subscription's ``userid``. Only a ``left`` join keeps those without.
+
+    With ``in_place``, the subscriptions are packed if that spares the rides a shuffle.
+    """
     rides, passes = source.rides_and_subscriptions()
-    return join_subscriptions(rides, subscription_owners(passes).dropna(), how)
+    by_ride = PackedLookups(rides, "rideid", varying=["userid"]) if in_place else None
+    return join_subscriptions(rides, subscription_owners(passes).dropna(), how, by_ride)

@@ -24,7 +24,9 @@ class StoredKeys(Table):
         versions = range(latest, self.table.generation() - 1, -1) if self.exists() else ()
         covered = next((version for version in versions if self.has(f"to{version}")), 0)
         if covered < latest:
-            keys = materialize(self.table.since(covered).select(*self.schema).distinct())
+            added = self.table.since(covered).select(*self.schema).distinct()
+            # This copy's size sets the number of buckets, and zstd shrinks bare ids too far.
+            keys = materialize(added, compression="snappy")
             if covered:
                 self.compact(keep=DataFrame.distinct)
                 self.append(keys, f"to{latest}")

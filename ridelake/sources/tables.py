@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.keys import union_all
-from ridelake.sources.buckets import WantedBuckets, bucket_count, bucket_of, folder_writer
+from ridelake.sources.buckets import (
+    WantedBuckets,
+    bucket_count,
+    bucket_of,
+    folder_writer,
+    parquet_writer,
+)
 from ridelake.sources.files import literal_pattern, matching_paths, stored_bytes
 from ridelake.sources.schemas import Schema, conform, ddl, empty_frame
 
@@ -247,7 +253,7 @@ class Table(Output):
         if self.bucket_by and (buckets := bucket_count(rows)) > 1:
             rows = rows.withColumn("bucket", bucket_of(self.bucket_by, buckets))
             return folder_writer(rows, [*folders, "bucket"], self.bucket_by, *order)
-        writer = (clustered(rows, *folders, *order) if order else rows).write.format("parquet")
+        writer = parquet_writer(clustered(rows, *folders, *order) if order else rows)
         return writer.partitionBy(folders) if folders else writer
 
 

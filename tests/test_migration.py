@@ -3,8 +3,11 @@
 import gzip
 import json
 
+import pyarrow.parquet as pq
+import pytest
+
 from ridelake.plans.documents import migrate_rides
-from tests.support import rows_of
+from tests.support import BROADCAST_LIMIT, rows_of, setting
 from tests.tables import ride
 
 
@@ -17,3 +20,19 @@ def test_a_migration_passes_through_compressed_json_arrays(source_of, tmp_path):
     texts = [gzip.decompress(file) for file in files]
     assert sorted(doc["rideid"] for text in texts for doc in json.loads(text)) == list(range(900))
     assert 4 * sum(map(len, files)) < sum(map(len, texts))
+
+
+@pytest.mark.parametrize("limit", [2**20, -1])
+def test_a_migration_sorts_the_rides_once(spark, source_of, tmp_path, written_plans, limit):
+    rides = [ride(n, f"{2016 + n % 7}-05-01 10:00:00.{n * 7 % 900:06d}") for n in range(900)]
+    with setting(spark, BROADCAST_LIMIT, limit):
+        migrate_rides(source_of(rides=rides), str(tmp_path))
+    (export,) = (plan for folder, plan in written_plans.items() if "/export/" in folder)
+    shared_day, store = (plan for plan in written_plans.values() if "FileScan json" in plan)
+    assert export.count("REPARTITION_BY_NUM") == 1 and "hashpartitioning(slice" not in export
+    assert "Exchange" not in shared_day + store
+
+    files = [pq.ParquetFile(path) for path in tmp_path.glob("documents/*/*/*.parquet")]
+    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    ranges = sorted(file.read()["starttime"].to_pylist() for file in files)
+    assert [start for own in ranges for start in own] == sorted(row["starttime"] for row in rides)
