@@ -9,6 +9,7 @@ from ridelake.functions.geo import distance_km, parse_point
 from ridelake.functions.times import HOUR, date_of, slot_start, time_slot, whole_units
 from ridelake.operators.joins import Lookups, lookup, measurable, needed_part, unseen
 from ridelake.operators.keys import last_per_key
+from ridelake.operators.packed import pack_for
 from ridelake.operators.sizing import reads_little
 from ridelake.session import in_parallel, materialize
 from ridelake.sources.buckets import WantedBuckets, bucket_count
@@ -185,11 +186,16 @@ def judged(resolved: DataFrame) -> DataFrame:
 def new_rides(source: Source, facts: DataFrame) -> Source:
     """The source with only the rides that have no fact yet, and only the columns that facts need.
 
-    They are stored, so that a few new rides among many old ones are treated as a small batch.
+    They are stored, so that a few new rides among many old ones are treated as a small batch. Many
+    rides are not shuffled to meet the stored ids, as long as those can be packed.
     """
     loaded = facts.selectExpr("ride_sk AS rideid")
     offered = source["rides"].drop(*_UNUSED)
-    return source.replace(rides=materialize(unseen(offered, loaded, "rideid")))
+    if packed := pack_for(offered, loaded, "rideid"):
+        fresh = packed.join(offered, "left_anti", null_safe=True)
+    else:
+        fresh = unseen(offered, loaded, "rideid")
+    return source.replace(rides=materialize(fresh))
 
 
 def load_facts(
