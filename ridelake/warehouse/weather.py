@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.parsing import json_number, json_text, once, parse_json
 from ridelake.functions.times import HOUR, parse_time, time_slot
-from ridelake.operators.joins import Lookups, around, measurable, unseen
+from ridelake.operators.joins import Lookups, around, lookup, measurable, unseen
 from ridelake.operators.keys import first_per_key
-from ridelake.operators.sizing import reads_little, spread
+from ridelake.operators.sizing import can_broadcast, reads_little, spread
 from ridelake.session import materialize
 from ridelake.sources.folders import MARKER, read_folders, ready_folders
 from ridelake.sources.schemas import literal_frame
@@ -128,7 +128,7 @@ def ingest_weather(reports: ScreenedTable, files: DataFrame) -> None:
     """
     reports.compact("hour", "file_name")
     stored = reports_for(reports.read(), files.select(named_hour().alias("starttime")))
-    new = unseen(files, stored, "file_name")
+    new = new_files(files, stored)
     if "folder" in files.columns:
         copies = check_weather_files(new, "folder")
         checked = first_per_key(copies, ["file_name"], ["status != 'ok'", "folder"])
@@ -140,6 +140,16 @@ def ingest_weather(reports: ScreenedTable, files: DataFrame) -> None:
     reports.append(unseen(judged, reports.rejects(), "file_name", "reason"))
 
 
+def new_files(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """The files whose name is not stored. If few of many are new, no body is shuffled."""
+    if reads_little(stored) or reads_little(files):
+        return unseen(files, stored, "file_name")
+    names = materialize(unseen(files.select("file_name"), stored, "file_name"))
+    if not can_broadcast(names):
+        return unseen(files, stored, "file_name")
+    return lookup(files, names, "file_name", "left_semi", row_id="file_name", null_safe=True)
+
+
 def ingest_new_folders(warehouse: Warehouse, root: str, marker: str = MARKER) -> list[str]:
     """Take in the complete dated subfolders of ``root`` that are new, and return their names.
 
