@@ -9,7 +9,7 @@ from ridelake.functions.geo import distance_km, parse_point
 from ridelake.functions.times import HOUR, date_of, slot_start, time_slot, whole_units
 from ridelake.operators.joins import Lookups, lookup, measurable, needed_part, unseen
 from ridelake.operators.keys import last_per_key
-from ridelake.operators.packed import pack_for
+from ridelake.operators.packed import is_integer, pack, pack_for
 from ridelake.operators.sizing import reads_little
 from ridelake.session import in_parallel, materialize
 from ridelake.sources.buckets import WantedBuckets, bucket_count
@@ -35,6 +35,7 @@ REJECTIONS = {
 _INCOMPLETE = "starttime IS NULL OR endtime IS NULL OR startlockid IS NULL"
 # The columns of a ride that have no bearing on its fact.
 _UNUSED = ("startpoint", "endpoint", "vehicleid")
+_SPAN = ("valid_from", "valid_to", "client_sk")
 
 _FACT = (
     "rideid AS ride_sk",
@@ -127,15 +128,13 @@ def resolve_rides(
         lambda: _lock_role(keys.start_locks, "start", null_unknown_distance, "zipcode"),
         lambda: None if keys.weather is None else weather_periods(keys.weather),
     )
-    owners = subscribers(keys.subscriptions, keys.client_lines)
-    owners = owners.withColumn("subscribed", F.lit(True))
     rides = rides.drop(*_UNUSED).withColumn("duration", F.expr("endtime - starttime"))
     timed = rides.where(f"NOT ({_INCOMPLETE})").withColumn("hour", time_slot("starttime", HOUR))
 
     # Each lookup may have to shuffle a row. Those that add the least to it come first, and its
     # times travel as just the number of an hour and a duration.
     by_ride = Lookups(timed.drop("starttime", "endtime"), "rideid")
-    rows = join_subscriptions(by_ride.origin, owners, by_ride=by_ride)
+    rows = _with_clients(by_ride, keys)
     start_hour = slot_start("hour", HOUR)
     rows = rows.withColumn("date", date_of(start_hour))
     rows = rows.withColumn("client_sk", span_on("date")["client_sk"]).drop("spans", "date")
@@ -157,6 +156,38 @@ def resolve_rides(
     return rows.unionByName(incomplete, allowMissingColumns=True)
 
 
+def _with_clients(by_ride: Lookups, keys: KeyTables) -> DataFrame:
+    """The rides of a chain with ``subscribed``, ``clientid`` and that client's ``spans``."""
+    rides = by_ride.origin
+    if (in_place := _with_packed_clients(rides, keys)) is not None:
+        return in_place
+    owners = subscribers(keys.subscriptions, keys.client_lines)
+    return join_subscriptions(rides, owners.withColumn("subscribed", F.lit(True)), by_ride=by_ride)
+
+
+def _with_packed_clients(rides: DataFrame, keys: KeyTables) -> DataFrame | None:
+    """The same from two packed tables, if the rides would else be shuffled and both tables fit."""
+    passes = keys.subscriptions.selectExpr(
+        "subscriptionid", "bigint(userid) AS clientid", "true AS subscribed"
+    )
+    # Most clients have one span, and then share their empty list of later ones.
+    lines = keys.client_lines.selectExpr(
+        "clientid",
+        *(f"get(spans, 0).{name} AS {name}" for name in _SPAN),
+        "slice(spans, 2, array_size(spans)) AS later",
+    )
+    if SALT in rides.columns or not is_integer(rides, "subscriptionid"):
+        return None
+    if reads_little(passes.join(lines, "clientid")) or reads_little(rides):
+        return None
+    owners = pack(passes, "subscriptionid", varying=["clientid"])
+    clients = owners and pack(lines, "clientid", varying=_SPAN)
+    if not clients:
+        return None
+    spans = F.concat(F.array(F.struct(*_SPAN)), "later")
+    return clients.join(owners.join(rides)).withColumn("spans", spans).drop(*_SPAN, "later")
+
+
 def _lock_role(locks: DataFrame, side: str, hide_unknown_point: bool, *others: str) -> DataFrame:
     """The locks under the names that they have as a ride's ``start`` or ``end``."""
     text = "station_coordinates"
