@@ -9,7 +9,7 @@ from ridelake.functions.geo import distance_km, parse_point
 from ridelake.functions.times import HOUR, date_of, slot_start, time_slot, whole_units
 from ridelake.operators.joins import Lookups, lookup, measurable, needed_part, unseen
 from ridelake.operators.keys import last_per_key
-from ridelake.operators.packed import is_integer, pack, pack_for
+from ridelake.operators.packed import PackedLookups, is_integer, pack, pack_for
 from ridelake.operators.sizing import reads_little
 from ridelake.session import in_parallel, materialize
 from ridelake.sources.buckets import WantedBuckets, bucket_count
@@ -133,7 +133,8 @@ def resolve_rides(
 
     # Each lookup may have to shuffle a row. Those that add the least to it come first, and its
     # times travel as just the number of an hour and a duration.
-    by_ride = Lookups(timed.drop("starttime", "endtime"), "rideid")
+    lock_keys = ["start_lock_sk", "end_lock_sk"]
+    by_ride = PackedLookups(timed.drop("starttime", "endtime"), "rideid", varying=lock_keys)
     rows = _with_clients(by_ride, keys)
     start_hour = slot_start("hour", HOUR)
     rows = rows.withColumn("date", date_of(start_hour))
