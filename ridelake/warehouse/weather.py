@@ -195,9 +195,11 @@ def weather_periods(classed: DataFrame) -> DataFrame:
 
     That takes about half the room of a row per report. A repeated report goes to a further row.
     """
-    turn = "row_number() OVER (PARTITION BY zipcode, hour ORDER BY weather_sk) AS turn"
+    turn = "row_number() OVER (PARTITION BY zipcode, period, hour ORDER BY weather_sk) AS turn"
     hours = classed.select("zipcode", time_slot("hour_start", HOUR).alias("hour"), "weather_sk")
-    numbered = _with_period(hours.dropna(subset="hour")).selectExpr("*", turn)
+    # One shuffle serves both the numbering and the grouping.
+    gathered = _with_period(hours.dropna(subset="hour")).repartition("zipcode", "period")
+    numbered = gathered.selectExpr("*", turn)
     by_hour = F.expr("map_from_entries(collect_list(struct(hour, weather_sk))) AS by_hour")
     return measurable(numbered.groupBy("zipcode", "period", "turn").agg(by_hour).drop("turn"))
 
